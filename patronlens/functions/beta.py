@@ -1,7 +1,8 @@
 """The Beta distribution for Thompson sampling: repeatable draws, and each arm's chance of winning."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Shapes = Sequence[tuple[float, float]]
+Duels = dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
-_QUANTILE_NODES = 256
+_DRAW_STEPS = 256
+_LEAD_STEPS = 1024
+_ROWS_IN_CACHE = 512
 _CDF_POINTS = 4001
 
 
@@ -36,10 +40,11 @@ def beta_draws(seeds: Column, shapes: Shapes) -> Column:
 
 def win_probabilities(scores: Column, shapes: Shapes) -> Column:
     """For an array of scores, the chance of each being the greatest once each has had its draw added."""
-    tables = [cdf_table(*shape) for shape in shapes]
 
-    def integrate(batch: pa.Array) -> pa.Array:
-        return _to_lists(integrate_wins(_to_matrix(batch, len(tables)), tables))
+    def integrate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        duels = duel_tables(shapes)
+        for batch in batches:
+            yield _to_lists(integrate_wins(_to_matrix(batch, len(shapes)), duels))
 
     return F.arrow_udf(integrate, "array<double>")(scores)
 
@@ -66,20 +71,36 @@ def cdf_table(alpha: float, beta: float) -> tuple[np.ndarray, np.ndarray]:
     return np.exp(log_x), mass / mass[-1]
 
 
-def integrate_wins(scores: np.ndarray, tables: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Average, over evenly spaced quantiles of an arm's draw, the chance that all its rivals stay below.
+def duel_tables(shapes: Shapes) -> Duels:
+    """For each arm and rival, the chance that the rival stays behind, by the arm's lead in score and its draw.
+
+    Draws are evenly spaced quantiles of the arm's distribution. Leads are evenly spaced quantiles of the
+    difference between the two draws, and come with the edges at which the next lead becomes the nearest.
+    """
+    tables = [cdf_table(*shape) for shape in shapes]
+    draws = [np.interp((np.arange(_DRAW_STEPS) + 0.5) / _DRAW_STEPS, cdf, points) for points, cdf in tables]
+    duels = {}
+    for arm, rival in permutations(range(len(shapes)), 2):
+        gaps = np.sort(np.subtract.outer(draws[rival], draws[arm]), axis=None)
+        marks = gaps[np.linspace(0, gaps.size - 1, 2 * _LEAD_STEPS + 1).astype(int)]
+        behind = np.interp(np.add.outer(marks[::2], draws[arm]), *tables[rival])
+        duels[arm, rival] = marks[1::2], behind.astype(np.float32)
+    return duels
+
+
+def integrate_wins(scores: np.ndarray, duels: Duels) -> np.ndarray:
+    """Average, over an arm's draws, the chance that all its rivals stay behind.
 
-    That chance only grows with the quantile, so the midpoint rule errs by at most 1 / (2 * nodes).
+    That chance only grows with the draw and with each lead, and both are stepped in equal probabilities. So
+    for any shapes the error is at most half a step of each, which for five arms comes to 0.004.
     """
-    levels = (np.arange(_QUANTILE_NODES) + 0.5) / _QUANTILE_NODES
     wins = np.empty(scores.shape)
-    for arm, (points, cdf) in enumerate(tables):
-        draws = np.interp(levels, cdf, points)
-        ahead = np.ones((len(scores), _QUANTILE_NODES))
-        for rival, table in enumerate(tables):
-            if rival != arm:
-                ahead *= np.interp((scores[:, arm] - scores[:, rival])[:, None] + draws, *table)
-        wins[:, arm] = ahead.mean(axis=1)
+    for start in range(0, len(scores), _ROWS_IN_CACHE):
+        rows = slice(start, start + _ROWS_IN_CACHE)
+        unbeaten = np.ones((scores.shape[1], len(scores[rows]), _DRAW_STEPS), np.float32)
+        for (arm, rival), (edges, behind) in duels.items():
+            unbeaten[arm] *= behind[np.searchsorted(edges, scores[rows, arm] - scores[rows, rival])]
+        wins[rows] = unbeaten.mean(axis=2).T
     return wins / wins.sum(axis=1, keepdims=True)
 
 

@@ -56,7 +56,7 @@ def as_decimal(number: ColumnOrName) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact quotient of two numbers as they are written, rounded half-up; null for a zero denominator.
 
-    Spark's decimal division rounds before ``round`` does, which can move a quotient across a half. Integer
+    A decimal quotient is already rounded when ``round`` gets it, and may have crossed a half. Integer
     division of the doubled numerator cannot. Operands too large for it are divided as doubles.
     """
     scale = 10**places

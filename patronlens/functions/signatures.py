@@ -2,7 +2,8 @@
 
 import hashlib
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions.columns import ColumnOrName, as_column
@@ -14,16 +15,18 @@ _OUTER_PAD = 0x5C
 
 
 def hmac_sha256_base64(message: ColumnOrName, key: str) -> Column:
-    """The base64 HMAC-SHA256 of the message's UTF-8 bytes.
-
-    The padded key is a literal in the query plan; ``session.SETTINGS`` shows how to redact it from logs.
-    """
+    """The base64 HMAC-SHA256 of the message's UTF-8 bytes."""
     secret = key.encode()
     if len(secret) > _BLOCK_BYTES:
         secret = hashlib.sha256(secret).digest()
 
     def keyed_hash(pad: int, data: Column) -> Column:
         block = bytes(byte ^ pad for byte in secret.ljust(_BLOCK_BYTES, b"\0"))
-        return F.unhex(F.sha2(F.concat(F.lit(block), data), 256))
+        return F.unhex(F.sha2(F.concat(_concealed(block), data), 256))
 
     return F.base64(keyed_hash(_OUTER_PAD, keyed_hash(_INNER_PAD, as_column(message).cast("binary"))))
+
+
+def _concealed(secret: bytes) -> Column:
+    """The bytes as a one-row subquery. As a literal they would show in printed plans and in event logs."""
+    return SparkSession.active().createDataFrame(pa.table({"secret": [secret]})).scalar()

@@ -33,6 +33,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(naive_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def to_seconds(timestamp: ColumnOrName) -> Column:
+    """Whole seconds from the epoch, without the fraction. Much cheaper than :func:`to_millis`."""
+    return (as_column(timestamp) - instant(EPOCH)).cast("bigint")
+
+
 def to_millis(timestamp: ColumnOrName) -> Column:
     seconds = (as_column(timestamp) - instant(EPOCH)).cast("decimal(18,6)")
     return F.floor(seconds * 1000).cast("bigint")

@@ -6,13 +6,13 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.domain import ARMS, DEFAULT_SEED, MODEL_FEATURES
 
 # The model is written into query plans as literals, so its size is checked when it is loaded.
-MAX_ARMS = 64
+MAX_ARMS = 20
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,11 @@ def untrained_arms(seed: int = DEFAULT_SEED) -> list[Arm]:
     return [Arm(name, index + 1, tuple(weights[index])) for index, name in enumerate(ARMS)]
 
 
+def arms_table(spark: SparkSession, arms: Sequence[Arm]) -> DataFrame:
+    """The model in the shape of the ``bandit_arms`` table."""
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*(arm.as_struct() for arm in arms))))
+
+
 def is_known(arms: Sequence[Arm]) -> Column:
     return F.col("arm_chosen").isin([arm.name for arm in arms])
 

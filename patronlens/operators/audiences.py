@@ -25,9 +25,11 @@ def is_suppressed() -> Column:
     return F.col("lifecycle_state") == "churned"
 
 
-def suppression_list(profiles: DataFrame) -> DataFrame:
-    """The live profiles that must not be contacted, each with the number of them in its account."""
+def suppression_list(profiles: DataFrame, unsubscribed: DataFrame | None = None) -> DataFrame:
+    """The churned live profiles and any ``unsubscribed`` ones, each with the number of them in its account."""
     suppressed = profiles.where(is_suppressed()).select(*PROFILE)
+    if unsubscribed is not None:
+        suppressed = suppressed.union(unsubscribed.select(*PROFILE)).distinct()
     counts = suppressed.groupBy("account_id").agg(F.count("*").alias("suppressed_count"))
     return salted_join(suppressed, counts, ["account_id"], spread_by="customer_id")
 

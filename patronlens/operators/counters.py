@@ -18,7 +18,7 @@ from patronlens.domain import (
 from patronlens.functions.columns import non_empty, or_default
 from patronlens.functions.numbers import as_decimal, ceil_div, from_units, to_units
 from patronlens.functions.times import DAY_MS, day_number, day_to_date, millis, within
-from patronlens.operators.events import is_type, purchase_amount
+from patronlens.operators.events import is_type, purchase_amount, up_to
 from patronlens.operators.timelines import HEAVY_KEY_ROWS, trailing_sums
 
 ALL_TYPES = "total_events"
@@ -47,16 +47,24 @@ def _contributions() -> list[tuple[Column, Column]]:
     ]
 
 
-def fan_out(events: DataFrame, as_of: datetime, windows: Mapping[str, timedelta] = WINDOWS) -> DataFrame:
+def fan_out(
+    events: DataFrame, as_of: datetime, windows: Mapping[str, timedelta] = WINDOWS, *, include_future: bool = False
+) -> DataFrame:
     """Each profile's counters by type, campaign and category, and its spend, in every window up to ``as_of``.
 
     The windows stay columns until after the one aggregation, so the shuffle carries one row per counter rather
-    than one per counter and window. Works on a stream as well.
+    than one per counter and window. Works on a stream as well. With ``include_future``, events dated after
+    ``as_of`` count in every window, which suits senders whose clocks run ahead.
     """
+
+    def recent(span: timedelta) -> Column:
+        return F.col("event_ms") >= millis(as_of - span)
+
     contributions = [F.struct(stem.alias("stem"), units.alias("units")) for stem, units in _contributions()]
-    sums = [F.sum(F.when(within(span, as_of), F.col("units"))).alias(name) for name, span in windows.items()]
+    sums = [F.sum(F.when(recent(span), F.col("units"))).alias(name) for name, span in windows.items()]
     return (
-        events.where(within(max(windows.values()), as_of))
+        (events if include_future else up_to(events, as_of))
+        .where(recent(max(windows.values())))
         .select(*PROFILE, "event_ms", F.inline(F.array(*contributions)))
         .where(F.col("stem").isNotNull())
         .groupBy(*PROFILE, "stem")

@@ -55,7 +55,7 @@ def kpis(profiles: DataFrame, membership: DataFrame, events: DataFrame, as_of: d
     scopes = F.create_map(F.lit("account"), F.col("account_id"), F.lit("all"), F.lit(""))
     scoped = accounts.select(F.explode(scopes).alias("scope", "account_id"), *accounts.columns[1:])
     # The overall row is there even when all tables are empty.
-    overall = events.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("scope"), F.lit("").alias("account_id"))
+    overall = events.sparkSession.sql("SELECT 'all' AS scope, '' AS account_id")
     return (
         _stack(scoped, overall)
         .groupBy("scope", "account_id")

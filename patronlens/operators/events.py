@@ -47,14 +47,14 @@ def account_of(customer_id: Column) -> Column:
 def validate(events: DataFrame) -> DataFrame:
     """Add ``event_time`` and the first ``error`` that applies, and turn empty text properties into nulls."""
     texts = {name: non_empty(name) for name in EVENT_PROPERTIES if name in wire.TEXT_FIELDS}
-    event_time = F.when(F.col("event_ms") > 0, from_millis("event_ms"))
+    has_time = F.col("event_ms").between(1, millis(datetime.max))
     error = (
         F.when(any_of(non_empty(name).isNull() for name in _IDS), "missing_id")
         .when(~or_default(is_type(*EVENT_TYPES), False), "unknown_type")
-        .when(F.col("event_time").isNull(), "bad_time")
+        .when(~or_default(has_time, False), "bad_time")
         .when(account_of(F.col("customer_id")) != F.col("account_id"), "account_mismatch")
     )
-    return events.withColumns({**texts, "event_time": event_time}).withColumn("error", error)
+    return events.withColumns({**texts, "event_time": F.when(has_time, from_millis("event_ms")), "error": error})
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from patronlens.functions.columns import all_of, evaluate_once, or_default
 from patronlens.functions.json_text import is_json_object, parse_json
 from patronlens.functions.numbers import exact_sum, is_finite
 from patronlens.functions.times import instant
-from patronlens.operators.arms import Arm, for_every_arm, is_known
+from patronlens.operators.arms import Arm, for_every_arm
 from patronlens.operators.decisions import choose_greedily
 from patronlens.operators.joins import splittable_join
 from patronlens.sources.scratch import materialize

@@ -42,12 +42,17 @@ COST_PER_DISCOUNT = 1.0
 FULL_PRICE_ORDER_VALUE = 250
 
 
-def conversion_by_arm() -> Column:
-    """The response table: a map from arm to the probability that a live profile converts on it."""
-    opens = stored_number("email_open_rate_7d", 0.2)
-    carts = stored_number("cart_abandon_rate_30d")
-    buys = stored_number("purchase_count_30d") > 0
-    base = 0.02 + 0.03 * (1 - stored_number("churn_risk_score", 0.5))
+def with_response(profiles: DataFrame) -> DataFrame:
+    """Add the response table's ``conversion``, a probability by arm, and whether a profile pays ``full_price``."""
+    inputs = F.struct(
+        stored_number("email_open_rate_7d", 0.2).alias("opens"),
+        stored_number("cart_abandon_rate_30d").alias("carts"),
+        stored_number("avg_order_value").alias("order_value"),
+        (stored_number("purchase_count_30d") > 0).alias("buys"),
+        (0.02 + 0.03 * (1 - stored_number("churn_risk_score", 0.5))).alias("base"),
+    )
+    opens, carts, order_value, buys, base = map(F.col, ("opens", "carts", "order_value", "buys", "base"))
+    top_tier = is_top_tier(F.col("clv_tier"))
     response = {
         EMAIL_NO_OFFER: F.when((opens > 0.7) & buys, base + 0.11)
         .when((opens > 0.5) & buys, base + 0.08)
@@ -55,18 +60,18 @@ def conversion_by_arm() -> Column:
         .otherwise(base * 0.4),
         EMAIL_DISCOUNT: F.when(opens < 0.2, base * 0.5)
         .when(opens < 0.5, base + 0.02)
-        .when(stored_number("avg_order_value") < 150, base + 0.06)
-        .when(is_top_tier(F.col("clv_tier")), base + 0.03)
+        .when(order_value < 150, base + 0.06)
+        .when(top_tier, base + 0.03)
         .otherwise(base + 0.04),
         EMAIL_FREE_SHIPPING: base + F.when(carts > 4, 0.12).when(carts > 2, 0.06).otherwise(0.02),
         SMS_NUDGE: base + F.when(opens < 0.2, 0.18).when(opens < 0.4, 0.10).otherwise(0.01),
         NO_SEND: F.lit(0.0),
     }
-    return F.map_from_arrays(F.lit(list(response)), F.array(*response.values()))
-
-
-def pays_full_price() -> Column:
-    return is_top_tier(F.col("clv_tier")) | (stored_number("avg_order_value") > FULL_PRICE_ORDER_VALUE)
+    return profiles.select("*", F.inline(F.array(inputs))).select(
+        *profiles.columns,
+        F.map_from_arrays(F.lit(list(response)), F.array(*response.values())).alias("conversion"),
+        (top_tier | (order_value > FULL_PRICE_ORDER_VALUE)).alias("full_price"),
+    )
 
 
 def _is_discount() -> Column:
@@ -75,10 +80,9 @@ def _is_discount() -> Column:
 
 def expected_conversion(profiles: DataFrame) -> DataFrame:
     """For each live profile and arm, the conversion ``probability`` and whether a discount is wasted on it."""
-    options = F.explode(conversion_by_arm()).alias("arm", "probability")
     return (
-        profiles.withColumn("full_price", pays_full_price())
-        .select(*PROFILE, "full_price", options)
+        with_response(profiles)
+        .select(*PROFILE, "full_price", F.explode("conversion").alias("arm", "probability"))
         .withColumn("unnecessary_discount", _is_discount() & F.col("full_price"))
         .drop("full_price")
     )
@@ -94,11 +98,10 @@ def choose_pretrained(profiles: DataFrame) -> DataFrame:
 
 
 def arm_mix(audience: DataFrame) -> DataFrame:
-    """Sends, expected conversions and wasted discounts per merchant, policy and arm, for live profiles."""
-    responsive = audience.withColumns({"conversion": conversion_by_arm(), "full_price": pays_full_price()})
+    """Live profiles, their share, expected conversions and wasted discounts per merchant, policy and arm."""
     choices = F.create_map(F.lit("uniform"), F.lit(EMAIL_DISCOUNT), F.lit("per_customer"), F.col("arm_chosen"))
     return (
-        choose_pretrained(responsive)
+        choose_pretrained(with_response(audience))
         .select("account_id", "conversion", "full_price", F.explode(choices).alias("policy", "arm"))
         .groupBy("account_id", "policy", "arm")
         .agg(
@@ -106,6 +109,7 @@ def arm_mix(audience: DataFrame) -> DataFrame:
             F.sum(F.try_element_at("conversion", "arm")).alias("conversions"),
             F.count_if(_is_discount() & F.col("full_price")).alias("unnecessary_discounts"),
         )
+        .withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy("account_id", "policy")))
     )
 
 

@@ -56,16 +56,15 @@ def _event_fields() -> Column:
     nothing = F.lit(None).cast("string")
 
     def field(name: str, status: Column, value: Column, note: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("field_name"), status.alias("status"), value.alias("source_value"), F.lit(note).alias("note")
-        )
+        parts = {"field_name": F.lit(name), "status": status, "source_value": value, "note": F.lit(note)}
+        return F.struct(*(part.alias(column) for column, part in parts.items()))
 
     def sourced(name: str, value: Column, note: str, if_set: str = "mapped", if_unset: str = "missing") -> Column:
         return field(name, F.when(value.isNotNull(), if_set).otherwise(if_unset), value, note)
 
     # A price of "0" is set but one of 0 is not. Only a zero is parsed again, to see which of them it was.
     price = F.col("payload.total_price")
-    is_number_zero = (parse_number(price).eqNullSafe(0)) & (parse_json("body", "total_price double")["total_price"] == 0)
+    is_number_zero = parse_number(price).eqNullSafe(0) & (parse_json("body", "total_price double")["total_price"] == 0)
     item = webhooks.first_item()
     return F.array(
         field(
@@ -156,6 +155,26 @@ def unmapped_fields(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def schema_overview(summary: DataFrame, unmapped: DataFrame) -> DataFrame:
+    """One row per topic from its :func:`mapping_summary` and :func:`unmapped_fields`: the gaps on both sides."""
+
+    def names(condition: Column, column: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.col(column))))
+
+    always = F.col("share") == 1
+    return (
+        summary.unionByName(unmapped.drop("deliveries"), allowMissingColumns=True)
+        .groupBy("topic")
+        .agg(
+            F.max("deliveries").alias("deliveries"),
+            names(always & (F.col("status") == "mapped"), "field_name").alias("always_mapped"),
+            names(always & F.col("status").isin("missing", "unmapped"), "field_name").alias("never_filled"),
+            F.count("field_path").alias("dropped_paths"),
+            names(F.col("notable"), "field_path").alias("notable_dropped_paths"),
+        )
+    )
+
+
 def intake_status(screened: DataFrame) -> DataFrame:
     """Per topic, the accepted and rejected deliveries, the last receipt and the checkouts without an order."""
     # Bodies are verified and parsed once: after this, a token has at most one row per topic.

@@ -13,10 +13,10 @@ from patronlens.operators.history import history_counters
 from patronlens.plans.feature_refresh import write_scores
 from patronlens.plans.runs import JobResult, finish, run_label
 from patronlens.plans.segment_evaluation import evaluate_all
-from patronlens.sources.tables import CUSTOMER_COUNTERS, FEATURE_HASHES, Table
+from patronlens.sources.tables import CUSTOMER_COUNTERS, FEATURE_HASHES, FLAT_EVENT, Table
 from patronlens.sources.warehouse import Warehouse
 
-QUARANTINED_EVENTS = Table("quarantined_events")
+QUARANTINED_EVENTS = Table("quarantined_events", f"{FLAT_EVENT}, error string")
 
 
 def backfill(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:

@@ -1,13 +1,13 @@
 """The bandit's three jobs: decide, close rewards, learn."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.domain import ATTRIBUTION_WINDOW, DECISION_KEY, DEFAULT_SEED, PROFILE
-from patronlens.functions.times import instant, to_millis
+from patronlens.functions.times import instant, millis
 from patronlens.operators import learning
 from patronlens.operators.arms import Arm
 from patronlens.operators.decisions import choose_by_sampling, feature_snapshot
@@ -46,17 +46,24 @@ def decide(
 
 
 def close_rewards(
-    decisions: DataFrame, rewards: DataFrame, outcomes: DataFrame, output: Warehouse, as_of: datetime
+    decisions: DataFrame,
+    rewards: DataFrame,
+    outcomes: DataFrame,
+    output: Warehouse,
+    as_of: datetime,
+    wait: timedelta = ATTRIBUTION_WINDOW,
 ) -> JobResult:
-    """Log the reward of every decision whose window has elapsed and that has none, in ``rewards`` or ``output``.
+    """Log the reward of every decision that is ``wait`` old and has none, in ``rewards`` or in ``output``.
 
-    The due decisions are found first, so that only the outcomes of the time they span have to be read.
+    A wait shorter than the attribution window gives feedback sooner but misses the later outcomes. The due
+    decisions are found first, so that only the outcomes of the time they span have to be read.
     """
-    label = run_label("closure", as_of)
-    elapsed = decisions.where(F.col("decided_at") <= instant(as_of - ATTRIBUTION_WINDOW))
+    label = run_label("closure", as_of, wait)
+    elapsed = decisions.where(F.col("decided_at") <= instant(as_of - wait))
     due = materialize(pending(elapsed, _with_closed(rewards, output), as_of).select(*DECISION_KEY))
-    first, last = due.select(to_millis(F.min("decided_at")), to_millis(F.max("decided_at")) + WINDOW_MS).first()
-    rewarded = final_rewards(due, outcomes.where(F.col("at_ms").between(F.lit(first), F.lit(last))))
+    first, last = due.select(F.min("decided_at"), F.max("decided_at")).first()
+    until = min(millis(last or as_of) + WINDOW_MS, millis(as_of))
+    rewarded = final_rewards(due, outcomes.where(F.col("at_ms").between(millis(first or as_of), until)))
     closed = output.append(REWARD_LOG, rewarded.withColumn("logged_at", instant(as_of)), label)
     return finish(label, closed.select(*rewards.columns), decisions_closed=closed.count())
 
@@ -74,8 +81,9 @@ def learn(
     The model is rebuilt from the log rather than added to, so no reward can count twice.
     """
     label = run_label("learn", as_of)
+    earlier = _with_closed(rewards, output)
     closure = close_rewards(decisions, rewards, outcomes, output, as_of)
-    current = current_rewards(_with_closed(rewards, output))
+    current = materialize(current_rewards(earlier.unionByName(closure.rows)))
     fits = learning.refit(learning.observations(decisions, current), arms, as_of)
     model = fits.join(learning.beta_parameters(current, arms), "arm").select(
         "arm", "arm_order", "weights", "alpha", "beta", "observations"
@@ -84,4 +92,6 @@ def learn(
 
 
 def _with_closed(rewards: DataFrame, output: Warehouse) -> DataFrame:
-    return rewards.unionByName(output.read(REWARD_LOG, missing_ok=True))
+    """``rewards`` and those that earlier runs have closed, which may well be the same table."""
+    closed = output.read(REWARD_LOG, missing_ok=True)
+    return rewards if rewards.sameSemantics(closed) else rewards.unionByName(closed)

@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.events import decode_frames, encode_messages, fits_wire_format, validate
 from patronlens.plans.runs import JobResult, finish, run_label
-from patronlens.sources.tables import Table
+from patronlens.sources.tables import FLAT_EVENT, Table
 from patronlens.sources.warehouse import Warehouse
 
 # Good and quarantined rows are two partitions of one batch: the input is read once, and both appear together.
-DECODED_FRAMES = Table("decoded_frames", partitioned_by=("quarantined",))
-VALIDATED_EVENTS = Table("validated_events", partitioned_by=("quarantined",))
+DECODED_FRAMES = Table(
+    "decoded_frames",
+    f"frame_id bigint, message_key string, payload binary, status string, {FLAT_EVENT}, quarantined boolean",
+    partitioned_by=("quarantined",),
+)
+VALIDATED_EVENTS = Table(
+    "validated_events",
+    f"{FLAT_EVENT}, event_time timestamp_ntz, error string, quarantined boolean",
+    partitioned_by=("quarantined",),
+)
 
 TOPIC_MESSAGES = Table("topic_messages", "event_id string, message_key string, payload binary")
-UNPUBLISHED_EVENTS = Table("unpublished_events")
+UNPUBLISHED_EVENTS = Table("unpublished_events", FLAT_EVENT)
 
 
 def decode(frames: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
@@ -47,6 +55,16 @@ def publish(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     return finish(label, receipts, published=messages.count(), failed=failed.count())
 
 
+def good_rows(output: Warehouse, table: Table) -> DataFrame:
+    """The events in ``DECODED_FRAMES`` or ``VALIDATED_EVENTS``."""
+    return output.read(table).where(~F.col("quarantined")).drop("quarantined")
+
+
+def quarantine(output: Warehouse, table: Table) -> DataFrame:
+    """What ``DECODED_FRAMES`` or ``VALIDATED_EVENTS`` holds back, with the reason in ``status`` or ``error``."""
+    return output.read(table).where("quarantined").drop("quarantined")
+
+
 def _split_counts(label: str, stored: DataFrame, good: str) -> JobResult:
     sizes = dict(stored.groupBy("quarantined").count().collect())
     return finish(label, stored, **{good: sizes.get(False, 0), "quarantined": sizes.get(True, 0)})

@@ -1,6 +1,6 @@
 """From raw shop webhooks to landed payloads and published customer events."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +82,16 @@ def ingest(
     )
 
 
+def replay(output: Warehouse, first_day: date, last_day: date) -> DataFrame:
+    """The landed deliveries of those days in the shape of raw ones. They were screened, and have no signature."""
+    return (
+        output.read(LANDED_WEBHOOKS)
+        .where(F.col("day").between(first_day, last_day))
+        .withColumns({"signature": F.lit(None).cast("string"), "body": F.col("payload")})
+        .select("delivery_id", "topic", "shop_domain", "signature", "received_at", "body")
+    )
+
+
 def _store_deliveries(screened: DataFrame, output: Warehouse, label: str) -> tuple[DataFrame, DataFrame]:
     # The topic is whatever a sender put in a header, so the folder gets a tamed form and the file the true one.
     folder = F.lower(F.left(F.regexp_replace("topic", r"[^A-Za-z0-9]+|^$", "_"), F.lit(_MAX_FOLDER_NAME)))

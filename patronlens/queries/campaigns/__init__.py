@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens.domain import DEFAULT_SEED
 from patronlens.operators import audiences, campaign_reports, goals
 from patronlens.operators.decision_reports import arm_performance
+from patronlens.operators.rewards import unsubscribe_outcomes
 from patronlens.plans.campaign_agent import LanguageModel, run_with_reports
 from patronlens.plans.campaign_run import run_campaigns
 from patronlens.queries.inputs import SAMPLE_AS_OF, Inputs, open_output
@@ -19,9 +20,13 @@ def goal_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     return intents.select("campaign_id", *goals.INTENT_FIELDS, goals.intent_summary().alias("summary"))
 
 
-def suppression_list(spark: SparkSession, data_dir: str, *, as_of: datetime = SAMPLE_AS_OF) -> DataFrame:
-    """Each merchant's churned customers, who must not be contacted."""
-    return audiences.suppression_list(Inputs(spark, data_dir).profiles(as_of))
+def suppression_list(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SAMPLE_AS_OF, with_unsubscribed: bool = False
+) -> DataFrame:
+    """Each merchant's customers who must not be contacted: the churned and, if asked, the unsubscribed."""
+    data = Inputs(spark, data_dir)
+    unsubscribed = unsubscribe_outcomes(data.counters()) if with_unsubscribed else None
+    return audiences.suppression_list(data.profiles(as_of), unsubscribed)
 
 
 def campaign_audience(

@@ -4,7 +4,8 @@ SELECT campaign_id, account_id, customer_id, objective,
        CASE
            WHEN lifecycle_state = 'churned' THEN 'suppressed'
            WHEN exclusion_days > 0
-               AND epoch(TIMESTAMP '2025-06-30 18:00:00' - last_decided_at) / 86400 <= exclusion_days THEN 'recent_contact'
+               AND epoch(TIMESTAMP '2025-06-30 18:00:00' - last_decided_at) / 86400 <= exclusion_days
+               THEN 'recent_contact'
            WHEN exclude_recent_purchasers AND list_contains(segments, 'recent_purchasers') THEN 'recent_purchaser'
        END AS exclusion
 FROM campaigns JOIN goal_intents USING (campaign_id) JOIN customer_profile_view USING (account_id)

@@ -25,7 +25,8 @@ WITH goals AS (
                ELSE []
            END AS target_segments,
            CASE
-               WHEN regexp_matches(spaced, '(skip|exclude|don''?t\s+(send|contact|message))\s+[^\n]*(contacted|messaged|sent)')
+               WHEN regexp_matches(spaced,
+                   '(skip|exclude|don''?t\s+(send|contact|message))\s+[^\n]*(contacted|messaged|sent)')
                    THEN coalesce(days, 7)
                WHEN regexp_matches(text, 'skip|exclude|don''t') THEN days
            END AS exclusion_days,

@@ -18,4 +18,5 @@ SELECT account_id, customer_id,
        coalesce(discount_sensitivity, 0) AS discount_sensitivity,
        stored_tier IS DISTINCT FROM clv_tier AS tier_changed
 FROM inputs
-LEFT JOIN (SELECT account_id, customer_id, discount_sensitivity FROM feature_refresh_full) USING (account_id, customer_id)
+LEFT JOIN (SELECT account_id, customer_id, discount_sensitivity FROM feature_refresh_full)
+    USING (account_id, customer_id)

@@ -3,8 +3,10 @@ WITH inputs AS (
     SELECT *,
            coalesce(m['email_opened_7d'], 0) AS opened_7d,
            coalesce(m['email_opened_30d'], 0) AS opened_30d,
-           greatest(1000000, coalesce(m['emails_sent_7d'], opened_7d + coalesce(m['link_clicked_7d'], 0))) AS sent_7d,
-           greatest(1000000, coalesce(m['emails_sent_30d'], opened_30d + coalesce(m['link_clicked_30d'], 0))) AS sent_30d,
+           greatest(1000000, coalesce(m['emails_sent_7d'], opened_7d + coalesce(m['link_clicked_7d'], 0)))
+               AS sent_7d,
+           greatest(1000000, coalesce(m['emails_sent_30d'], opened_30d + coalesce(m['link_clicked_30d'], 0)))
+               AS sent_30d,
            coalesce(m['purchase_made_30d'] // 1000000, 0)::BIGINT AS purchases,
            coalesce(m['days_since_last_purchase'] // 1000000, 999)::BIGINT AS days,
            coalesce(m['purchase_amount_30d'], 0) AS spend,

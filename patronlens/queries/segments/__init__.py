@@ -47,6 +47,11 @@ def custom_segment_rules(
     return evaluate(Inputs(spark, data_dir).counters(), rules)
 
 
+def segment_membership_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's latest evaluation for each segment, member or not, and when it was made."""
+    return segments.current_membership(Inputs(spark, data_dir).membership())
+
+
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment's member count, share of customers, rank and rule."""
     return segments.sizes(Inputs(spark, data_dir).membership())

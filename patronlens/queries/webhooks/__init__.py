@@ -81,6 +81,12 @@ def webhook_unmapped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return webhook_reports.unmapped_fields(webhooks.json_objects(Inputs(spark, data_dir).deliveries()))
 
 
+def webhook_schema_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, the event fields that are always or never filled, and the payload fields that are dropped."""
+    summary, unmapped = webhook_mapping_summary(spark, data_dir), webhook_unmapped_fields(spark, data_dir)
+    return webhook_reports.schema_overview(summary, unmapped)
+
+
 def webhook_intake_status(spark: SparkSession, data_dir: str, *, signing_key: str = SAMPLE_SIGNING_KEY) -> DataFrame:
     """Per topic, accepted and rejected webhooks, the last receipt and the checkouts without an order."""
     return webhook_reports.intake_status(webhooks.screen(Inputs(spark, data_dir).deliveries(), signing_key))

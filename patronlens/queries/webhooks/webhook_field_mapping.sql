@@ -2,7 +2,8 @@
 WITH sources AS (
     SELECT *, topic IN ('orders/create', 'checkouts/create') AS known,
            nullif(doc ->> 'created_at', '') AS created_at,
-           if(json_type(doc -> 'total_price') <> 'VARCHAR' AND total = 0, NULL, nullif(doc ->> 'total_price', '')) AS price,
+           if(json_type(doc -> 'total_price') <> 'VARCHAR' AND total = 0, NULL, nullif(doc ->> 'total_price', ''))
+               AS price,
            nullif(doc ->> '$.line_items[0].product_id', '0') AS product,
            nullif(doc ->> '$.line_items[0].product_type', '') AS category,
            nullif(doc ->> 'referring_site', '') AS site
@@ -20,7 +21,8 @@ WITH sources AS (
         ['properties.product_id', if(product IS NULL, 'missing', 'mapped'), product, 'the first item''s product_id'],
         ['properties.product_category', if(category IS NULL, 'missing', 'mapped'), category,
          'the first item''s product_type'],
-        ['properties.campaign_id', if(site IS NULL, 'unmapped', 'partial'), site, 'utm_campaign, if referring_site has it'],
+        ['properties.campaign_id', if(site IS NULL, 'unmapped', 'partial'), site,
+         'utm_campaign, if referring_site has it'],
         ['properties.email_subject', 'unmapped', NULL, 'no webhook carries it']
     ]) AS field
     FROM sources

@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every expression costs more than planning the wide ones.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Keeps the padded webhook signing key out of printed plans and event logs.
-    "spark.sql.redaction.string.regex": "[0-9A-F]{128}",
 }
 
 

@@ -23,16 +23,12 @@ class Table:
 
 
 _PROFILE = "account_id string, customer_id string"
+_EVENT = "event_id string, customer_id string, account_id string, event_type string, event_ms bigint"
+_PROPERTIES = "campaign_id string, product_id string, product_category string, amount double, email_subject string"
 
-CUSTOMER_EVENTS = Table(
-    "customer_events",
-    """event_id string, customer_id string, account_id string, event_type string, event_ms bigint,
-    properties struct<
-        campaign_id: string, product_id: string, product_category: string, amount: double,
-        email_subject: string
-    >,
-    arrived_at timestamp_ntz""",
-)
+FLAT_EVENT = f"{_EVENT}, {_PROPERTIES}, arrived_at timestamp_ntz"
+
+CUSTOMER_EVENTS = Table("customer_events", f"{_EVENT}, properties struct<{_PROPERTIES}>, arrived_at timestamp_ntz")
 EVENT_FRAMES = Table(
     "event_frames", "frame_id bigint, message_key string, payload binary, arrived_at timestamp_ntz"
 )

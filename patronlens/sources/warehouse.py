@@ -13,6 +13,8 @@ superseded folders are left to the storage's retention rules, so running readers
 
 import re
 from datetime import datetime
+from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +27,18 @@ from patronlens.sources.tables import Table
 
 MONTH = "month_key"
 
-_BATCH = re.compile(r"batch=(?P<number>\d+)-(?P<mode>append|replace)-(?P<label>[\w.-]+)")
+_LABEL = r"[\w.-]+"
+_BATCH_NAME = re.compile(rf"batch=(?P<number>\d+)-(?P<mode>append|replace)-(?P<label>{_LABEL})")
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
 
+class _Batch(NamedTuple):
+    path: str
+    number: int
+    mode: str
+    label: str
+
+
 class Warehouse:
     """The tables under ``root``. Jobs may append to a table together, but not while one replaces it."""
 
@@ -38,25 +48,24 @@ class Warehouse:
 
     def read(self, table: Table, *, since: datetime | None = None, missing_ok: bool = False) -> DataFrame:
         """The table's rows. ``since`` keeps a monthly table's rows from then on and skips earlier months."""
-        batches = self._batches(table)
-        replaced = [index for index, batch in enumerate(batches) if batch["mode"] == "replace"]
-        batches = batches[max(replaced, default=0) :]
-        initial = self._initial_load(table)
-        if replaced or not initial.exists():
-            if not (batches or missing_ok):
+        _, live = self._folders(table)
+        if not live:
+            if not missing_ok:
                 raise FileNotFoundError(f"no table {table.name} in {self.root}")
-            rows = self._load_batches(table, batches, since)
-        else:
-            rows = self._load(table, table.schema, [initial.path])
-            if batches:
-                rows = rows.unionByName(self._load_batches(table, batches, since))
+            # The limit lets the planner see that there is nothing to join with.
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        parts = []
+        if live[0] == self._initial_load(table):
+            parts.append(self._load(table, table.schema, [live.pop(0)]))
+        if live:
+            schema = f"{table.schema}, {MONTH} string" if table.monthly_by else table.schema
+            added = self._load(table, schema, live, basePath=self._path(table))
+            if since:
+                added = added.where(F.col(MONTH) >= month_key(instant(since)))
+            parts.append(added.drop("batch", MONTH))
+        rows = reduce(lambda first, second: first.unionByName(second), parts)
         return rows.where(F.col(table.monthly_by) >= instant(since)) if since else rows
 
-    def read_batches(self, table: Table, label_prefix: str) -> DataFrame:
-        """Only the rows of the batches whose label starts with ``label_prefix``."""
-        batches = [batch for batch in self._batches(table) if batch["label"].startswith(label_prefix)]
-        return self._load_batches(table, batches)
-
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The initial load and every appended batch as a stream, oldest file first."""
         reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
@@ -82,51 +91,58 @@ class Warehouse:
         return self._publish(table, rows, label, "replace")
 
     def exists(self, table: Table) -> bool:
-        return self._initial_load(table).exists() or bool(self._batches(table))
+        return bool(self._folders(table)[1])
 
     def labels(self, table: Table) -> list[str]:
         """The labels of the table's batches, oldest first."""
-        return [batch["label"] for batch in self._batches(table)]
+        return [batch.label for batch in self._batches(table)]
+
+    def superseded(self, table: Table) -> list[str]:
+        """The paths that a replacement has made obsolete, for a retention job to clear away."""
+        return self._folders(table)[0]
 
     def _publish(self, table: Table, rows: DataFrame, label: str, mode: str) -> DataFrame:
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
         partitions = list(table.partitioned_by)
         if table.monthly_by:
             rows = rows.withColumn(MONTH, month_key(table.monthly_by))
             partitions.append(MONTH)
         batches = self._batches(table)
-        name = next((batch[0] for batch in batches if batch["label"] == label), None)
-        if name is None:
-            name = f"batch={int(batches[-1]['number']) + 1 if batches else 1:08d}-{mode}-{label}"
-            if not _BATCH.fullmatch(name):
-                raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        path = next((batch.path for batch in batches if batch.label == label), None)
+        if path is None:
+            number = batches[-1].number + 1 if batches else 1
+            path = f"{self._path(table)}/batch={number:08d}-{mode}-{label}"
             staging = Folder(self.spark, f"{self._path(table)}/_staging-{uuid4().hex}")
             ordered = rows.sortWithinPartitions(*partitions, *table.sorted_by) if table.sorted_by else rows
             options = _FORMAT_OPTIONS[table.file_format]
             ordered.write.save(staging.path, table.file_format, partitionBy=partitions or None, **options)
-            staging.rename_to(Folder(self.spark, f"{self._path(table)}/{name}"))
-        return self._load(table, rows.schema, [f"{self._path(table)}/{name}"])
+            staging.rename_to(Folder(self.spark, path))
+        return self._load(table, rows.schema, [path])
 
-    def _load_batches(self, table: Table, batches: list[re.Match], since: datetime | None = None) -> DataFrame:
-        if not batches:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        paths = [f"{self._path(table)}/{batch[0]}" for batch in batches]
-        schema = f"{table.schema}, {MONTH} string" if table.monthly_by else table.schema
-        rows = self._load(table, schema, paths, basePath=self._path(table))
-        if since:
-            rows = rows.where(F.col(MONTH) >= month_key(instant(since)))
-        return rows.drop("batch", MONTH)
-
-    def _load(self, table: Table, schema: StructType | str, paths: list[str], **options: str) -> DataFrame:
-        return self.spark.read.load(
-            paths, table.file_format, schema, **_FORMAT_OPTIONS[table.file_format], **options
-        )
-
-    def _batches(self, table: Table) -> list[re.Match]:
-        names = Folder(self.spark, self._path(table)).children()
-        return [batch for batch in map(_BATCH.fullmatch, names) if batch]
-
-    def _initial_load(self, table: Table) -> Folder:
-        return Folder(self.spark, f"{self._path(table)}.parquet")
+    def _load(self, table: Table, schema: StructType | str | None, paths: list[str], **options: str) -> DataFrame:
+        return self.spark.read.load(paths, table.file_format, schema, **_FORMAT_OPTIONS[table.file_format], **options)
+
+    def _folders(self, table: Table) -> tuple[list[str], list[str]]:
+        """The table's superseded paths and its live ones, each oldest first."""
+        batches = self._batches(table)
+        paths = [batch.path for batch in batches]
+        if Folder(self.spark, self._initial_load(table)).exists():
+            paths.insert(0, self._initial_load(table))
+        replacements = [batch.path for batch in batches if batch.mode == "replace"]
+        first_live = paths.index(replacements[-1]) if replacements else 0
+        return paths[:first_live], paths[first_live:]
+
+    def _batches(self, table: Table) -> list[_Batch]:
+        folder = Folder(self.spark, self._path(table))
+        return [
+            _Batch(f"{folder.path}/{name[0]}", int(name["number"]), name["mode"], name["label"])
+            for name in map(_BATCH_NAME.fullmatch, folder.children())
+            if name
+        ]
+
+    def _initial_load(self, table: Table) -> str:
+        return f"{self._path(table)}.parquet"
 
     def _path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"

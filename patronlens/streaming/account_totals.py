@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.domain import EMAIL_OPENED, PROFILE
-from patronlens.functions.columns import or_default
 from patronlens.functions.numbers import exact_sum
 from patronlens.operators.accounts import as_metric_rows, current_metrics
 from patronlens.operators.events import is_type, purchase_amount, readable_events
-from patronlens.sources.tables import ACCOUNT_METRICS
+from patronlens.sources.tables import ACCOUNT_METRICS, Table
 from patronlens.sources.warehouse import Warehouse
 from patronlens.streaming.runner import MicroBatch, batch_time, start_query
 
+_NAME = "account-totals"
+_CUSTOMER_COUNTS = Table("customer_counts", "account_id string, active_customers_7d bigint")
+_FROM_ACCOUNT_ENTRY = ("events_per_hour", "sends_today", "revenue_7d", "computed_at")
+
 
 def start(frames: DataFrame, output: Warehouse, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
     """After every batch, append new versions of the metrics of each account that the batch touched.
 
     An event counts under its customer and, with a null customer, under its account. The account's entry holds
     the sums. A customer's entry tells whether this batch is their first, and such customers are added to the
-    account's last written count. So distinct customers are exact, yet no state entry holds a set of them.
+    account's count, which is kept beside the checkpoint.
+    So distinct customers are exact, yet no state entry holds a set of them.
     """
     entries = (
         readable_events(frames)
@@ -36,26 +40,28 @@ def start(frames: DataFrame, output: Warehouse, checkpoint: str, every: timedelt
             F.max("seen_at").alias("computed_at"),
         )
     )
+    state = Warehouse(output.spark, f"{checkpoint}/{_NAME}-tables")
 
     def write_versions(batch: MicroBatch) -> None:
         is_account = F.col("customer_id").isNull()
-        sums = ("events_per_hour", "sends_today", "revenue_7d", "computed_at")
-        touched = batch.rows.groupBy("account_id").agg(
-            *(F.max(F.when(is_account, F.col(name))).alias(name) for name in sums),
-            F.count_if(~is_account & (F.col("first_seen_at") == F.col("computed_at"))).alias("new_customers"),
+        is_new_customer = ~is_account & (F.col("first_seen_at") == F.col("computed_at"))
+        updates = batch.rows.select(
+            "account_id",
+            is_new_customer.cast("bigint").alias("active_customers_7d"),
+            *(F.when(is_account, F.col(name)).alias(name) for name in _FROM_ACCOUNT_ENTRY),
         )
-        known = (
-            output.read_batches(ACCOUNT_METRICS, batch.query_label)
-            .where(F.col("metric_name") == "active_customers_7d")
+        accounts = (
+            updates.unionByName(state.read(_CUSTOMER_COUNTS, missing_ok=True), allowMissingColumns=True)
             .groupBy("account_id")
-            .agg(F.max("metric_value").alias("known_customers"))
-        )
-        accounts = touched.join(known, "account_id", "left").withColumn(
-            "active_customers_7d", or_default("known_customers", 0) + F.col("new_customers")
+            .agg(
+                F.sum("active_customers_7d").alias("active_customers_7d"),
+                *(F.max(name).alias(name) for name in _FROM_ACCOUNT_ENTRY),
+            )
         )
-        batch.append(output, ACCOUNT_METRICS, as_metric_rows(accounts, "computed_at"))
+        touched = batch.replace(state, _CUSTOMER_COUNTS, accounts).where(F.col("computed_at").isNotNull())
+        output.append(ACCOUNT_METRICS, as_metric_rows(touched, "computed_at"), batch.label)
 
-    return start_query("account-totals", entries, write_versions, checkpoint, every)
+    return start_query(_NAME, entries, write_versions, checkpoint, every)
 
 
 def totals(output: Warehouse) -> DataFrame:

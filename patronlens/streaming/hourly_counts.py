@@ -49,7 +49,7 @@ def start(
             batch.append(output, HOURLY_COUNTS, counts)
         else:
             stored = output.read(HOURLY_COUNTS, missing_ok=True)
-            output.replace(HOURLY_COUNTS, _fold(counts.unionByName(stored), oldest), batch.label)
+            batch.replace(output, HOURLY_COUNTS, _fold(counts.unionByName(stored), oldest))
 
     # What is expired now stays so, and a filter on the stream itself reaches the source.
     recent = events.where(F.col("event_ms") >= _hour(clock() - RETENTION) * HOUR_MS).select(*_KEY, "event_ms")

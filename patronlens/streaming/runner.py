@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,26 +24,31 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class MicroBatch:
     """The rows of one trigger. Its label is the same when the trigger is replayed after a failure."""
 
     rows: DataFrame
-    query_label: str
     number: int
+    label: str
 
-    @property
-    def label(self) -> str:
-        return f"{self.query_label}-{self.number}"
-
-    def append(self, output: Warehouse, table: Table, rows: DataFrame | None = None) -> None:
+    def append(self, output: Warehouse, table: Table, rows: DataFrame | None = None) -> DataFrame:
         """Append the batch's rows, or ``rows`` computed from all of them, unless that was done before."""
+        self._consume_if_written(output, table)
+        return output.append(table, self.rows if rows is None else rows, self.label)
+
+    def replace(self, output: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+        """Like :meth:`append`, but ``rows`` become the table's whole content."""
+        self._consume_if_written(output, table)
+        return output.replace(table, rows, self.label)
+
+    def _consume_if_written(self, output: Warehouse, table: Table) -> None:
+        """State is committed only if the rows are consumed, also in a replay that has nothing left to write."""
         if self.label in output.labels(table):
-            # State is committed only if the rows are consumed, also in a replay that has nothing left to write.
             self.rows.write.format("noop").mode("append").save()
-        else:
-            output.append(table, self.rows if rows is None else rows, self.label)
 
 
 def batch_time() -> Column:
@@ -63,11 +69,11 @@ def start_query(
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(MicroBatch(rows, f"{name}-{query_id}", number))
+            handle(MicroBatch(rows, number, f"{name}-{query_id}-{number}"))
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _query_defaults(spark, pool=name):
+    with _starting, _query_defaults(spark, pool=name):
         return writer.start(checkpointLocation=f"{checkpoint}/{name}")
 
 
