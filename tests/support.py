@@ -6,7 +6,10 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from patronlens.sources.tables import Table
+from patronlens.sources.warehouse import Warehouse
 
 
 def sample_data(scale: str) -> str:
@@ -56,3 +59,30 @@ def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-12)
     return got == wanted and type(got) is type(wanted)
+
+
+def evaluate(expression: Column, schema: str, rows: Iterable[tuple]) -> list:
+    """The expression's value for each row, in order."""
+    return [row[0] for row in SparkSession.active().createDataFrame(list(rows), schema).select(expression).collect()]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text: the final one if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+class StoppingWarehouse(Warehouse):
+    """A view of a warehouse in which the job dies as it is about to write ``table``."""
+
+    def __init__(self, warehouse: Warehouse, table: Table):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.table = table
+
+    def _publish(self, table, rows, label, mode):
+        if table.name == self.table.name and label not in self.labels(table):
+            raise Stopped(table.name)
+        return super()._publish(table, rows, label, mode)
