@@ -38,6 +38,13 @@ _OPTION_STYLES = {
     Sequence[str]: {"nargs": "+"},
 }
 
+# The queries' defaults for these fit the sample data only, and must not slip into a scheduled run.
+_OPTION_OVERRIDES = {
+    "as_of": {"default": "now"},
+    "signing_key": {"required": True, "help": "the key that webhooks are signed with"},
+    "search": {"default": ""},
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
@@ -53,8 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the warehouse folder to read")
         for parameter in _options_of(query):
             flag = f"--{parameter.name.replace('_', '-')}"
-            style = _OPTION_STYLES[parameter.annotation]
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **style)
+            style = _OPTION_STYLES[parameter.annotation] | _OPTION_OVERRIDES.get(parameter.name, {})
+            command.add_argument(flag, **{"default": parameter.default, "help": "default: %(default)s", **style})
         command.add_argument("--where", metavar="SQL", help="keep only matching result rows, such as one customer's")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if not saving")

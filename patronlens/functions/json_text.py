@@ -1,5 +1,7 @@
 """Strict JSON handling on top of Spark's lenient parser."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,15 +15,36 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
+def number_as_written(text: ColumnOrName, field: str) -> Column:
+    """The very digits of a top-level field that is a JSON number; null if it is anything else.
+
+    Spark's parser would turn ``19.50`` into ``19.5``. It is asked only to tell the top-level field from nested
+    ones of the same name, and only if the text has such a number at all.
+    """
+    written = F.regexp_extract_all(text, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    value = parse_json(text, f"{field} double")[field]
+    return F.get(F.filter(written, lambda digits: digits.try_cast("double") == value), 0)
+
+
 def is_json_object(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one well-formed JSON object. Never null.
+    """Whether the text is exactly one well-formed JSON object."""
+    return json_numbers(text, ()).isNotNull()
+
+
+def json_numbers(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """A struct with those top-level ``fields`` that are numbers; null unless the text is one JSON object.
 
     Spark stops reading after the first value and so overlooks whatever follows it. The text is therefore
     parsed as the first of two array elements. The second carries the text's hash, which the text cannot
     supply itself, and is found in second place only if the text was one complete value.
     """
     text = as_column(text)
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    second = F.get(parse_json(sealed, "array<struct<_seal: string>>"), 1)
-    return text.isNotNull() & text.rlike(r"\A\s*\{") & second["_seal"].eqNullSafe(seal)
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    members = ", ".join(["_seal bigint", *(f"{field} double" for field in fields)])
+
+    def first_if_sealed(elements: Column) -> Column:
+        return F.when(F.get(elements, 1)["_seal"] == seal, F.get(elements, 0))
+
+    # Passing the parse through a lambda gives it a name, so that it runs once.
+    return F.transform(F.array(parse_json(sealed, f"array<struct<{members}>>")), first_if_sealed)[0]

@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +28,7 @@ class Arm:
     def linear_score(self) -> Column:
         """The dot product of the weights and the row's model features."""
         terms = zip(MODEL_FEATURES, self.weights, strict=True)
-        return reduce(add, (F.col(feature) * float(weight) for feature, weight in terms))
+        return F.expr(" + ".join(f"{feature} * double('{float(weight)!r}')" for feature, weight in terms))
 
     def as_struct(self) -> Column:
         """The arm as a row of the ``bandit_arms`` table."""

@@ -10,7 +10,8 @@ from patronlens.domain import COUNTER_KEY, DERIVED_METRICS, PROFILE, WINDOWS
 from patronlens.functions.columns import any_of
 from patronlens.functions.times import instant
 from patronlens.operators.grouping import aggregate, latest, top_per_group
-from patronlens.operators.joins import splittable_join
+from patronlens.operators.joins import WorkList, splittable_join
+from patronlens.sources.scratch import materialize
 
 # The latest version is current; among versions of the same second, the greatest value.
 VERSION_ORDER = ["computed_at", "metric_value"]
@@ -66,6 +67,12 @@ def needs_features(as_of: datetime, look_back: timedelta) -> Column:
     return needs_segments(as_of, look_back) & ~is_derived()
 
 
+def of_changed_profiles(counters: DataFrame, is_change: Column) -> DataFrame:
+    """All versions, old ones too, of the profiles that have a version for which ``is_change`` holds."""
+    changed = materialize(counters.where(is_change).select(*PROFILE).distinct())
+    return WorkList(changed).restrict(counters)
+
+
 def change_flags(counters: DataFrame, as_of: datetime, look_back: timedelta = LOOK_BACK) -> DataFrame:
     return counters.groupBy(*PROFILE).agg(
         F.max("computed_at").alias("last_computed_at"),

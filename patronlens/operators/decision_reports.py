@@ -9,7 +9,7 @@ from patronlens.domain import DECISION_KEY, MEMBERSHIP_KEY, PROFILE
 from patronlens.functions.times import EPOCH, instant
 from patronlens.operators.grouping import aggregate, top_overall, top_per_group
 from patronlens.operators.joins import splittable_join
-from patronlens.operators.rewards import current_rewards, distinct_decisions, reward_aggregates
+from patronlens.operators.rewards import current_rewards, reward_aggregates, with_logged_reward
 from patronlens.operators.segments import EVALUATION_SLICE, evaluations, is_member
 from patronlens.operators.timelines import as_of_join
 
@@ -49,8 +49,8 @@ def arm_performance(decisions: DataFrame, rewards: DataFrame, as_of: datetime, d
     """Selections and their rewards per merchant and arm, for the decisions of the last ``days``."""
     recent = F.col("decided_at").between(instant(as_of - timedelta(days=days)), instant(as_of))
     return (
-        distinct_decisions(decisions.where(recent))
-        .join(current_rewards(rewards.where(recent)), DECISION_KEY, "left")
+        with_logged_reward(decisions.where(recent), rewards.where(recent))
+        .withColumnRenamed("logged_reward", "reward")
         .groupBy("account_id", "arm_chosen")
         .agg(F.count("*").alias("selections"), *reward_aggregates())
         .withColumn("mean_reward", F.try_divide("total_reward", "rewarded"))

@@ -5,6 +5,7 @@ row, so choosing needs neither a join nor a shuffle.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from patronlens.domain import DISCOUNT_ARMS, MODEL_FEATURES, PROFILE
 from patronlens.functions.beta import beta_draws, win_probabilities
 from patronlens.functions.columns import evaluate_once
+from patronlens.functions.times import instant
 from patronlens.operators.arms import Arm
 
 # Expected scores closer than this are a tie, so that summation order cannot decide.
@@ -23,6 +25,11 @@ def feature_snapshot() -> Column:
     return F.to_json(F.struct(*MODEL_FEATURES))
 
 
+def decision_time(as_of: datetime) -> Column:
+    """The ``decided_at`` of a decision made at ``as_of``. The log keeps whole seconds."""
+    return instant(as_of.replace(microsecond=0)).alias("decided_at")
+
+
 def choose_greedily(candidates: DataFrame, arms: Sequence[Arm]) -> DataFrame:
     """Add ``arm_chosen``, the first arm with the best expected score, its ``linear_score`` and its ``score``."""
     linear = F.col("_linear")

@@ -32,13 +32,20 @@ def salted_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def restrict_to(rows: DataFrame, wanted: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The rows whose key is in ``wanted``, a stored table of text key columns.
-
-    ``wanted`` is measured first. If it is small it is broadcast and ``rows`` are not shuffled at all.
-    """
-    keys = wanted.columns
-    size = wanted.select(F.sum(F.octet_length(F.concat(*keys)) + _BYTES_PER_HASHED_ROW)).first()[0] or 0
-    if size <= max_broadcast_bytes:
-        return rows.join(F.broadcast(wanted), keys, "left_semi")
-    return splittable_join(rows, wanted, keys, "left_semi")
+class WorkList:
+    """A stored table of keys, measured once so that large tables can be cut down to those keys cheaply."""
+
+    def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW
+        self._keys = keys
+        self._is_small = (keys.select(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is listed. A small list is broadcast, and the rows are then not shuffled at all."""
+        if self._is_small:
+            return self.prefilter(rows)
+        return splittable_join(rows, self._keys.distinct(), self._keys.columns, "left_semi")
+
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """For rows that are joined on the keys anyway: like :meth:`restrict`, but only if that is cheap."""
+        return rows.join(F.broadcast(self._keys), self._keys.columns, "left_semi") if self._is_small else rows

@@ -4,18 +4,18 @@
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from patronlens.domain import DECISION_KEY, MODEL_FEATURES
 from patronlens.functions import ridge
 from patronlens.functions.columns import all_of, evaluate_once, or_default
-from patronlens.functions.json_text import is_json_object, parse_json
+from patronlens.functions.json_text import json_numbers
 from patronlens.functions.numbers import exact_sum, is_finite
 from patronlens.functions.times import instant
 from patronlens.operators.arms import Arm, for_every_arm
@@ -75,11 +75,10 @@ def observations(decisions: DataFrame, rewards: DataFrame) -> DataFrame:
 
     Snapshots are parsed before the shuffle, where a hash stands in for their text.
     """
-    schema = ", ".join(f"{name} double" for name in MODEL_FEATURES)
-    snapshot = F.when(is_json_object("feature_snapshot"), parse_json("feature_snapshot", schema))
+    features = [f"snapshot.{name}" for name in MODEL_FEATURES]
     usable = (
-        decisions.withColumn("snapshot", evaluate_once(snapshot))
-        .select(*DECISION_KEY, F.xxhash64("feature_snapshot").alias("text_hash"), "snapshot.*")
+        decisions.withColumn("snapshot", evaluate_once(json_numbers("feature_snapshot", MODEL_FEATURES)))
+        .select(*DECISION_KEY, F.xxhash64("feature_snapshot").alias("text_hash"), *features)
         .where(all_of(is_finite(F.col(name)) for name in MODEL_FEATURES))
         .distinct()
         .drop("text_hash")
@@ -146,33 +145,39 @@ def weekly_replay(observed: DataFrame, arms: Sequence[Arm]) -> DataFrame:
         ),
         "week_start",
     )
-    model = {arm.name: arm for arm in arms}
-    moments, seen = dict.fromkeys(model, 0.0), dict.fromkeys(model, 0)
+    learners = [_Learner(arm) for arm in arms]
+    weekly_sums = [*_fit_aggregates(), *_gain_aggregates()]
     history = []
     for (week,) in sorted(by_week.select("week_start").distinct().collect()):
-        picks = choose_greedily(by_week.where(F.col("week_start") == week), list(model.values()))
+        picks = choose_greedily(by_week.where(F.col("week_start") == week), [learner.arm for learner in learners])
         agreed = picks.where(F.col("arm_chosen") == F.col("logged_arm"))
-        accepted = dict.fromkeys(model, 0)
-        for sums in agreed.groupBy("arm_chosen").agg(*_fit_aggregates(), *_gain_aggregates()).collect():
-            name, arm = sums.arm_chosen, model[sums.arm_chosen]
-            accepted[name] = sums.observations
-            seen[name] += sums.observations
-            moments[name] += np.array(sums.moments)
-            fitted = ridge.solve(moments[name], len(MODEL_FEATURES))[0]
-            usable = seen[name] >= MIN_OBSERVATIONS and np.isfinite(fitted).all()
-            model[name] = replace(
-                arm,
-                weights=tuple(fitted) if usable else arm.weights,
-                alpha=arm.alpha + sums.alpha_gain,
-                beta=arm.beta + sums.beta_gain,
-            )
-        history += [
-            {"week_start": week, "arm": name, "accepted": accepted[name], "alpha": arm.alpha, "beta": arm.beta}
-            for name, arm in model.items()
-        ]
+        by_arm = {sums.arm_chosen: sums for sums in agreed.groupBy("arm_chosen").agg(*weekly_sums).collect()}
+        for learner in learners:
+            sums = by_arm.get(learner.arm.name)
+            arm = learner.learn(sums) if sums else learner.arm
+            figures = week, arm.name, sums.observations if sums else 0, arm.alpha, arm.beta
+            history.append(dict(zip(_REPLAY_SCHEMA.names, figures)))
     return observed.sparkSession.createDataFrame(pa.Table.from_pylist(history, _REPLAY_SCHEMA))
 
 
+@dataclass
+class _Learner:
+    """An arm during the replay, with the sums of all that it has learned from."""
+
+    arm: Arm
+    observations: int = 0
+    moments: np.ndarray | float = 0.0
+
+    def learn(self, sums: Row) -> Arm:
+        self.observations += sums.observations
+        self.moments += np.array(sums.moments)
+        (fitted,) = ridge.solve(self.moments, len(MODEL_FEATURES))
+        if self.observations >= MIN_OBSERVATIONS and np.isfinite(fitted).all():
+            self.arm = replace(self.arm, weights=tuple(fitted))
+        self.arm = replace(self.arm, alpha=self.arm.alpha + sums.alpha_gain, beta=self.arm.beta + sums.beta_gain)
+        return self.arm
+
+
 def _gain_aggregates() -> list[Column]:
     reward = F.col("reward")
     return [exact_sum(alpha_gain(reward)).alias("alpha_gain"), exact_sum(beta_gain(reward)).alias("beta_gain")]

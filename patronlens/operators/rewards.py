@@ -6,16 +6,15 @@ Decisions are never joined to single events. For a profile with many of both, th
 from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.domain import ATTRIBUTION_WINDOW, DECISION_KEY, EMAIL_OPENED, PROFILE, PURCHASE_MADE
-from patronlens.functions.columns import lookup
-from patronlens.functions.numbers import exact_sum, floor_div
+from patronlens.functions.columns import lookup, or_default
+from patronlens.functions.numbers import ceil_div, exact_sum, floor_div
 from patronlens.functions.times import instant, millis, to_millis
 from patronlens.operators.events import is_type
-from patronlens.operators.grouping import latest
-from patronlens.operators.timelines import HEAVY_KEY_ROWS, trailing_sums
+from patronlens.operators.grouping import aggregate, latest
 
 # Outcomes and their rewards, by precedence. A decision with none of them earns 0.
 OUTCOME_REWARDS = {"unsubscribes": -0.5, "purchases": 1.0, "opens": 0.1}
@@ -130,37 +129,59 @@ def final_rewards(decisions: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def with_logged_reward(decisions: DataFrame, rewards: DataFrame) -> DataFrame:
+    """The distinct decisions, each with its current ``logged_reward`` or null, in one shuffle of both logs."""
+    both = decisions.select(*DECISION_KEY).unionByName(
+        rewards.select(*DECISION_KEY, F.struct(*VERSION_ORDER).alias("version")), allowMissingColumns=True
+    )
+    logged = F.max("version")["reward"].alias("logged_reward")
+    decided = F.bool_or(F.col("version").isNull()).alias("decided")
+    return aggregate(both, DECISION_KEY, logged, decided).where("decided").drop("decided")
+
+
 def attribute(
-    decisions: DataFrame, outcomes: DataFrame, as_of: datetime, heavy_rows: int = HEAVY_KEY_ROWS
+    decisions: DataFrame, outcomes: DataFrame, as_of: datetime, tick: timedelta = timedelta(seconds=1)
 ) -> DataFrame:
-    """For every distinct decision, the outcomes in its window as far as ``as_of``, and the reward they give.
+    """Add to distinct decisions the outcomes in their window as far as ``as_of``, and the reward they give.
 
-    Each window's end is put on the profile's timeline as an empty point, and the trailing sums are read there.
+    Time is cut into slices as long as the window. A window that starts with a slice holds that slice's
+    outcomes; as its start moves on, they leave it and those of the next slice enter. So one running sum per
+    profile and slice serves all its decisions. Decisions must fall on whole ``tick``s, as those in the log do.
+    Outcomes are counted per tick first, which bounds a slice however busy the profile is.
     """
-    window_end = (to_millis("decided_at") + WINDOW_MS).alias("at_ms")
-    ends = decisions.select(*PROFILE, F.lit("window_ends").alias("outcome"), window_end)
-    spans = {**dict.fromkeys(OUTCOME_REWARDS, WINDOW_MS - 1), "window_ends": 0}
-    timeline = (
+    slice_ticks = ATTRIBUTION_WINDOW // tick
+    names = list(OUTCOME_REWARDS)
+    counted = (
         outcomes.where(F.col("at_ms") <= millis(as_of))
-        .unionByName(ends)
-        .select(*PROFILE, "at_ms", *((F.col("outcome") == name).cast("int").alias(name) for name in spans))
+        .groupBy(*PROFILE, ceil_div("at_ms", millis(tick)).alias("tick"))
+        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in names))
+        .withColumn("enters", F.explode(F.lit([False, True])))
+    )
+    starts = decisions.withColumn("tick", floor_div(to_millis("decided_at"), millis(tick)))
+    timeline = (
+        counted.unionByName(starts, allowMissingColumns=True)
+        .withColumn("slice", floor_div("tick", slice_ticks) - F.when(F.col("enters"), 1).otherwise(0))
+        .withColumns({"tick": F.pmod("tick", slice_ticks), "_hash": F.xxhash64(*SLICE_KEY)})
     )
-    sums = {name: (name, span) for name, span in spans.items()}
-    counts = trailing_sums(timeline, PROFILE, "at_ms", sums, heavy_rows=heavy_rows)
+
+    in_order = Window.partitionBy("_hash", *SLICE_KEY).orderBy("tick")
+    passed = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def in_window(name: str) -> Column:
+        at_first = F.sum(F.when(~F.col("enters"), F.col(name))).over(whole_slice)
+        since = F.sum(F.when(F.col("enters"), F.col(name)).otherwise(-F.col(name))).over(passed)
+        return or_default(at_first, 0) + or_default(since, 0)
+
     return (
-        distinct_decisions(decisions)
-        .select("*", window_end)
-        .join(counts.where(F.col("window_ends") > 0), [*PROFILE, "at_ms"])
+        timeline.withColumns({name: in_window(name) for name in names})
+        .where(F.col("enters").isNull())
         .select(
             *DECISION_KEY,
             "purchases",
             "opens",
             (F.col("unsubscribes") > 0).alias("unsubscribed"),
-            reward_for({name: F.col(name) > 0 for name in OUTCOME_REWARDS}).alias("reward"),
+            reward_for({name: F.col(name) > 0 for name in names}).alias("reward"),
+            *decisions.drop(*DECISION_KEY).columns,
         )
     )
-
-
-def with_logged_reward(decisions: DataFrame, rewards: DataFrame) -> DataFrame:
-    logged = current_rewards(rewards).select(*DECISION_KEY, F.col("reward").alias("logged_reward"))
-    return decisions.join(logged, DECISION_KEY, "left")

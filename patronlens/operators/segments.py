@@ -114,11 +114,11 @@ def overlap(membership: DataFrame) -> DataFrame:
     combinations = profile_segments(membership).groupBy("account_id", "segments").count()
     first, second = F.col("segment_a"), F.col("segment_b")
     shared = (
-        combinations.repartition("account_id")
-        .withColumn("segment_a", F.explode("segments"))
+        combinations.withColumn("segment_a", F.explode("segments"))
         .withColumn("segment_b", F.explode("segments"))
         .groupBy("account_id", "segment_a", "segment_b")
         .agg(F.sum("count").alias("both_count"))
+        .repartition("account_id")
     )
 
     def size(segment: Column) -> Column:

@@ -1,11 +1,12 @@
 """How healthy the webhook intake is, and how well payloads fit the event schema."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.functions.columns import evaluate_once, non_empty
-from patronlens.functions.json_text import parse_json
-from patronlens.functions.numbers import parse_number
+from patronlens.functions.json_text import number_as_written, parse_json
 from patronlens.operators import webhooks
 from patronlens.operators.grouping import aggregate, top_overall
 from patronlens.operators.webhooks import is_accepted, is_checkout, is_order
@@ -50,55 +51,57 @@ NOTABLE_PATHS = (
 _NESTED_OBJECTS = ("customer", "shipping_address", "billing_address")
 
 
-def _event_fields() -> Column:
-    """For a payload, an array with each event field's name, status, source value and a note on the source."""
-    known_topic = is_order() | is_checkout()
-    nothing = F.lit(None).cast("string")
+class _EventField(NamedTuple):
+    """How a payload fills one field of the event. A null ``status`` means that its topic has no such field."""
+
+    name: str
+    status: Column
+    value: Column
+    note: str
+
+
+def _with_price_number(payloads: DataFrame) -> DataFrame:
+    return payloads.withColumn("price_number", number_as_written("body", "total_price"))
 
-    def field(name: str, status: Column, value: Column, note: str) -> Column:
-        parts = {"field_name": F.lit(name), "status": status, "source_value": value, "note": F.lit(note)}
-        return F.struct(*(part.alias(column) for column, part in parts.items()))
 
-    def sourced(name: str, value: Column, note: str, if_set: str = "mapped", if_unset: str = "missing") -> Column:
-        return field(name, F.when(value.isNotNull(), if_set).otherwise(if_unset), value, note)
+def _total_price() -> Column:
+    """The total price as it was sent, whether as a number or as a string."""
+    return F.coalesce("price_number", "payload.total_price")
 
-    # A price of "0" is set but one of 0 is not. Only a zero is parsed again, to see which of them it was.
-    price = F.col("payload.total_price")
-    is_number_zero = parse_number(price).eqNullSafe(0) & (parse_json("body", "total_price double")["total_price"] == 0)
+
+def _event_fields() -> list[_EventField]:
+    known_topic = is_order() | is_checkout()
+    event_id = F.when(is_checkout(), webhooks.checkout_token()).otherwise(F.col("payload.id"))
     item = webhooks.first_item()
-    return F.array(
-        field(
-            "event_id",
-            F.when(known_topic, "mapped"),
-            F.when(is_checkout(), webhooks.checkout_token()).otherwise(F.col("payload.id")),
-            "a checkout's token, else id",
-        ),
-        sourced(
-            "customer_id",
-            webhooks.named_customer(),
-            "customer.id, contact_email or email, else made from id",
-            if_unset="partial",
-        ),
+    nothing = F.lit(None).cast("string")
+    # A price of "0" is set, but one of 0 is not.
+    price = F.when(F.col("price_number").try_cast("double") == 0, nothing).otherwise(non_empty(_total_price()))
+    customer, site = webhooks.named_customer(), non_empty("payload.referring_site")
+
+    def sourced(name: str, value: Column, note: str, if_set: str = "mapped", if_unset: str = "missing") -> _EventField:
+        return _EventField(name, F.when(value.isNotNull(), if_set).otherwise(if_unset), value, note)
+
+    topic_status = F.when(known_topic, "mapped").otherwise("unmapped")
+    return [
+        _EventField("event_id", F.when(known_topic, "mapped"), event_id, "a checkout's token, else id"),
+        sourced("customer_id", customer, "customer.id, contact_email or email, else made from id", if_unset="partial"),
         sourced("account_id", F.col("shop_domain"), "the shop header"),
-        field("event_type", F.when(known_topic, "mapped").otherwise("unmapped"), F.col("topic"), "the topic header"),
+        _EventField("event_type", topic_status, F.col("topic"), "the topic header"),
         sourced("timestamp", non_empty("payload.created_at"), "created_at"),
-        sourced("properties.amount", F.when(is_number_zero, nothing).otherwise(non_empty(price)), "total_price"),
+        sourced("properties.amount", price, "total_price"),
         sourced("properties.product_id", webhooks.integer_if_set(item["product_id"]), "the first item's product_id"),
         sourced("properties.product_category", non_empty(item["product_type"]), "the first item's product_type"),
-        sourced(
-            "properties.campaign_id",
-            non_empty("payload.referring_site"),
-            "utm_campaign, if referring_site has it",
-            if_set="partial",
-            if_unset="unmapped",
-        ),
+        sourced("properties.campaign_id", site, "utm_campaign, if referring_site has it", "partial", "unmapped"),
         sourced("properties.email_subject", nothing, "no webhook carries it", if_unset="unmapped"),
-    )
+    ]
 
 
 def field_mapping(payloads: DataFrame) -> DataFrame:
     """For each payload and event field, whether and from what the field can be filled."""
-    return payloads.select("delivery_id", F.inline(_event_fields())).where(F.col("status").isNotNull())
+    rows = [F.struct(F.lit(field.name), field.status, field.value, F.lit(field.note)) for field in _event_fields()]
+    named = [row.cast("struct<field_name string, status string, source_value string, note string>") for row in rows]
+    fields = _with_price_number(payloads).select("delivery_id", F.inline(F.array(*named)))
+    return fields.where(F.col("status").isNotNull())
 
 
 def mapping_summary(payloads: DataFrame) -> DataFrame:
@@ -106,17 +109,18 @@ def mapping_summary(payloads: DataFrame) -> DataFrame:
 
     Deliveries are first counted by their whole pattern of statuses, of which there are few.
     """
-    statuses = F.transform(_event_fields(), lambda field: field.dropFields("source_value", "note"))
+    fields = _event_fields()
     patterns = aggregate(
-        payloads.withColumn("statuses", statuses),
-        ["topic", "statuses"],
+        _with_price_number(payloads).withColumn("pattern", F.array_join(F.array(*(f.status for f in fields)), ",", "")),
+        ["topic", "pattern"],
         F.count("*").alias("deliveries"),
         F.max(F.struct("received_at", "delivery_id")).alias("last"),
     )
+    statuses = F.map_from_arrays(F.lit([field.name for field in fields]), F.split("pattern", ","))
     same_field = Window.partitionBy("topic", "field_name")
     return (
-        patterns.select("topic", F.inline("statuses"), "deliveries", "last")
-        .where(F.col("status").isNotNull())
+        patterns.select("topic", F.explode(statuses).alias("field_name", "status"), "deliveries", "last")
+        .where(F.col("status") != "")
         .groupBy("topic", "field_name", "status")
         .agg(F.sum("deliveries").alias("deliveries"), F.max("last").alias("last"))
         .withColumn("share", F.col("deliveries") / F.sum("deliveries").over(same_field))
@@ -205,10 +209,10 @@ def recent_payloads(screened: DataFrame, limit: int = 100) -> DataFrame:
     accepted = screened.where(is_accepted()).select("delivery_id", "topic", "shop_domain", "received_at", "body")
     newest = top_overall(accepted, [F.desc("received_at"), F.desc("delivery_id")], limit)
     known_topic = is_order() | is_checkout()
-    return webhooks.parse_payloads(newest).select(
+    return _with_price_number(webhooks.parse_payloads(newest)).select(
         *newest.drop("body").columns,
         F.when(is_order(), F.col("payload.id")).when(is_checkout(), F.col("payload.token")).alias("reference_id"),
-        F.when(known_topic, F.col("payload.total_price")).alias("total_price"),
+        F.when(known_topic, _total_price()).alias("total_price"),
         F.when(is_order(), F.greatest(F.size("payload.line_items"), F.lit(0))).alias("item_count"),
         F.when(known_topic, F.col("payload.customer.id")).alias("customer_id"),
     )

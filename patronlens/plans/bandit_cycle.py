@@ -10,7 +10,7 @@ from patronlens.domain import ATTRIBUTION_WINDOW, DECISION_KEY, DEFAULT_SEED, PR
 from patronlens.functions.times import instant, millis
 from patronlens.operators import learning
 from patronlens.operators.arms import Arm
-from patronlens.operators.decisions import choose_by_sampling, feature_snapshot
+from patronlens.operators.decisions import choose_by_sampling, decision_time, feature_snapshot
 from patronlens.operators.feature_store import with_model_features
 from patronlens.operators.rewards import WINDOW_MS, current_rewards, final_rewards, pending
 from patronlens.plans.runs import JobResult, finish, run_label
@@ -36,7 +36,7 @@ def decide(
         *PROFILE,
         "arm_chosen",
         feature_snapshot().alias("feature_snapshot"),
-        instant(as_of).alias("decided_at"),
+        decision_time(as_of),
         "score",
         F.lit(context).cast("string").alias("context"),
         "reasoning",

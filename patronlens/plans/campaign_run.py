@@ -11,6 +11,7 @@ from patronlens.domain import DEFAULT_SEED, PROFILE
 from patronlens.functions.times import instant
 from patronlens.operators.arms import Arm
 from patronlens.operators.audiences import campaign_targets, target_summary
+from patronlens.operators.decisions import decision_time
 from patronlens.operators.goals import with_intent
 from patronlens.plans.runs import run_label
 from patronlens.sources.tables import CAMPAIGN_ACTIONS, CAMPAIGNS, DECISION_LOG, Table
@@ -57,7 +58,7 @@ def run_campaigns(
         *PROFILE,
         F.col("arm").alias("arm_chosen"),
         "feature_snapshot",
-        instant(as_of).alias("decided_at"),
+        decision_time(as_of),
         "score",
         F.col("campaign_id").alias("context"),
     )

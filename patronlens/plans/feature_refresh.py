@@ -4,13 +4,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from patronlens.domain import PROFILE
 from patronlens.operators import features
-from patronlens.operators.counter_store import LOOK_BACK, needs_features
+from patronlens.operators.counter_store import LOOK_BACK, needs_features, of_changed_profiles
 from patronlens.operators.feature_store import to_entries, upsert_entries
-from patronlens.operators.joins import restrict_to
 from patronlens.plans.runs import JobResult, finish, run_label
-from patronlens.sources.scratch import materialize
 from patronlens.sources.tables import CUSTOMER_COUNTERS, FEATURE_HASHES, Table
 from patronlens.sources.warehouse import Warehouse
 
@@ -30,8 +27,8 @@ def refresh_changed(
 ) -> JobResult:
     """Refresh the profiles whose counters changed within ``look_back``. The result is the updated store."""
     label = run_label("features", as_of, look_back)
-    changed = materialize(counters.where(needs_features(as_of, look_back)).select(*PROFILE).distinct())
-    vectors, _ = write_scores(restrict_to(counters, changed), output, as_of, label)
+    changed = of_changed_profiles(counters, needs_features(as_of, look_back))
+    vectors, _ = write_scores(changed, output, as_of, label)
     updated = output.replace(FEATURE_HASHES, upsert_entries(store, to_entries(vectors, as_of), as_of), label)
     return finish(label, updated, profiles_updated=vectors.count())
 

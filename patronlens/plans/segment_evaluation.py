@@ -5,15 +5,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from patronlens.domain import MEMBERSHIP_KEY, PROFILE
+from patronlens.domain import MEMBERSHIP_KEY
 from patronlens.functions.times import instant
-from patronlens.operators.counter_store import LOOK_BACK, needs_segments
+from patronlens.operators.counter_store import LOOK_BACK, needs_segments, of_changed_profiles
 from patronlens.operators.grouping import upsert
-from patronlens.operators.joins import restrict_to
 from patronlens.operators.segment_rules import STANDARD_RULES, Rule, evaluate
 from patronlens.operators.segments import VERSION_ORDER
 from patronlens.plans.runs import JobResult, finish, run_label
-from patronlens.sources.scratch import materialize
 from patronlens.sources.tables import SEGMENT_MEMBERSHIP
 from patronlens.sources.warehouse import Warehouse
 
@@ -40,8 +38,8 @@ def evaluate_changed(
     The result is the current membership after the cycle, with the new rows flagged as ``refreshed``.
     """
     label = run_label("segments", as_of, look_back, _wording(rules))
-    changed = materialize(counters.where(needs_segments(as_of, look_back)).select(*PROFILE).distinct())
-    written = _write_versions(restrict_to(counters, changed), rules, output, as_of, label)
+    changed = of_changed_profiles(counters, needs_segments(as_of, look_back))
+    written = _write_versions(changed, rules, output, as_of, label)
     merged = upsert(membership, written, MEMBERSHIP_KEY, VERSION_ORDER, "refreshed")
     rows_written = written.count()
     return finish(label, merged, changed_profiles=rows_written // len(rules), rows_written=rows_written)

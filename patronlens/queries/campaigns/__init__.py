@@ -1,11 +1,11 @@
 """Campaigns: their goals, audiences, runs and results."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.domain import DEFAULT_SEED
+from patronlens.domain import ATTRIBUTION_WINDOW, DEFAULT_SEED
 from patronlens.operators import audiences, campaign_reports, goals
 from patronlens.operators.decision_reports import arm_performance
 from patronlens.operators.rewards import unsubscribe_outcomes
@@ -81,10 +81,10 @@ def campaign_arm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_reports.arm_report(data.campaigns(), data.actions())
 
 
-def campaign_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversions and mean reward per campaign and action, from the decisions of its first 72 hours."""
+def campaign_outcomes(spark: SparkSession, data_dir: str, *, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
+    """Conversions and mean reward per campaign and action, from the decisions of its first hours."""
     data = Inputs(spark, data_dir)
-    return campaign_reports.outcomes(data.campaigns(), data.actions(), data.rewards())
+    return campaign_reports.outcomes(data.campaigns(), data.actions(), data.rewards(), window)
 
 
 def campaign_revenue_attribution(

@@ -37,6 +37,11 @@ def changed_profiles(
     return counter_store.change_flags(Inputs(spark, data_dir).counters(), as_of, look_back)
 
 
+def customer_counters_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every stored counter, read without rewriting the table."""
+    return counter_store.current_counters(Inputs(spark, data_dir).counters())
+
+
 def customer_metric_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's current counters as one map from name to value."""
     return counter_store.metric_maps(Inputs(spark, data_dir).counters())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens.domain import DEFAULT_SEED, PROFILE
 from patronlens.operators import decision_reports, decisions, policies
 from patronlens.operators.feature_store import with_model_features
+from patronlens.operators.segments import current_members
 from patronlens.plans.bandit_cycle import decide
 from patronlens.plans.policy_comparison import compare_policies
 from patronlens.queries.inputs import SAMPLE_AS_OF, Inputs, open_output
@@ -70,6 +71,15 @@ def policy_comparison_job(
     return compare_policies(data.membership(), data.profiles(as_of), open_output(spark, output), as_of, segment).rows
 
 
+def policy_arm_mix(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SAMPLE_AS_OF, segment: str = "at_risk"
+) -> DataFrame:
+    """Which actions each policy would send to a merchant's segment, and the conversions to expect of each."""
+    data = Inputs(spark, data_dir)
+    members = current_members(data.membership(), segment)
+    return policies.arm_mix(data.profiles(as_of).join(members, PROFILE, "left_semi"))
+
+
 def decision_history(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
     """Each customer's latest decisions with their rewards."""
     data = Inputs(spark, data_dir)

@@ -1,15 +1,10 @@
--- uses: current_membership, normalised_decisions, expected_conversion
-WITH sends AS (
-    SELECT account_id, customer_id, unnest(['uniform', 'per_customer']) AS policy,
-           unnest(['email_10pct_discount', arm_chosen]) AS arm
-    FROM normalised_decisions JOIN current_membership USING (account_id, customer_id)
-    WHERE segment_name = 'at_risk' AND in_segment = 1
-), totals AS (
+-- uses: policy_sends
+WITH totals AS (
     SELECT account_id, policy, count(*) AS targeted, fsum(probability) AS conversions,
            conversions / targeted AS conversion_rate, 62.5 * conversions AS revenue,
            count(*) FILTER (arm IN ('email_10pct_discount', 'email_free_shipping')) AS discount_sends,
            discount_sends::DOUBLE AS discount_cost, count(*) FILTER (unnecessary_discount) AS unnecessary_discounts
-    FROM sends JOIN expected_conversion USING (account_id, customer_id, arm)
+    FROM policy_sends
     GROUP BY account_id, policy
 )
 SELECT t.*, round(t.revenue - u.revenue, 6) AS revenue_delta, round(t.discount_cost - u.discount_cost, 6) AS cost_delta

@@ -27,8 +27,8 @@ def reward_closure_job(
 def reward_attribution(spark: SparkSession, data_dir: str, *, as_of: datetime = SAMPLE_AS_OF) -> DataFrame:
     """The outcomes and reward of every decision ever made, beside the reward that was logged for it."""
     data = Inputs(spark, data_dir)
-    attributed = rewards.attribute(data.decisions(), rewards.all_outcomes(data.events(), data.counters()), as_of)
-    return rewards.with_logged_reward(attributed, data.rewards())
+    decisions = rewards.with_logged_reward(data.decisions(), data.rewards())
+    return rewards.attribute(decisions, rewards.all_outcomes(data.events(), data.counters()), as_of)
 
 
 def arm_performance_history(

@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from patronlens.domain import DECISION_KEY
 from patronlens.functions.columns import or_default
 from patronlens.functions.numbers import from_units, to_units
+from patronlens.operators.joins import WorkList
 from patronlens.operators.learning import alpha_gain, beta_gain
 from patronlens.operators.rewards import VERSION_ORDER, current_rewards
+from patronlens.sources.scratch import materialize
 from patronlens.sources.tables import BANDIT_ARMS, REWARD_LOG, Table
 from patronlens.sources.warehouse import Warehouse
 from patronlens.streaming.runner import MicroBatch, start_query
@@ -31,18 +33,7 @@ def start(
     """
 
     def update(batch: MicroBatch) -> None:
-        (earliest,) = batch.rows.select(F.min("decided_at")).first()
-        if earliest is None:
-            return
-        counted = current_rewards(output.read(COUNTED_REWARDS, since=earliest, missing_ok=True))
-        version = F.struct(*VERSION_ORDER)
-        changes = (
-            current_rewards(batch.rows)
-            .join(counted.select(*DECISION_KEY, version.alias("counted")), DECISION_KEY, "left")
-            .where(or_default(version > F.col("counted"), True))
-            .select(*batch.rows.columns, F.col("counted.reward").alias("replaced_reward"))
-        )
-        changes = output.append(COUNTED_REWARDS, changes, batch.label)
+        changes = batch.append(output, COUNTED_REWARDS, _changes(current_rewards(batch.rows), output))
         output.replace(ARM_STATE, _apply(arm_state(output, bandit_arms), changes), batch.label)
 
     return start_query("arm-updates", rewards, update, checkpoint, every)
@@ -55,6 +46,21 @@ def arm_state(output: Warehouse, bandit_arms: DataFrame) -> DataFrame:
     return bandit_arms.withColumn("rewards", F.lit(0).cast("bigint"))
 
 
+def _changes(arrived: DataFrame, output: Warehouse) -> DataFrame:
+    """The arrived rewards that outrank what has been counted, each with its ``replaced_reward`` or null."""
+    if not output.exists(COUNTED_REWARDS):
+        return arrived.withColumn("replaced_reward", F.lit(None).cast("double"))
+    arrived = materialize(arrived)
+    (earliest,) = arrived.select(F.min("decided_at")).first()
+    rivals = WorkList(arrived.select(*DECISION_KEY)).prefilter(output.read(COUNTED_REWARDS, since=earliest))
+    version = F.struct(*VERSION_ORDER)
+    return (
+        arrived.join(current_rewards(rivals).select(*DECISION_KEY, version.alias("counted")), DECISION_KEY, "left")
+        .where(or_default(version > F.col("counted"), True))
+        .select(*arrived.columns, F.col("counted.reward").alias("replaced_reward"))
+    )
+
+
 def _apply(state: DataFrame, changes: DataFrame) -> DataFrame:
     def units(gain: Column) -> Column:
         return or_default(to_units(gain), 0)

@@ -15,7 +15,7 @@ from patronlens.operators.audiences import is_suppressed
 from patronlens.operators.decisions import choose_greedily, feature_snapshot
 from patronlens.operators.events import is_type
 from patronlens.operators.feature_store import with_model_features
-from patronlens.operators.joins import splittable_join
+from patronlens.operators.joins import WorkList, splittable_join
 from patronlens.operators.timelines import space_out
 from patronlens.sources.scratch import materialize
 from patronlens.sources.tables import DECISION_LOG
@@ -48,8 +48,9 @@ def start(
         (earliest,) = arrivals.select(F.min("decided_at")).first()
         if earliest is None:
             return
+        shoppers = WorkList(arrivals.select(*PROFILE))
         paused = (
-            output.read(CART_DECISIONS, since=earliest - pause, missing_ok=True)
+            shoppers.prefilter(output.read(CART_DECISIONS, since=earliest - pause, missing_ok=True))
             .groupBy(*PROFILE)
             .agg((F.max("decided_at") + pause).alias("paused_until"))
         )
@@ -57,11 +58,12 @@ def start(
             or_default(F.col("decided_at") > F.col("paused_until"), True)
         )
         triggers = space_out(unpaused, PROFILE, "decided_at", pause)
-        candidates = triggers.join(profiles, PROFILE, "left").where(~or_default(is_suppressed(), False))
-        decisions = choose_greedily(with_model_features(candidates), arms).select(
+        described = triggers.join(shoppers.prefilter(profiles), PROFILE, "left")
+        candidates = with_model_features(described.where(~or_default(is_suppressed(), False)))
+        chosen = choose_greedily(candidates, arms).select(
             *PROFILE, "arm_chosen", feature_snapshot().alias("feature_snapshot"), "decided_at"
         )
-        output.append(CART_DECISIONS, decisions, batch.label)
+        output.append(CART_DECISIONS, chosen, batch.label)
 
     return start_query("cart-decisions", carts, decide, checkpoint, every)
 

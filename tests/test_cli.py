@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -34,6 +34,14 @@ def test_options_take_the_types_of_their_parameters():
         parse(["changed_profiles", "data", "--look-back", "soon"])
 
 
+def test_sample_defaults_do_not_apply_on_the_command_line():
+    parse = cli.build_parser().parse_args
+    as_of = parse(["changed_profiles", "data"]).as_of
+    assert abs(as_of.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=1)
+    with pytest.raises(SystemExit, match="2"):
+        parse(["webhook_landing", "data"])
+
+
 def test_a_result_is_filtered_and_then_printed_or_saved(spark, tmp_path, capsys):
     command = ["segment_sizes", sample_data("sf0.001"), "--where", "segment_name = 'at_risk'"]
     cli.main(command)

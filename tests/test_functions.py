@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlens.functions import numbers, scores, times
-from patronlens.functions.json_text import is_json_object
+from patronlens.functions.json_text import is_json_object, number_as_written
 from patronlens.functions.signatures import hmac_sha256_base64
 from patronlens.operators.events import account_of
 from patronlens.operators.webhooks import utm_campaign
@@ -85,6 +85,7 @@ def test_json_objects_are_recognised_as_by_a_strict_parser():
     whole = '{"a": [1, -2.5e3, true, null], "b": {"c": "x\\u00e9\\n"}, "a": {}}'
     random = Random(3)
     texts = ["{}", " {}\n", "{}{}", "{},{}", "{}]", '{},{"_seal":"1"}]', '{"a": NaN}', '{"a": 1,}', '{"_seal": "x"}']
+    texts += ["null", "1", '"x"', "[]", "[{}]", "[],{}", "null,{}", "1,{}", "{},1", "{},[]", '"",{}', "\ufeff{}"]
     for _ in range(3000):
         at = random.randrange(len(whole) + 1)
         inserted = random.choice(["", *"{}[],:\"'\\ \t\x0c0ex/"])
@@ -92,6 +93,12 @@ def test_json_objects_are_recognised_as_by_a_strict_parser():
     assert_maps(is_json_object("x"), "x string", {None: False, **{text: is_object(text) for text in texts}})
 
 
+def test_a_json_number_keeps_the_digits_it_was_sent_with():
+    cases = {'{"o": {"p": 1}, "p" : 19.50}': "19.50", '{"p": 12345678.9}': "12345678.9", '{"p": -0E1}': "-0E1"}
+    not_numbers = ['{"p": "1", "o": {"p": 1}}', '{"o": {"p": 1}}', '{"p": null}']
+    assert_maps(number_as_written("x", "p"), "x string", {**cases, **dict.fromkeys(not_numbers)})
+
+
 @pytest.mark.parametrize("key", ["", "made-up-key", "k" * 64, "ключ" * 20])
 def test_hmac_equals_the_standard_librarys(key):
     assert_maps(hmac_sha256_base64("x", key), "x string", {body: sign(body, key) for body in ("", "{} ", "é" * 500)})

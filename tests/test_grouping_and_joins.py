@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlens.operators.grouping import MAP_SIDE_RANK_LIMIT, latest, number_rows, top_per_group, upsert
-from patronlens.operators.joins import restrict_to, salted_join, splittable_join
+from patronlens.operators.joins import WorkList, salted_join, splittable_join
 from tests.support import physical_plan, values_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -84,6 +84,6 @@ def test_salting_changes_no_row(spark, skewed, how):
 def test_a_work_list_is_broadcast_only_while_it_is_small(spark, skewed, limit, join):
     wanted = spark.createDataFrame([("hot",), ("7",)], "key string")
     with settings(spark, NO_BROADCASTS):
-        restricted = restrict_to(skewed, wanted, max_broadcast_bytes=limit)
+        restricted = WorkList(wanted, max_broadcast_bytes=limit).restrict(skewed)
         assert len(restricted.collect()) == 3001
     assert join in physical_plan(restricted)

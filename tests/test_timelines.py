@@ -4,13 +4,14 @@ from random import Random
 
 import pytest
 
-from patronlens.functions.times import HOUR_MS
+from patronlens.functions.times import EPOCH, HOUR_MS
 from patronlens.operators import rewards
 from patronlens.operators.counters import rolling_counts
 from patronlens.operators.timelines import as_of_join, space_out, trailing_sums
 from patronlens.queries.inputs import Inputs
 from patronlens.queries.statements import statement
-from tests.builders import HOUR, MINUTE, MS, T
+from patronlens.sources.tables import DECISION_LOG
+from tests.builders import DAY, HOUR, MINUTE, MS, SECOND, T, decision, event, event_frame, frame
 from tests.support import assert_same_rows, rows_of, run_sql, values_of
 
 KEYS = ["busy"] * 6 + ["quiet", "", "other"]
@@ -67,13 +68,24 @@ def test_trailing_sums_refuse_a_span_that_stripes_cannot_serve(spark):
         trailing_sums(spark.range(1), ["id"], "id", {"half_hour": ("id", HOUR_MS // 2)})
 
 
-def test_rolling_counts_and_attribution_with_the_busiest_profiles_striped(spark, any_data):
-    data = Inputs(spark, any_data)
-    rolled = rolling_counts(data.events(), heavy_rows=100)
+def test_rolling_counts_with_the_busiest_profiles_striped(spark, any_data):
+    rolled = rolling_counts(Inputs(spark, any_data).events(), heavy_rows=100)
     assert_same_rows(rows_of(rolled), run_sql(statement("rolling_event_counts"), any_data))
-    attributed = rewards.attribute(data.decisions(), rewards.all_outcomes(data.events(), data.counters()), T, 100)
-    compared = rewards.with_logged_reward(attributed, data.rewards())
-    assert_same_rows(rows_of(compared), run_sql(statement("reward_attribution"), any_data))
+
+
+@pytest.mark.parametrize("tick", [SECOND, MS])
+def test_attribution_counts_a_window_that_straddles_two_slices(tick):
+    random = Random(4)
+
+    def near_a_slice_edge(step):
+        return EPOCH + random.randint(20000, 20012) * DAY + random.randint(-2, 2) * step
+
+    decided = sorted({near_a_slice_edge(tick) for _ in range(60)})
+    bought = [near_a_slice_edge(random.choice([MS, SECOND])) for _ in range(300)]
+    outcomes = rewards.event_outcomes(event_frame([event("purchase_made", at) for at in bought]))
+    attributed = rewards.attribute(frame(DECISION_LOG, [decision(at) for at in decided]), outcomes, T, tick)
+    expected = [(start, sum(start < at <= start + 3 * DAY for at in bought)) for start in decided]
+    assert values_of(attributed, "decided_at", "purchases") == expected
 
 
 @pytest.mark.parametrize("lookahead", [1, 4, 1000])
