@@ -18,7 +18,7 @@ from patronlens.functions.columns import or_default
 from patronlens.functions.numbers import from_units, to_units
 from patronlens.functions.times import from_millis
 from patronlens.operators.events import is_type, purchase_amount, up_to
-from patronlens.operators.grouping import aggregate
+from patronlens.operators.grouping import aggregate, stack
 from patronlens.operators.joins import splittable_join
 from patronlens.operators.rewards import current_rewards, reward_aggregates
 from patronlens.operators.timelines import as_of_join
@@ -61,21 +61,14 @@ def outcomes(
         _with_named_arm(actions)
         .select(*_CAMPAIGN_ARM, *PROFILE)
         .distinct()
-        .join(campaigns.select("campaign_id", "created_at"), "campaign_id")
+        .join(campaigns.select("campaign_id", F.col("created_at").alias("at")), "campaign_id")
     )
-    rewarded = current_rewards(rewards).select(*PROFILE, F.col("arm_chosen").alias("arm"), "decided_at", "reward")
-    matched = as_of_join(
-        recipients,
-        rewarded,
-        [*PROFILE, "arm"],
-        "created_at",
-        "decided_at",
-        slice_width=timedelta(days=7),
-        forward=True,
+    decisions = current_rewards(rewards).select(
+        *PROFILE, F.col("arm_chosen").alias("arm"), F.col("decided_at").alias("at"), "decided_at", "reward"
     )
-    in_time = F.col("match.decided_at") <= F.col("created_at") + window
     return (
-        matched.withColumn("reward", F.when(in_time, F.col("match.reward")))
+        as_of_join(recipients, decisions, [*PROFILE, "arm"], "at", slice_width=timedelta(days=7), forward=True)
+        .withColumn("reward", F.when(F.col("decided_at") <= F.col("at") + window, F.col("reward")))
         .groupBy(*_CAMPAIGN_ARM)
         .agg(F.count("*").alias("recipients"), *reward_aggregates())
         .withColumn("conversion_rate", F.col("conversions") / F.col("recipients"))
@@ -88,23 +81,21 @@ def last_touch_revenue(
 ) -> DataFrame:
     """Purchases and revenue per campaign and arm, each credited to the last send in the ``window`` before it."""
     sends = _with_named_arm(actions).where(F.col("arm") != NO_SEND)
-    moment = [*PROFILE, "scheduled_at"]
-    touches = aggregate(sends, moment, F.min(F.struct(*_CAMPAIGN_ARM)).alias("send")).select(*moment, "send.*")
+    first_of_instant = F.min(F.struct(*_CAMPAIGN_ARM, "scheduled_at")).alias("touch")
+    touches = aggregate(sends.withColumn("at", F.col("scheduled_at")), [*PROFILE, "at"], first_of_instant)
     purchases = (
         up_to(events, as_of)
         .where(is_type(PURCHASE_MADE))
-        .groupBy(*PROFILE, from_millis("event_ms").alias("bought_at"))
+        .groupBy(*PROFILE, from_millis("event_ms").alias("at"))
         .agg(F.count("*").alias("purchases"), F.sum(to_units("amount")).alias("revenue"))
     )
     credited = (
-        as_of_join(
-            purchases, touches, PROFILE, "bought_at", "scheduled_at", slice_width=timedelta(hours=1), strict=True
-        )
-        .where(F.col("bought_at") <= F.col("match.scheduled_at") + window)
-        .select("match.campaign_id", "match.arm", *PROFILE, "purchases", "revenue")
+        as_of_join(purchases, touches, PROFILE, "at", slice_width=timedelta(hours=1), strict=True)
+        .where(F.col("at") <= F.col("touch.scheduled_at") + window)
+        .select("touch.campaign_id", "touch.arm", *PROFILE, "purchases", "revenue")
     )
     return (
-        credited.unionByName(sends.select(*_CAMPAIGN_ARM, *PROFILE), allowMissingColumns=True)
+        stack(credited, sends.select(*_CAMPAIGN_ARM, *PROFILE))
         .groupBy(*_CAMPAIGN_ARM, *PROFILE)
         .agg(F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))
         .groupBy(*_CAMPAIGN_ARM)

@@ -1,7 +1,6 @@
 """The figures and lists behind an operator's dashboard."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from patronlens.operators.counter_store import current_counters
 from patronlens.operators.decision_reports import last_decision
 from patronlens.operators.events import purchase_amount
 from patronlens.operators.feature_store import KEY_PREFIX, is_unexpired, stored_number
-from patronlens.operators.grouping import aggregate, number_rows
+from patronlens.operators.grouping import aggregate, number_rows, stack
 from patronlens.operators.rewards import distinct_decisions
 from patronlens.operators.segments import current_members, segment_lists
 
@@ -31,7 +30,7 @@ def stored_stats(store: DataFrame, membership: DataFrame, counters: DataFrame, a
     revenue = current_counters(counters.where(name.like("%purchase%amount%") | name.contains("revenue")))
     profiles = store.where(F.col("feature_key").startswith(KEY_PREFIX) & is_unexpired(as_of))
     writes = counters.where(F.col("computed_at") > instant(as_of - WINDOWS["24h"]))
-    figures = _stack(
+    figures = stack(
         profiles.select(F.count("*").alias("total_profiles")),
         current_members(membership).select(F.count_distinct("segment_name").alias("active_segments")),
         writes.select(F.count("*").alias("events_24h")),
@@ -51,13 +50,13 @@ def kpis(profiles: DataFrame, membership: DataFrame, events: DataFrame, as_of: d
         F.count_if(within(WINDOWS["24h"], as_of)).alias("events"),
         exact_sum(F.when(within(WINDOWS["7d"], as_of), purchase_amount())).alias("revenue"),
     )
-    accounts = _stack(profiles.groupBy("account_id").agg(F.count("*").alias("profiles")), active, traffic)
+    accounts = stack(profiles.groupBy("account_id").agg(F.count("*").alias("profiles")), active, traffic)
     scopes = F.create_map(F.lit("account"), F.col("account_id"), F.lit("all"), F.lit(""))
     scoped = accounts.select(F.explode(scopes).alias("scope", "account_id"), *accounts.columns[1:])
     # The overall row is there even when all tables are empty.
     overall = events.sparkSession.sql("SELECT 'all' AS scope, '' AS account_id")
     return (
-        _stack(scoped, overall)
+        stack(scoped, overall)
         .groupBy("scope", "account_id")
         .agg(
             or_default(F.sum("profiles"), 0).alias("total_profiles"),
@@ -102,7 +101,3 @@ def profile_view(profiles: DataFrame, membership: DataFrame, decisions: DataFram
             F.col("last.arm_chosen").alias("last_arm"),
         )
     )
-
-
-def _stack(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

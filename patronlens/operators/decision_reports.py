@@ -5,13 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.domain import DECISION_KEY, MEMBERSHIP_KEY, PROFILE
+from patronlens.domain import DECISION_KEY, PROFILE
 from patronlens.functions.times import EPOCH, instant
 from patronlens.operators.grouping import aggregate, top_overall, top_per_group
-from patronlens.operators.joins import splittable_join
 from patronlens.operators.rewards import current_rewards, reward_aggregates, with_logged_reward
-from patronlens.operators.segments import EVALUATION_SLICE, evaluations, is_member
-from patronlens.operators.timelines import as_of_join
+from patronlens.operators.segments import in_segments_at
 
 
 def last_decision() -> Column:
@@ -59,16 +57,9 @@ def arm_performance(decisions: DataFrame, rewards: DataFrame, as_of: datetime, d
 
 
 def rewards_by_segment(rewards: DataFrame, membership: DataFrame) -> DataFrame:
-    """Rewards per segment and arm, by the segments that the profile was in when the decision was made.
-
-    A reward is looked up once in each segment that its profile has ever been in, never against every version.
-    """
-    history = evaluations(membership)
-    ever_in = history.where(is_member()).select(*MEMBERSHIP_KEY).distinct()
-    probes = splittable_join(current_rewards(rewards).drop("logged_at"), ever_in, PROFILE)
+    """Rewards per segment and arm, by the segments that the profile was in when the decision was made."""
     return (
-        as_of_join(probes, history, MEMBERSHIP_KEY, "decided_at", "evaluated_at", slice_width=EVALUATION_SLICE)
-        .where(F.col("match.in_segment") == 1)
+        in_segments_at(current_rewards(rewards), membership, "decided_at")
         .groupBy("segment_name", "arm_chosen")
         .agg(*reward_aggregates(), F.count_if(F.col("reward") < 0).alias("unsubscribes"))
         .select(

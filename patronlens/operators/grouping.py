@@ -1,6 +1,7 @@
 """Grouping, ranking and numbering that stay distributed when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,11 @@ MAP_SIDE_RANK_LIMIT = 1000
 _RANK_SALTS = 256
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts under the columns of all parts, to be grouped together instead of joined."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for aggregates that Spark computes by sorting, such as ``max`` of a struct.
 

@@ -10,6 +10,7 @@ from patronlens.domain import MEMBERSHIP_KEY, PROFILE
 from patronlens.functions.columns import lookup
 from patronlens.functions.numbers import rounded_ratio
 from patronlens.operators.grouping import aggregate, latest, top_per_group
+from patronlens.operators.joins import splittable_join
 from patronlens.operators.segment_rules import STANDARD_RULES, Rule
 from patronlens.operators.timelines import as_of_join
 
@@ -17,7 +18,7 @@ from patronlens.operators.timelines import as_of_join
 VERSION_ORDER = ["evaluated_at", "in_segment"]
 
 # Evaluations have whole-second times, so a slice holds at most 604,800 of them per key.
-EVALUATION_SLICE = timedelta(days=7)
+_EVALUATION_SLICE = timedelta(days=7)
 
 
 def is_member() -> Column:
@@ -41,11 +42,6 @@ def profile_segments(membership: DataFrame, *segments: str) -> DataFrame:
     return aggregate(current_members(membership, *segments), PROFILE, names.alias("segments"))
 
 
-def evaluations(membership: DataFrame) -> DataFrame:
-    """One row per profile, segment and evaluation time."""
-    return membership.groupBy(*MEMBERSHIP_KEY, "evaluated_at").agg(F.max("in_segment").alias("in_segment"))
-
-
 def sizes(membership: DataFrame, rules: Mapping[str, Rule] = STANDARD_RULES) -> DataFrame:
     """Every segment's members, their share of all customer ids, its rank by size and its rule in words."""
     customers = membership.select(F.count_distinct("customer_id")).scalar()
@@ -88,23 +84,49 @@ def segment_lists(membership: DataFrame) -> DataFrame:
 
 def spells(membership: DataFrame) -> DataFrame:
     """One row per unbroken run of member evaluations. Those of one run share the next non-member evaluation."""
-    history = evaluations(membership)
-    with_exit = as_of_join(
-        history.where(is_member()).drop("in_segment"),
-        history.where(~is_member()).drop("in_segment"),
-        MEMBERSHIP_KEY,
-        "evaluated_at",
-        "evaluated_at",
-        slice_width=EVALUATION_SLICE,
-        forward=True,
-    )
+    history = _evaluations(membership)
+    stays = history.where(is_member()).drop("in_segment")
+    exits = history.where(~is_member()).drop("in_segment").withColumn("exited_at", F.col("evaluated_at"))
     return (
-        with_exit.groupBy(*MEMBERSHIP_KEY, F.col("match.evaluated_at").alias("exited_at"))
+        as_of_join(stays, exits, MEMBERSHIP_KEY, "evaluated_at", slice_width=_EVALUATION_SLICE, forward=True)
+        .groupBy(*MEMBERSHIP_KEY, "exited_at")
         .agg(F.min("evaluated_at").alias("entered_at"), F.count("*").alias("evaluations"))
         .select(*MEMBERSHIP_KEY, "entered_at", "exited_at", "evaluations")
     )
 
 
+def in_segments_at(rows: DataFrame, membership: DataFrame, time: str, max_columns: int = 48) -> DataFrame:
+    """Repeat each row for every ``segment_name`` that its profile was in at the row's ``time``.
+
+    Up to ``max_columns`` segments become columns of one as-of join, so that a row is looked up only once. With
+    more, a row is looked up once in each segment that its profile has ever been in.
+    """
+    names = [name for (name,) in membership.select("segment_name").distinct().head(max_columns + 1)]
+    if 0 < len(names) <= max_columns:
+        flagged = _flags_by_column(rows, membership, time, names)
+    else:
+        ever_in = membership.where(is_member()).select(*MEMBERSHIP_KEY).distinct()
+        history = _evaluations(membership).withColumnRenamed("evaluated_at", time)
+        probes = splittable_join(rows, ever_in, PROFILE)
+        flagged = as_of_join(probes, history, MEMBERSHIP_KEY, time, slice_width=_EVALUATION_SLICE)
+    return flagged.where(is_member()).select(*rows.columns, "segment_name")
+
+
+def _flags_by_column(rows: DataFrame, membership: DataFrame, time: str, names: list[str]) -> DataFrame:
+    columns = [f"_flag_{index}" for index in range(len(names))]
+    flags = [F.max(F.when(F.col("segment_name") == name, F.col("in_segment"))) for name in names]
+    history = membership.groupBy(*PROFILE, "evaluated_at").agg(*flags).toDF(*PROFILE, time, *columns)
+    by_name = F.map_from_arrays(F.lit(names), F.array(*columns))
+    return as_of_join(rows, history, PROFILE, time, slice_width=_EVALUATION_SLICE).select(
+        *rows.columns, F.explode(by_name).alias("segment_name", "in_segment")
+    )
+
+
+def _evaluations(membership: DataFrame) -> DataFrame:
+    """One row per profile, segment and evaluation time."""
+    return membership.groupBy(*MEMBERSHIP_KEY, "evaluated_at").agg(F.max("in_segment").alias("in_segment"))
+
+
 def overlap(membership: DataFrame) -> DataFrame:
     """Shared members and Jaccard similarity of each merchant's segments.
 

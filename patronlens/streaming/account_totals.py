@@ -24,8 +24,8 @@ def start(frames: DataFrame, output: Warehouse, checkpoint: str, every: timedelt
 
     An event counts under its customer and, with a null customer, under its account. The account's entry holds
     the sums. A customer's entry tells whether this batch is their first, and such customers are added to the
-    account's count, which is kept beside the checkpoint.
-    So distinct customers are exact, yet no state entry holds a set of them.
+    account's count, which is kept beside the checkpoint. So distinct customers are exact, yet no state entry
+    holds a set of them.
     """
     entries = (
         readable_events(frames)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.functions.times import from_millis
+from patronlens.session import runs_on_one_machine
 from patronlens.sources.scratch import scratch_scope
 from patronlens.sources.tables import Table
 from patronlens.sources.warehouse import Warehouse
@@ -87,13 +88,24 @@ def drain(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _one_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark would open 200 state stores, and start a process for each rename of a local checkpoint file."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 @contextmanager
 def _query_defaults(spark: SparkSession, pool: str) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to be in place only until then."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = STATE_SETTINGS | (_one_machine_settings(spark) if runs_on_one_machine(spark) else {})
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     chosen_pool = spark.sparkContext.getLocalProperty("spark.scheduler.pool")
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     spark.sparkContext.setLocalProperty("spark.scheduler.pool", chosen_pool or pool)
     try:
         yield

@@ -11,8 +11,8 @@ from patronlens.operators.segment_rules import STANDARD_RULES, RuleSet, any_metr
 from patronlens.queries.accounts import active_customers_approx
 from patronlens.queries.features import feature_quantiles_approx
 from patronlens.queries.statements import statement
-from patronlens.sources.tables import CUSTOMER_COUNTERS, SEGMENT_MEMBERSHIP
-from tests.builders import DAY, HOUR, MS, SECOND, T, counter, event, event_frame, flag, frame
+from patronlens.sources.tables import CUSTOMER_COUNTERS, DECISION_LOG, SEGMENT_MEMBERSHIP
+from tests.builders import DAY, HOUR, MS, SECOND, T, counter, decision, event, event_frame, flag, frame
 from tests.support import rows_of, run_sql, values_of
 
 
@@ -136,6 +136,16 @@ def test_rules_describe_themselves_and_refuse_pythons_connectives():
         members(RuleSet())
 
 
+@pytest.mark.parametrize("max_columns", [44, 45])
+def test_membership_at_a_time_whether_or_not_segments_fit_in_columns(max_columns):
+    names = [f"s{number:02}" for number in range(45)]
+    flags = [flag(name, 1, T - (20 + age) * DAY) for age, name in enumerate(names)] + [flag("s44", 0), flag("s00", 0)]
+    decisions = frame(DECISION_LOG, [decision(T), decision(T - SECOND), decision(T - 99 * DAY)])
+    found = segments.in_segments_at(decisions, frame(SEGMENT_MEMBERSHIP, flags), "decided_at", max_columns)
+    expected = [(T - SECOND, name) for name in names] + [(T, name) for name in names[1:-1]]
+    assert values_of(found, "decided_at", "segment_name") == expected
+
+
 def test_spells_run_across_slices_and_a_tie_counts_as_membership():
     history = [(60, 1), (40, 1), (40, 0), (20, 1), (10, 0), (9, 0), (1, 1)]
     membership = frame(SEGMENT_MEMBERSHIP, [flag("s", value, T - age * DAY) for age, value in history])

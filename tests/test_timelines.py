@@ -26,23 +26,23 @@ def instants(random, count, minutes):
 def test_as_of_join_finds_the_nearest_mark_across_slices(spark, forward, strict):
     random = Random(1)
     probes = [*instants(random, 300, 300), ("unmarked", T)]
-    marks = [(key, at, number) for number, (key, at) in enumerate(instants(random, 60, 300))]
+    marks = [(key, at, n if n % 5 else None) for n, (key, at) in enumerate(instants(random, 80, 300))]
+    filled = [mark for mark in marks if mark[2] is not None]
 
     def nearest(key, at):
-        on_side = [m for m in marks if m[0] == key and ((m[1] > at) == forward if m[1] != at else not strict)]
+        on_side = [m for m in filled if m[0] == key and ((m[1] > at) == forward if m[1] != at else not strict)]
         return min(on_side, key=lambda mark: abs(mark[1] - at))[2] if on_side else None
 
     joined = as_of_join(
         spark.createDataFrame(probes, "key string, at timestamp_ntz"),
-        spark.createDataFrame(marks, "key string, marked_at timestamp_ntz, number int"),
+        spark.createDataFrame(marks, "key string, at timestamp_ntz, number int"),
         ["key"],
         "at",
-        "marked_at",
         slice_width=7 * MINUTE,
         forward=forward,
         strict=strict,
     )
-    assert values_of(joined, "key", "at", "match.number") == [(*probe, nearest(*probe)) for probe in probes]
+    assert values_of(joined, "key", "at", "number") == [(*probe, nearest(*probe)) for probe in probes]
 
 
 @pytest.mark.parametrize("heavy_rows", [0, 500, 10**6], ids=["all-striped", "busy-key-striped", "none-striped"])
@@ -53,7 +53,8 @@ def test_trailing_sums_are_the_same_however_keys_are_split(spark, heavy_rows):
         (random.choice(KEYS), random.randint(-20, 20) * HOUR_MS + random.choice(phases), random.choice([1, 5, None]))
         for _ in range(1200)
     ]
-    spans = {"instant": 0, "hour": HOUR_MS, "open_ended": 3 * HOUR_MS - 1, "day": 24 * HOUR_MS}
+    rows += [("busy", at, 1) for at in (-(2**63), -(2**63), 2**63 - 1)]
+    spans = {"instant": 0, "hour": HOUR_MS, "three_hours": 3 * HOUR_MS, "day": 24 * HOUR_MS}
     expected = [
         (key, at, *(sum(n or 0 for k, t, n in rows if k == key and at - span <= t <= at) for span in spans.values()))
         for key, at in sorted({row[:2] for row in rows})
