@@ -39,6 +39,7 @@ def to_seconds(timestamp: ColumnOrName) -> Column:
 
 
 def to_millis(timestamp: ColumnOrName) -> Column:
+    """Epoch milliseconds, rounded down."""
     seconds = (as_column(timestamp) - instant(EPOCH)).cast("decimal(18,6)")
     return F.floor(seconds * 1000).cast("bigint")
 
@@ -70,6 +71,7 @@ def calendar_days_since(epoch_ms: ColumnOrName, as_of: datetime) -> Column:
 
 
 def month_key(timestamp: ColumnOrName) -> Column:
+    """The month as ``yyyyMM``."""
     day = as_column(timestamp).cast("date")
     return F.lpad((F.year(day) * 100 + F.month(day)).cast("string"), 6, "0")
 

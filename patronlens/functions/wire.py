@@ -43,6 +43,7 @@ def encode_record() -> Column:
 
 
 def decode_batch(payloads: pa.Array) -> pa.Array:
+    """The task-side half of :func:`decode_record`."""
     reader = _BatchReader(payloads)
     everyone = np.ones(len(payloads), dtype=bool)
     fields = {name: reader.read_bytes(everyone) for name in _IDS}
@@ -56,6 +57,7 @@ def decode_batch(payloads: pa.Array) -> pa.Array:
 
 
 def encode_batch(events: pa.Array) -> pa.Array:
+    """The task-side half of :func:`encode_record`."""
     parts = [HEADER, *(_write_text(events.field(name)) for name in _IDS)]
     parts.append(_write_long(pc.index_in(events.field("event_type"), pa.array(EVENT_TYPES))))
     parts.append(_write_long(events.field("event_ms")))

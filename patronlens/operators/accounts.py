@@ -19,7 +19,7 @@ from patronlens.functions.numbers import floor_div, from_units, to_units
 from patronlens.functions.times import DAY_MS, HOUR_MS, day_number, day_to_date, millis, within
 from patronlens.operators.counter_store import VERSION_ORDER
 from patronlens.operators.events import is_type, purchase_amount
-from patronlens.operators.grouping import latest
+from patronlens.operators.grouping import aggregate, latest, stack
 
 ACCOUNT_METRICS = ("events_per_hour", "sends_today", "active_customers_7d", "revenue_7d")
 
@@ -35,6 +35,8 @@ EXPECTED_DAILY_RATES = {
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_BLOCK_DAYS = 64
+
 
 def as_metric_rows(accounts: DataFrame, *kept: str) -> DataFrame:
     """One row per account metric in place of one column, with 0 for null and the ``kept`` columns."""
@@ -84,62 +86,69 @@ def _metrics(events: DataFrame, last_hour: Column, today: Column, last_week: Col
     )
 
 
-def daily_metrics(events: DataFrame, as_of: datetime) -> DataFrame:
-    """Each merchant's metrics for every day with events, with exact seven-day active customers.
+def _customer_calendars(events: DataFrame, days_active: int) -> DataFrame:
+    """Per profile and ``block`` of 64 days, a bit for each day that is within ``days_active`` from an event's.
 
-    A customer enters the seven-day count on an active day and leaves it a week after the last one of a run.
-    The count is the running total of those entries and exits, so no task gathers an account's customers.
+    A customer's days then take a few rows in the shuffle rather than one each.
     """
-    dated = events.where(F.col("event_ms").between(1, millis(as_of))).withColumn("day", day_number())
-    hours = dated.groupBy("account_id", "day", floor_div("event_ms", HOUR_MS).alias("hour")).agg(
+    block, offset = floor_div(day_number(), _BLOCK_DAYS), F.pmod(day_number(), _BLOCK_DAYS).cast("int")
+    run = F.lit(2**days_active - 1).cast("bigint")
+    spills_over = offset > _BLOCK_DAYS - days_active
+    parts = F.create_map(
+        block,
+        F.call_function("shiftleft", run, offset),
+        block + 1,
+        F.when(spills_over, F.call_function("shiftright", run, _BLOCK_DAYS - offset)),
+    )
+    return (
+        events.select(*PROFILE, F.explode(parts).alias("block", "days"))
+        .where(F.col("days").isNotNull())
+        .groupBy(*PROFILE, "block")
+        .agg(F.bit_or("days").alias("days"))
+    )
+
+
+def daily_metrics(events: DataFrame, as_of: datetime) -> DataFrame:
+    """Each merchant's metrics for every day with events, with exact seven-day active customers."""
+    dated = events.where(F.col("event_ms").between(1, millis(as_of)))
+    hours = dated.groupBy("account_id", floor_div("event_ms", HOUR_MS).alias("hour")).agg(
         F.count("*").alias("events"),
         F.count_if(is_type(EMAIL_OPENED)).alias("sends"),
         F.sum(to_units(purchase_amount())).alias("revenue"),
     )
-
-    day = F.col("day")
-    visits = Window.partitionBy(F.xxhash64(*PROFILE), *PROFILE).orderBy("day")
-    enters = or_default(day - F.lag(day).over(visits) > 7, True).cast("int")
-    leaves = or_default(F.lead(day).over(visits) - day > 7, True).cast("int")
-    moves = F.array(
-        F.struct(day.alias("day"), enters.alias("change")),
-        F.struct((day + 7).alias("day"), (-leaves).alias("change")),
+    customers = (
+        _customer_calendars(dated, days_active=7)
+        .groupBy("account_id", "block")
+        .agg(F.array(*(F.expr(f"sum(getbit(days, {bit}))") for bit in range(_BLOCK_DAYS))).alias("by_day"))
+        .select("account_id", "block", F.posexplode("by_day").alias("offset", "customers"))
+        .select("account_id", (F.col("block") * _BLOCK_DAYS + F.col("offset")).alias("day"), "customers")
     )
-    customer_days = dated.select(*PROFILE, "day").distinct().withColumn("moves", moves)
-    changes = customer_days.select("account_id", F.inline("moves")).where(F.col("change") != 0)
-
-    by_day = Window.partitionBy("account_id").orderBy("day")
+    last_week = Window.partitionBy("account_id").orderBy("day").rangeBetween(-6, 0)
     return (
-        hours.unionByName(changes, allowMissingColumns=True)
+        stack(hours.withColumn("day", floor_div("hour", 24)), customers)
         .groupBy("account_id", "day")
         .agg(
             F.sum("events").alias("event_count"),
             F.max("events").alias("peak_hour_events"),
-            *(F.sum(column).alias(column) for column in ("sends", "revenue", "change")),
-        )
-        .select(
-            "account_id",
-            day_to_date("day").alias("event_date"),
-            "event_count",
-            "peak_hour_events",
-            "sends",
-            F.sum("change").over(by_day).alias("active_customers_7d"),
-            from_units(or_default(F.sum("revenue").over(by_day.rangeBetween(-6, 0)), 0)).alias("revenue_7d"),
+            F.sum("sends").alias("sends"),
+            F.sum("customers").alias("active_customers_7d"),
+            F.sum("revenue").alias("revenue_7d"),
         )
         .where(F.col("event_count").isNotNull())
+        .withColumn("revenue_7d", from_units(or_default(F.sum("revenue_7d").over(last_week), 0)))
+        .withColumn("day", day_to_date("day"))
+        .withColumnRenamed("day", "event_date")
     )
 
 
 def approximate_active_customers(events: DataFrame, as_of: datetime) -> DataFrame:
     """Estimated active customers over 1, 7 and 30 days, from one mergeable sketch per merchant and day."""
     # Ids are hashed because the sketch would skip an empty one.
-    daily = (
-        events.where(F.col("event_ms").between(1, millis(as_of)))
-        .groupBy(day_number().alias("day"), "account_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS).alias("customers"),
-        )
+    daily = aggregate(
+        events.where(F.col("event_ms").between(1, millis(as_of))).withColumn("day", day_number()),
+        ["account_id", "day"],
+        F.count("*").alias("event_count"),
+        F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS).alias("customers"),
     )
     by_day = Window.partitionBy("account_id").orderBy("day")
 
@@ -155,11 +164,11 @@ def approximate_active_customers(events: DataFrame, as_of: datetime) -> DataFram
 def event_mix(events: DataFrame) -> DataFrame:
     """Each merchant's events by type: their share, and their rate per customer-day against the expected one."""
     by_type = events.groupBy("account_id", "event_type").agg(F.count("*").alias("event_count"))
+    calendars = _customer_calendars(events, days_active=1)
     by_account = (
-        events.groupBy(*PROFILE, day_number().alias("day"))
-        .count()
+        stack(calendars.select("account_id", "days"), by_type)
         .groupBy("account_id")
-        .agg(F.count("*").alias("customer_days"), F.sum("count").alias("all_events"))
+        .agg(F.sum(F.bit_count("days")).alias("customer_days"), F.sum("event_count").alias("all_events"))
     )
     daily_rate = F.col("event_count") / F.col("customer_days")
     expected_rate = lookup("event_type", EXPECTED_DAILY_RATES)

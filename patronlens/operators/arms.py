@@ -15,6 +15,8 @@ MAX_ARMS = 20
 
 @dataclass(frozen=True)
 class Arm:
+    """An action with one weight per model feature. The lower ``order`` wins a tie."""
+
     name: str
     order: int
     weights: tuple[float, ...]

@@ -15,7 +15,7 @@ from patronlens.operators.feature_store import with_model_features
 from patronlens.operators.goals import INTENT_FIELDS
 from patronlens.operators.joins import salted_join
 from patronlens.operators.segment_rules import STANDARD_RULES
-from patronlens.operators.segments import profile_segments
+from patronlens.operators.segments import members_of_any
 
 EXCLUSIONS = ("suppressed", "recent_contact", "recent_purchaser")
 _PURCHASER_SEGMENT = "recent_purchasers"
@@ -47,7 +47,7 @@ def prospects(
     """
     silence = ceil_div(millis(as_of) - to_millis(F.max("decided_at")), DAY_MS)
     contacts = decisions.groupBy(*PROFILE).agg(silence.alias("days_since_contact"))
-    members = profile_segments(membership, *segment_names, _PURCHASER_SEGMENT)
+    members = members_of_any(membership, [*segment_names, _PURCHASER_SEGMENT])
     return members.join(profiles, PROFILE, "left").join(contacts, PROFILE, "left")
 
 

@@ -141,9 +141,9 @@ def engagement_funnel(events: DataFrame, as_of: datetime) -> DataFrame:
     by_middle_click = (
         splittable_join(clicks, unsettled, visitor).where(completes("event_ms")).select(*visitor).distinct()
     )
+    by_outer_click = visitors.withColumn("completed", completes("first_click") | completes("last_click"))
     return (
-        visitors.withColumn("completed", completes("first_click") | completes("last_click"))
-        .unionByName(by_middle_click.withColumn("completed", F.lit(True)), allowMissingColumns=True)
+        stack(by_outer_click, by_middle_click.withColumn("completed", F.lit(True)))
         .groupBy(*campaign)
         .agg(
             *(F.sum(name).alias(name) for name in ("opens", "clicks", "purchases")),

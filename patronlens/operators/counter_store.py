@@ -23,6 +23,7 @@ _IMPORTED_PREFIX = "emails_sent_"
 
 
 def current_counters(counters: DataFrame) -> DataFrame:
+    """One row per profile and metric: its current version."""
     return latest(counters, COUNTER_KEY, VERSION_ORDER)
 
 
@@ -74,6 +75,7 @@ def of_changed_profiles(counters: DataFrame, is_change: Column) -> DataFrame:
 
 
 def change_flags(counters: DataFrame, as_of: datetime, look_back: timedelta = LOOK_BACK) -> DataFrame:
+    """Every profile with its last write, and whether its segments and its features are due."""
     return counters.groupBy(*PROFILE).agg(
         F.max("computed_at").alias("last_computed_at"),
         F.bool_or(needs_segments(as_of, look_back)).alias("needs_segments"),

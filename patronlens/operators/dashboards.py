@@ -15,7 +15,7 @@ from patronlens.operators.events import purchase_amount
 from patronlens.operators.feature_store import KEY_PREFIX, is_unexpired, stored_number
 from patronlens.operators.grouping import aggregate, number_rows, stack
 from patronlens.operators.rewards import distinct_decisions
-from patronlens.operators.segments import current_members, segment_lists
+from patronlens.operators.segments import current_members, current_membership, is_member, segment_lists
 
 MAX_PAGE_SIZE = 200
 
@@ -41,11 +41,8 @@ def stored_stats(store: DataFrame, membership: DataFrame, counters: DataFrame, a
 
 def kpis(profiles: DataFrame, membership: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     """Live profiles, active segments, 24-hour events and 7-day revenue, per merchant and over all of them."""
-    active = (
-        segment_lists(membership)
-        .select("account_id", F.explode_outer("member_of").alias("segment_name"))
-        .distinct()
-    )
+    if_member = F.when(is_member(), F.col("segment_name")).alias("segment_name")
+    active = current_membership(membership).select("account_id", if_member).distinct()
     traffic = events.groupBy("account_id").agg(
         F.count_if(within(WINDOWS["24h"], as_of)).alias("events"),
         exact_sum(F.when(within(WINDOWS["7d"], as_of), purchase_amount())).alias("revenue"),

@@ -30,6 +30,7 @@ def recent_contact(decisions: DataFrame, as_of: datetime, days: int = 7) -> Data
 
 
 def newest_decisions(decisions: DataFrame, limit: int = 100) -> DataFrame:
+    """The latest rows of the whole log, numbered. A repeated row takes a place each time."""
     return top_overall(decisions, [F.desc("decided_at"), *PROFILE, "arm_chosen", "feature_snapshot"], limit)
 
 

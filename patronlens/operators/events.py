@@ -30,10 +30,12 @@ def up_to(events: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def flatten(nested: DataFrame) -> DataFrame:
-    return nested.select("*", "properties.*").drop("properties")
+    """Turn the ``properties`` struct into columns."""
+    return nested.select(*EVENT_FIELDS, "properties.*", *nested.drop(*EVENT_FIELDS, "properties").columns)
 
 
 def nest(events: DataFrame) -> DataFrame:
+    """The reverse of :func:`flatten`."""
     others = [column for column in events.columns if column not in (*EVENT_FIELDS, *EVENT_PROPERTIES)]
     return events.select(*EVENT_FIELDS, F.struct(*EVENT_PROPERTIES).alias("properties"), *others)
 
@@ -76,10 +78,12 @@ def decode_frames(frames: DataFrame) -> DataFrame:
 
 
 def readable_events(frames: DataFrame) -> DataFrame:
-    return decode_frames(frames.select("payload")).where(F.col("status") == "ok").drop("payload", "status")
+    """The events in broker messages, without the messages that cannot be read."""
+    return decode_frames(frames).where(F.col("status") == "ok").select(*EVENT_FIELDS, *EVENT_PROPERTIES, "arrived_at")
 
 
 def fits_wire_format() -> Column:
+    """Whether an event has all required fields and a type that the format can express."""
     return all_of(F.col(name).isNotNull() for name in EVENT_FIELDS) & is_type(*EVENT_TYPES)
 
 

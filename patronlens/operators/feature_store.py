@@ -46,6 +46,7 @@ def is_unexpired(as_of: datetime) -> Column:
 
 
 def stored_number(field: str, default: float = 0.0) -> Column:
+    """A text field as a double, or the default if it is absent or not numeric."""
     return or_default(parse_number(field), default)
 
 

@@ -51,7 +51,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     """Each group's first ``limit`` rows, numbered from 1 in ``row_no``. No task sees a whole large group."""
 
     def first_rows(candidates: DataFrame, *group: ColumnOrName) -> DataFrame:
-        window = Window.partitionBy(F.xxhash64(*group), *group).orderBy(*order)
+        window = Window.partitionBy(*group).orderBy(*order)
         return candidates.withColumn("row_no", F.row_number().over(window)).where(F.col("row_no") <= limit)
 
     if limit > MAP_SIDE_RANK_LIMIT:

@@ -45,10 +45,12 @@ _REPLAY_SCHEMA = pa.schema(
 
 
 def alpha_gain(reward: Column) -> Column:
+    """A positive reward counts as a success of its size."""
     return F.when(reward > 0, reward)
 
 
 def beta_gain(reward: Column) -> Column:
+    """A negative reward counts as a failure of its size, and no reaction as a whole one."""
     return F.when(reward < 0, -reward).when(reward == 0, 1.0)
 
 
@@ -64,6 +66,7 @@ def beta_parameters(rewards: DataFrame, arms: Sequence[Arm]) -> DataFrame:
 
 
 def arm_statistics(rewards: DataFrame, arms: Sequence[Arm]) -> DataFrame:
+    """The :func:`beta_parameters`, with each arm's ``expected`` win rate and its share of all ``alpha``."""
     alpha = F.col("alpha")
     return beta_parameters(rewards, arms).withColumns(
         {"expected": alpha / (alpha + F.col("beta")), "alpha_share": alpha / F.sum(alpha).over(Window.partitionBy())}

@@ -39,35 +39,40 @@ def projection(
     A merchant's rates make a five-by-five matrix, so its whole projection is folded within one row. A state
     that nobody was ever seen in keeps its customers.
     """
-    origin, target = F.col("from_state"), F.col("to_state")
+    states = F.lit(list(LIFECYCLE_STATES))
+    is_move = F.col("to_state").isNotNull()
 
-    def customers_now(state: str) -> Column:
-        return F.sum(F.when((origin == state) & target.isNull(), F.col("transitions")).otherwise(0.0))
+    def as_map(rows: Column, key: Column, value: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(rows, F.struct(key, value))))
 
-    def rate(source: str, destination: str) -> Column:
-        observed = F.when(origin == source, (target == destination).cast("int") * F.col("rate"))
-        return or_default(F.sum(observed), float(source == destination))
+    def rate(source: Column, destination: Column) -> Column:
+        stays_for_lack_of_data = (source == destination) & ~F.array_contains("observed", source)
+        seen_rate = F.try_element_at("rates", F.concat_ws(">", source, destination))
+        return F.coalesce(seen_rate, stays_for_lack_of_data.cast("double"))
 
     def next_week(mix: Column) -> Column:
-        def arrivals(rates: Column) -> Column:
-            return sum(mix[index] * rates[index] for index in range(len(LIFECYCLE_STATES)))
+        def arrivals(state: Column, _: Column) -> Column:
+            return F.aggregate(states, F.lit(0.0), lambda total, source: total + mix[source] * rate(source, state))
 
-        return F.transform("inflows", arrivals)
+        return F.transform_values(mix, arrivals)
 
-    inflows = [F.array(*(rate(source, state) for source in LIFECYCLE_STATES)) for state in LIFECYCLE_STATES]
     accounts = (
         _weekly_moves(events, as_of, weeks)
         .groupBy("account_id")
-        .agg(F.array(*map(customers_now, LIFECYCLE_STATES)).alias("mix"), F.array(*inflows).alias("inflows"))
+        .agg(
+            as_map(~is_move, F.col("from_state"), F.col("transitions")).alias("customers"),
+            as_map(is_move, F.concat_ws(">", "from_state", "to_state"), F.col("rate")).alias("rates"),
+            F.collect_set(F.when(is_move, F.col("from_state"))).alias("observed"),
+        )
     )
+    today = F.transform(states, lambda state: or_default(F.try_element_at("customers", state), 0))
     mixes = F.aggregate(
         F.array_repeat(F.lit(0), weeks_ahead),
-        F.array("mix").cast("array<array<double>>"),
+        F.array(F.map_from_arrays(states, today)).cast("array<map<string, double>>"),
         lambda so_far, _: F.array_append(so_far, next_week(F.element_at(so_far, -1))),
     )
-    by_state = F.map_from_arrays(F.lit(list(LIFECYCLE_STATES)), "mix")
     return accounts.select("account_id", F.posexplode(mixes).alias("week_no", "mix")).select(
-        "account_id", "week_no", F.explode(by_state).alias("lifecycle_state", "expected_customers")
+        "account_id", "week_no", F.explode("mix").alias("lifecycle_state", "expected_customers")
     )
 
 

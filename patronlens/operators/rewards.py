@@ -14,7 +14,7 @@ from patronlens.functions.columns import lookup, or_default
 from patronlens.functions.numbers import ceil_div, exact_sum, floor_div
 from patronlens.functions.times import instant, millis, to_millis
 from patronlens.operators.events import is_type
-from patronlens.operators.grouping import aggregate, latest
+from patronlens.operators.grouping import aggregate, latest, stack
 
 # Outcomes and their rewards, by precedence. A decision with none of them earns 0.
 OUTCOME_REWARDS = {"unsubscribes": -0.5, "purchases": 1.0, "opens": 0.1}
@@ -32,6 +32,7 @@ def distinct_decisions(decisions: DataFrame) -> DataFrame:
 
 
 def current_rewards(rewards: DataFrame) -> DataFrame:
+    """One row per decision: the reward that counts."""
     return latest(rewards, DECISION_KEY, VERSION_ORDER)
 
 
@@ -80,6 +81,7 @@ def reward_for(happened: Mapping[str, Column]) -> Column:
 
 
 def decision_slice(width: timedelta) -> Column:
+    """The slice of time that a decision lies in, numbered as in :func:`outcome_marks`."""
     return floor_div(to_millis("decided_at"), millis(width))
 
 
@@ -131,8 +133,8 @@ def final_rewards(decisions: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def with_logged_reward(decisions: DataFrame, rewards: DataFrame) -> DataFrame:
     """The distinct decisions, each with its current ``logged_reward`` or null, in one shuffle of both logs."""
-    both = decisions.select(*DECISION_KEY).unionByName(
-        rewards.select(*DECISION_KEY, F.struct(*VERSION_ORDER).alias("version")), allowMissingColumns=True
+    both = stack(
+        decisions.select(*DECISION_KEY), rewards.select(*DECISION_KEY, F.struct(*VERSION_ORDER).alias("version"))
     )
     logged = F.max("version")["reward"].alias("logged_reward")
     decided = F.bool_or(F.col("version").isNull()).alias("decided")
@@ -159,7 +161,7 @@ def attribute(
     )
     starts = decisions.withColumn("tick", floor_div(to_millis("decided_at"), millis(tick)))
     timeline = (
-        counted.unionByName(starts, allowMissingColumns=True)
+        stack(counted, starts)
         .withColumn("slice", floor_div("tick", slice_ticks) - F.when(F.col("enters"), 1).otherwise(0))
         .withColumns({"tick": F.pmod("tick", slice_ticks), "_hash": F.xxhash64(*SLICE_KEY)})
     )

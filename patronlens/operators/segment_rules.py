@@ -92,6 +92,7 @@ class Metrics:
 
 
 def metric(name: str) -> Metrics:
+    """The metric of exactly this name, to compare with a number."""
     return Metrics(name)
 
 

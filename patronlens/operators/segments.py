@@ -1,6 +1,6 @@
 """Reports on the versioned segment membership table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,7 @@ def is_member() -> Column:
 
 
 def current_membership(membership: DataFrame) -> DataFrame:
+    """One row per profile and segment: its current evaluation."""
     return latest(membership, MEMBERSHIP_KEY, VERSION_ORDER)
 
 
@@ -36,10 +37,15 @@ def current_members(membership: DataFrame, *segments: str) -> DataFrame:
     return current_membership(membership).where(is_member())
 
 
-def profile_segments(membership: DataFrame, *segments: str) -> DataFrame:
-    """One row per profile that is in any of the ``segments``, or in any at all, with a sorted list of them."""
-    names = F.sort_array(F.collect_list("segment_name"))
-    return aggregate(current_members(membership, *segments), PROFILE, names.alias("segments"))
+def members_of_any(membership: DataFrame, segments: Iterable[str]) -> DataFrame:
+    """One row per profile that is in any of the ``segments``, with a list of those, in a single shuffle."""
+    name, names = F.col("segment_name"), sorted(set(segments))
+
+    def if_member(segment: str) -> Column:
+        return F.when(F.max(F.when(name == segment, F.struct(*VERSION_ORDER)))["in_segment"] == 1, segment)
+
+    listed = F.array_compact(F.array(*map(if_member, names))).alias("segments")
+    return aggregate(membership.where(name.isin(names)), PROFILE, listed).where(F.size("segments") > 0)
 
 
 def sizes(membership: DataFrame, rules: Mapping[str, Rule] = STANDARD_RULES) -> DataFrame:
@@ -62,6 +68,7 @@ def sizes(membership: DataFrame, rules: Mapping[str, Rule] = STANDARD_RULES) ->
 
 
 def newest_members(membership: DataFrame, limit: int = 100) -> DataFrame:
+    """Each segment's most recently evaluated current members, numbered."""
     order = [F.desc("evaluated_at"), *PROFILE]
     newest = top_per_group(current_members(membership), ["segment_name"], order, limit)
     return newest.select("segment_name", "row_no", *PROFILE, "evaluated_at")
@@ -133,7 +140,8 @@ def overlap(membership: DataFrame) -> DataFrame:
     Customers are first counted per combination of segments, so segment pairs are formed once per combination,
     of which seven segments have 127, and not once per customer.
     """
-    combinations = profile_segments(membership).groupBy("account_id", "segments").count()
+    listed = F.sort_array(F.collect_list("segment_name")).alias("segments")
+    combinations = aggregate(current_members(membership), PROFILE, listed).groupBy("account_id", "segments").count()
     first, second = F.col("segment_a"), F.col("segment_b")
     shared = (
         combinations.withColumn("segment_a", F.explode("segments"))

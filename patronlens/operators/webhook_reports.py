@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronlens.functions.columns import evaluate_once, non_empty
 from patronlens.functions.json_text import number_as_written, parse_json
 from patronlens.operators import webhooks
-from patronlens.operators.grouping import aggregate, top_overall
+from patronlens.operators.grouping import aggregate, stack, top_overall
 from patronlens.operators.webhooks import is_accepted, is_checkout, is_order
 
 # Payload paths that the event mapping reads whatever the topic.
@@ -167,7 +167,7 @@ def schema_overview(summary: DataFrame, unmapped: DataFrame) -> DataFrame:
 
     always = F.col("share") == 1
     return (
-        summary.unionByName(unmapped.drop("deliveries"), allowMissingColumns=True)
+        stack(summary, unmapped.drop("deliveries"))
         .groupBy("topic")
         .agg(
             F.max("deliveries").alias("deliveries"),

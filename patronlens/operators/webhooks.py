@@ -15,7 +15,7 @@ from patronlens.functions.json_text import is_json_object, parse_json
 from patronlens.functions.numbers import parse_number
 from patronlens.functions.signatures import hmac_sha256_base64
 from patronlens.functions.times import instant, parse_iso_millis
-from patronlens.operators.grouping import aggregate
+from patronlens.operators.grouping import aggregate, stack
 
 ORDER_TOPIC = "orders/create"
 CHECKOUT_TOPIC = "checkouts/create"
@@ -42,6 +42,7 @@ def is_accepted() -> Column:
 
 
 def with_named_headers(deliveries: DataFrame) -> DataFrame:
+    """Put ``unknown`` in place of a missing topic or shop."""
     return deliveries.fillna(UNKNOWN, ["topic", "shop_domain"])
 
 
@@ -81,6 +82,7 @@ def first_item() -> Column:
 
 
 def integer_if_set(text: Column) -> Column:
+    """The text of an integer id, or null if it is empty or 0."""
     return F.when(~text.isin("", "0"), text)
 
 
@@ -155,6 +157,7 @@ def first_signals(signals: DataFrame, timeout: timedelta, *also: Column) -> Data
 
 
 def checkout_status(as_of: datetime) -> Column:
+    """An order by the deadline completes a checkout, even one that arrived before it."""
     return (
         F.when(F.col("ordered_at") <= F.col("deadline"), "completed")
         .when(F.col("deadline") <= instant(as_of), "abandoned")
@@ -177,7 +180,7 @@ def customer_events(payloads: DataFrame, as_of: datetime, timeout: timedelta = C
     """The purchases of all orders, and a cart event for each checkout that is abandoned at ``as_of``."""
     checkouts = track_checkouts(payloads, as_of, timeout, [F.struct(*_cart_event()).alias("event")])
     carts = checkouts.where(F.col("status") == "abandoned").select("event.*")
-    return purchase_events(payloads).unionByName(carts, allowMissingColumns=True)
+    return stack(purchase_events(payloads), carts)
 
 
 def _event_header(event_id: Column, event_type: str) -> list[Column]:

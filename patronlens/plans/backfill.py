@@ -36,4 +36,4 @@ def backfill(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult
     output.replace(FEATURE_HASHES, to_entries(vectors, as_of), label)
 
     membership = evaluate_all(counters.unionByName(derived), output, as_of)
-    return finish(label, membership.rows, quarantined=quarantined.count(), **membership.counts)
+    return finish(label, membership.rows, quarantined=quarantined, **membership.reported)

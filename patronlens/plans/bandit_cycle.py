@@ -42,7 +42,7 @@ def decide(
         "reasoning",
     )
     logged = output.append(DECISION_LOG, decisions, label)
-    return finish(label, logged, decisions=logged.count())
+    return finish(label, logged, decisions=logged)
 
 
 def close_rewards(
@@ -65,7 +65,7 @@ def close_rewards(
     until = min(millis(last or as_of) + WINDOW_MS, millis(as_of))
     rewarded = final_rewards(due, outcomes.where(F.col("at_ms").between(millis(first or as_of), until)))
     closed = output.append(REWARD_LOG, rewarded.withColumn("logged_at", instant(as_of)), label)
-    return finish(label, closed.select(*rewards.columns), decisions_closed=closed.count())
+    return finish(label, closed.select(*rewards.columns), decisions_closed=closed)
 
 
 def learn(
@@ -88,7 +88,7 @@ def learn(
     model = fits.join(learning.beta_parameters(current, arms), "arm").select(
         "arm", "arm_order", "weights", "alpha", "beta", "observations"
     )
-    return finish(label, output.replace(BANDIT_ARMS, model, label), **closure.counts)
+    return finish(label, output.replace(BANDIT_ARMS, model, label), **closure.reported)
 
 
 def _with_closed(rewards: DataFrame, output: Warehouse) -> DataFrame:

@@ -70,7 +70,7 @@ def run_with_reports(
         )
     )
     stored = output.append(CAMPAIGN_REPORTS, reports, label)
-    return finish(label, stored, campaigns=stored.count())
+    return finish(label, stored, campaigns=stored)
 
 
 def plan(campaigns: DataFrame, model: LanguageModel | None) -> DataFrame:

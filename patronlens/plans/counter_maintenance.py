@@ -1,12 +1,14 @@
-"""Jobs that write a new whole copy of the counters table. The old copy stays current until the new is done."""
+"""Jobs that keep the counters table small and true. A table being replaced stays current until that is done."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from patronlens.functions.times import instant
 from patronlens.operators import counter_store
 from patronlens.operators.counters import fan_out
 from patronlens.operators.features import derived_counters, scoring_inputs
+from patronlens.operators.history import history_counters
 from patronlens.plans.runs import JobResult, finish, run_label
 from patronlens.sources.tables import CUSTOMER_COUNTERS
 from patronlens.sources.warehouse import Warehouse
@@ -25,6 +27,13 @@ def recount(counters: DataFrame, events: DataFrame, output: Warehouse, as_of: da
     return finish(label, output.replace(CUSTOMER_COUNTERS, merged, label))
 
 
+def refresh_history(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
+    """Append each profile's purchase totals, recency and send hour. Without this, recency would never age."""
+    label = run_label("history", as_of)
+    versions = history_counters(events, as_of).withColumn("computed_at", instant(as_of))
+    return finish(label, output.append(CUSTOMER_COUNTERS, versions, label))
+
+
 def write_back(counters: DataFrame, profiles: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     """Make the scores of the feature store's live profiles the current derived metrics."""
     label = run_label("write-back", as_of)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.operators.events import decode_frames, encode_messages, fits_wire_format, validate
+from patronlens.operators.grouping import stack
 from patronlens.plans.runs import JobResult, finish, run_label
 from patronlens.sources.tables import FLAT_EVENT, Table
 from patronlens.sources.warehouse import Warehouse
@@ -33,14 +34,14 @@ def decode(frames: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     decoded = decode_frames(frames).withColumns(
         {"payload": F.when(unreadable, F.col("payload")), "quarantined": unreadable}
     )
-    return _split_counts(label, output.append(DECODED_FRAMES, decoded, label), "decoded")
+    return _finish_split(label, output.append(DECODED_FRAMES, decoded, label), "decoded")
 
 
 def check(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     """Store valid events in normal form, and quarantine the others with their error."""
     label = run_label("validate", as_of)
     checked = validate(events).withColumn("quarantined", F.col("error").isNotNull())
-    return _split_counts(label, output.append(VALIDATED_EVENTS, checked, label), "valid")
+    return _finish_split(label, output.append(VALIDATED_EVENTS, checked, label), "valid")
 
 
 def publish(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
@@ -48,11 +49,11 @@ def publish(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     label = run_label("publish", as_of)
     messages = output.append(TOPIC_MESSAGES, encode_messages(events), label)
     failed = output.append(UNPUBLISHED_EVENTS, events.where(~fits_wire_format()), label)
-    receipts = messages.withColumn("published", F.lit(True)).unionByName(
+    receipts = stack(
+        messages.withColumn("published", F.lit(True)),
         failed.select("event_id", F.col("customer_id").alias("message_key"), F.lit(False).alias("published")),
-        allowMissingColumns=True,
     )
-    return finish(label, receipts, published=messages.count(), failed=failed.count())
+    return finish(label, receipts, published=messages, failed=failed)
 
 
 def good_rows(output: Warehouse, table: Table) -> DataFrame:
@@ -65,6 +66,6 @@ def quarantine(output: Warehouse, table: Table) -> DataFrame:
     return output.read(table).where("quarantined").drop("quarantined")
 
 
-def _split_counts(label: str, stored: DataFrame, good: str) -> JobResult:
-    sizes = dict(stored.groupBy("quarantined").count().collect())
-    return finish(label, stored, **{good: sizes.get(False, 0), "quarantined": sizes.get(True, 0)})
+def _finish_split(label: str, stored: DataFrame, good: str) -> JobResult:
+    held_back = F.col("quarantined")
+    return finish(label, stored, **{good: stored.where(~held_back)}, quarantined=stored.where(held_back))

@@ -19,7 +19,7 @@ def refresh_all(counters: DataFrame, output: Warehouse, as_of: datetime) -> JobR
     label = run_label("features-full", as_of)
     vectors, _ = write_scores(counters, output, as_of, label)
     output.replace(FEATURE_HASHES, to_entries(vectors, as_of), label)
-    return finish(label, vectors, profiles_updated=vectors.count())
+    return finish(label, vectors, profiles_updated=vectors)
 
 
 def refresh_changed(
@@ -30,7 +30,7 @@ def refresh_changed(
     changed = of_changed_profiles(counters, needs_features(as_of, look_back))
     vectors, _ = write_scores(changed, output, as_of, label)
     updated = output.replace(FEATURE_HASHES, upsert_entries(store, to_entries(vectors, as_of), as_of), label)
-    return finish(label, updated, profiles_updated=vectors.count())
+    return finish(label, updated, profiles_updated=vectors)
 
 
 def write_scores(counters: DataFrame, output: Warehouse, as_of: datetime, label: str) -> tuple[DataFrame, DataFrame]:

@@ -26,5 +26,5 @@ def compare_policies(
     matched = members.join(profiles.withColumn("has_features", F.lit(True)), PROFILE, "left")
     audience = output.append(POLICY_AUDIENCE, matched.fillna({"has_features": False}), label)
     mix = output.append(POLICY_ARM_MIX, policies.arm_mix(audience.where("has_features")), label)
-    left_out = audience.where(~F.col("has_features")).count()
+    left_out = audience.where(~F.col("has_features"))
     return finish(label, policies.compare(mix), members_without_features=left_out)

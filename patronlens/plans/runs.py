@@ -4,6 +4,7 @@ import hashlib
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,15 @@ logger = logging.getLogger("patronlens")
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's main output and the counts that it reports."""
+    """A job's main output, and the stored rows whose numbers it reports."""
 
     rows: DataFrame
-    counts: dict[str, int]
+    reported: dict[str, DataFrame]
+
+    @cached_property
+    def counts(self) -> dict[str, int]:
+        """Counted from what is stored, so a run that was stopped and continued reports the whole."""
+        return {name: rows.count() for name, rows in self.reported.items()}
 
 
 def run_label(job: str, as_of: datetime, *settings: object) -> str:
@@ -26,6 +32,9 @@ def run_label(job: str, as_of: datetime, *settings: object) -> str:
     return f"{label}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:12]}" if settings else label
 
 
-def finish(label: str, rows: DataFrame, **counts: int) -> JobResult:
-    logger.info("%s finished %s", label, counts or "")
-    return JobResult(rows, counts)
+def finish(label: str, rows: DataFrame, **reported: DataFrame) -> JobResult:
+    """A run's result, with its counts logged if anyone is listening."""
+    result = JobResult(rows, reported)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s finished %s", label, result.counts or "")
+    return result

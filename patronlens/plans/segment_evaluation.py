@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from patronlens.domain import MEMBERSHIP_KEY
+from patronlens.domain import MEMBERSHIP_KEY, PROFILE
 from patronlens.functions.times import instant
 from patronlens.operators.counter_store import LOOK_BACK, needs_segments, of_changed_profiles
 from patronlens.operators.grouping import upsert
@@ -22,7 +22,7 @@ def evaluate_all(
     """Evaluate every profile. The result is the versions written, for members and non-members alike."""
     label = run_label("segments-full", as_of, _wording(rules))
     written = _write_versions(counters, rules, output, as_of, label)
-    return finish(label, written, rows_written=written.count())
+    return finish(label, written, rows_written=written)
 
 
 def evaluate_changed(
@@ -41,8 +41,7 @@ def evaluate_changed(
     changed = of_changed_profiles(counters, needs_segments(as_of, look_back))
     written = _write_versions(changed, rules, output, as_of, label)
     merged = upsert(membership, written, MEMBERSHIP_KEY, VERSION_ORDER, "refreshed")
-    rows_written = written.count()
-    return finish(label, merged, changed_profiles=rows_written // len(rules), rows_written=rows_written)
+    return finish(label, merged, changed_profiles=written.select(*PROFILE).distinct(), rows_written=written)
 
 
 def _write_versions(

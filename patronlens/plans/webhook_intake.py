@@ -42,7 +42,7 @@ def land(deliveries: DataFrame, signing_key: str, output: Warehouse, as_of: date
     screened = materialize(webhooks.screen(deliveries, signing_key))
     landed, rejected = _store_deliveries(screened, output, label)
     receipts = landed.withColumn("verdict", F.lit("accepted")).select(*_RECEIPT).union(rejected.select(*_RECEIPT))
-    return finish(label, receipts, received=screened.count(), rejected=rejected.count())
+    return finish(label, receipts, received=screened, rejected=rejected)
 
 
 def ingest(
@@ -72,14 +72,7 @@ def ingest(
     published = output.append_unseen(PUBLISHED_EVENTS, nest(dated), label, _DELIVERY)
 
     output.replace(MAPPING_REPORT, mapping_summary(payloads), label)
-    return finish(
-        label,
-        flatten(published),
-        received=screened.count(),
-        rejected=rejected.count(),
-        undated=undated.count(),
-        published=published.count(),
-    )
+    return finish(label, flatten(published), received=screened, rejected=rejected, undated=undated, published=published)
 
 
 def replay(output: Warehouse, first_day: date, last_day: date) -> DataFrame:

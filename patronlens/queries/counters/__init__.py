@@ -70,6 +70,14 @@ def counter_upsert(
     return merged.rows.drop("month_key")
 
 
+def history_counter_refresh(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = SAMPLE_AS_OF
+) -> DataFrame:
+    """Append the counters that only the whole event history gives: purchase totals, recency and send hour."""
+    events = Inputs(spark, data_dir).events()
+    return counter_maintenance.refresh_history(events, open_output(spark, output), as_of).rows.drop("month_key")
+
+
 def derived_metric_writeback(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = SAMPLE_AS_OF
 ) -> DataFrame:

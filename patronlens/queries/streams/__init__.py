@@ -16,6 +16,7 @@ from patronlens.streaming import (
     cart_decisions,
     checkout_timeouts,
     customer_counters,
+    event_archive,
     event_dedup,
     hourly_counts,
     reward_updates,
@@ -48,6 +49,15 @@ def account_aggregation_job(
     return account_totals.totals(warehouse)
 
 
+def stream_event_archive(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Stream broker messages into the events table, so that their history outlives the broker's retention."""
+    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
+    drain(event_archive.start(Inputs(spark, data_dir).stream(tables.EVENT_FRAMES), warehouse, checkpoint))
+    return event_archive.archived_events(warehouse)
+
+
 def stream_event_dedup(
     spark: SparkSession, data_dir: str, *, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from patronlens.domain import EMAIL_OPENED, PROFILE
 from patronlens.functions.numbers import exact_sum
 from patronlens.operators.accounts import as_metric_rows, current_metrics
 from patronlens.operators.events import is_type, purchase_amount, readable_events
+from patronlens.operators.grouping import stack
 from patronlens.sources.tables import ACCOUNT_METRICS, Table
 from patronlens.sources.warehouse import Warehouse
 from patronlens.streaming.runner import MicroBatch, batch_time, start_query
@@ -51,7 +52,7 @@ def start(frames: DataFrame, output: Warehouse, checkpoint: str, every: timedelt
             *(F.when(is_account, F.col(name)).alias(name) for name in _FROM_ACCOUNT_ENTRY),
         )
         accounts = (
-            updates.unionByName(state.read(_CUSTOMER_COUNTS, missing_ok=True), allowMissingColumns=True)
+            stack(updates, state.read(_CUSTOMER_COUNTS, missing_ok=True))
             .groupBy("account_id")
             .agg(
                 F.sum("active_customers_7d").alias("active_customers_7d"),
@@ -65,4 +66,5 @@ def start(frames: DataFrame, output: Warehouse, checkpoint: str, every: timedelt
 
 
 def totals(output: Warehouse) -> DataFrame:
+    """The newest version of every account metric."""
     return current_metrics(output.read(ACCOUNT_METRICS, missing_ok=True)).drop("computed_at", "metric_no")

@@ -69,4 +69,5 @@ def start(
 
 
 def decisions(output: Warehouse) -> DataFrame:
+    """Every decision made so far, with its feature snapshot."""
     return output.read(CART_DECISIONS, missing_ok=True)

@@ -32,9 +32,10 @@ def catch_up(
 ) -> None:
     """Read all new deliveries, then fire every timeout up to ``as_of``, whether or not anything came."""
     drain(start(deliveries, output, checkpoint, timeout, until=as_of))
-    if labels := output.labels(WAITING_CHECKOUTS):
-        label = run_label("timeouts", as_of, labels[-1])
-        _advance(output, _waiting(output), F.col("deadline") <= instant(as_of), label)
+    _publish_timed_out(output)
+    waiting, is_due = _waiting(output), F.col("deadline") <= instant(as_of)
+    if not waiting.where(is_due).isEmpty():
+        _advance(output, waiting, is_due, run_label("timeouts", as_of, output.labels(WAITING_CHECKOUTS)[-1]))
 
 
 def start(
@@ -67,6 +68,7 @@ def start(
 
 
 def abandoned_carts(output: Warehouse) -> DataFrame:
+    """Every checkout that has timed out so far."""
     return output.read(ABANDONED_CARTS, missing_ok=True)
 
 

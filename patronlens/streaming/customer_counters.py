@@ -28,4 +28,5 @@ def start(
 
 
 def counters(output: Warehouse) -> DataFrame:
+    """The newest version of every counter."""
     return current_counters(output.read(CUSTOMER_COUNTERS, missing_ok=True)).drop("computed_at")

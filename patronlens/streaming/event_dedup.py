@@ -52,4 +52,5 @@ def start(
 
 
 def unique_events(output: Warehouse) -> DataFrame:
+    """The events kept so far, in flat form."""
     return flatten(output.read(UNIQUE_EVENTS, missing_ok=True))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patronlens.domain import ATTRIBUTION_WINDOW, DECISION_KEY, PROFILE
 from patronlens.functions.times import instant
 from patronlens.operators import rewards
-from patronlens.operators.grouping import aggregate
+from patronlens.operators.grouping import aggregate, stack
 from patronlens.operators.rewards import SLICE_KEY
 from patronlens.sources.scratch import materialize
 from patronlens.sources.tables import REWARD_LOG
@@ -46,7 +46,7 @@ def start(
     )
     marks = rewards.outcome_marks(rewards.event_outcomes(events), SLICE)
     slices = aggregate(
-        decided.unionByName(marks, allowMissingColumns=True),
+        stack(decided, marks),
         SLICE_KEY,
         F.collect_set("decision").alias("decisions"),
         *rewards.mark_aggregates(["purchases", "opens"]),

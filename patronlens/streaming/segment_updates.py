@@ -36,4 +36,5 @@ def start(
 
 
 def members(output: Warehouse) -> DataFrame:
+    """The current members of every segment."""
     return current_members(output.read(MEMBERSHIP, missing_ok=True)).select(*MEMBERSHIP_KEY, "last_computed_at")

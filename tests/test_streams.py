@@ -34,6 +34,7 @@ from tests.support import StoppingWarehouse, assert_same_rows, rows_of, run_sql,
 STREAMED = {
     "customer_aggregation_job": {tables.EVENT_FRAMES: None},
     "account_aggregation_job": {tables.EVENT_FRAMES: None},
+    "stream_event_archive": {tables.EVENT_FRAMES: None},
     "stream_event_dedup": {tables.CUSTOMER_EVENTS: "arrived_at"},
     "stream_rolling_counters": {tables.CUSTOMER_EVENTS: None},
     "stream_checkout_timeout": {tables.WEBHOOK_DELIVERIES: "received_at"},
@@ -44,8 +45,9 @@ STREAMED = {
 }
 # The jobs on broker messages must agree with these statements on the events in the messages.
 ON_DECODED_EVENTS = {
-    "customer_aggregation_job": "fan_out_counters",
-    "account_aggregation_job": "account_metrics_cumulative",
+    "customer_aggregation_job": statement("fan_out_counters"),
+    "account_aggregation_job": statement("account_metrics_cumulative"),
+    "stream_event_archive": "SELECT * EXCLUDE (properties, arrived_at), properties.*, arrived_at FROM customer_events",
 }
 CUTS = [T - 10 * DAY, T - HOUR]
 
@@ -53,9 +55,12 @@ CUTS = [T - 10 * DAY, T - HOUR]
 def expected_rows(name, data_dir, folder):
     if name not in ON_DECODED_EVENTS:
         return run_sql(statement(name), data_dir)
-    decoded = filter(None, (plain_avro.decode(row["payload"]) for row in run_sql("FROM event_frames", data_dir)))
-    nested = [{**row, "properties": {field: row[field] for field in EVENT_PROPERTIES}} for row in decoded]
-    return run_sql(statement(ON_DECODED_EVENTS[name]), write_tables(folder, {tables.CUSTOMER_EVENTS: nested}))
+    nested = [
+        {**message, **decoded, "properties": {field: decoded[field] for field in EVENT_PROPERTIES}}
+        for message in run_sql("FROM event_frames", data_dir)
+        if (decoded := plain_avro.decode(message["payload"]))
+    ]
+    return run_sql(ON_DECODED_EVENTS[name], write_tables(folder, {tables.CUSTOMER_EVENTS: nested}))
 
 
 def lose_last_commits(output_dir):
