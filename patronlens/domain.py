@@ -49,6 +49,12 @@ DERIVED_METRICS = ("clv_tier", "days_since_last_purchase", "discount_sensitivity
 # days_since_last_purchase of a customer who has never bought.
 NEVER_PURCHASED = 999
 
+# preferred_send_hour of a customer who has never opened a mail.
+DEFAULT_SEND_HOUR = 12
+
+# Days without a purchase after which a VIP has lapsed.
+VIP_LAPSED_DAYS = 60
+
 LIFECYCLE_STATES = ("new", "active", "at_risk", "lapsed", "churned")
 
 # Value tiers and the codes under which the counters table holds them.

@@ -42,6 +42,15 @@ def lookup(key: ColumnOrName, table: Mapping[object, object]) -> Column:
     return result
 
 
+def sort_prefix(keys: Iterable[str]) -> Column:
+    """A hash of the keys, to lead them with wherever Spark sorts only to bring equal keys together.
+
+    Spark's sorter compares the first eight bytes of the first key before it looks at whole rows. Ids share
+    longer beginnings than that, and their hash does not.
+    """
+    return F.hash(*keys)
+
+
 def evaluate_once(expensive: Column) -> Column:
     """Select a parse or UDF result so that later filters on it do not compute it again.
 

@@ -21,7 +21,7 @@ from patronlens.operators.counter_store import VERSION_ORDER
 from patronlens.operators.events import is_type, purchase_amount
 from patronlens.operators.grouping import aggregate, latest, stack
 
-ACCOUNT_METRICS = ("events_per_hour", "sends_today", "active_customers_7d", "revenue_7d")
+METRIC_NAMES = ("events_per_hour", "sends_today", "active_customers_7d", "revenue_7d")
 
 # Events that a typical customer causes per day.
 EXPECTED_DAILY_RATES = {
@@ -40,7 +40,7 @@ _BLOCK_DAYS = 64
 
 def as_metric_rows(accounts: DataFrame, *kept: str) -> DataFrame:
     """One row per account metric in place of one column, with 0 for null and the ``kept`` columns."""
-    values = [or_default(name, 0).cast("double").alias(name) for name in ACCOUNT_METRICS]
+    values = [or_default(name, 0).cast("double").alias(name) for name in METRIC_NAMES]
     ids = ["account_id", *kept]
     return accounts.select(*ids, *values).unpivot(ids, None, "metric_name", "metric_value")
 

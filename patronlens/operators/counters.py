@@ -15,7 +15,7 @@ from patronlens.domain import (
     PURCHASE_MADE,
     WINDOWS,
 )
-from patronlens.functions.columns import non_empty, or_default
+from patronlens.functions.columns import non_empty, or_default, sort_prefix
 from patronlens.functions.numbers import as_decimal, ceil_div, from_units, to_units
 from patronlens.functions.times import DAY_MS, day_number, day_to_date, millis, within
 from patronlens.operators.events import is_type, purchase_amount, up_to
@@ -126,7 +126,7 @@ def daily_snapshots(events: DataFrame, as_of: datetime) -> DataFrame:
     leaving = [change(F.col("happened") + days + 1, {days: -1}) for days in lengths]
     hashed = ["_hash", *PROFILE]
     changes = (
-        daily.withColumn("_hash", F.xxhash64(*PROFILE))
+        daily.withColumn("_hash", sort_prefix(PROFILE))
         .repartition("_hash")
         .select(*hashed, F.inline(F.array(entering, *leaving)))
         .where((F.col("day") <= final_day) & (sum(F.col(name) for name in names) != 0))

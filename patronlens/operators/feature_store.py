@@ -8,13 +8,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.domain import MODEL_FEATURES, NEVER_PURCHASED, PROFILE
+from patronlens.domain import DEFAULT_SEND_HOUR, MODEL_FEATURES, NEVER_PURCHASED, PROFILE
 from patronlens.functions.columns import or_default
 from patronlens.functions.numbers import parse_integer, parse_number
 from patronlens.functions.times import instant, millis, to_millis
 from patronlens.operators.counter_store import is_derived
 from patronlens.operators.grouping import aggregate
-from patronlens.operators.history import DEFAULT_SEND_HOUR
 
 KEY_PREFIX = "customer:"
 TIME_TO_LIVE = timedelta(hours=48)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from patronlens.functions.columns import any_of, lookup, non_empty, or_default
 from patronlens.operators.segment_rules import STANDARD_RULES
 
-INTENT_FIELDS = ("objective", "target_segments", "exclusion_days", "exclude_vip", "exclude_recent_purchasers")
+EXCLUSION_FIELDS = ("exclusion_days", "exclude_vip", "exclude_recent_purchasers")
+INTENT_FIELDS = ("objective", "target_segments", *EXCLUSION_FIELDS)
 
 # Phrases that reveal each objective. The first objective with a phrase in the goal wins.
 OBJECTIVE_PHRASES = {

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlens.functions.columns import ColumnOrName
+from patronlens.functions.columns import ColumnOrName, sort_prefix
 from patronlens.sources.scratch import materialize
 
 # Up to this rank Spark drops a group's other rows before the shuffle.
@@ -21,12 +21,8 @@ def stack(*parts: DataFrame) -> DataFrame:
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``groupBy(keys).agg(...)`` for aggregates that Spark computes by sorting, such as ``max`` of a struct.
-
-    Ids share long prefixes, which defeats the sorter's eight-byte prefix comparison. Leading with the keys'
-    hash restores it. Rows are still combined before the shuffle.
-    """
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+    """``groupBy(keys).agg(...)``, faster for aggregates that Spark computes by sorting, like ``max`` of a struct."""
+    return rows.groupBy(sort_prefix(keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:

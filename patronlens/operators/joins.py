@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import sort_prefix
+
 SALTS = 32
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_HASHED_ROW = 64
@@ -16,7 +18,7 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     Spark splits them only if both sides come straight from a shuffle, and a side that was just aggregated by
     the join keys does not. Joining on the keys' hash as well gives each side a shuffle of its own.
     """
-    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (left, right))
+    left, right = (side.withColumn("_hash", sort_prefix(keys)) for side in (left, right))
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 

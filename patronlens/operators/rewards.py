@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.domain import ATTRIBUTION_WINDOW, DECISION_KEY, EMAIL_OPENED, PROFILE, PURCHASE_MADE
-from patronlens.functions.columns import lookup, or_default
+from patronlens.functions.columns import lookup, or_default, sort_prefix
 from patronlens.functions.numbers import ceil_div, exact_sum, floor_div
 from patronlens.functions.times import instant, millis, to_millis
 from patronlens.operators.events import is_type
@@ -80,25 +80,24 @@ def reward_for(happened: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(happened[name], reward) for name, reward in OUTCOME_REWARDS.items()), F.lit(0.0))
 
 
-def decision_slice(width: timedelta) -> Column:
+def decision_slice() -> Column:
     """The slice of time that a decision lies in, numbered as in :func:`outcome_marks`."""
-    return floor_div(to_millis("decided_at"), millis(width))
+    return floor_div(to_millis("decided_at"), WINDOW_MS).alias("slice")
 
 
-def outcome_marks(outcomes: DataFrame, width: timedelta) -> DataFrame:
-    """Each outcome's time as ``last_<outcome>`` of its slice of time and ``next_<outcome>`` of earlier ones.
+def outcome_marks(outcomes: DataFrame) -> DataFrame:
+    """Each outcome's time as ``last_<outcome>`` of its slice of time and ``next_<outcome>`` of the one before.
 
-    ``width`` must divide the attribution window. A decision's window then covers the rest of its slice, so it
-    has an outcome exactly if the slice's last one is after it, or the next one beyond the slice is soon enough.
+    Slices are as long as the window, which therefore covers the rest of a decision's slice and the start of the
+    next. It holds an outcome exactly if the slice's last one is after the decision or the next one soon enough.
     """
     own_slice = F.col("slices_back") == 0
     marks = []
     for name in OUTCOME_REWARDS:
         time = F.when(F.col("outcome") == name, F.col("at_ms"))
         marks += [F.when(own_slice, time).alias(f"last_{name}"), F.when(~own_slice, time).alias(f"next_{name}")]
-    slices_back = F.explode(F.sequence(F.lit(0), F.lit(ATTRIBUTION_WINDOW // width)))
-    return outcomes.withColumn("slices_back", slices_back).select(
-        *PROFILE, (floor_div("at_ms", millis(width)) - F.col("slices_back")).alias("slice"), *marks
+    return outcomes.withColumn("slices_back", F.explode(F.lit([0, 1]))).select(
+        *PROFILE, (floor_div("at_ms", WINDOW_MS) - F.col("slices_back")).alias("slice"), *marks
     )
 
 
@@ -123,9 +122,9 @@ def reward_from_marks() -> Column:
 
 def final_rewards(decisions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The ``reward`` of each of the distinct ``decisions`` over its whole window."""
-    marks = outcome_marks(outcomes, ATTRIBUTION_WINDOW).groupBy(*SLICE_KEY).agg(*mark_aggregates())
+    marks = outcome_marks(outcomes).groupBy(*SLICE_KEY).agg(*mark_aggregates())
     return (
-        decisions.withColumn("slice", decision_slice(ATTRIBUTION_WINDOW))
+        decisions.select("*", decision_slice())
         .join(marks, SLICE_KEY, "left")
         .select(*DECISION_KEY, reward_from_marks().alias("reward"))
     )
@@ -163,7 +162,7 @@ def attribute(
     timeline = (
         stack(counted, starts)
         .withColumn("slice", floor_div("tick", slice_ticks) - F.when(F.col("enters"), 1).otherwise(0))
-        .withColumns({"tick": F.pmod("tick", slice_ticks), "_hash": F.xxhash64(*SLICE_KEY)})
+        .withColumns({"tick": F.pmod("tick", slice_ticks), "_hash": sort_prefix(SLICE_KEY)})
     )
 
     in_order = Window.partitionBy("_hash", *SLICE_KEY).orderBy("tick")

@@ -15,11 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.domain import PROFILE, TIER_CODES
+from patronlens.domain import PROFILE, TIER_CODES, VIP_LAPSED_DAYS
 from patronlens.functions.columns import any_of, or_default
 from patronlens.operators.counter_store import current_counters, current_value
 from patronlens.operators.grouping import aggregate
-from patronlens.operators.history import VIP_LAPSED_DAYS
 
 
 @dataclass(frozen=True)

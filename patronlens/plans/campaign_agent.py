@@ -82,19 +82,17 @@ def plan(campaigns: DataFrame, model: LanguageModel | None) -> DataFrame:
         & F.forall(proposal["target_segments"], lambda name: name.isin(list(STANDARD_RULES)))
     )
     proposed = {name: F.when(usable, proposal[name]) for name in goals.INTENT_FIELDS}
-    reply = _ask(model, F.concat(F.lit(_PLAN_PROMPT), "goal"))
+    merged = {
+        "objective": F.coalesce(proposed["objective"], "objective"),
+        "target_segments": F.array_distinct(F.coalesce(proposed["target_segments"], "target_segments")),
+        **{name: F.greatest(proposed[name], name) for name in goals.EXCLUSION_FIELDS},
+        "planned_by": F.when(usable, "model").otherwise("rules"),
+    }
     return (
         goals.with_intent(campaigns)
-        .withColumn("reply", reply)
+        .withColumn("reply", _ask(model, F.concat(F.lit(_PLAN_PROMPT), "goal")))
         .withColumn("proposal", parse_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), _PLAN))
-        .withColumns(
-            {
-                **{name: F.greatest(value, name) for name, value in proposed.items() if name.startswith("exclu")},
-                "objective": F.coalesce(proposed["objective"], "objective"),
-                "target_segments": F.array_distinct(F.coalesce(proposed["target_segments"], "target_segments")),
-                "planned_by": F.when(usable, "model").otherwise("rules"),
-            }
-        )
+        .withColumns(merged)
         .drop("reply", "proposal")
     )
 

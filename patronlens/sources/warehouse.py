@@ -67,11 +67,11 @@ class Warehouse:
         return rows.where(F.col(table.monthly_by) >= instant(since)) if since else rows
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The initial load and every appended batch as a stream, oldest file first."""
+        """The initial load and every batch as a stream, oldest file first."""
         reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.root}/{{{table.name}.parquet,{table.name}/batch=????????-append-*}}")
+        return reader.parquet(f"{self.root}/{{{table.name}.parquet,{table.name}/batch=*}}")
 
     def append(self, table: Table, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` as the batch ``label``, unless it is there already, and return the stored batch.

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from patronlens.domain import PROFILE, WINDOWS
 from patronlens.functions.times import from_millis
 from patronlens.operators.events import flatten, nest
-from patronlens.operators.grouping import aggregate
+from patronlens.operators.grouping import aggregate, stack
 from patronlens.sources.tables import CUSTOMER_EVENTS, Table
 from patronlens.sources.warehouse import Warehouse
-from patronlens.streaming.runner import batch_time, start_query
+from patronlens.streaming.runner import MicroBatch, batch_time, start_query
 
 UNIQUE_EVENTS = Table("unique_events", CUSTOMER_EVENTS.schema)
 SET_ASIDE_EVENTS = Table("set_aside_events", f"{CUSTOMER_EVENTS.schema}, reason string")
@@ -28,29 +28,40 @@ def start(
 ) -> list[StreamingQuery]:
     """Append each event id's first arrival to one table, and rows without an id or too late to another.
 
-    Events must come in arrival order. An id is remembered for good, because a copy may bear any event time.
-    This is an aggregation rather than ``dropDuplicates``, which would keep an arbitrary copy within a batch
-    and send all copies of an id to one task.
+    Events must come in arrival order.
     """
     too_late = F.coalesce(from_millis("event_ms") < F.col("arrived_at") - MAX_DELAY, F.col("event_ms") < 0)
-    sorted_out = events.withColumn("reason", F.when(F.col("event_id") == "", "missing_id").when(too_late, "too_late"))
-    set_aside = nest(sorted_out.where(F.col("reason").isNotNull()))
-
-    others = [column for column in events.columns if column not in ("event_id", *_PREFERENCE)]
-    firsts = aggregate(
-        sorted_out.where(F.col("reason").isNull()).withColumn("seen_at", batch_time()),
-        ["event_id"],
-        F.min(F.struct("seen_at", *_PREFERENCE, *others)).alias("first"),
-        F.max("seen_at").alias("last_seen_at"),
-    )
-    unseen = firsts.where(F.col("first.seen_at") == F.col("last_seen_at")).select("event_id", "first.*")
-    kept = nest(unseen.drop("seen_at"))
+    reason = F.when(F.col("event_id") == "", "missing_id").when(too_late, "too_late")
+    set_aside = nest(events.where(reason.isNotNull()).withColumn("reason", reason))
+
+    def write_first_arrivals(batch: MicroBatch) -> None:
+        batch.append(output, UNIQUE_EVENTS, nest(_first_arrivals(batch.rows)))
+
+    marked = _with_new_id_markers(events.where(reason.isNull()))
     return [
-        start_query("event-dedup", kept, lambda batch: batch.append(output, UNIQUE_EVENTS), checkpoint, every),
+        start_query("event-dedup", marked, write_first_arrivals, checkpoint, every),
         start_query("set-aside", set_aside, lambda batch: batch.append(output, SET_ASIDE_EVENTS), checkpoint, every),
     ]
 
 
+def _with_new_id_markers(events: DataFrame) -> DataFrame:
+    """The stream's events, and a row that ``is_new`` for each id in the batch that first brings it.
+
+    The state holds ids but no events, and holds them for good, because a copy may bear any event time. It is an
+    aggregation rather than ``dropDuplicates``, which would send all copies of an id to one task.
+    """
+    seen = events.select("event_id", batch_time().alias("seen_at"))
+    ids = seen.groupBy("event_id").agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    return stack(events, ids.where("is_new"))
+
+
+def _first_arrivals(marked: DataFrame) -> DataFrame:
+    others = marked.drop("event_id", "is_new", *_PREFERENCE).columns
+    first = F.min(F.when(F.col("is_new").isNull(), F.struct(*_PREFERENCE, *others))).alias("first")
+    ids = aggregate(marked, ["event_id"], first, F.bool_or("is_new").alias("is_new"))
+    return ids.where("is_new").select("event_id", "first.*")
+
+
 def unique_events(output: Warehouse) -> DataFrame:
     """The events kept so far, in flat form."""
     return flatten(output.read(UNIQUE_EVENTS, missing_ok=True))

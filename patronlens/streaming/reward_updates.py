@@ -20,9 +20,6 @@ from patronlens.streaming.runner import MicroBatch, batch_time, start_query
 # Shaped like the reward log but kept apart from it, since it also holds the rewards of open windows.
 DECISION_REWARDS = replace(REWARD_LOG, name="decision_rewards")
 
-# Decisions have whole-second times, so even the busiest profile has at most 86,400 per arm in a state entry.
-SLICE = timedelta(hours=24)
-
 
 def start(
     decisions: DataFrame,
@@ -35,16 +32,14 @@ def start(
     """After every batch, append a new reward version for each decision that the batch may have affected.
 
     A stream-stream join would keep every event and pair it with every decision in reach. Here the two streams
-    feed one aggregation per profile and day, which holds that day's distinct decisions and two times per kind
-    of outcome. Whichever side comes first, and however late, the entry changes and its decisions are rewarded
-    again. Unsubscribes are read from the static ``counters`` once, at the start.
+    feed one aggregation per profile and 72-hour slice, which holds two times per kind of outcome and the slice's
+    distinct decisions: at most one per second and arm, however busy the profile. Whichever side comes first, and
+    however late, the entry changes and its decisions are rewarded again. Unsubscribes are read from the static
+    ``counters`` once, at the start.
     """
-    decided = decisions.select(
-        *PROFILE,
-        rewards.decision_slice(SLICE).alias("slice"),
-        F.struct("arm_chosen", "decided_at").alias("decision"),
-    )
-    marks = rewards.outcome_marks(rewards.event_outcomes(events), SLICE)
+    decision = F.struct("arm_chosen", "decided_at").alias("decision")
+    decided = decisions.select(*PROFILE, rewards.decision_slice(), decision)
+    marks = rewards.outcome_marks(rewards.event_outcomes(events))
     slices = aggregate(
         stack(decided, marks),
         SLICE_KEY,
@@ -52,7 +47,7 @@ def start(
         *rewards.mark_aggregates(["purchases", "opens"]),
     )
     unsubscribes = materialize(
-        rewards.outcome_marks(rewards.unsubscribe_outcomes(counters), SLICE)
+        rewards.outcome_marks(rewards.unsubscribe_outcomes(counters))
         .groupBy(*SLICE_KEY)
         .agg(*rewards.mark_aggregates(["unsubscribes"]))
     )

@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +26,11 @@ def test_every_query_is_a_command_with_help(capsys):
     assert "--signing-key" in capsys.readouterr().out
 
 
+def test_every_query_is_in_the_documented_list():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(all_queries())
+
+
 def test_options_take_the_types_of_their_parameters():
     parse = cli.build_parser().parse_args
     options = parse(["changed_profiles", "data", "--as-of", "2025-01-01T02:00+02:00", "--look-back", "90m"])

@@ -80,10 +80,11 @@ def test_salting_changes_no_row(spark, skewed, how):
     assert values_of(salted, "id", "label") == values_of(skewed.join(labels, "key", how), "id", "label")
 
 
-@pytest.mark.parametrize("limit, join", [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_a_work_list_is_broadcast_only_while_it_is_small(spark, skewed, limit, join):
-    wanted = spark.createDataFrame([("hot",), ("7",)], "key string")
+@pytest.mark.parametrize("limit, join, prefiltered", [(1000, "BroadcastHashJoin", 3001), (100, "SortMergeJoin", 9000)])
+def test_a_work_list_is_broadcast_only_while_it_is_small(spark, skewed, limit, join, prefiltered):
+    wanted = WorkList(spark.createDataFrame([("hot",), ("7",)], "key string"), max_broadcast_bytes=limit)
     with settings(spark, NO_BROADCASTS):
-        restricted = WorkList(wanted, max_broadcast_bytes=limit).restrict(skewed)
+        restricted = wanted.restrict(skewed)
         assert len(restricted.collect()) == 3001
     assert join in physical_plan(restricted)
+    assert wanted.prefilter(skewed).count() == prefiltered
