@@ -106,13 +106,12 @@ def utm_campaign(url: str) -> Column:
 
 def purchase_events(payloads: DataFrame) -> DataFrame:
     """A purchase for each line item of each order, or one for the order's total if it has no items."""
-    orders = payloads.where(is_order()).select(
-        *_event_header(F.col("payload.id"), PURCHASE_MADE),
-        F.coalesce(utm_campaign("payload.referring_site"), utm_campaign("payload.landing_site")).alias(
-            "campaign_id"
-        ),
-        "payload.total_price",
-        "payload.line_items",
+    campaign = F.coalesce(utm_campaign("payload.referring_site"), utm_campaign("payload.landing_site"))
+    shared = F.struct(*_event_header(F.col("payload.id"), PURCHASE_MADE), campaign.alias("campaign_id"))
+    orders = (
+        payloads.where(is_order())
+        .withColumn("shared", evaluate_once(shared))
+        .select("shared.*", "payload.total_price", "payload.line_items")
     )
     price = parse_number("item.price")
     item_amount = F.when(price != 0, price * or_default(parse_number("item.quantity"), 1))

@@ -10,6 +10,7 @@ from patronlens.operators.counters import fan_out
 from patronlens.operators.webhooks import CHECKOUT_TIMEOUT, CHECKOUT_TOPIC, ORDER_TOPIC
 from patronlens.plans.webhook_intake import ingest, land
 from patronlens.queries.inputs import SAMPLE_AS_OF, SAMPLE_SIGNING_KEY, Inputs, open_output
+from patronlens.sources.scratch import materialize
 
 
 def webhook_landing(
@@ -43,7 +44,9 @@ def webhook_customer_counters(
 ) -> DataFrame:
     """Each shopper's rolling purchase and cart counters, straight from accepted webhooks."""
     accepted = webhooks.screen(Inputs(spark, data_dir).deliveries(), signing_key).where(webhooks.is_accepted())
-    return fan_out(webhooks.customer_events(webhooks.parse_payloads(accepted), as_of), as_of)
+    # Orders give purchases and also complete checkouts, but should be verified and parsed only once.
+    payloads = materialize(webhooks.parse_payloads(accepted).drop("body", "signature"))
+    return fan_out(webhooks.customer_events(payloads, as_of), as_of)
 
 
 def order_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
