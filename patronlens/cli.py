@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from patronlens.functions.times import naive_utc
+from patronlens.plans.runs import logger
 from patronlens.queries.catalog import all_queries
 from patronlens.session import build_session
 
@@ -72,8 +73,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, and print or save its result."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("patronlens").setLevel(logging.INFO)
+    logger.setLevel(logging.INFO)
     parameters = {parameter.name: getattr(options, parameter.name) for parameter in _options_of(options.query)}
+    if "as_of" in parameters:
+        logger.info("running with --as-of %s; give the same to continue after a failure", options.as_of.isoformat())
     result = options.query(build_session(), options.data_dir, **parameters)
     if options.where:
         result = result.where(options.where)

@@ -15,10 +15,11 @@ FEATURE_VECTORS = Table("feature_vectors")
 
 
 def refresh_all(counters: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
-    """Refresh every profile and build the store anew. The result is the typed vectors."""
+    """Refresh every profile into the store of ``output``, which need not exist. The result is the typed vectors."""
     label = run_label("features-full", as_of)
     vectors, _ = write_scores(counters, output, as_of, label)
-    output.replace(FEATURE_HASHES, to_entries(vectors, as_of), label)
+    store = output.read(FEATURE_HASHES, missing_ok=True)
+    output.replace(FEATURE_HASHES, upsert_entries(store, to_entries(vectors, as_of), as_of), label)
     return finish(label, vectors, profiles_updated=vectors)
 
 

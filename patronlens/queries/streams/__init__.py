@@ -79,6 +79,7 @@ def stream_rolling_counters(
     """Keep hourly event counts per customer, and answer for the rolling windows that end at a full hour."""
     warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
     drain(hourly_counts.start(Inputs(spark, data_dir).event_stream(), warehouse, checkpoint, lambda: as_of))
+    hourly_counts.expire(warehouse, as_of)
     return hourly_counts.counts_at(warehouse, as_of)
 
 

@@ -57,12 +57,9 @@ def start(
         (clock,) = touched.select(F.max(F.greatest("received_at", "ordered_at"))).first()
         if clock is None:
             return
-        completed = or_default(F.col("ordered_at") <= F.col("deadline"), False)
-        waiting = _waiting(output).join(touched.where(completed), "checkout_token", "left_anti")
-        opened = touched.where(F.col("just_opened") & ~completed).select(*waiting.columns)
         # The next batch may still hold an order received at the very time of the clock.
         passed = (F.col("deadline") < instant(clock)) & (F.col("deadline") <= instant(until))
-        _advance(output, waiting.unionByName(opened), passed, batch.label)
+        _advance(output, _still_waiting(_waiting(output), touched), passed, batch.label)
 
     return start_query("checkout-timeouts", tokens, track, checkpoint, every)
 
@@ -76,6 +73,14 @@ def _waiting(output: Warehouse) -> DataFrame:
     return output.read(WAITING_CHECKOUTS, missing_ok=True).where(~F.col("timed_out")).drop("timed_out")
 
 
+def _still_waiting(waiting: DataFrame, touched: DataFrame) -> DataFrame:
+    """The waiting checkouts after a batch, with the ``touched`` ones as the state now has them."""
+    completed = or_default(F.col("ordered_at") <= F.col("deadline"), False)
+    known = waiting.select("checkout_token", F.lit(True).alias("was_waiting"))
+    updated = touched.where(~completed).join(known, "checkout_token", "left").where("just_opened OR was_waiting")
+    return waiting.join(touched, "checkout_token", "left_anti").unionByName(updated.select(*waiting.columns))
+
+
 def _advance(output: Warehouse, checkouts: DataFrame, timed_out: Column, label: str) -> None:
     """One write settles which checkouts time out. They are published after it or, if that fails, next time."""
     _publish_timed_out(output)

@@ -58,8 +58,9 @@ def start(
 
 def expire(output: Warehouse, as_of: datetime) -> None:
     """Let go of the hours that no window from ``as_of`` on can reach. For use while the stream is stopped."""
-    kept = _fold(output.read(HOURLY_COUNTS), _hour(as_of - RETENTION))
-    output.replace(HOURLY_COUNTS, kept, run_label("expiry", as_of))
+    stored, oldest = output.read(HOURLY_COUNTS, missing_ok=True), _hour(as_of - RETENTION)
+    if not stored.where(F.col("hour") < oldest).isEmpty():
+        output.replace(HOURLY_COUNTS, _fold(stored, oldest), run_label("expiry", as_of))
 
 
 def counts_at(output: Warehouse, as_of: datetime) -> DataFrame:

@@ -99,6 +99,7 @@ def test_a_json_number_keeps_the_digits_it_was_sent_with():
     assert_maps(number_as_written("x", "p"), "x string", {**cases, **dict.fromkeys(not_numbers)})
 
 
+# The keys are made up for the tests.
 @pytest.mark.parametrize("key", ["", "made-up-key", "k" * 64, "ключ" * 20])
 def test_hmac_equals_the_standard_librarys(key):
     assert_maps(hmac_sha256_base64("x", key), "x string", {body: sign(body, key) for body in ("", "{} ", "é" * 500)})

@@ -88,6 +88,13 @@ def test_the_full_refresh_publishes_vectors_that_read_back_unchanged(spark, odd_
     assert output.read(CUSTOMER_COUNTERS).count() == 4 * result.counts["profiles_updated"] == 4 * store.count()
 
 
+def test_the_full_refresh_keeps_live_entries_that_it_has_no_counters_for(output):
+    output.append(FEATURE_HASHES, frame(FEATURE_HASHES, [entry(), entry("imported"), entry("gone", expires=T)]), "old")
+    feature_refresh.refresh_all(frame(CUSTOMER_COUNTERS, [counter("page_viewed_7d", 1)]), output, T)
+    states = values_of(output.read(FEATURE_HASHES), "feature_key", "lifecycle_state")
+    assert states == [("customer:a:c", "new"), ("customer:a:imported", None)]
+
+
 def test_a_refresh_is_not_triggered_by_its_own_write_back(output):
     stored = [counter("page_viewed_7d", 1, T - 9 * MINUTE), counter("page_viewed_7d", 1, T - 10 * MINUTE, "idle")]
     output.append(CUSTOMER_COUNTERS, frame(CUSTOMER_COUNTERS, stored), "stored")

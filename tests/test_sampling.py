@@ -13,7 +13,7 @@ from patronlens.operators.feature_store import with_model_features
 from patronlens.queries.decisions import arm_choice_probabilities, send_volume_forecast, thompson_decision_job
 from patronlens.queries.inputs import Inputs
 from patronlens.queries.statements import statement
-from tests.builders import entry, profile_frame
+from tests.builders import T, entry, profile_frame
 from tests.support import rows_of, run_sql, sample_data, values_of
 
 SHAPES = [(1, 1), (4.6, 9.5), (0.5, 0.5), (0.05, 3), (1, 5000), (2e6, 5e6)]
@@ -81,6 +81,15 @@ def test_a_profiles_draws_depend_on_the_seed_and_on_no_other_row():
     assert draws(["c"], 1) == draws(["x", "y", "c", "z"], 1) != draws(["c"], 2)
 
 
+def test_decisions_come_out_the_same_after_an_executors_work_is_lost(spark, odd_data):
+    candidates = with_model_features(Inputs(spark, odd_data).profiles(T)).repartition(3)
+    chosen = choose_by_sampling(candidates, untrained_arms(), 1).repartition("arm_chosen")
+    first = sorted(chosen.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(chosen.collect()) == first
+
+
 def test_choice_probabilities_and_their_forecast_match_a_simulation(spark):
     data_dir = sample_data("sf0.001")
     draws = simulated_draws([(arm.alpha, arm.beta) for arm in Inputs(spark, data_dir).arms()])

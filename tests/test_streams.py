@@ -158,6 +158,14 @@ def test_rolling_counts_fall_as_time_passes_without_the_events(inbox, output, tm
     assert output.read(hourly_counts.HOURLY_COUNTS).count() == 2
 
 
+def test_folding_the_hourly_table_loses_and_doubles_nothing(inbox, output, tmp_path):
+    for _ in range(4):
+        send(inbox, tables.CUSTOMER_EVENTS, event(at=T - MS))
+    events = flatten(inbox.stream(tables.CUSTOMER_EVENTS, files_per_batch=1))
+    drain(hourly_counts.start(events, output, tmp_path, clock=lambda: T, batches_per_fold=2))
+    assert values_of(output.read(hourly_counts.HOURLY_COUNTS), "events") == [1, 3]
+
+
 def test_a_timeout_fires_once_without_any_further_delivery(inbox, output, tmp_path):
     def carts_at(as_of, *rows, target=output):
         checkout_timeouts.catch_up(send(inbox, tables.WEBHOOK_DELIVERIES, *rows), target, tmp_path, as_of)
@@ -172,6 +180,15 @@ def test_a_timeout_fires_once_without_any_further_delivery(inbox, output, tmp_pa
     assert carts_at(T + DAY, checkout(5, "left", T + 4 * HOUR), order(6, "left", T + 4 * HOUR)) == [("left", 1)]
 
 
+def test_deliveries_of_one_instant_may_fall_into_different_batches(inbox, output, tmp_path):
+    table = tables.WEBHOOK_DELIVERIES
+    send(inbox, table, checkout(2, "left", T), checkout(3, "paid", T))
+    send(inbox, table, checkout(1, "left", T), checkout(4, "later", T + HOUR))
+    send(inbox, table, order(5, "paid", T + HOUR))
+    checkout_timeouts.catch_up(inbox.stream(table, files_per_batch=1), output, tmp_path, T + HOUR)
+    assert values_of(checkout_timeouts.abandoned_carts(output), "checkout_token", "delivery_id") == [("left", 1)]
+
+
 def test_segment_updates_record_exits_and_leave_untouched_profiles_alone(inbox, output, tmp_path):
     views = "page_viewed_7d"
     send(inbox, tables.CUSTOMER_COUNTERS, counter(views, 5, T - HOUR), counter(views, 5, customer="idle"))

@@ -42,6 +42,7 @@ def as_event(record):
 
 @st.composite
 def damaged_messages(draw):
+    """A made-up message with bytes inserted, replaced or cut off."""
     message = plain_avro.encode(draw(EVENTS))
     at = draw(st.integers(0, len(message)))
     return message[:at] + draw(st.binary(max_size=12)) + message[at + draw(st.sampled_from([0, 1, 10**6])) :]
