@@ -1,0 +1 @@
+"""The visible text of web pages, laid out as a reader would see it."""

@@ -1,0 +1,181 @@
+"""From a tree of elements to lines of plain text: blank lines between blocks, marked lists and aligned tables."""
+
+import re
+import unicodedata
+from itertools import accumulate
+from typing import NamedTuple
+
+from patronlens.llm.html.tree import BLOCKS, CELLS, LISTS, ROW_GROUPS, SPACED, Element
+
+# Cells beyond these are written in full but push their neighbours on, so that padding cannot dwarf the text.
+MAX_ALIGNED_COLUMNS = 32
+MAX_ALIGNED_WIDTH = 60
+
+_GUTTER = 2
+_INDENTS = {"blockquote": "    ", "dd": "    "}
+_WHITE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
+_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
+
+
+def render(root: Element) -> str:
+    return "\n".join(_lines(root)).replace("\N{NO-BREAK SPACE}", " ").replace("\N{SOFT HYPHEN}", "")
+
+
+class _Cell(NamedTuple):
+    lines: list[str]
+    columns: int
+    rows: int
+
+
+def _lines(block: Element) -> list[str]:
+    flow = _Flow(block)
+    flow.add_children(block)
+    return flow.finish()
+
+
+class _Flow:
+    """The content of one block as it is laid out: finished lines, then either unfinished text or rows of a table."""
+
+    def __init__(self, block: Element):
+        self._block = block
+        self._lines: list[str] = []
+        self._text: list[str] = []
+        self._rows: list[list[_Cell]] = []
+        self._step = -1 if "reversed" in block.attributes else 1
+        self._item_number = None
+
+    def add_children(self, parent: Element) -> None:
+        for child in parent.children:
+            if isinstance(child, str):
+                self._add_text(child, parent.preformatted)
+            elif child.tag == "br":
+                self._break_line()
+            elif child.tag == "tr":
+                self._end_line()
+                self._rows.append(_cells(child))
+            elif child.tag in BLOCKS and child.tag not in ROW_GROUPS:
+                self._add_block(child)
+            else:
+                self.add_children(child)
+
+    def finish(self) -> list[str]:
+        self._end_line()
+        self._end_table()
+        filled = [at for at, line in enumerate(self._lines) if line]
+        return self._lines[filled[0] : filled[-1] + 1] if filled else []
+
+    def _add_text(self, text: str, preformatted: bool) -> None:
+        if preformatted:
+            *complete, text = text.split("\n")
+            for line in complete:
+                self._text.append(line)
+                self._break_line()
+        else:
+            text = _WHITE_SPACE.sub(" ", text)
+            if not self._text or self._text[-1].endswith(" "):
+                text = text.removeprefix(" ")
+        if text:
+            self._text.append(text)
+
+    def _add_block(self, block: Element) -> None:
+        self._end_line()
+        self._end_table()
+        lines = _lines(block)
+        if lead := self._marker(block) if block.tag == "li" else _INDENTS.get(block.tag):
+            lines = [line and (" " * len(lead) if at else lead) + line for at, line in enumerate(lines)]
+        spaced = block.tag in SPACED and not (block.tag in LISTS and self._block.tag in ("li", *LISTS))
+        if spaced:
+            self._leave_gap()
+        self._lines += lines
+        if spaced:
+            self._leave_gap()
+
+    def _marker(self, item: Element) -> str:
+        if self._block.tag != "ol":
+            return "- "
+        if self._item_number is None:
+            items = sum(isinstance(child, Element) and child.tag == "li" for child in self._block.children)
+            self._item_number = _number(self._block, "start", 1 if self._step > 0 else items) - self._step
+        self._item_number = _number(item, "value", self._item_number + self._step)
+        return f"{self._item_number}. "
+
+    def _leave_gap(self) -> None:
+        if self._lines and self._lines[-1]:
+            self._lines.append("")
+
+    def _end_line(self) -> None:
+        if self._text:
+            self._break_line()
+
+    def _break_line(self) -> None:
+        self._end_table()
+        self._lines.append("".join(self._text).rstrip())
+        self._text = []
+
+    def _end_table(self) -> None:
+        if self._rows:
+            self._lines += _table_lines(self._rows)
+            self._rows = []
+
+
+def _cells(row: Element) -> list[_Cell]:
+    """Visible content that strays between a row's cells gets a cell of its own."""
+    cells = []
+    for child in row.children:
+        if isinstance(child, Element) and child.tag in CELLS:
+            cells.append(_Cell(_lines(child), max(1, _number(child, "colspan", 1)), _number(child, "rowspan", 1)))
+        elif stray := _lines(Element("td", children=[child])):
+            cells.append(_Cell(stray, 1, 1))
+    return cells
+
+
+def _table_lines(rows: list[list[_Cell]]) -> list[str]:
+    placed = _place(rows)
+    widths = [0] * (MAX_ALIGNED_COLUMNS + 1)
+    for first, end, lines in sorted((cell for row in placed for cell in row), key=lambda cell: cell[1] - cell[0]):
+        if lines:
+            needed = min(MAX_ALIGNED_WIDTH, max(map(_width, lines))) + _GUTTER
+            widths[end - 1] += max(0, needed - sum(widths[first:end]))
+    edges = list(accumulate(widths, initial=0))
+
+    table = []
+    for row in placed:
+        height = max((len(lines) for *_, lines in row), default=0)
+        parts, used = [[] for _ in range(height)], [0] * height
+        for first, _, lines in row:
+            for at, line in enumerate(lines):
+                if line:
+                    padding = max(edges[first] - used[at], _GUTTER if parts[at] else 0)
+                    parts[at] += " " * padding, line
+                    used[at] += padding + _width(line)
+        table += map("".join, parts)
+    return table
+
+
+def _place(rows: list[list[_Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Each cell's columns ``first:end`` and lines, around the cells that reach down from the rows above."""
+    taken_until = [0] * (MAX_ALIGNED_COLUMNS + 1)
+    placed = []
+    for number, row in enumerate(rows):
+        placed.append([])
+        first = 0
+        for cell in row:
+            while first < MAX_ALIGNED_COLUMNS and taken_until[first] > number:
+                first += 1
+            end = min(first + cell.columns, MAX_ALIGNED_COLUMNS + 1)
+            taken_until[first:end] = [number + cell.rows] * (end - first)
+            placed[-1].append((first, end, cell.lines))
+            first = min(end, MAX_ALIGNED_COLUMNS)
+    return placed
+
+
+def _width(line: str) -> int:
+    """Columns on a terminal: two for an East Asian character and none for a combining mark."""
+    if line.isascii():
+        return len(line)
+    return sum(1 + (unicodedata.east_asian_width(sign) in "WF") for sign in line if not unicodedata.combining(sign))
+
+
+def _number(element: Element, attribute: str, default: int) -> int:
+    digits = _NUMBER.match(element.attributes.get(attribute, ""))
+    return int(digits[1]) if digits else default

@@ -1,0 +1,196 @@
+"""From markup, however broken, to a tree of what is visible, in time proportional to its length."""
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from html import unescape
+
+
+def _tags(names: str) -> frozenset[str]:
+    return frozenset(names.split())
+
+
+# The groups of elements that the HTML standard's parsing and rendering rules tell apart.
+HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
+LISTS = _tags("dir menu ol ul")
+CELLS = _tags("td th")
+ROW_GROUPS = _tags("tbody tfoot thead")
+SPACED = HEADINGS | LISTS | _tags("blockquote dl figure hr listing p pre table xmp")
+_TABLE_PARTS = CELLS | ROW_GROUPS | _tags("caption tr")
+_SECTIONS = SPACED | _tags(
+    """address article aside center dd details dialog div dt fieldset figcaption footer form header hgroup legend li
+    main nav search section summary"""
+)
+BLOCKS = _SECTIONS | _TABLE_PARTS | _tags("optgroup option textarea")
+_VOID = _tags("area base br col embed frame hr img input link meta param source track wbr")
+_PREFORMATTED = _tags("listing pre textarea xmp")
+_NEVER_SHOWN = _tags(
+    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video"
+)
+_RAW_TEXT = _tags("iframe noembed noframes noscript script style textarea title xmp")
+# Whatever belongs in the head is never shown wherever it stands, so these need no place in the tree.
+_IMPLIED = _tags("body head html")
+
+# An open element is looked for no further out than these.
+_TABLE_SCOPE = _tags("table template")
+_SCOPE = _TABLE_SCOPE | CELLS | _tags("caption object")
+# A start tag ends the first kind of open elements, within the second.
+_ENDS = {
+    "li": (_tags("li"), _SCOPE | LISTS),
+    "option": (_tags("option"), _SCOPE),
+    "optgroup": (_tags("optgroup option"), _SCOPE),
+    "a": (_tags("a"), BLOCKS),
+    "tr": (_TABLE_PARTS - ROW_GROUPS, _TABLE_SCOPE),
+    **dict.fromkeys(("dd", "dt"), (_tags("dd dt"), _SCOPE | {"dl"})),
+    **dict.fromkeys(("rp", "rt"), (_tags("rp rt"), BLOCKS | {"ruby"})),
+    **dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS)),
+    **dict.fromkeys(CELLS, (CELLS | {"caption"}, _TABLE_SCOPE)),
+    **dict.fromkeys((*ROW_GROUPS, "caption"), (_TABLE_PARTS, _TABLE_SCOPE)),
+}
+
+# As in browsers, elements nested more deeply become siblings. Plain inline ones may use only half of the depth.
+MAX_DEPTH = 128
+
+# A comment, a tag or a declaration. Each runs to the end of the page if it is not closed, so none is read twice.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<slash>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""", re.ASCII)
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
+_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
+# Python refuses to read thousands of digits as a number, and eight already name no character.
+_SURPLUS_DIGITS = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+@dataclass
+class Element:
+    """``displayed`` is false for good, while an element that is not ``visible`` may hold one that is again."""
+
+    tag: str
+    attributes: dict[str, str] = field(default_factory=dict)
+    displayed: bool = True
+    visible: bool = True
+    preformatted: bool = False
+    children: list["Element | str"] = field(default_factory=list)
+
+
+def parse(markup: str) -> tuple[str | None, Element]:
+    """The page's first title, and its visible content."""
+    builder = _TreeBuilder()
+    for text, tag in _tokens(markup.replace("\r\n", "\n").replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")):
+        if text:
+            builder.add_text(text)
+        if tag and tag["slash"]:
+            builder.end(tag["tag"].lower())
+        elif tag:
+            builder.start(tag["tag"].lower(), tag["attributes"])
+    return builder.title, builder.open[0]
+
+
+def _tokens(markup: str) -> Iterator[tuple[str, re.Match | None]]:
+    """Each stretch of text with the tag that follows it, if any."""
+    text_start = search_start = 0
+    while found := _MARKUP.search(markup, search_start):
+        yield markup[text_start : found.start()], found if found["tag"] else None
+        text_start = search_start = found.end()
+        raw_end = found["slash"] == "" and _RAW_TEXT_END.get(found["tag"].lower())
+        if raw_end and not _closes_itself(found["attributes"]):
+            search_start = raw_end.search(markup, text_start).start()
+    yield markup[text_start:], None
+
+
+def _closes_itself(attributes: str) -> bool:
+    """A final slash does, unless it ends an unquoted value."""
+    return attributes.endswith("/") and attributes[-2:-1] in ("", " ", "\n", '"', "'")
+
+
+class _TreeBuilder:
+    def __init__(self):
+        self.title: str | None = None
+        self.open = [Element("body")]
+
+    def add_text(self, text: str) -> None:
+        parent = self.open[-1]
+        if "&" in text and parent.tag != "xmp":
+            text = unescape(_SURPLUS_DIGITS.sub(r"&#\1", text))
+        if parent.displayed and parent.visible:
+            parent.children.append(text)
+        elif parent.tag == "title" and self.title is None and len(self.open) == 2:
+            self.title = " ".join(text.split())
+
+    def start(self, tag: str, attributes: str = "") -> None:
+        if tag in _IMPLIED:
+            return
+        if tag in _SECTIONS:
+            self._end_all({"p"}, _SCOPE)
+        if tag in _ENDS:
+            self._end_all(*_ENDS[tag])
+        if tag in CELLS and not self._find({"tr"}, _TABLE_SCOPE):
+            self.start("tr")
+        element = _styled(tag, attributes, self.open[-1])
+        if tag in _VOID or _closes_itself(attributes):
+            self._attach(element)
+        elif self._make_room(element):
+            self._attach(element)
+            self.open.append(element)
+
+    def end(self, tag: str) -> None:
+        if tag in _TABLE_PARTS or tag == "table":
+            scope = _TABLE_SCOPE
+        elif tag in BLOCKS:
+            scope = _SCOPE | LISTS if tag == "li" else _SCOPE
+        else:
+            scope = () if tag in _NEVER_SHOWN else _SCOPE
+        depth = self._find(HEADINGS if tag in HEADINGS else {tag}, scope)
+        if not depth:
+            if tag in ("p", "br"):
+                self._attach(_styled(tag, "", self.open[-1]))
+        elif tag in BLOCKS or not self.open[depth].displayed or not self._find(_SECTIONS, {tag}):
+            del self.open[depth:]
+        else:
+            # In <b>one<p>two</b>three the paragraph goes on.
+            del self.open[depth]
+
+    def _make_room(self, element: Element) -> bool:
+        """Whether the element can be opened within the depth limit, if need be in place of the current one."""
+        parent = self.open[-1]
+        if len(self.open) >= MAX_DEPTH // 2 and element.tag not in BLOCKS and element.displayed and element.visible:
+            return False
+        if len(self.open) >= MAX_DEPTH and parent.displayed:
+            self.open.pop()
+        return len(self.open) < MAX_DEPTH
+
+    def _attach(self, element: Element) -> None:
+        if element.displayed:
+            self.open[-1].children.append(element)
+
+    def _end_all(self, tags: frozenset[str], scope: frozenset[str]) -> None:
+        while depth := self._find(tags, scope):
+            del self.open[depth:]
+
+    def _find(self, tags: frozenset[str], scope: frozenset[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or 0."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in tags:
+                return depth
+            if self.open[depth].tag in scope:
+                break
+        return 0
+
+
+def _styled(tag: str, attribute_text: str, parent: Element) -> Element:
+    attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attribute_text))}
+    style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
+    hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+    display = style.get("display", "none" if hidden else "")
+    visibility = style.get("visibility")
+    return Element(
+        tag,
+        attributes,
+        displayed=parent.displayed and tag not in _NEVER_SHOWN and display != "none",
+        visible=visibility == "visible" or (parent.visible and visibility not in ("hidden", "collapse")),
+        preformatted=parent.preformatted or tag in _PREFORMATTED or style.get("white-space") in ("pre", "pre-wrap"),
+    )
