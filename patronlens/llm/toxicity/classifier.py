@@ -15,10 +15,8 @@ from patronlens.llm.toxicity.terms import Lexicon, count_terms, intensity, lexic
 MAX_TERMS = 200
 _RIDGE = 0.01
 _NEWTON_STEPS = 50
-# A term must explain more error than a single text usually has.
-_MIN_GRADIENT = 0.75
-# Keeps the gain of a very rare term finite.
-_MIN_CURVATURE = 0.1
+# However rare a term is, it has to put a handful of texts right to be taken in.
+_MIN_CURVATURE = 0.25
 
 
 @dataclass(frozen=True)
@@ -32,10 +30,6 @@ class LinearClassifier:
     def score(self, texts: pa.Array) -> pa.Array:
         return pa.array(_logistic(self.bias + lexicon_intensities(texts, self.features) @ self.weights))
 
-    def decisive_terms(self) -> Lexicon:
-        """The terms taken in that can make a text toxic on their own."""
-        return tuple(term for (term,), weight in zip(self.features[1:], self.weights[1:]) if self.bias + weight > 0)
-
 
 def fit_classifier(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, seed: Lexicon) -> LinearClassifier:
     """Fit to each text's chance of being ``toxic``. Without texts, every score is one half."""
@@ -51,8 +45,9 @@ def fit_classifier(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, s
         predicted = _logistic(design @ weights)
         gradient = np.bincount(term, (importance * (toxic - predicted))[text] * value, len(terms))
         curvature = np.bincount(term, (importance * predicted * (1 - predicted))[text] * value**2, len(terms))
-        gain = (unused & (gradient >= _MIN_GRADIENT)) * gradient**2 / (curvature + _MIN_CURVATURE)
-        if not gain.any():
+        gain = (unused & (gradient > 0)) * gradient**2 / (2 * (curvature + _MIN_CURVATURE))
+        # The best of so many useless terms would gain about this much by chance.
+        if gain.max(initial=0) <= np.log(len(terms) + 1):
             break
         best = np.argmax(gain)
         unused[best] = False

@@ -18,6 +18,7 @@ from patronlens.functions.columns import ColumnOrName
 from patronlens.llm.support.tasks import map_texts, whole_text
 from patronlens.llm.toxicity.classifier import LinearClassifier, fit_classifier
 from patronlens.llm.toxicity.label_model import LabelModel, fit_label_model
+from patronlens.llm.toxicity.mining import mine_lexicon
 from patronlens.llm.toxicity.voters import Voters
 from patronlens.operators.joins import splittable_join
 from patronlens.sources.scratch import materialize
@@ -27,7 +28,7 @@ THRESHOLD = 0.7
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most distinct texts, and bytes of them, that a classifier is fitted to from each class.
+    """The most distinct texts, and bytes of them, of each class that the lexicon and the classifier are fitted to.
 
     A text of more than a sixteenth of the bytes is not drawn. It is voted on and scored all the same.
     """
@@ -66,8 +67,8 @@ def train_toxicity_model(
     texts = texts.withColumns({"text_hash": F.xxhash64("text"), "bytes": F.octet_length("text")})
 
     labelled = splittable_join(texts.drop("text"), known, ["doc_id"]).withColumnRenamed("label", "toxic")
-    by_hand = fit_classifier(*_sample(texts, labelled, bound), seed=voters.all_terms)
-    voters = voters.with_lexicon("from_labels", by_hand.decisive_terms())
+    examples, by_hand, _ = _sample(texts, labelled, bound)
+    voters = voters.with_lexicon("from_labels", mine_lexicon(examples, by_hand >= 0.5))
 
     voted = texts.withColumn("votes", map_texts(voters.vote, "bigint", "text")).drop("text")
     voted = materialize(splittable_join(voted, known, ["doc_id"], "left"))

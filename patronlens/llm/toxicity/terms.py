@@ -24,14 +24,14 @@ def intensity(uses: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def terms_of(texts: pa.Array) -> pa.Array:
     """The distinct words and stems in the texts."""
-    return _spellings(split_words(texts, ALPHANUMERIC), STEM_LENGTHS).drop_null().unique()
+    return spellings(split_words(texts, ALPHANUMERIC), STEM_LENGTHS).drop_null().unique()
 
 
 def count_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The text, the term and the number of uses wherever a text has a term, and every text's number of words."""
     words = split_words(texts, ALPHANUMERIC)
     stem_lengths = pc.utf8_length(terms.filter(pc.ends_with(terms, "*"))).unique().to_numpy() - 1
-    found = pc.index_in(_spellings(words, stem_lengths.tolist()), terms).fill_null(-1).to_numpy()
+    found = pc.index_in(spellings(words, stem_lengths.tolist()), terms).fill_null(-1).to_numpy()
     found = found.reshape(len(stem_lengths) + 1, len(words.vocabulary))
     at = np.flatnonzero((found >= 0).any(axis=0)[words.codes])
     term = found[:, words.codes[at]]
@@ -47,7 +47,7 @@ def lexicon_intensities(texts: pa.Array, lexicons: Sequence[Lexicon]) -> np.ndar
     return intensity(np.column_stack(totals), words[:, None])
 
 
-def _spellings(words: Words, stem_lengths: Iterable[int]) -> pa.Array:
+def spellings(words: Words, stem_lengths: Iterable[int]) -> pa.Array:
     """The vocabulary as terms: whole, and then cut to each length, with null for words that are shorter."""
     whole = pc.utf8_trim(pc.utf8_lower(words.vocabulary.view(pa.string())), _PUNCTUATION)
     characters = pc.utf8_length(whole)
