@@ -27,22 +27,44 @@ class LabelModel:
     parents: np.ndarray
     rates: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance of being toxic for each number of :meth:`Voters.vote`."""
+    def likelihoods(self, votes: np.ndarray) -> np.ndarray:
+        """For each class and number of :meth:`Voters.vote`, the chance of both."""
         spoke = _unpack(votes, len(self.parents))
         rates = self.rates[:, np.arange(len(self.parents)), _parent_votes(spoke, self.parents)]
-        clean, toxic = np.where(spoke, rates, 1 - rates).prod(axis=2)
-        return toxic * self.toxic_share / (toxic * self.toxic_share + clean * (1 - self.toxic_share))
+        return np.where(spoke, rates, 1 - rates).prod(axis=2) * [[1 - self.toxic_share], [self.toxic_share]]
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of being toxic given the votes."""
+        clean, toxic = self.likelihoods(votes)
+        return toxic / (clean + toxic)
 
 
 def fit_label_model(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray, voter_count: int) -> LabelModel:
-    """Fit to the numbers of ``texts`` with given votes and label. A label is 0, 1, or NaN where it is not known."""
+    """Fit to the numbers of ``texts`` with given votes and label. A label is 0, 1, or NaN where it is not known.
+
+    With all voters linked, the links could explain their agreement in place of the class. So links are allowed one at
+    a time, for as long as each explains more than its parameters cost.
+    """
+    best, best_score = None, -np.inf
+    for links in range(voter_count):
+        model = _expect_and_maximise(votes, labels, texts, voter_count, links)
+        clean, toxic = model.likelihoods(votes)
+        score = texts @ np.log(clean * (labels != 1) + toxic * (labels != 0)) - links * np.log(texts.sum() + 2)
+        if score <= best_score:
+            break
+        best, best_score = model, score
+    return best
+
+
+def _expect_and_maximise(
+    votes: np.ndarray, labels: np.ndarray, texts: np.ndarray, voter_count: int, links: int
+) -> LabelModel:
     spoke = _unpack(votes, voter_count)
     toxic = 1 - _CLEAN_IF_SILENT * _CLEAN_PER_VOTE ** spoke.sum(axis=1)
     for _ in range(_ITERATIONS):
         toxic = np.where(np.isnan(labels), toxic, labels)
         by_class = np.stack([1 - toxic, toxic]) * texts
-        parents = _correlation_forest(spoke, by_class)
+        parents = _correlation_forest(spoke, by_class, links)
         parent_did = np.eye(2)[_parent_votes(spoke, parents)]
         chances = np.einsum("cr,rjp->cjp", by_class, parent_did)
         taken = np.einsum("cr,rjp->cjp", by_class, parent_did * spoke[:, :, None])
@@ -52,11 +74,11 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray, vo
     return model
 
 
-def _correlation_forest(spoke: np.ndarray, by_class: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the heaviest forest of those links that explain more than their parameters cost."""
+def _correlation_forest(spoke: np.ndarray, by_class: np.ndarray, links: int) -> np.ndarray:
+    """Each voter's parent under the strongest ``links`` of the tree that shares the most information within classes."""
     count = spoke.shape[1]
     outcomes = np.hstack([1 - spoke, spoke]).astype(float)
-    gain = np.full((count, count), -np.log(by_class.sum() + 2))
+    gain = np.zeros((count, count))
     for texts in by_class:
         together = outcomes.T * texts @ outcomes
         if_independent = np.outer(together.diagonal(), together.diagonal()) / max(texts.sum(), 1e-9)
@@ -69,6 +91,7 @@ def _correlation_forest(spoke: np.ndarray, by_class: np.ndarray) -> np.ndarray:
         waiting[voter] = False
         closer = waiting & (gain[voter] > best_gain)
         parents[closer], best_gain[closer] = voter, gain[voter, closer]
+    parents[np.argsort(-best_gain)[links:]] = -1
     return parents
 
 

@@ -9,6 +9,7 @@ from patronlens.llm.toxicity.terms import STEM_LENGTHS, Lexicon, spellings
 
 MAX_TERMS = 500
 MIN_RATE_RATIO = 8
+_FALSE_TERM_CHANCE = 0.05
 
 
 def mine_lexicon(texts: pa.Array, is_toxic: np.ndarray) -> Lexicon:
@@ -34,7 +35,7 @@ def mine_lexicon(texts: pa.Array, is_toxic: np.ndarray) -> Lexicon:
     overall_rate = (toxic + clean) / (toxic_total + clean_total)
     evidence = _surprise(toxic, overall_rate * toxic_total) + _surprise(clean, overall_rate * clean_total)
     stands_out = toxic / toxic_total >= MIN_RATE_RATIO * (clean + 0.5) / clean_total
-    telling = np.flatnonzero(stands_out & (evidence >= np.log(len(terms.dictionary))))
+    telling = np.flatnonzero(stands_out & (evidence >= np.log(len(terms.dictionary) / _FALSE_TERM_CHANCE)))
     return _without_overlaps(terms.dictionary.take(telling[np.argsort(-evidence[telling], kind="stable")]).to_pylist())
 
 
