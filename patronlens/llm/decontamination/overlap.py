@@ -114,7 +114,8 @@ def _scan(rows: DataFrame, block: DataFrame, window_words: int) -> DataFrame:
     def scan(texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
         return matcher.value.scan(texts, earlier_spans)
 
-    return rows.withColumn("found", evaluate_once(map_texts(scan, FINDINGS, "row.text", F.col("earlier.spans"))))
+    scanned = rows.withColumn("found", map_texts(scan, FINDINGS, "row.text", F.col("earlier.spans")))
+    return scanned.withColumn("found", evaluate_once(F.col("found")))
 
 
 def _combine(scans: list[DataFrame]) -> DataFrame:

@@ -21,8 +21,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Pages of any length and depth are read whole. Null and empty markup gives an empty text and a null title. Null ids
     and repeated rows are handled like any others, an empty table gives no rows, and other columns are ignored.
     """
-    page = evaluate_once(map_texts(_extract, "title string, text string", "html"))
-    return pages.select("page_id", page.alias("page")).select("page_id", "page.*")
+    extracted = pages.select("page_id", map_texts(_extract, "title string, text string", "html").alias("page"))
+    return extracted.withColumn("page", evaluate_once(extracted["page"])).select("page_id", "page.*")
 
 
 def _extract(markup: pa.Array) -> pa.Array:
