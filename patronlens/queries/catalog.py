@@ -4,18 +4,28 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from patronlens import queries
 
+Query = Callable[..., DataFrame]
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every subject's sub-package."""
+
+def all_queries() -> dict[str, Query]:
+    """The queries of every subject's sub-package."""
     found = {}
     for subject in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         if subject.ispkg:
-            for name, member in vars(importlib.import_module(subject.name)).items():
-                if inspect.isfunction(member) and member.__module__ == subject.name and not name.startswith("_"):
-                    found[name] = member
+            found |= queries_of(importlib.import_module(subject.name))
     return found
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that the module defines."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
