@@ -4,8 +4,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patronlens.functions.columns import evaluate_once
-from patronlens.llm.html.layout import render
-from patronlens.llm.html.tree import parse
+from patronlens.llm.html_text.layout import render
+from patronlens.llm.html_text.tree import parse
 from patronlens.llm.support.tasks import map_texts
 
 _PAGE = pa.struct([("title", pa.string()), ("text", pa.string())])

@@ -5,7 +5,7 @@ import unicodedata
 from itertools import accumulate
 from typing import NamedTuple
 
-from patronlens.llm.html.tree import BLOCKS, CELLS, LISTS, ROW_GROUPS, SPACED, Element
+from patronlens.llm.html_text.tree import BLOCKS, CELLS, LISTS, ROW_GROUPS, SPACED, Element
 
 # Cells beyond these are written in full but push their neighbours on, so that padding cannot dwarf the text.
 MAX_ALIGNED_COLUMNS = 32
@@ -28,9 +28,12 @@ class _Cell(NamedTuple):
 
 
 def _lines(block: Element) -> list[str]:
-    flow = _Flow(block)
-    flow.add_children(block)
-    return flow.finish()
+    return _without_margins(_Flow(block).lay_out())
+
+
+def _without_margins(lines: list[str]) -> list[str]:
+    filled = [at for at, line in enumerate(lines) if line]
+    return lines[filled[0] : filled[-1] + 1] if filled else []
 
 
 class _Flow:
@@ -44,7 +47,14 @@ class _Flow:
         self._step = -1 if "reversed" in block.attributes else 1
         self._item_number = None
 
-    def add_children(self, parent: Element) -> None:
+    def lay_out(self) -> list[str]:
+        """The block's lines. A blank one at either end is a margin, which the blocks around it take over."""
+        self._add_children(self._block)
+        self._end_line()
+        self._end_table()
+        return self._lines
+
+    def _add_children(self, parent: Element) -> None:
         for child in parent.children:
             if isinstance(child, str):
                 self._add_text(child, parent.preformatted)
@@ -56,13 +66,7 @@ class _Flow:
             elif child.tag in BLOCKS and child.tag not in ROW_GROUPS:
                 self._add_block(child)
             else:
-                self.add_children(child)
-
-    def finish(self) -> list[str]:
-        self._end_line()
-        self._end_table()
-        filled = [at for at, line in enumerate(self._lines) if line]
-        return self._lines[filled[0] : filled[-1] + 1] if filled else []
+                self._add_children(child)
 
     def _add_text(self, text: str, preformatted: bool) -> None:
         if preformatted:
@@ -80,14 +84,15 @@ class _Flow:
     def _add_block(self, block: Element) -> None:
         self._end_line()
         self._end_table()
-        lines = _lines(block)
+        content = _Flow(block).lay_out()
+        lines = _without_margins(content)
         if lead := self._marker(block) if block.tag == "li" else _INDENTS.get(block.tag):
             lines = [line and (" " * len(lead) if at else lead) + line for at, line in enumerate(lines)]
         spaced = block.tag in SPACED and not (block.tag in LISTS and self._block.tag in ("li", *LISTS))
-        if spaced:
+        if spaced or content[:1] == [""]:
             self._leave_gap()
         self._lines += lines
-        if spaced:
+        if spaced or content[-1:] == [""]:
             self._leave_gap()
 
     def _marker(self, item: Element) -> str:
@@ -100,7 +105,7 @@ class _Flow:
         return f"{self._item_number}. "
 
     def _leave_gap(self) -> None:
-        if self._lines and self._lines[-1]:
+        if self._lines[-1:] != [""]:
             self._lines.append("")
 
     def _end_line(self) -> None:

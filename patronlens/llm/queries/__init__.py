@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patronlens.llm.decontamination.overlap import benchmark_overlap
 from patronlens.llm.dedup.exact import exact_duplicates, normalised_text
 from patronlens.llm.dedup.simhash import near_duplicates
-from patronlens.llm.html.extraction import extract_text
+from patronlens.llm.html_text.extraction import extract_text
 from patronlens.llm.language_model.scoring import score_documents
 from patronlens.llm.licenses.scan import scan_licenses
 from patronlens.llm.packing.sequences import pack_documents, piece_manifest
