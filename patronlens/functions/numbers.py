@@ -48,9 +48,10 @@ def ceil_div(integer: ColumnOrName, divisor: int) -> Column:
     return _div(integer, F.lit(divisor)) + (integer % divisor > 0).cast("int")
 
 
-def as_decimal(number: ColumnOrName) -> Column:
-    """The number as it is written, to 18 places; null for NaN, infinity and sizes of 1e20 or more."""
-    return as_column(number).try_cast("decimal(38,18)")
+def saturated_integer(number: Column) -> Column:
+    """A number without its fraction, or the nearest bigint if it lies beyond them all."""
+    nearest = F.when(number < 0, -(2**63)).when(~F.isnan(number) & (number > 0), 2**63 - 1)
+    return F.coalesce(number.try_cast("bigint"), nearest)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:

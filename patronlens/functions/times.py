@@ -48,7 +48,12 @@ def from_millis(epoch_ms: ColumnOrName) -> Column:
     """The timestamp, or null outside the years 1 to 9999."""
     epoch_ms = as_column(epoch_ms)
     in_range = epoch_ms.between(millis(datetime.min), millis(datetime.max))
-    return F.timestamp_add("MILLISECOND", F.when(in_range, epoch_ms), instant(EPOCH))
+    return after_epoch(F.when(in_range, epoch_ms))
+
+
+def after_epoch(epoch_ms: Column) -> Column:
+    """Like :func:`from_millis`, for times that are known to fit a timestamp."""
+    return F.timestamp_add("MILLISECOND", epoch_ms, instant(EPOCH))
 
 
 def within(span: timedelta, as_of: datetime, epoch_ms: ColumnOrName = "event_ms") -> Column:

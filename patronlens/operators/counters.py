@@ -1,6 +1,6 @@
 """Per-customer counters computed from events."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,12 +16,14 @@ from patronlens.domain import (
     WINDOWS,
 )
 from patronlens.functions.columns import non_empty, or_default, sort_prefix
-from patronlens.functions.numbers import as_decimal, ceil_div, from_units, to_units
+from patronlens.functions.decimal_sums import DecimalLanes
+from patronlens.functions.numbers import ceil_div, from_units, to_units
 from patronlens.functions.times import DAY_MS, day_number, day_to_date, millis, within
 from patronlens.operators.events import is_type, purchase_amount, up_to
 from patronlens.operators.timelines import HEAVY_KEY_ROWS, trailing_sums
 
 ALL_TYPES = "total_events"
+SPEND = "purchase_amount"
 
 # The counters of a daily snapshot, as (event type, days): those that the segment rules read, and the total.
 SNAPSHOT_COUNTERS = (
@@ -35,18 +37,23 @@ SNAPSHOT_COUNTERS = (
 )
 
 
-def _contributions() -> list[tuple[Column, Column]]:
-    """What an event adds in each window, as (metric name without the window, units). A null name adds nothing."""
-    event_type, one = F.col("event_type"), to_units(F.lit(1.0))
+def _counted_stems() -> list[Column]:
+    """The names, without the window, of the counters that an event adds 1 to. A null name stands for none."""
+    event_type = F.col("event_type")
     return [
-        (event_type, one),
-        (F.lit(ALL_TYPES), one),
-        (F.concat(event_type, F.lit("_campaign_"), non_empty("campaign_id")), one),
-        (F.concat(event_type, F.lit("_category_"), non_empty("product_category")), one),
-        (F.when(purchase_amount().isNotNull(), "purchase_amount"), to_units(purchase_amount())),
+        event_type,
+        F.lit(ALL_TYPES),
+        F.concat(event_type, F.lit("_campaign_"), non_empty("campaign_id")),
+        F.concat(event_type, F.lit("_category_"), non_empty("product_category")),
     ]
 
 
+def _contributions() -> list[tuple[Column, Column]]:
+    """What an event adds in each window, as (metric name without the window, units). A null name adds nothing."""
+    spend = F.when(purchase_amount().isNotNull(), SPEND), to_units(purchase_amount())
+    return [*((stem, to_units(F.lit(1.0))) for stem in _counted_stems()), spend]
+
+
 def fan_out(
     events: DataFrame, as_of: datetime, windows: Mapping[str, timedelta] = WINDOWS, *, include_future: bool = False
 ) -> DataFrame:
@@ -79,6 +86,27 @@ def fan_out(
     )
 
 
+def counter_changes(events: DataFrame, before: Mapping[str, Column], after: Mapping[str, Column]) -> DataFrame:
+    """The counters of :func:`fan_out` whose values ``before`` and ``after`` differ, with null for one without events.
+
+    Each of the two says, for every window, whether an event lies in it.
+    """
+
+    def compare(rows: DataFrame, value: Callable[[Column], Column]) -> DataFrame:
+        pairs = (F.struct(value(before[w]).alias("before"), value(after[w]).alias("after")).alias(w) for w in after)
+        return rows.groupBy(*PROFILE, "stem").agg(*pairs).unpivot([*PROFILE, "stem"], None, "window", "values")
+
+    counted = events.withColumn("stem", F.explode(F.array(*_counted_stems()))).where(F.col("stem").isNotNull())
+    purchases = events.where(is_type(PURCHASE_MADE) & F.col("amount").isNotNull()).withColumn("stem", F.lit(SPEND))
+    amounts = DecimalLanes(purchases, F.col("amount"))
+    return (
+        compare(counted, lambda counts: F.sum(F.when(counts, 1.0)))
+        .union(compare(purchases, lambda counts: amounts.sum(counts).cast("double")))
+        .select(*PROFILE, F.concat_ws("_", "stem", "window").alias("metric_name"), "values.*")
+        .where(~F.col("before").eqNullSafe(F.col("after")))
+    )
+
+
 def fan_out_width(events: DataFrame, as_of: datetime) -> DataFrame:
     """How many of each merchant's events of each type update how many counters."""
     windows = sum(within(span, as_of).cast("int") for span in WINDOWS.values())
@@ -92,13 +120,13 @@ def fan_out_width(events: DataFrame, as_of: datetime) -> DataFrame:
 
 def rolling_counts(events: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
     """Each profile's event totals and 30-day spend as they stood at each of its events."""
-    rows = events.select(
-        *PROFILE, "event_ms", F.lit(1).alias("events"), as_decimal(purchase_amount()).alias("spend")
-    )
-    sums = {f"{ALL_TYPES}_{name}": ("events", millis(span)) for name, span in WINDOWS.items()}
-    sums["purchase_amount_30d"] = ("spend", millis(WINDOWS["30d"]))
-    rolled = trailing_sums(rows, PROFILE, "event_ms", sums, heavy_rows=heavy_rows)
-    return rolled.withColumn("purchase_amount_30d", F.col("purchase_amount_30d").cast("double"))
+    amounts = DecimalLanes(events.where(is_type(PURCHASE_MADE)), purchase_amount())
+    summed = {"events": F.lit(1), **amounts.parts}
+    totals = {f"{ALL_TYPES}_{name}": ("events", millis(span)) for name, span in WINDOWS.items()}
+    spend = {lane: (lane, millis(WINDOWS["30d"])) for lane in amounts.parts}
+    rows = events.withColumns(summed).select(*PROFILE, "event_ms", *summed)
+    rolled = trailing_sums(rows, PROFILE, "event_ms", totals | spend, heavy_rows=heavy_rows)
+    return rolled.select(*PROFILE, "event_ms", *totals, amounts.total().cast("double").alias(f"{SPEND}_30d"))
 
 
 def daily_snapshots(events: DataFrame, as_of: datetime) -> DataFrame:
