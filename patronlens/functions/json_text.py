@@ -18,12 +18,13 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
 def number_as_written(text: ColumnOrName, field: str) -> Column:
     """The very digits of a top-level field that is a JSON number; null if it is anything else.
 
-    Spark's parser would turn ``19.50`` into ``19.5``. It is asked only to tell the top-level field from nested
-    ones of the same name, and only if the text has such a number at all.
+    Spark's parser would turn ``19.50`` into ``19.5``. So every number under that name is first wrapped up as text,
+    and the parser only tells the top-level field from nested ones.
     """
-    written = F.regexp_extract_all(text, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
-    value = parse_json(text, f"{field} double")[field]
-    return F.get(F.filter(written, lambda digits: digits.try_cast("double") == value), 0)
+    number = rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    wrapped = F.regexp_replace(text, number, f'"{field}":{{"_digits":"$1"}}')
+    top_level = parse_json(wrapped, f"{field} struct<_digits string>")[field]
+    return F.when(as_column(text).rlike(number), top_level["_digits"])
 
 
 def is_json_object(text: ColumnOrName) -> Column:

@@ -54,33 +54,32 @@ def current_metrics(versions: DataFrame) -> DataFrame:
 
 def cumulative_metrics(events: DataFrame) -> DataFrame:
     """The account metrics as running totals over all events, which is what the streaming job keeps."""
-    always = F.lit(True)
-    return _metrics(events, last_hour=always, today=always, last_week=always)
+    return _metrics(_per_customer(events, last_hour=F.lit(True), today=F.lit(True)))
 
 
 def windowed_metrics(events: DataFrame, as_of: datetime) -> DataFrame:
-    """The account metrics over the windows that their names promise."""
+    """The account metrics over the windows that their names promise. Of older events, only the account is read."""
     since_midnight = timedelta(milliseconds=millis(as_of) % DAY_MS)
-    return _metrics(
-        events,
-        last_hour=within(WINDOWS["1h"], as_of),
-        today=within(since_midnight, as_of),
-        last_week=within(WINDOWS["7d"], as_of),
-    )
+    last_week = events.where(within(WINDOWS["7d"], as_of))
+    active = _per_customer(last_week, last_hour=within(WINDOWS["1h"], as_of), today=within(since_midnight, as_of))
+    return _metrics(stack(active, events.select("account_id")))
 
 
-def _metrics(events: DataFrame, last_hour: Column, today: Column, last_week: Column) -> DataFrame:
+def _per_customer(events: DataFrame, last_hour: Column, today: Column) -> DataFrame:
     # Opens stand in for sends, which cause no event.
-    per_customer = events.groupBy("account_id", F.when(last_week, F.col("customer_id")).alias("active")).agg(
+    return events.groupBy(*PROFILE).agg(
         F.count_if(last_hour).alias("events"),
         F.count_if(today & is_type(EMAIL_OPENED)).alias("sends"),
-        F.sum(F.when(last_week, to_units(purchase_amount()))).alias("revenue"),
+        F.sum(to_units(purchase_amount())).alias("revenue"),
     )
+
+
+def _metrics(per_customer: DataFrame) -> DataFrame:
     return as_metric_rows(
         per_customer.groupBy("account_id").agg(
             F.sum("events").alias("events_per_hour"),
             F.sum("sends").alias("sends_today"),
-            F.count("active").alias("active_customers_7d"),
+            F.count("customer_id").alias("active_customers_7d"),
             from_units(F.sum("revenue")).alias("revenue_7d"),
         )
     )

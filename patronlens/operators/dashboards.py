@@ -43,11 +43,13 @@ def kpis(profiles: DataFrame, membership: DataFrame, events: DataFrame, as_of: d
     """Live profiles, active segments, 24-hour events and 7-day revenue, per merchant and over all of them."""
     if_member = F.when(is_member(), F.col("segment_name")).alias("segment_name")
     active = current_membership(membership).select("account_id", if_member).distinct()
-    traffic = events.groupBy("account_id").agg(
-        F.count_if(within(WINDOWS["24h"], as_of)).alias("events"),
-        exact_sum(F.when(within(WINDOWS["7d"], as_of), purchase_amount())).alias("revenue"),
+    traffic = (
+        events.where(within(WINDOWS["7d"], as_of))
+        .groupBy("account_id")
+        .agg(F.count_if(within(WINDOWS["24h"], as_of)).alias("events"), exact_sum(purchase_amount()).alias("revenue"))
     )
-    accounts = stack(profiles.groupBy("account_id").agg(F.count("*").alias("profiles")), active, traffic)
+    stored = profiles.groupBy("account_id").agg(F.count("*").alias("profiles"))
+    accounts = stack(stored, active, traffic, events.select("account_id").distinct())
     scopes = F.create_map(F.lit("account"), F.col("account_id"), F.lit("all"), F.lit(""))
     scoped = accounts.select(F.explode(scopes).alias("scope", "account_id"), *accounts.columns[1:])
     # The overall row is there even when all tables are empty.

@@ -46,10 +46,13 @@ def account_of(customer_id: Column) -> Column:
     return F.when(customer_id.contains(":"), F.left(customer_id, F.length(customer_id) - suffix))
 
 
-def validate(events: DataFrame) -> DataFrame:
-    """Add ``event_time`` and the first ``error`` that applies, and turn empty text properties into nulls."""
+def validate(events: DataFrame, latest: datetime | None = datetime.max) -> DataFrame:
+    """Add ``event_time`` and the first ``error`` that applies, and turn empty text properties into nulls.
+
+    A time is bad unless it lies after the epoch and, if ``latest`` is given, no later than that.
+    """
     texts = {name: non_empty(name) for name in EVENT_PROPERTIES if name in wire.TEXT_FIELDS}
-    has_time = F.col("event_ms").between(1, millis(datetime.max))
+    has_time = F.col("event_ms").between(1, millis(latest)) if latest else F.col("event_ms") > 0
     error = (
         F.when(any_of(non_empty(name).isNull() for name in _IDS), "missing_id")
         .when(~or_default(is_type(*EVENT_TYPES), False), "unknown_type")

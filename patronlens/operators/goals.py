@@ -29,11 +29,13 @@ IMPLIED_SEGMENTS = {
 
 # Wording that asks for customers to be left out.
 PERIOD_PATTERN = r"(?U)(?:last|past|within)\s+([0-9]+)\s+day"
-SKIP_CONTACTED_PATTERN = r"(?U)(skip|exclude|don'?t\s+(send|contact|message))\s+[^\n]*(contacted|messaged|sent)"
+SKIP_PATTERN = r"(?U)(skip|exclude|don'?t\s+(?:send|contact|message))\s+"
+CONTACTED_PATTERN = r"(contacted|messaged|sent)"
 EXCLUSION_WORDS = ("skip", "exclude", "don't")
 NO_DISCOUNT_PHRASES = ("don't discount", "no discount", "skip discount")
 SKIP_PURCHASER_PHRASES = ("skip recent purchaser", "exclude recent purchaser")
 DEFAULT_EXCLUSION_DAYS = 7
+PURCHASER_SEGMENT = "recent_purchasers"
 
 _LONGEST_PERIOD = 2**63 - 1
 
@@ -51,7 +53,6 @@ def with_intent(campaigns: DataFrame, segment_names: Iterable[str] = STANDARD_RU
     named = F.array_compact(
         F.array(*(F.when(mentions(name.replace("_", gap) for gap in "_ -"), name) for name in segment_names))
     )
-    implied = lookup("objective", {name: F.lit(segments) for name, segments in IMPLIED_SEGMENTS.items()})
     digits = non_empty(F.regexp_extract(text, PERIOD_PATTERN, 1))
     period = F.when(digits.isNotNull(), or_default(digits.try_cast("bigint"), _LONGEST_PERIOD))
     return (
@@ -60,8 +61,8 @@ def with_intent(campaigns: DataFrame, segment_names: Iterable[str] = STANDARD_RU
         .select(
             *campaigns.columns,
             "objective",
-            F.coalesce(F.when(F.size("_named") == 0, implied), "_named").alias("target_segments"),
-            F.when(text.rlike(SKIP_CONTACTED_PATTERN), or_default("_period", DEFAULT_EXCLUSION_DAYS))
+            F.coalesce(F.when(F.size("_named") == 0, _implied_segments()), "_named").alias("target_segments"),
+            F.when(_skips_contacted(text), or_default("_period", DEFAULT_EXCLUSION_DAYS))
             .when(mentions(EXCLUSION_WORDS), F.col("_period"))
             .alias("exclusion_days"),
             (text.contains("vip") & mentions(NO_DISCOUNT_PHRASES)).alias("exclude_vip"),
@@ -70,6 +71,13 @@ def with_intent(campaigns: DataFrame, segment_names: Iterable[str] = STANDARD_RU
     )
 
 
+def segments_to_reach() -> Column:
+    """A row's target segments. If it names recent purchasers only to leave them out, also those of its objective."""
+    named = F.col("target_segments")
+    only_left_out = F.col("exclude_recent_purchasers") & (named == F.lit([PURCHASER_SEGMENT]))
+    return F.coalesce(F.when(only_left_out, F.concat(named, _implied_segments())), named)
+
+
 def intent_summary() -> Column:
     """A row's ``INTENT_FIELDS`` as a sentence."""
     audience = or_default(non_empty(F.array_join("target_segments", " and ")), "no particular segment")
@@ -81,3 +89,16 @@ def intent_summary() -> Column:
         F.when(F.col("exclude_recent_purchasers"), "leaving out recent purchasers"),
         F.when(F.col("exclude_vip"), "with no discounts for VIPs"),
     )
+
+
+def _implied_segments() -> Column:
+    return lookup("objective", {name: F.lit(segments) for name, segments in IMPLIED_SEGMENTS.items()})
+
+
+def _skips_contacted(text: Column) -> Column:
+    """Whether a skipping word is followed by one of contact, on the line at which the white space after it ends.
+
+    A single pattern would read to the end of the line again from every skipping word. So those are marked with a
+    capital, which lower-cased text cannot have, and each line is read once from its first mark.
+    """
+    return F.regexp_replace(text, SKIP_PATTERN, "$1X").rlike(rf"(?md)^[^\nX]*+X[^\n]*{CONTACTED_PATTERN}")

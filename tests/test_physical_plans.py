@@ -69,3 +69,10 @@ def test_a_lookup_of_one_customer_reaches_every_scan(plan_of, name):
 
 def test_stored_features_are_parsed_once_for_all_arms(plan_of):
     assert plan_of("greedy_decisions").count("RLIKE") == 8
+
+
+@pytest.mark.parametrize("name", ["account_metrics_windowed", "dashboard_kpis"])
+def test_seven_day_figures_read_only_the_account_of_older_events(plan_of, name):
+    recent, whole = (line for line in plan_of(name).splitlines() if "customer_events.parquet" in line)
+    assert "GreaterThanOrEqual(event_ms" in recent
+    assert whole.endswith("ReadSchema: struct<account_id:string>")
