@@ -4,12 +4,12 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 from patronlens.functions.times import naive_utc
 from patronlens.plans.runs import logger
-from patronlens.queries.catalog import all_queries
+from patronlens.queries.catalog import Query, all_queries
 from patronlens.session import build_session
 
 _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -37,6 +37,7 @@ _OPTION_STYLES = {
     datetime: {"type": moment, "metavar": "ISO_TIME|now"},
     timedelta: {"type": duration, "metavar": "N{s,m,h,d}"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"type": int, "nargs": "+"},
 }
 
 # The queries' defaults for these fit the sample data only, and must not slip into a scheduled run.
@@ -47,31 +48,33 @@ _OPTION_OVERRIDES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Query] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="patronlens",
-        description="Customer-engagement analytics on Spark.",
+        description="Run one query or job on Spark.",
         epilog="An argument @FILE stands for the lines of FILE, which keeps a signing key off the command line.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
+    for name, query in (queries or all_queries()).items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
-        command.set_defaults(query=query)
+        command.set_defaults(query=query, where=None)
         command.add_argument("data_dir", help="the warehouse folder to read")
         for parameter in _options_of(query):
             flag = f"--{parameter.name.replace('_', '-')}"
             style = _OPTION_STYLES[parameter.annotation] | _OPTION_OVERRIDES.get(parameter.name, {})
             command.add_argument(flag, **{"default": parameter.default, "help": "default: %(default)s", **style})
-        command.add_argument("--where", metavar="SQL", help="keep only matching result rows, such as one customer's")
+        # On a job that writes, a filter would seem to narrow the work while it only narrows what is shown.
+        if "output" not in inspect.signature(query).parameters:
+            command.add_argument("--where", metavar="SQL", help="keep only matching rows, such as one customer's")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if not saving")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query, and print or save its result."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None) -> None:
+    """Run one of the ``queries``, by default those on customer engagement, and print or save its result."""
+    options = build_parser(queries).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     parameters = {parameter.name: getattr(options, parameter.name) for parameter in _options_of(options.query)}
@@ -86,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
-def _options_of(query: Callable) -> list[inspect.Parameter]:
+def _options_of(query: Query) -> list[inspect.Parameter]:
     return [
         parameter
         for parameter in inspect.signature(query).parameters.values()

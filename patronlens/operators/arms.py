@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.domain import ARMS, DEFAULT_SEED, MODEL_FEATURES
 
 # The model is written into query plans as literals, so its size is checked when it is loaded.
 MAX_ARMS = 20
+MAX_MODELS = 25
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,21 @@ def load_arms(bandit_arms: DataFrame) -> list[Arm]:
     rows = bandit_arms.orderBy("arm_order", "arm").limit(MAX_ARMS + 1).collect()
     if not 1 <= len(rows) <= MAX_ARMS:
         raise ValueError(f"a model needs between 1 and {MAX_ARMS} arms")
-    return [Arm(row.arm, row.arm_order, tuple(row.weights), row.alpha, row.beta) for row in rows]
+    return list(map(_as_arm, rows))
+
+
+def load_models(candidate_models: DataFrame) -> dict[str, list[Arm]]:
+    """The proposed models by name, each in arm order."""
+    models = {}
+    for row in candidate_models.orderBy("model_name", "arm_order", "arm").limit(MAX_MODELS * MAX_ARMS + 1).collect():
+        models.setdefault(row.model_name, []).append(_as_arm(row))
+    if len(models) > MAX_MODELS or any(len(arms) > MAX_ARMS for arms in models.values()):
+        raise ValueError(f"at most {MAX_MODELS} models of {MAX_ARMS} arms can be compared at once")
+    return models
+
+
+def _as_arm(row: Row) -> Arm:
+    return Arm(row.arm, row.arm_order, tuple(row.weights), row.alpha, row.beta)
 
 
 def untrained_arms(seed: int = DEFAULT_SEED) -> list[Arm]:

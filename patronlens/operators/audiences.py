@@ -1,24 +1,50 @@
 """Who a campaign reaches, who is left out and why, and which action each recipient gets."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.domain import MODEL_FEATURES, NO_SEND, PROFILE
-from patronlens.functions.numbers import ceil_div
+from patronlens.functions.columns import or_default
+from patronlens.functions.numbers import ceil_div, parse_number
 from patronlens.functions.times import DAY_MS, millis, to_millis
 from patronlens.operators.arms import Arm
 from patronlens.operators.decisions import choose_by_sampling, feature_snapshot
-from patronlens.operators.feature_store import with_model_features
-from patronlens.operators.goals import INTENT_FIELDS
+from patronlens.operators.feature_store import STORED_FIELDS, with_model_features
+from patronlens.operators.goals import INTENT_FIELDS, PURCHASER_SEGMENT, segments_to_reach
 from patronlens.operators.joins import salted_join
 from patronlens.operators.segment_rules import STANDARD_RULES
 from patronlens.operators.segments import members_of_any
 
 EXCLUSIONS = ("suppressed", "recent_contact", "recent_purchaser")
-_PURCHASER_SEGMENT = "recent_purchasers"
+
+
+@dataclass(frozen=True)
+class Audience:
+    """The members of any of the ``segments``, less those contacted within ``quiet_days`` and those failing a filter.
+
+    A filter is a SQL condition that begins with the stored field that it is about, like ``churn_risk_score >= 0.2`` or
+    ``clv_tier IN ('high', 'vip')``. It fails on a field that is absent or unreadable; no default stands in.
+    """
+
+    segments: Sequence[str]
+    quiet_days: int = 7
+    skip_purchasers: bool = False
+    filters: Sequence[str] = ()
+
+    def failed_filters(self) -> Column:
+        """The fields of the filters that a prospect fails, once its numeric fields are numbers."""
+        failures = []
+        for condition in self.filters:
+            field = re.match(r"\s*(\w*)", condition)[1]
+            if field not in STORED_FIELDS:
+                raise ValueError(f"a filter must begin with one of {', '.join(STORED_FIELDS)}: {condition!r}")
+            failures.append(F.when(F.col(field).isNull() | ~or_default(F.expr(condition), False), field))
+        return F.array_compact(F.array(*failures).cast("array<string>"))
 
 
 def is_suppressed() -> Column:
@@ -47,7 +73,7 @@ def prospects(
     """
     silence = ceil_div(millis(as_of) - to_millis(F.max("decided_at")), DAY_MS)
     contacts = decisions.groupBy(*PROFILE).agg(silence.alias("days_since_contact"))
-    members = members_of_any(membership, [*segment_names, _PURCHASER_SEGMENT])
+    members = members_of_any(membership, [*segment_names, PURCHASER_SEGMENT])
     return members.join(profiles, PROFILE, "left").join(contacts, PROFILE, "left")
 
 
@@ -56,17 +82,29 @@ def exclusion(quiet_days: Column, skip_purchasers: Column) -> Column:
     conditions = (
         is_suppressed(),
         (quiet_days > 0) & (F.col("days_since_contact") <= quiet_days),
-        skip_purchasers & F.array_contains("segments", _PURCHASER_SEGMENT),
+        skip_purchasers & F.array_contains("segments", PURCHASER_SEGMENT),
     )
     return F.coalesce(*(F.when(applies, reason) for applies, reason in zip(conditions, EXCLUSIONS)))
 
 
-def audience(members: DataFrame, segments: Sequence[str], quiet_days: int, skip_purchasers: bool) -> DataFrame:
-    """The :func:`prospects` in any of ``segments``, with their ``exclusion`` under one set of rules."""
+def select_audiences(members: DataFrame, audiences: Mapping[str, Audience]) -> DataFrame:
+    """One row per named ``audience`` and prospect in its segments, with ``failed_filters`` and any ``exclusion``."""
+    numbers = {name: parse_number(name) for name, (kind, _) in STORED_FIELDS.items() if kind != "string"}
+    verdicts = [
+        F.struct(
+            F.lit(name).alias("audience"),
+            F.arrays_overlap("segments", F.lit(list(wanted.segments))).alias("is_member"),
+            wanted.failed_filters().alias("failed_filters"),
+            exclusion(F.lit(wanted.quiet_days), F.lit(wanted.skip_purchasers)).alias("exclusion"),
+        )
+        for name, wanted in audiences.items()
+    ]
+    reason = F.coalesce("exclusion", F.when(F.size("failed_filters") > 0, "feature_filter"))
     return (
-        members.where(F.arrays_overlap("segments", F.lit(list(segments))))
-        .select(*PROFILE, exclusion(F.lit(quiet_days), F.lit(skip_purchasers)).alias("exclusion"))
-        .withColumn("eligible", F.col("exclusion").isNull())
+        members.withColumns(numbers)
+        .select(*PROFILE, F.inline(F.array(*verdicts)))
+        .where("is_member")
+        .select("audience", *PROFILE, "failed_filters", reason.alias("exclusion"), reason.isNull().alias("eligible"))
     )
 
 
@@ -76,7 +114,7 @@ def campaign_targets(intents: DataFrame, members: DataFrame, arms: Sequence[Arm]
     Campaigns meet their merchant's members on the segment, in a salted join. A member of several target
     segments is kept for the first of them only, which avoids a shuffle to remove repeats.
     """
-    wanted = intents.select(
+    wanted = intents.withColumn("target_segments", segments_to_reach()).select(
         "campaign_id", "account_id", *INTENT_FIELDS, F.explode("target_segments").alias("segment_name")
     )
     offered = with_model_features(members).withColumn("segment_name", F.explode("segments"))

@@ -10,7 +10,7 @@ from patronlens.domain import COUNTER_KEY, DERIVED_METRICS, PROFILE, WINDOWS
 from patronlens.functions.columns import any_of
 from patronlens.functions.times import instant
 from patronlens.operators.grouping import aggregate, latest, top_per_group
-from patronlens.operators.joins import WorkList, splittable_join
+from patronlens.operators.joins import WorkList
 from patronlens.sources.scratch import materialize
 
 # The latest version is current; among versions of the same second, the greatest value.
@@ -68,10 +68,9 @@ def needs_features(as_of: datetime, look_back: timedelta) -> Column:
     return needs_segments(as_of, look_back) & ~is_derived()
 
 
-def of_changed_profiles(counters: DataFrame, is_change: Column) -> DataFrame:
-    """All versions, old ones too, of the profiles that have a version for which ``is_change`` holds."""
-    changed = materialize(counters.where(is_change).select(*PROFILE).distinct())
-    return WorkList(changed).restrict(counters)
+def of_changed_profiles(counters: DataFrame, changes: DataFrame) -> DataFrame:
+    """All versions, old ones too, of the profiles that have one among the ``changes``."""
+    return WorkList(materialize(changes.select(*PROFILE).distinct())).restrict(counters)
 
 
 def change_flags(counters: DataFrame, as_of: datetime, look_back: timedelta = LOOK_BACK) -> DataFrame:
@@ -104,17 +103,6 @@ def merge_recount(stored: DataFrame, recount: DataFrame, as_of: datetime) -> Dat
     )
 
 
-def add_versions(stored: DataFrame, fresh: DataFrame, as_of: datetime) -> DataFrame:
-    """All stored versions plus ``fresh`` ones of time ``as_of``, which are flagged as ``written``.
-
-    Stored versions that would outrank a fresh one are left out. Older ones cannot, and are not shuffled.
-    """
-    is_older = F.col("computed_at") < instant(as_of)
-    unrivalled = splittable_join(stored.where(~is_older), fresh.select(*COUNTER_KEY), COUNTER_KEY, "left_anti")
-    kept = stored.where(is_older).unionByName(unrivalled).withColumn("written", F.lit(False))
-    return kept.unionByName(fresh.withColumn("written", F.lit(True)))
-
-
 def history_page(counters: DataFrame, page: int = 1, page_size: int = 20) -> DataFrame:
     """One page of every profile's current counters, most recently updated first, with their ``total``."""
     if page < 1 or page_size < 1:

@@ -93,6 +93,12 @@ def explain(decisions: DataFrame) -> DataFrame:
     return options.withColumn("chosen", F.col("arm") == F.col("arm_chosen")).drop("arm_chosen")
 
 
+def chosen_linear_score() -> Column:
+    """The ``linear_score`` of a sampled decision's own arm."""
+    chosen = F.filter("reasoning", lambda option: option["arm"] == F.col("arm_chosen"))
+    return F.get(chosen, 0)["linear_score"].alias("linear_score")
+
+
 def choice_probabilities(candidates: DataFrame, arms: Sequence[Arm]) -> DataFrame:
     """For each profile and arm, the chance that Thompson sampling picks it, by numerical integration."""
     options = [

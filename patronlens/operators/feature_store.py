@@ -92,11 +92,8 @@ def to_entries(vectors: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def upsert_entries(store: DataFrame, entries: DataFrame, as_of: datetime) -> DataFrame:
-    """The store without its expired entries and with the new ``entries``, which are flagged ``refreshed``."""
-    untouched = store.where(is_unexpired(as_of)).join(entries, "feature_key", "left_anti")
-    return entries.withColumn("refreshed", F.lit(True)).unionByName(
-        untouched.withColumn("refreshed", F.lit(False))
-    )
+    """The store without its expired entries and with the new ``entries``."""
+    return entries.unionByName(store.where(is_unexpired(as_of)).join(entries, "feature_key", "left_anti"))
 
 
 def coverage(counters: DataFrame, store: DataFrame, as_of: datetime) -> DataFrame:

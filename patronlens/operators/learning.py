@@ -73,20 +73,27 @@ def arm_statistics(rewards: DataFrame, arms: Sequence[Arm]) -> DataFrame:
     )
 
 
-def observations(decisions: DataFrame, rewards: DataFrame) -> DataFrame:
-    """Each distinct logged decision that has a reward and all eight features in its snapshot, with both.
+def parsed_decisions(decisions: DataFrame) -> DataFrame:
+    """Each distinct logged decision with those model features that its snapshot has as numbers.
 
     Snapshots are parsed before the shuffle, where a hash stands in for their text.
     """
     features = [f"snapshot.{name}" for name in MODEL_FEATURES]
-    usable = (
+    return (
         decisions.withColumn("snapshot", evaluate_once(json_numbers("feature_snapshot", MODEL_FEATURES)))
         .select(*DECISION_KEY, F.xxhash64("feature_snapshot").alias("text_hash"), *features)
-        .where(all_of(is_finite(F.col(name)) for name in MODEL_FEATURES))
         .distinct()
         .drop("text_hash")
     )
-    return splittable_join(usable, rewards, DECISION_KEY)
+
+
+def has_all_features() -> Column:
+    return or_default(all_of(is_finite(F.col(name)) for name in MODEL_FEATURES), False)
+
+
+def observations(decisions: DataFrame, rewards: DataFrame) -> DataFrame:
+    """Each distinct logged decision that has a reward and all eight features in its snapshot, with both."""
+    return splittable_join(parsed_decisions(decisions).where(has_all_features()), rewards, DECISION_KEY)
 
 
 def recency_weighted_moments(observed: DataFrame, as_of: datetime, keys: Sequence[str] = ()) -> DataFrame:

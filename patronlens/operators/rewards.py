@@ -3,18 +3,22 @@
 Decisions are never joined to single events. For a profile with many of both, that would pair them all.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime, timedelta
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.domain import ATTRIBUTION_WINDOW, DECISION_KEY, EMAIL_OPENED, PROFILE, PURCHASE_MADE
-from patronlens.functions.columns import lookup, or_default, sort_prefix
+from patronlens.functions.columns import any_of, lookup, or_default, sort_prefix
 from patronlens.functions.numbers import ceil_div, exact_sum, floor_div
-from patronlens.functions.times import instant, millis, to_millis
+from patronlens.functions.times import after_epoch, instant, millis, to_millis
 from patronlens.operators.events import is_type
 from patronlens.operators.grouping import aggregate, latest, stack
+from patronlens.operators.joins import WorkList
+from patronlens.sources.scratch import materialize
 
 # Outcomes and their rewards, by precedence. A decision with none of them earns 0.
 OUTCOME_REWARDS = {"unsubscribes": -0.5, "purchases": 1.0, "opens": 0.1}
@@ -25,6 +29,10 @@ VERSION_ORDER = ["logged_at", "reward"]
 
 WINDOW_MS = millis(ATTRIBUTION_WINDOW)
 SLICE_KEY = [*PROFILE, "slice"]
+# Slices are listed up to this number, and reach a scan as at most so many ranges of time.
+_LISTED_SLICES, _RANGES = 10_000, 12
+# Event times are any bigint, but no timestamp, and so no decision, lies in a slice beyond this.
+_LAST_SLICE = 2**63 // 1000 // WINDOW_MS - 1
 
 
 def distinct_decisions(decisions: DataFrame) -> DataFrame:
@@ -64,9 +72,14 @@ def event_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
+def is_unsubscribe() -> Column:
+    """An unsubscribe causes no event but a counter version."""
+    return F.col("metric_name") == "unsubscribed_count"
+
+
 def unsubscribe_outcomes(counters: DataFrame) -> DataFrame:
-    """Unsubscribes, which cause no event but a counter version, in the form of :func:`event_outcomes`."""
-    return counters.where(F.col("metric_name") == "unsubscribed_count").select(
+    """Unsubscribes in the form of :func:`event_outcomes`."""
+    return counters.where(is_unsubscribe()).select(
         *PROFILE, F.lit("unsubscribes").alias("outcome"), to_millis("computed_at").alias("at_ms")
     )
 
@@ -120,9 +133,45 @@ def reward_from_marks() -> Column:
     )
 
 
-def final_rewards(decisions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The ``reward`` of each of the distinct ``decisions`` over its whole window."""
-    marks = outcome_marks(outcomes).groupBy(*SLICE_KEY).agg(*mark_aggregates())
+class Slices:
+    """The profiles and slices of time that some rows lie in, to cut whole logs down to what concerns them.
+
+    The times become a filter that lets scans skip files, and the profiles one that keeps rows out of shuffles.
+    Either may let more rows through than needed, never fewer.
+    """
+
+    def __init__(self, rows: DataFrame):
+        keys = materialize(rows.where(F.abs("slice") <= _LAST_SLICE).select(*SLICE_KEY).distinct())
+        self._keys = WorkList(keys)
+        listed = sorted(row.slice for row in keys.select("slice").distinct().limit(_LISTED_SLICES + 1).collect())
+        self._ranges = _ranges(listed) if len(listed) <= _LISTED_SLICES else [(-_LAST_SLICE, _LAST_SLICE)]
+
+    def decided_in(self, log: DataFrame) -> DataFrame:
+        """The rows of a log of decisions or rewards that may lie in the slices."""
+        near = log.where(self._covers(F.col("decided_at"), WINDOW_MS, lambda ms: after_epoch(F.lit(ms))))
+        return self._keys.prefilter(near.select("*", decision_slice())).drop("slice")
+
+    def marks(self, outcomes: DataFrame) -> DataFrame:
+        """The :func:`outcome_marks` that may belong to the slices."""
+        return self._keys.prefilter(outcome_marks(outcomes.where(self._covers(F.col("at_ms"), 2 * WINDOW_MS, F.lit))))
+
+    def _covers(self, time: Column, length_ms: int, literal: Callable[[int], Column]) -> Column:
+        return any_of(
+            (time >= literal(first * WINDOW_MS)) & (time < literal(last * WINDOW_MS + length_ms))
+            for first, last in self._ranges
+        )
+
+
+def _ranges(numbers: list[int]) -> list[tuple[int, int]]:
+    """The first and last of each run into which the widest gaps cut some sorted numbers."""
+    gaps = sorted(nlargest(_RANGES - 1, pairwise(numbers), key=lambda gap: gap[1] - gap[0]))
+    ends = [*numbers[:1], *(end for gap in gaps if gap[1] - gap[0] > 1 for end in gap), *numbers[-1:]]
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def final_rewards(decisions: DataFrame, outcomes: DataFrame, slices: Slices) -> DataFrame:
+    """The ``reward`` over its whole window of each of the distinct ``decisions``, which lie in the ``slices``."""
+    marks = slices.marks(outcomes).groupBy(*SLICE_KEY).agg(*mark_aggregates())
     return (
         decisions.select("*", decision_slice())
         .join(marks, SLICE_KEY, "left")

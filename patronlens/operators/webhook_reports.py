@@ -104,10 +104,11 @@ def field_mapping(payloads: DataFrame) -> DataFrame:
     return fields.where(F.col("status").isNotNull())
 
 
-def mapping_summary(payloads: DataFrame) -> DataFrame:
-    """How often each event field has each status per topic, and which status the latest delivery had.
+def mapping_summary(payloads: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """How often each event field has each status per topic, its ``last`` delivery, and if that is the latest of all.
 
-    Deliveries are first counted by their whole pattern of statuses, of which there are few.
+    Deliveries are first counted by their whole pattern of statuses, of which there are few. Summaries of ``earlier``
+    deliveries are added in.
     """
     fields = _event_fields()
     patterns = aggregate(
@@ -118,14 +119,13 @@ def mapping_summary(payloads: DataFrame) -> DataFrame:
     )
     statuses = F.map_from_arrays(F.lit([field.name for field in fields]), F.split("pattern", ","))
     same_field = Window.partitionBy("topic", "field_name")
+    tallies = patterns.select("topic", F.explode(statuses).alias("field_name", "status"), "deliveries", "last")
     return (
-        patterns.select("topic", F.explode(statuses).alias("field_name", "status"), "deliveries", "last")
-        .where(F.col("status") != "")
+        stack(tallies.where(F.col("status") != ""), *earlier)
         .groupBy("topic", "field_name", "status")
         .agg(F.sum("deliveries").alias("deliveries"), F.max("last").alias("last"))
         .withColumn("share", F.col("deliveries") / F.sum("deliveries").over(same_field))
         .withColumn("is_latest", F.col("last") == F.max("last").over(same_field))
-        .drop("last")
     )
 
 

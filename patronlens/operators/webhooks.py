@@ -177,7 +177,16 @@ def track_checkouts(
 
 def customer_events(payloads: DataFrame, as_of: datetime, timeout: timedelta = CHECKOUT_TIMEOUT) -> DataFrame:
     """The purchases of all orders, and a cart event for each checkout that is abandoned at ``as_of``."""
-    checkouts = track_checkouts(payloads, as_of, timeout, [F.struct(*_cart_event()).alias("event")])
+    return purchases_and_carts(payloads, track_checkouts(payloads, as_of, timeout, cart_event_details()))
+
+
+def cart_event_details() -> list[Column]:
+    """The details with which a checkout's signal carries the ``event`` to publish if it is abandoned."""
+    return [F.struct(*_cart_event()).alias("event")]
+
+
+def purchases_and_carts(payloads: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """The events of the orders among ``payloads``, and those of the abandoned ones among the tracked ``checkouts``."""
     carts = checkouts.where(F.col("status") == "abandoned").select("event.*")
     return stack(purchase_events(payloads), carts)
 

@@ -9,6 +9,7 @@ from patronlens.functions.times import instant
 from patronlens.operators.counters import fan_out
 from patronlens.operators.events import validate
 from patronlens.operators.feature_store import to_entries
+from patronlens.operators.grouping import stack
 from patronlens.operators.history import history_counters
 from patronlens.plans.feature_refresh import write_scores
 from patronlens.plans.runs import JobResult, finish, run_label
@@ -25,7 +26,7 @@ def backfill(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult
     Each stage reads what the one before it wrote. Segments come last because their rules read the scores.
     """
     label = run_label("backfill", as_of)
-    checked = validate(events)
+    checked = validate(events, latest=None)
     quarantined = output.append(QUARANTINED_EVENTS, checked.where(F.col("error").isNotNull()), label)
 
     valid = checked.where(F.col("error").isNull())
@@ -35,5 +36,5 @@ def backfill(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult
     vectors, derived = write_scores(counters, output, as_of, f"{label}-scores")
     output.replace(FEATURE_HASHES, to_entries(vectors, as_of), label)
 
-    membership = evaluate_all(counters.unionByName(derived), output, as_of)
+    membership = evaluate_all(stack(counters, derived), output, as_of)
     return finish(label, membership.rows, quarantined=quarantined, **membership.reported)

@@ -12,12 +12,18 @@ from patronlens.operators import learning
 from patronlens.operators.arms import Arm
 from patronlens.operators.decisions import choose_by_sampling, decision_time, feature_snapshot
 from patronlens.operators.feature_store import with_model_features
-from patronlens.operators.rewards import WINDOW_MS, current_rewards, final_rewards, pending
+from patronlens.operators.grouping import stack
+from patronlens.operators.rewards import Slices, current_rewards, decision_slice, final_rewards, pending
+from patronlens.plans.increments import run_on_new_rows
 from patronlens.plans.runs import JobResult, finish, run_label
 from patronlens.sources.scratch import materialize
-from patronlens.sources.tables import BANDIT_ARMS, DECISION_LOG, REWARD_LOG
+from patronlens.sources.tables import BANDIT_ARMS, DECISION_LOG, REWARD_LOG, Table
 from patronlens.sources.warehouse import Warehouse
 
+OPEN_DECISIONS = Table(
+    "open_decisions", "account_id string, customer_id string, arm_chosen string, decided_at timestamp_ntz"
+)
+
 
 def decide(
     profiles: DataFrame,
@@ -32,7 +38,35 @@ def decide(
     The same seed gives a profile the same draws, so successive cycles need different seeds to explore.
     """
     label = run_label("decide", as_of, seed, context)
-    decisions = choose_by_sampling(with_model_features(profiles), arms, seed).select(
+    logged = output.append(DECISION_LOG, _decisions(profiles, arms, as_of, seed, context), label)
+    return finish(label, logged, decisions=logged)
+
+
+def decide_for(
+    audience: DataFrame,
+    profiles: DataFrame,
+    arms: Sequence[Arm],
+    output: Warehouse,
+    as_of: datetime,
+    seed: int = DEFAULT_SEED,
+    context: str | None = None,
+) -> JobResult:
+    """Like :func:`decide`, for each profile of the ``audience`` and no other. ``has_features`` says if it is live.
+
+    A request is known by its settings and its audience, so a retry logs nothing and another audience is logged.
+    """
+    members = materialize(audience.select(*PROFILE).distinct())
+    label = run_label("audience", as_of, seed, context, members.select(F.bit_xor(F.xxhash64(*PROFILE))).first()[0])
+    candidates = members.join(profiles.withColumn("has_features", F.lit(True)), PROFILE, "left")
+    decisions = _decisions(candidates.fillna({"has_features": False}), arms, as_of, seed, context, "has_features")
+    logged = output.append(DECISION_LOG, decisions, label)
+    return finish(label, logged, decisions=logged)
+
+
+def _decisions(
+    profiles: DataFrame, arms: Sequence[Arm], as_of: datetime, seed: int, context: str | None, *kept: str
+) -> DataFrame:
+    return choose_by_sampling(with_model_features(profiles), arms, seed).select(
         *PROFILE,
         "arm_chosen",
         feature_snapshot().alias("feature_snapshot"),
@@ -40,9 +74,8 @@ def decide(
         "score",
         F.lit(context).cast("string").alias("context"),
         "reasoning",
+        *kept,
     )
-    logged = output.append(DECISION_LOG, decisions, label)
-    return finish(label, logged, decisions=logged)
 
 
 def close_rewards(
@@ -55,17 +88,24 @@ def close_rewards(
 ) -> JobResult:
     """Log the reward of every decision that is ``wait`` old and has none, in ``rewards`` or in ``output``.
 
-    A wait shorter than the attribution window gives feedback sooner but misses the later outcomes. The due
-    decisions are found first, so that only the outcomes of the time they span have to be read.
+    A wait shorter than the attribution window gives feedback sooner but misses the later outcomes. If ``decisions``
+    is a stream, each is read once, however old it is when it comes, and kept in a table until it is due. Rewards and
+    outcomes are read only for the profiles and times of due decisions.
     """
-    label = run_label("closure", as_of, wait)
-    elapsed = decisions.where(F.col("decided_at") <= instant(as_of - wait))
-    due = materialize(pending(elapsed, _with_closed(rewards, output), as_of).select(*DECISION_KEY))
-    first, last = due.select(F.min("decided_at"), F.max("decided_at")).first()
-    until = min(millis(last or as_of) + WINDOW_MS, millis(as_of))
-    rewarded = final_rewards(due, outcomes.where(F.col("at_ms").between(millis(first or as_of), until)))
-    closed = output.append(REWARD_LOG, rewarded.withColumn("logged_at", instant(as_of)), label)
-    return finish(label, closed.select(*rewards.columns), decisions_closed=closed)
+
+    def step(new: DataFrame, time: datetime, label: str) -> JobResult:
+        if decisions.isStreaming:
+            new = materialize(stack(new.select(*DECISION_KEY), output.read(OPEN_DECISIONS, missing_ok=True)))
+        has_elapsed = F.col("decided_at") <= instant(time - wait)
+        slices = Slices(new.where(has_elapsed).select(*PROFILE, decision_slice()))
+        due = pending(new.where(has_elapsed), slices.decided_in(_with_closed(rewards, output)), time)
+        rewarded = final_rewards(due, outcomes.where(F.col("at_ms") <= millis(time)), slices)
+        closed = output.append(REWARD_LOG, rewarded.withColumn("logged_at", instant(time)), label)
+        if decisions.isStreaming:
+            output.replace(OPEN_DECISIONS, new.where(~has_elapsed), label)
+        return finish(label, closed.select(*rewards.columns), decisions_closed=closed)
+
+    return run_on_new_rows(f"closure-{wait.total_seconds():.0f}s", decisions, output, as_of, step)
 
 
 def learn(

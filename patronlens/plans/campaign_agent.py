@@ -1,31 +1,31 @@
 """Campaigns planned and reported on by a language model, with Spark doing the work in between.
 
-The model is asked twice per campaign, in batches on the executors: for a plan, and for a narrative of the
-counts. It never sees a customer. Where no model is given, or its reply is unusable, the wording rules plan the
-campaign and the plain statement of the facts is the report; ``planned_by`` and ``written_by`` say which.
+The model is asked in batches on the executors: for a plan, and for a narrative of the counts. Before it plans it may
+call tools, which answer from figures that Spark has computed per merchant; the calls are stored with the plan. It never
+sees a customer. Where no model is given, or its reply is unusable, the wording rules plan the campaign and the plain
+statement of the facts is the report; ``planned_by`` and ``written_by`` say which.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.domain import DEFAULT_SEED
-from patronlens.functions.columns import evaluate_once, non_empty, or_default
+from patronlens.functions.columns import non_empty, or_default
+from patronlens.functions.conversation import TOOL_INSTRUCTION, LanguageModel, converse
 from patronlens.functions.json_text import parse_json
 from patronlens.operators import goals
 from patronlens.operators.arms import Arm, is_known
+from patronlens.operators.joins import splittable_join
 from patronlens.operators.segment_rules import STANDARD_RULES
+from patronlens.operators.segments import current_members
 from patronlens.plans.campaign_run import run_campaigns
 from patronlens.plans.runs import JobResult, finish, run_label
 from patronlens.sources.tables import Table
 from patronlens.sources.warehouse import Warehouse
 
-# Answers a batch of prompts, with None for any that it could not. It is sent to executors, so it must pickle.
-LanguageModel = Callable[[list[str]], list[str | None]]
-
 CAMPAIGN_REPORTS = Table("campaign_reports")
 
 _OBJECTIVES = [*goals.OBJECTIVE_PHRASES, goals.DEFAULT_OBJECTIVE]
@@ -37,7 +37,7 @@ target_segments: a list out of {", ".join(f"{name} ({rule.text})" for name, rule
 exclusion_days: leave out customers contacted within this many days, or null
 exclude_vip: true if VIP customers must get no discount
 exclude_recent_purchasers: true or false
-The merchant's goal: """
+"""
 _REPORT_PROMPT = "Tell a merchant in a short paragraph how their campaign ran. Use only these facts: "
 
 
@@ -50,10 +50,11 @@ def run_with_reports(
     as_of: datetime,
     seed: int = DEFAULT_SEED,
     model: LanguageModel | None = None,
+    tools: Mapping[str, DataFrame] | None = None,
 ) -> JobResult:
     """Plan, run and report on all planned campaigns. The result has one row per campaign with its ``report``."""
     label = run_label("reports", as_of, seed)
-    run = run_campaigns(campaigns, prospects, arms, output, as_of, seed, lambda planned: plan(planned, model))
+    run = run_campaigns(campaigns, prospects, arms, output, as_of, seed, lambda planned: plan(planned, model, tools))
     best_arms = (
         arm_performance.where(is_known(arms) & (F.col("rewarded") > 0))
         .groupBy("account_id")
@@ -62,19 +63,31 @@ def run_with_reports(
     reports = (
         run.summaries.join(best_arms, "account_id", "left")
         .withColumn("facts", _facts())
-        .withColumn("narrative", _ask(model, F.concat(F.lit(_REPORT_PROMPT), "facts")))
+        .withColumn("narrative", converse(model, F.concat(F.lit(_REPORT_PROMPT), "facts")))
         .select(
             *run.summaries.drop("exclusion_counts", "arm_counts").columns,
-            F.when(F.col("narrative").isNotNull(), "model").otherwise("template").alias("written_by"),
-            F.coalesce("narrative", "facts").alias("report"),
+            F.when(F.col("narrative.reply").isNotNull(), "model").otherwise("template").alias("written_by"),
+            F.coalesce("narrative.reply", "facts").alias("report"),
         )
     )
     stored = output.append(CAMPAIGN_REPORTS, reports, label)
     return finish(label, stored, campaigns=stored)
 
 
-def plan(campaigns: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add each goal's intent and ``planned_by``. A model may add exclusions to a goal's but not lift any."""
+def planning_tools(membership: DataFrame, arm_performance: DataFrame, arms: Sequence[Arm]) -> dict[str, DataFrame]:
+    """The standard tools: tables with a few rows per ``account_id``, of which a model sees its own merchant's."""
+    sizes = current_members(membership, *STANDARD_RULES).groupBy("account_id", "segment_name")
+    return {
+        "segment_sizes": sizes.agg(F.count("*").alias("members")),
+        "arm_performance": arm_performance.where(is_known(arms)),
+    }
+
+
+def plan(campaigns: DataFrame, model: LanguageModel | None, tools: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Add each goal's intent, ``planned_by`` and ``tool_calls``. A model may add exclusions but not lift the goal's."""
+    offered = tools if model and tools else {}
+    menu = f"{TOOL_INSTRUCTION} The tools are: {', '.join(offered)}.\n" if offered else ""
+    prompt = F.concat(F.lit(f"{_PLAN_PROMPT}{menu}The merchant's goal: "), "goal")
     proposal = F.col("proposal")
     usable = (
         proposal["objective"].isin(_OBJECTIVES)
@@ -87,24 +100,25 @@ def plan(campaigns: DataFrame, model: LanguageModel | None) -> DataFrame:
         "target_segments": F.array_distinct(F.coalesce(proposed["target_segments"], "target_segments")),
         **{name: F.greatest(proposed[name], name) for name in goals.EXCLUSION_FIELDS},
         "planned_by": F.when(usable, "model").otherwise("rules"),
+        "tool_calls": F.col("talk.tool_calls"),
     }
     return (
-        goals.with_intent(campaigns)
-        .withColumn("reply", _ask(model, F.concat(F.lit(_PLAN_PROMPT), "goal")))
-        .withColumn("proposal", parse_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), _PLAN))
+        _with_tool_results(goals.with_intent(campaigns), offered)
+        .withColumn("talk", converse(model, prompt, F.col("tool_results")))
+        .withColumn("proposal", parse_json(F.regexp_extract("talk.reply", r"(?s)\A[^{]*+(\{.*\})", 1), _PLAN))
         .withColumns(merged)
-        .drop("reply", "proposal")
+        .drop("tool_results", "talk", "proposal")
     )
 
 
-def _ask(model: LanguageModel | None, prompt: Column) -> Column:
-    if model is None:
-        return F.lit(None).cast("string")
-
-    def answer(prompts: pa.Array) -> pa.Array:
-        return pa.array(model(prompts.to_pylist()), pa.string())
-
-    return evaluate_once(F.regexp_substr(F.arrow_udf(answer, "string")(prompt), F.lit(r"(?s)\S.*")))
+def _with_tool_results(campaigns: DataFrame, tools: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the map ``tool_results`` from each tool's name to the merchant's rows of its table, as JSON."""
+    for name, table in tools.items():
+        rows = F.sort_array(F.collect_list(F.struct(*table.drop("account_id").columns)))
+        results = table.groupBy("account_id").agg(F.to_json(rows).alias(name))
+        campaigns = splittable_join(campaigns, results, ["account_id"], "left")
+    results = F.map_from_arrays(F.array(*map(F.lit, tools)), F.array(*(or_default(name, "[]") for name in tools)))
+    return campaigns.withColumn("tool_results", results).drop(*tools)
 
 
 def _facts() -> Column:

@@ -67,7 +67,7 @@ def run_campaigns(
     output.append(CAMPAIGN_ACTIONS, actions.withColumn("scheduled_at", instant(as_of)), label)
 
     summaries = output.append(CAMPAIGN_SUMMARIES, target_summary(plans, targets, arms), label)
-    output.replace(CAMPAIGNS, _mark_completed(campaigns, output.read(CAMPAIGN_SUMMARIES)), label)
+    output.replace(CAMPAIGNS, _mark_completed(campaigns, output.read(CAMPAIGN_SUMMARIES)), label, instead_of=campaigns)
     return CampaignRun(targets.drop("score", "feature_snapshot"), summaries)
 
 

@@ -10,6 +10,7 @@ from patronlens.operators.counters import fan_out
 from patronlens.operators.features import derived_counters, scoring_inputs
 from patronlens.operators.history import history_counters
 from patronlens.plans.runs import JobResult, finish, run_label
+from patronlens.plans.versions import COUNTERS
 from patronlens.sources.tables import CUSTOMER_COUNTERS
 from patronlens.sources.warehouse import Warehouse
 
@@ -17,14 +18,18 @@ from patronlens.sources.warehouse import Warehouse
 def compact(counters: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     """Keep only the current version of every counter."""
     label = run_label("compaction", as_of)
-    return finish(label, output.replace(CUSTOMER_COUNTERS, counter_store.compact(counters), label))
+    return finish(label, output.replace(CUSTOMER_COUNTERS, counter_store.compact(counters), label, instead_of=counters))
 
 
 def recount(counters: DataFrame, events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     """Recount all windowed counters from events and reset those that have aged out."""
     label = run_label("recount", as_of)
     merged = counter_store.merge_recount(counters, fan_out(events, as_of), as_of)
-    return finish(label, output.replace(CUSTOMER_COUNTERS, merged, label))
+    may_have_streams = output.exists(CUSTOMER_COUNTERS)
+    stored = output.replace(CUSTOMER_COUNTERS, merged, label, instead_of=counters)
+    if may_have_streams:
+        COUNTERS.announce(counters, stored.where("change_kind != 'kept'"), output, as_of, label)
+    return finish(label, stored)
 
 
 def refresh_history(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
@@ -38,5 +43,4 @@ def write_back(counters: DataFrame, profiles: DataFrame, output: Warehouse, as_o
     """Make the scores of the feature store's live profiles the current derived metrics."""
     label = run_label("write-back", as_of)
     scores = derived_counters(scoring_inputs(profiles), as_of)
-    versions = counter_store.add_versions(counters, scores, as_of)
-    return finish(label, output.replace(CUSTOMER_COUNTERS, versions, label))
+    return finish(label, COUNTERS.rewrite(counters, scores, output, as_of, label))

@@ -1,4 +1,7 @@
-"""Jobs at the edge of the event stream: decoding, validating and publishing, each with its quarantine."""
+"""Jobs at the edge of the event stream: decoding, validating and publishing, each with its quarantine.
+
+Given their input as a stream, they handle each row once, however often and with whatever ``as_of`` they are run.
+"""
 
 from datetime import datetime
 
@@ -7,7 +10,8 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.events import decode_frames, encode_messages, fits_wire_format, validate
 from patronlens.operators.grouping import stack
-from patronlens.plans.runs import JobResult, finish, run_label
+from patronlens.plans.increments import run_on_new_rows
+from patronlens.plans.runs import JobResult, finish
 from patronlens.sources.tables import FLAT_EVENT, Table
 from patronlens.sources.warehouse import Warehouse
 
@@ -29,31 +33,40 @@ UNPUBLISHED_EVENTS = Table("unpublished_events", FLAT_EVENT)
 
 def decode(frames: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     """Store the event in each broker message, and quarantine unreadable messages with their bytes."""
-    label = run_label("decode", as_of)
-    unreadable = F.col("status") != "ok"
-    decoded = decode_frames(frames).withColumns(
-        {"payload": F.when(unreadable, F.col("payload")), "quarantined": unreadable}
-    )
-    return _finish_split(label, output.append(DECODED_FRAMES, decoded, label), "decoded")
+
+    def step(new: DataFrame, _: datetime, label: str) -> JobResult:
+        unreadable = F.col("status") != "ok"
+        decoded = decode_frames(new).withColumns(
+            {"payload": F.when(unreadable, F.col("payload")), "quarantined": unreadable}
+        )
+        return _finish_split(label, output.append(DECODED_FRAMES, decoded, label), "decoded")
+
+    return run_on_new_rows("decode", frames, output, as_of, step)
 
 
 def check(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     """Store valid events in normal form, and quarantine the others with their error."""
-    label = run_label("validate", as_of)
-    checked = validate(events).withColumn("quarantined", F.col("error").isNotNull())
-    return _finish_split(label, output.append(VALIDATED_EVENTS, checked, label), "valid")
+
+    def step(new: DataFrame, _: datetime, label: str) -> JobResult:
+        checked = validate(new).withColumn("quarantined", F.col("error").isNotNull())
+        return _finish_split(label, output.append(VALIDATED_EVENTS, checked, label), "valid")
+
+    return run_on_new_rows("validate", events, output, as_of, step)
 
 
 def publish(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     """Write events as keyed messages to the table that stands in for the topic, and keep those that fail."""
-    label = run_label("publish", as_of)
-    messages = output.append(TOPIC_MESSAGES, encode_messages(events), label)
-    failed = output.append(UNPUBLISHED_EVENTS, events.where(~fits_wire_format()), label)
-    receipts = stack(
-        messages.withColumn("published", F.lit(True)),
-        failed.select("event_id", F.col("customer_id").alias("message_key"), F.lit(False).alias("published")),
-    )
-    return finish(label, receipts, published=messages, failed=failed)
+
+    def step(new: DataFrame, _: datetime, label: str) -> JobResult:
+        messages = output.append(TOPIC_MESSAGES, encode_messages(new), label)
+        failed = output.append(UNPUBLISHED_EVENTS, new.where(~fits_wire_format()), label)
+        receipts = stack(
+            messages.withColumn("published", F.lit(True)),
+            failed.select("event_id", F.col("customer_id").alias("message_key"), F.lit(False).alias("published")),
+        )
+        return finish(label, receipts, published=messages, failed=failed)
+
+    return run_on_new_rows("publish", events, output, as_of, step)
 
 
 def good_rows(output: Warehouse, table: Table) -> DataFrame:

@@ -3,38 +3,60 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronlens.operators import features
 from patronlens.operators.counter_store import LOOK_BACK, needs_features, of_changed_profiles
-from patronlens.operators.feature_store import to_entries, upsert_entries
+from patronlens.operators.feature_store import is_unexpired, to_entries, upsert_entries
+from patronlens.operators.grouping import stack
 from patronlens.plans.runs import JobResult, finish, run_label
-from patronlens.sources.tables import CUSTOMER_COUNTERS, FEATURE_HASHES, Table
-from patronlens.sources.warehouse import Warehouse
+from patronlens.plans.versions import COUNTERS, start_from_copy
+from patronlens.sources.tables import FEATURE_HASHES, Table
+from patronlens.sources.warehouse import REMOVED, Warehouse
 
 FEATURE_VECTORS = Table("feature_vectors")
 
 
 def refresh_all(counters: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
-    """Refresh every profile into the store of ``output``, which need not exist. The result is the typed vectors."""
+    """Refresh every profile into the store of ``output``, which need not exist. The result is the typed vectors.
+
+    The store is written anew, which also folds in the small batches that :func:`refresh_changed` has added.
+    """
     label = run_label("features-full", as_of)
-    vectors, _ = write_scores(counters, output, as_of, label)
     store = output.read(FEATURE_HASHES, missing_ok=True)
-    output.replace(FEATURE_HASHES, upsert_entries(store, to_entries(vectors, as_of), as_of), label)
+    vectors, _ = write_scores(counters, output, as_of, label)
+    output.replace(FEATURE_HASHES, upsert_entries(store, to_entries(vectors, as_of), as_of), label, instead_of=store)
     return finish(label, vectors, profiles_updated=vectors)
 
 
 def refresh_changed(
-    counters: DataFrame, store: DataFrame, output: Warehouse, as_of: datetime, look_back: timedelta = LOOK_BACK
+    counters: DataFrame,
+    store: DataFrame,
+    output: Warehouse,
+    as_of: datetime,
+    look_back: timedelta = LOOK_BACK,
+    *,
+    recent: DataFrame | None = None,
 ) -> JobResult:
-    """Refresh the profiles whose counters changed within ``look_back``. The result is the updated store."""
+    """Refresh the profiles whose counters changed within ``look_back``. The result is the store as it then stands.
+
+    Changes are looked for in the ``recent`` months of the counters, if those are given. Only the new entries and the
+    keys of expired ones are written. An ``output`` that has no store yet starts from a copy of ``store``.
+    """
     label = run_label("features", as_of, look_back)
-    changed = of_changed_profiles(counters, needs_features(as_of, look_back))
-    vectors, _ = write_scores(changed, output, as_of, label)
-    updated = output.replace(FEATURE_HASHES, upsert_entries(store, to_entries(vectors, as_of), as_of), label)
+    start_from_copy(store, FEATURE_HASHES, output)
+    changes = (counters if recent is None else recent).where(needs_features(as_of, look_back))
+    vectors, _ = write_scores(of_changed_profiles(counters, changes), output, as_of, label)
+
+    entries = to_entries(vectors, as_of)
+    expired = output.read(FEATURE_HASHES).where(~is_unexpired(as_of)).join(entries, "feature_key", "left_anti")
+    output.append(FEATURE_HASHES, stack(entries, expired.select("feature_key", F.lit(True).alias(REMOVED))), label)
+    refreshed = entries.select("feature_key", F.lit(True).alias("refreshed"))
+    updated = output.read(FEATURE_HASHES).join(refreshed, "feature_key", "left").fillna({"refreshed": False})
     return finish(label, updated, profiles_updated=vectors)
 
 
 def write_scores(counters: DataFrame, output: Warehouse, as_of: datetime, label: str) -> tuple[DataFrame, DataFrame]:
     """Store the scored vectors of the profiles in ``counters`` and their derived metrics; return both."""
     vectors = output.append(FEATURE_VECTORS, features.from_counters(counters), label)
-    return vectors, output.append(CUSTOMER_COUNTERS, features.derived_counters(vectors, as_of), label)
+    return vectors, COUNTERS.write(features.derived_counters(vectors, as_of), output, as_of, label)

@@ -12,6 +12,7 @@ from patronlens.operators.grouping import upsert
 from patronlens.operators.segment_rules import STANDARD_RULES, Rule, evaluate
 from patronlens.operators.segments import VERSION_ORDER
 from patronlens.plans.runs import JobResult, finish, run_label
+from patronlens.plans.versions import MEMBERSHIP, start_from_copy
 from patronlens.sources.tables import SEGMENT_MEMBERSHIP
 from patronlens.sources.warehouse import Warehouse
 
@@ -32,23 +33,27 @@ def evaluate_changed(
     as_of: datetime,
     look_back: timedelta = LOOK_BACK,
     rules: Mapping[str, Rule] = STANDARD_RULES,
+    *,
+    recent: DataFrame | None = None,
 ) -> JobResult:
     """Evaluate only the profiles whose counters changed within ``look_back``.
 
-    The result is the current membership after the cycle, with the new rows flagged as ``refreshed``.
+    Changes are looked for in the ``recent`` months of the counters, if those are given. An ``output`` that has no
+    membership yet starts from a copy of ``membership``. The result is the table's current rows after the cycle, with
+    the new ones flagged as ``refreshed``.
     """
     label = run_label("segments", as_of, look_back, _wording(rules))
-    changed = of_changed_profiles(counters, needs_segments(as_of, look_back))
-    written = _write_versions(changed, rules, output, as_of, label)
-    merged = upsert(membership, written, MEMBERSHIP_KEY, VERSION_ORDER, "refreshed")
+    start_from_copy(membership, SEGMENT_MEMBERSHIP, output)
+    changes = (counters if recent is None else recent).where(needs_segments(as_of, look_back))
+    written = _write_versions(of_changed_profiles(counters, changes), rules, output, as_of, label)
+    merged = upsert(output.read(SEGMENT_MEMBERSHIP), written, MEMBERSHIP_KEY, VERSION_ORDER, "refreshed")
     return finish(label, merged, changed_profiles=written.select(*PROFILE).distinct(), rows_written=written)
 
 
 def _write_versions(
     counters: DataFrame, rules: Mapping[str, Rule], output: Warehouse, as_of: datetime, label: str
 ) -> DataFrame:
-    versions = evaluate(counters, rules).withColumn("evaluated_at", instant(as_of))
-    return output.append(SEGMENT_MEMBERSHIP, versions, label).select(*versions.columns)
+    return MEMBERSHIP.write(evaluate(counters, rules).withColumn("evaluated_at", instant(as_of)), output, as_of, label)
 
 
 def _wording(rules: Mapping[str, Rule]) -> list[tuple[str, str]]:

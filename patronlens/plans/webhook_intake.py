@@ -1,15 +1,23 @@
-"""From raw shop webhooks to landed payloads and published customer events."""
+"""From raw shop webhooks to landed payloads and published customer events.
 
+Only deliveries that no earlier run has handled are verified and parsed. From a stream, the others are not even read.
+"""
+
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import or_default
 from patronlens.functions.times import instant
 from patronlens.operators import webhooks
 from patronlens.operators.events import flatten, nest
+from patronlens.operators.grouping import stack
+from patronlens.operators.joins import WorkList
 from patronlens.operators.webhook_reports import mapping_summary
-from patronlens.plans.runs import JobResult, finish, run_label
+from patronlens.plans.increments import run_on_new_rows
+from patronlens.plans.runs import JobResult, finish
 from patronlens.sources.scratch import materialize
 from patronlens.sources.tables import CUSTOMER_EVENTS, Table
 from patronlens.sources.warehouse import Warehouse
@@ -23,12 +31,30 @@ LANDED_WEBHOOKS = Table(
 )
 REJECTED_WEBHOOKS = Table("rejected_webhooks", "delivery_id bigint, verdict string, body string")
 UNDATED_EVENTS = Table("undated_events", "delivery_id bigint, event_id string, error string")
-MAPPING_REPORT = Table("webhook_mapping_report")
+MAPPING_REPORT = Table(
+    "webhook_mapping_report",
+    """topic string, field_name string, status string, deliveries bigint, share double, is_latest boolean,
+    last struct<received_at: timestamp_ntz, delivery_id: bigint>""",
+)
+
+# The deliveries that have been landed or rejected, and those that have been ingested as well.
+SCREENED_DELIVERIES = Table("screened_deliveries", "delivery_id bigint")
+INGESTED_DELIVERIES = Table("ingested_deliveries", "delivery_id bigint")
+
+# Checkouts that are within their timeout, and what is known for good: a token's orders, and if its checkout is over.
+PENDING_CHECKOUTS = Table(
+    "pending_checkouts",
+    """checkout_token string, checkout struct<received_at: timestamp_ntz, delivery_id: bigint, event: struct<
+    delivery_id: bigint, event_id: string, account_id: string, customer_id: string, event_type: string,
+    event_ms: bigint, product_id: string, product_category: string, amount: double>>""",
+)
+CHECKOUT_TOKENS = Table(
+    "checkout_tokens", "checkout_token string, ordered_at timestamp_ntz, settled boolean", sorted_by=("checkout_token",)
+)
 
 # The events table, with the column that records which delivery an event came from.
-PUBLISHED_EVENTS = Table(CUSTOMER_EVENTS.name, f"{CUSTOMER_EVENTS.schema}, delivery_id bigint")
+PUBLISHED_EVENTS = replace(CUSTOMER_EVENTS, schema=f"{CUSTOMER_EVENTS.schema}, delivery_id bigint")
 
-_DELIVERY = ["delivery_id"]
 _RECEIPT = ["delivery_id", "topic", "shop_domain", "received_at", "verdict", "hmac_verified"]
 _MAX_FOLDER_NAME = 64
 
@@ -38,11 +64,14 @@ def land(deliveries: DataFrame, signing_key: str, output: Warehouse, as_of: date
 
     The result has a receipt for each delivery that no earlier run has seen, read back from what was written.
     """
-    label = run_label("landing", as_of)
-    screened = materialize(webhooks.screen(deliveries, signing_key))
-    landed, rejected = _store_deliveries(screened, output, label)
-    receipts = landed.withColumn("verdict", F.lit("accepted")).select(*_RECEIPT).union(rejected.select(*_RECEIPT))
-    return finish(label, receipts, received=screened, rejected=rejected)
+
+    def step(new: DataFrame, _: datetime, label: str) -> JobResult:
+        screened = materialize(webhooks.screen(_unseen(new, output, SCREENED_DELIVERIES), signing_key))
+        landed, rejected = _store_deliveries(screened, output, label)
+        receipts = landed.withColumn("verdict", F.lit("accepted")).select(*_RECEIPT).union(rejected.select(*_RECEIPT))
+        return finish(label, receipts, received=receipts, rejected=rejected)
+
+    return run_on_new_rows("landing", deliveries, output, as_of, step)
 
 
 def ingest(
@@ -54,25 +83,27 @@ def ingest(
 ) -> JobResult:
     """Land deliveries, and publish their purchases and abandoned carts. The result is the published events.
 
-    What an earlier run has published is left out, so runs over overlapping deliveries publish nothing twice,
-    and a checkout that was still pending is published once it has timed out.
+    Runs over overlapping deliveries publish nothing twice. A checkout that is still pending is kept in a table, and
+    published by the first run after its timeout, even if that run has no new delivery.
     """
-    label = run_label("ingest", as_of)
-    screened = materialize(webhooks.parse_payloads(webhooks.screen(deliveries, signing_key)))
-    _, rejected = _store_deliveries(screened.drop("payload"), output, label)
 
-    payloads = screened.where(webhooks.is_accepted())
-    events = materialize(webhooks.customer_events(payloads, as_of, timeout))
-    is_dated = F.col("event_ms").isNotNull()
-    undated = events.where(~is_dated).withColumn("error", F.lit("bad_time"))
-    undated = output.append_unseen(UNDATED_EVENTS, undated, label, _DELIVERY)
-    dated = events.where(is_dated).withColumns(
-        {"email_subject": F.lit(None).cast("string"), "arrived_at": instant(as_of)}
-    )
-    published = output.append_unseen(PUBLISHED_EVENTS, nest(dated), label, _DELIVERY)
+    def step(new: DataFrame, time: datetime, label: str) -> JobResult:
+        unseen = _unseen(new, output, INGESTED_DELIVERIES)
+        screened = materialize(webhooks.parse_payloads(webhooks.screen(unseen, signing_key)))
+        _, rejected = _store_deliveries(screened.drop("payload"), output, label)
+
+        payloads = screened.where(webhooks.is_accepted())
+        signals = webhooks.checkout_signals(payloads, webhooks.cart_event_details())
+        checkouts = materialize(_open_checkouts(signals, output, time, timeout))
+        published, undated = _publish(webhooks.purchases_and_carts(payloads, checkouts), output, time, label)
+        _remember_checkouts(signals, checkouts, output, label)
 
-    output.replace(MAPPING_REPORT, mapping_summary(payloads), label)
-    return finish(label, flatten(published), received=screened, rejected=rejected, undated=undated, published=published)
+        output.replace(MAPPING_REPORT, mapping_summary(payloads, output.read(MAPPING_REPORT, missing_ok=True)), label)
+        received = output.append(INGESTED_DELIVERIES, screened.select("delivery_id"), label)
+        reported = {"received": received, "rejected": rejected, "undated": undated, "published": published}
+        return finish(label, flatten(published), **reported)
+
+    return run_on_new_rows("ingest", deliveries, output, as_of, step)
 
 
 def replay(output: Warehouse, first_day: date, last_day: date) -> DataFrame:
@@ -86,6 +117,7 @@ def replay(output: Warehouse, first_day: date, last_day: date) -> DataFrame:
 
 
 def _store_deliveries(screened: DataFrame, output: Warehouse, label: str) -> tuple[DataFrame, DataFrame]:
+    screened = _unseen(screened, output, SCREENED_DELIVERIES)
     # The topic is whatever a sender put in a header, so the folder gets a tamed form and the file the true one.
     folder = F.lower(F.left(F.regexp_replace("topic", r"[^A-Za-z0-9]+|^$", "_"), F.lit(_MAX_FOLDER_NAME)))
     accepted = screened.where(webhooks.is_accepted()).select(
@@ -96,6 +128,45 @@ def _store_deliveries(screened: DataFrame, output: Warehouse, label: str) -> tup
     )
     # Rebalancing gives a quiet topic one file a day and splits a busy one over as many tasks as it needs.
     accepted = accepted.hint("rebalance", *LANDED_WEBHOOKS.partitioned_by)
-    landed = output.append_unseen(LANDED_WEBHOOKS, accepted, label, _DELIVERY)
-    rejected = output.append_unseen(REJECTED_WEBHOOKS, screened.where(~webhooks.is_accepted()), label, _DELIVERY)
+    landed = output.append(LANDED_WEBHOOKS, accepted, label)
+    rejected = output.append(REJECTED_WEBHOOKS, screened.where(~webhooks.is_accepted()), label)
+    output.append(SCREENED_DELIVERIES, screened.select("delivery_id"), label)
     return landed, rejected
+
+
+def _open_checkouts(signals: DataFrame, output: Warehouse, as_of: datetime, timeout: timedelta) -> DataFrame:
+    """The ``status`` at ``as_of`` of the checkouts that are new in ``signals`` or were still pending."""
+    active = stack(signals, output.read(PENDING_CHECKOUTS, missing_ok=True))
+    known = output.read(CHECKOUT_TOKENS, missing_ok=True)
+    if output.exists(CHECKOUT_TOKENS):
+        known = WorkList(active.where(F.col("checkout").isNotNull()).select("checkout_token")).prefilter(known)
+    checkouts = webhooks.first_signals(stack(active, known), timeout, F.bool_or("settled").alias("settled"))
+    return checkouts.where(~or_default("settled", False)).withColumn("status", webhooks.checkout_status(as_of))
+
+
+def _remember_checkouts(signals: DataFrame, checkouts: DataFrame, output: Warehouse, label: str) -> None:
+    is_pending = F.col("status") == "pending"
+    orders = signals.where(F.col("ordered_at").isNotNull()).select("checkout_token", "ordered_at")
+    settled = checkouts.where(~is_pending).select("checkout_token", F.lit(True).alias("settled"))
+    output.append(CHECKOUT_TOKENS, stack(orders, settled), label)
+    checkout = F.struct("received_at", "delivery_id", "event").alias("checkout")
+    output.replace(PENDING_CHECKOUTS, checkouts.where(is_pending).select("checkout_token", checkout), label)
+
+
+def _publish(events: DataFrame, output: Warehouse, as_of: datetime, label: str) -> tuple[DataFrame, DataFrame]:
+    """Publish the dated events and quarantine the others; return both as stored."""
+    is_dated = F.col("event_ms").isNotNull()
+    undated = _unseen(events.where(~is_dated), output, UNDATED_EVENTS).withColumn("error", F.lit("bad_time"))
+    dated = _unseen(events.where(is_dated), output, PUBLISHED_EVENTS).withColumns(
+        {"email_subject": F.lit(None).cast("string"), "arrived_at": instant(as_of)}
+    )
+    return output.append(PUBLISHED_EVENTS, nest(dated), label), output.append(UNDATED_EVENTS, undated, label)
+
+
+def _unseen(rows: DataFrame, output: Warehouse, table: Table) -> DataFrame:
+    """The rows of deliveries that the table does not have. Ids grow, so their range lets the scan skip most files."""
+    if not output.exists(table):
+        return rows
+    first, last = rows.select(F.min("delivery_id"), F.max("delivery_id")).first()
+    seen = output.read(table).select("delivery_id").where(F.col("delivery_id").between(first, last))
+    return rows.join(seen, "delivery_id", "left_anti")

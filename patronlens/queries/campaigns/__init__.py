@@ -1,18 +1,32 @@
 """Campaigns: their goals, audiences, runs and results."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.domain import ATTRIBUTION_WINDOW, DEFAULT_SEED
+from patronlens.functions.conversation import LanguageModel
 from patronlens.operators import audiences, campaign_reports, goals
+from patronlens.operators.audiences import Audience
+from patronlens.operators.campaign_audit import audit_actions
 from patronlens.operators.decision_reports import arm_performance
 from patronlens.operators.rewards import unsubscribe_outcomes
-from patronlens.plans.campaign_agent import LanguageModel, run_with_reports
+from patronlens.plans.campaign_agent import planning_tools, run_with_reports
 from patronlens.plans.campaign_run import run_campaigns
 from patronlens.queries.inputs import SAMPLE_AS_OF, Inputs, open_output
 
+EXAMPLE_AUDIENCES = {
+    "worth_saving": Audience(
+        ["at_risk", "vip_lapsed"],
+        filters=["clv_tier IN ('high', 'vip')", "churn_risk_score >= 0.2", "email_open_rate_30d > 0.1"],
+    ),
+    "full_price_browsers": Audience(
+        ["active_browsers", "cart_abandoners"],
+        filters=["lifecycle_state != 'new'", "discount_sensitivity < 0.6", "days_since_last_purchase BETWEEN 7 AND 90"],
+    ),
+}
+
 
 def goal_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objective, target segments and exclusion rules in every campaign's goal text."""
@@ -37,11 +51,25 @@ def campaign_audience(
     segments: Sequence[str] = ("at_risk", "vip_lapsed"),
     quiet_days: int = 14,
     skip_purchasers: bool = True,
+    filters: Sequence[str] = (),
 ) -> DataFrame:
     """Every merchant's audience for the given segments, by default for winning back, and who is excluded why."""
+    wanted = {"": Audience(segments, quiet_days, skip_purchasers, filters)}
+    return feature_filtered_audience(spark, data_dir, as_of=as_of, wanted=wanted).drop("audience", "failed_filters")
+
+
+def feature_filtered_audience(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = SAMPLE_AS_OF,
+    wanted: Mapping[str, Audience] = EXAMPLE_AUDIENCES,
+) -> DataFrame:
+    """Several audiences narrowed by conditions on stored features, with the conditions that each customer fails."""
     data = Inputs(spark, data_dir)
+    segments = [segment for audience in wanted.values() for segment in audience.segments]
     members = audiences.prospects(data.membership(), data.profiles(as_of), data.decisions(), as_of, segments)
-    return audiences.audience(members, segments, quiet_days, skip_purchasers)
+    return audiences.select_audiences(members, wanted)
 
 
 def campaign_run_job(
@@ -70,9 +98,17 @@ def campaign_agent_job(
     """Plan, run and write up all planned campaigns with a language ``model``, or by rules without one."""
     data = Inputs(spark, data_dir)
     members = audiences.prospects(data.membership(), data.profiles(as_of), data.decisions(), as_of)
-    performance = arm_performance(data.decisions(), data.rewards(), as_of)
-    warehouse = open_output(spark, output)
-    return run_with_reports(data.campaigns(), members, performance, data.arms(), warehouse, as_of, seed, model).rows
+    performance, arms = arm_performance(data.decisions(), data.rewards(), as_of), data.arms()
+    tools, warehouse = planning_tools(data.membership(), performance, arms), open_output(spark, output)
+    return run_with_reports(data.campaigns(), members, performance, arms, warehouse, as_of, seed, model, tools).rows
+
+
+def campaign_action_audit(spark: SparkSession, data_dir: str, *, as_of: datetime = SAMPLE_AS_OF) -> DataFrame:
+    """Every scheduled action with the planning rules that it breaks, and whether its customer is now suppressed."""
+    data = Inputs(spark, data_dir)
+    return audit_actions(
+        data.actions(), data.campaigns(), data.decisions(), data.profiles(as_of), data.counters(), data.arms()
+    )
 
 
 def campaign_arm_report(spark: SparkSession, data_dir: str) -> DataFrame:

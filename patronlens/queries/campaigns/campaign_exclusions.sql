@@ -9,4 +9,10 @@ SELECT campaign_id, account_id, customer_id, objective,
            WHEN exclude_recent_purchasers AND list_contains(segments, 'recent_purchasers') THEN 'recent_purchaser'
        END AS exclusion
 FROM campaigns JOIN goal_intents USING (campaign_id) JOIN customer_profile_view USING (account_id)
-WHERE status = 'planning' AND list_has_any(segments, target_segments)
+WHERE status = 'planning' AND list_has_any(segments, target_segments || CASE
+    WHEN NOT exclude_recent_purchasers OR target_segments <> ['recent_purchasers'] THEN []
+    WHEN objective = 'win_back' THEN ['at_risk', 'vip_lapsed']
+    WHEN objective = 'retention' THEN ['at_risk']
+    WHEN objective = 'cart_recovery' THEN ['cart_abandoners']
+    ELSE []
+END)

@@ -1,14 +1,16 @@
 """Choosing actions, comparing policies, and reading the decision log."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronlens.domain import DEFAULT_SEED, PROFILE
 from patronlens.operators import decision_reports, decisions, policies
 from patronlens.operators.feature_store import with_model_features
-from patronlens.operators.segments import current_members
-from patronlens.plans.bandit_cycle import decide
+from patronlens.operators.segments import current_members, members_of_any
+from patronlens.plans.bandit_cycle import decide, decide_for
 from patronlens.plans.policy_comparison import compare_policies
 from patronlens.queries.inputs import SAMPLE_AS_OF, Inputs, open_output
 
@@ -21,13 +23,40 @@ def thompson_decision_job(
     as_of: datetime = SAMPLE_AS_OF,
     seed: int = DEFAULT_SEED,
     context: str = "batch",
+    audience: DataFrame | None = None,
 ) -> DataFrame:
-    """Choose and log an action for every live profile by Thompson sampling; return every arm's scores."""
+    """Choose and log an action for every live profile, or an audience, by Thompson sampling; return all scores."""
     data = Inputs(spark, data_dir)
-    logged = decide(data.profiles(as_of), data.arms(), open_output(spark, output), as_of, seed, context)
+    settings = data.profiles(as_of), data.arms(), open_output(spark, output), as_of, seed, context
+    logged = decide(*settings) if audience is None else decide_for(audience, *settings)
     return decisions.explain(logged.rows)
 
 
+def audience_decision_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: datetime = SAMPLE_AS_OF,
+    seed: int = DEFAULT_SEED,
+    context: str = "win_back",
+    segments: Sequence[str] = ("cart_abandoners", "at_risk"),
+    account: str | None = None,
+    customers: Sequence[str] = (),
+    audience: DataFrame | None = None,
+) -> DataFrame:
+    """Choose and log actions only for a table of profiles, an account's named customers, or else segments' members."""
+    data = Inputs(spark, data_dir)
+    if audience is None:
+        audience = _named(spark, account, customers) if customers else members_of_any(data.membership(), segments)
+    if account is not None:
+        audience = audience.where(F.col("account_id") == account)
+    logged = decide_for(audience, data.profiles(as_of), data.arms(), open_output(spark, output), as_of, seed, context)
+    return logged.rows.select(
+        *PROFILE, "context", "decided_at", "has_features", "arm_chosen", decisions.chosen_linear_score(), "score"
+    )
+
+
 def greedy_decisions(spark: SparkSession, data_dir: str, *, as_of: datetime = SAMPLE_AS_OF) -> DataFrame:
     """Each customer's action with the best expected score under the deployed model, without exploration."""
     data = Inputs(spark, data_dir)
@@ -96,3 +125,9 @@ def recent_contact_check(
 ) -> DataFrame:
     """Whether each customer had a decision in the last days, and if so when and which."""
     return decision_reports.recent_contact(Inputs(spark, data_dir).decisions(), as_of, days)
+
+
+def _named(spark: SparkSession, account: str | None, customers: Sequence[str]) -> DataFrame:
+    if account is None:
+        raise ValueError("customers can be named only together with their account")
+    return spark.range(1).select(F.lit(account), F.explode(F.lit(list(customers)))).toDF(*PROFILE)

@@ -7,32 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens.domain import EVENT_FIELDS, EVENT_PROPERTIES, PROFILE
 from patronlens.plans import event_intake
 from patronlens.plans.backfill import backfill
-from patronlens.queries.inputs import SAMPLE_AS_OF, Inputs, open_output
+from patronlens.queries.inputs import SAMPLE_AS_OF, FollowedInputs, Inputs, open_output
 from patronlens.sources.tables import EVENT_FRAMES
 
 
 def event_frame_decode(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = SAMPLE_AS_OF
 ) -> DataFrame:
-    """Decode broker messages into typed events, and quarantine those that cannot be read."""
-    frames = Inputs(spark, data_dir).read(EVENT_FRAMES)
-    decoded = event_intake.decode(frames, open_output(spark, output), as_of).rows
+    """Decode new broker messages into typed events, and quarantine those that cannot be read."""
+    data = FollowedInputs(spark, data_dir, "decode", output)
+    decoded = event_intake.decode(data.follow(EVENT_FRAMES), data.output, as_of).rows
     return decoded.select("frame_id", "status", *EVENT_FIELDS, *EVENT_PROPERTIES)
 
 
 def event_validation(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = SAMPLE_AS_OF
 ) -> DataFrame:
-    """Normalise events, and quarantine those with a missing id, unknown type, bad time or foreign customer."""
-    checked = event_intake.check(Inputs(spark, data_dir).events(), open_output(spark, output), as_of).rows
+    """Normalise new events, and quarantine those with a missing id, unknown type, bad time or foreign customer."""
+    data = FollowedInputs(spark, data_dir, "validate", output)
+    checked = event_intake.check(data.follow_events(), data.output, as_of).rows
     return checked.select("event_id", *PROFILE, "event_type", "event_time", *EVENT_PROPERTIES, "error")
 
 
 def event_publish_job(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = SAMPLE_AS_OF
 ) -> DataFrame:
-    """Encode events as broker messages keyed by customer, for publishing or replay."""
-    receipts = event_intake.publish(Inputs(spark, data_dir).events(), open_output(spark, output), as_of).rows
+    """Encode new events as broker messages keyed by customer, for publishing or replay."""
+    data = FollowedInputs(spark, data_dir, "publish", output)
+    receipts = event_intake.publish(data.follow_events(), data.output, as_of).rows
     return receipts.select("event_id", "message_key", "published", "payload")
 
 

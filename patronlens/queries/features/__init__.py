@@ -1,15 +1,27 @@
 """Feature vectors and scores: computing them, publishing them and checking the store."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.functions.numbers import parse_number
-from patronlens.operators import feature_store, features, history
+from patronlens.operators import feature_store, features, hindsight, history
 from patronlens.operators.counter_store import LOOK_BACK
+from patronlens.operators.feature_lookup import Request, look_up
 from patronlens.plans.feature_refresh import refresh_all, refresh_changed
 from patronlens.queries.inputs import SAMPLE_AS_OF, Inputs, open_output
 
+# Lookups in the sample data, of which some name the wrong merchant, the wrong case or only part of an id.
+SAMPLE_REQUESTS = (
+    Request("acct_000001:guest", "acct_000001"),
+    Request("acct_000002:cust_0000001", "acct_000002"),
+    Request("acct_000002:cust_0000001", "acct_000001"),
+    Request("ACCT_000001:GUEST", "acct_000001"),
+    Request("acct_000003:cust_0000002"),
+    Request("cust_0000003"),
+)
+
 
 def feature_refresh_full(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = SAMPLE_AS_OF
@@ -27,8 +39,9 @@ def feature_refresh_incremental(
     look_back: timedelta = LOOK_BACK,
 ) -> DataFrame:
     """Refresh only recently changed profiles, and return the headline fields of the resulting store."""
-    data = Inputs(spark, data_dir)
-    store = refresh_changed(data.counters(), data.feature_store(), open_output(spark, output), as_of, look_back)
+    data, warehouse = Inputs(spark, data_dir), open_output(spark, output)
+    recent = data.counters(since=as_of - look_back)
+    store = refresh_changed(data.counters(), data.feature_store(), warehouse, as_of, look_back, recent=recent)
     numbers = ("avg_order_value", "churn_risk_score", "discount_sensitivity")
     return store.rows.select(
         "feature_key",
@@ -57,6 +70,19 @@ def feature_store_read(spark: SparkSession, data_dir: str, *, as_of: datetime =
     return feature_store.typed_vectors(Inputs(spark, data_dir).profiles(as_of))
 
 
+def customer_feature_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = SAMPLE_AS_OF,
+    customers: Sequence[str] = (),
+    account: str | None = None,
+) -> DataFrame:
+    """The stored features and scores of single customers, whose merchant need not be known; by default a sample."""
+    requests = [Request(customer, account) for customer in customers] or SAMPLE_REQUESTS
+    return look_up(Inputs(spark, data_dir).feature_store().where(feature_store.is_unexpired(as_of)), requests)
+
+
 def feature_store_coverage(spark: SparkSession, data_dir: str, *, as_of: datetime = SAMPLE_AS_OF) -> DataFrame:
     """Which profiles have a missing, expired, orphaned or stale vector."""
     data = Inputs(spark, data_dir)
@@ -87,3 +113,21 @@ def vip_lapsed_yearly_value(
 ) -> DataFrame:
     """Top spenders of the last year who have stopped buying, whom a 30-day value tier can never find."""
     return history.lapsed_vips(Inputs(spark, data_dir).events(), as_of, value_window)
+
+
+def decision_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features behind every past decision, rebuilt from only the events that had arrived by then."""
+    data = Inputs(spark, data_dir)
+    return hindsight.features_at_decisions(data.decisions(), data.events())
+
+
+def score_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = SAMPLE_AS_OF,
+    days_back: Sequence[int] = (30, 60, 90),
+    horizon: timedelta = timedelta(days=30),
+) -> DataFrame:
+    """Per merchant, how well churn risk and value tier on earlier dates foretold who bought in the days after."""
+    return hindsight.backtest_scores(Inputs(spark, data_dir).events(), as_of, days_back, horizon)

@@ -10,6 +10,7 @@ from patronlens.operators.feature_store import live_profiles
 from patronlens.sources import tables
 from patronlens.sources.scratch import scratch_folder
 from patronlens.sources.warehouse import Warehouse
+from patronlens.streaming.runner import default_checkpoint
 
 # The sample data ends at this time, and its webhooks are signed with this made-up key.
 SAMPLE_AS_OF = datetime(2025, 6, 30, 18)
@@ -22,14 +23,11 @@ class Inputs(Warehouse):
     def events(self) -> DataFrame:
         return flatten(self.read(tables.CUSTOMER_EVENTS))
 
-    def event_stream(self) -> DataFrame:
-        return flatten(self.stream(tables.CUSTOMER_EVENTS))
-
     def deliveries(self) -> DataFrame:
         return self.read(tables.WEBHOOK_DELIVERIES)
 
-    def counters(self) -> DataFrame:
-        return self.read(tables.CUSTOMER_COUNTERS)
+    def counters(self, since: datetime | None = None) -> DataFrame:
+        return self.read(tables.CUSTOMER_COUNTERS, since=since)
 
     def membership(self) -> DataFrame:
         return self.read(tables.SEGMENT_MEMBERSHIP)
@@ -56,11 +54,21 @@ class Inputs(Warehouse):
         return load_arms(self.read(tables.BANDIT_ARMS))
 
 
-def open_output(spark: SparkSession, output: str | None) -> Warehouse:
-    return Warehouse(spark, output or scratch_folder(spark))
+class FollowedInputs(Inputs):
+    """The inputs of a ``job`` that carries on where it last stopped, with its output and its checkpoint folder."""
+
+    def __init__(self, spark: SparkSession, root: str, job: str, output: str | None, checkpoint: str | None = None):
+        super().__init__(spark, root)
+        self.output = open_output(spark, output)
+        self.checkpoint = checkpoint or default_checkpoint(self.output)
+        self._anchor = f"{self.checkpoint}/{job}-inputs"
 
+    def follow(self, table: tables.Table) -> DataFrame:
+        return self.stream(table, anchor=self._anchor)
 
-def open_stream_output(spark: SparkSession, output: str | None, checkpoint: str | None) -> tuple[Warehouse, str]:
-    """A streaming job's warehouse and its checkpoint folder, which by default lies inside it."""
-    warehouse = open_output(spark, output)
-    return warehouse, checkpoint or f"{warehouse.root}/_checkpoints"
+    def follow_events(self) -> DataFrame:
+        return flatten(self.follow(tables.CUSTOMER_EVENTS))
+
+
+def open_output(spark: SparkSession, output: str | None) -> Warehouse:
+    return Warehouse(spark, output or scratch_folder(spark))

@@ -1,13 +1,17 @@
 """Training the bandit on logged rewards."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.operators import learning
+from patronlens.operators.arms import Arm, load_models
 from patronlens.operators.rewards import all_outcomes, current_rewards
 from patronlens.plans.bandit_cycle import learn
+from patronlens.plans.policy_evaluation import evaluate_models
 from patronlens.queries.inputs import SAMPLE_AS_OF, Inputs, open_output
+from patronlens.sources.tables import CANDIDATE_MODELS, DECISION_PROPENSITIES
 
 
 def bandit_learning_job(
@@ -45,5 +49,14 @@ def bandit_weekly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.weekly_replay(_observations(data), data.arms())
 
 
+def policy_off_policy_value(
+    spark: SparkSession, data_dir: str, *, models: Mapping[str, Sequence[Arm]] | None = None
+) -> DataFrame:
+    """The reward that each candidate model would earn, estimated from the logs overall, per merchant and campaign."""
+    data = Inputs(spark, data_dir)
+    models = load_models(data.read(CANDIDATE_MODELS)) if models is None else models
+    return evaluate_models(data.decisions(), data.rewards(), data.read(DECISION_PROPENSITIES), data.arms(), models).rows
+
+
 def _observations(data: Inputs) -> DataFrame:
     return learning.observations(data.decisions(), current_rewards(data.rewards()))

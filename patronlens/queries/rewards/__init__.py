@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.operators import decision_reports, rewards
 from patronlens.plans.bandit_cycle import close_rewards
-from patronlens.queries.inputs import SAMPLE_AS_OF, Inputs, open_output
+from patronlens.queries.inputs import SAMPLE_AS_OF, FollowedInputs, Inputs
+from patronlens.sources.tables import DECISION_LOG
 
 
 def pending_decisions(spark: SparkSession, data_dir: str, *, as_of: datetime = SAMPLE_AS_OF) -> DataFrame:
@@ -19,9 +20,9 @@ def reward_closure_job(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = SAMPLE_AS_OF
 ) -> DataFrame:
     """Append to the reward log the outcome of every unrewarded decision whose 72 hours are over."""
-    data = Inputs(spark, data_dir)
+    data = FollowedInputs(spark, data_dir, "closure", output)
     outcomes = rewards.all_outcomes(data.events(), data.counters())
-    return close_rewards(data.decisions(), data.rewards(), outcomes, open_output(spark, output), as_of).rows
+    return close_rewards(data.follow(DECISION_LOG), data.rewards(), outcomes, data.output, as_of).rows
 
 
 def reward_attribution(spark: SparkSession, data_dir: str, *, as_of: datetime = SAMPLE_AS_OF) -> DataFrame:

@@ -36,8 +36,9 @@ def segment_evaluation_incremental(
     look_back: timedelta = LOOK_BACK,
 ) -> DataFrame:
     """Evaluate only recently changed profiles, and return the membership that results."""
-    data = Inputs(spark, data_dir)
-    return evaluate_changed(data.counters(), data.membership(), open_output(spark, output), as_of, look_back).rows
+    data, warehouse = Inputs(spark, data_dir), open_output(spark, output)
+    recent = data.counters(since=as_of - look_back)
+    return evaluate_changed(data.counters(), data.membership(), warehouse, as_of, look_back, recent=recent).rows
 
 
 def custom_segment_rules(

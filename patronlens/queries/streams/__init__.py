@@ -3,12 +3,13 @@
 Called again with the same ``output`` and ``checkpoint``, a job reads only the files that have come since.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.domain import PROFILE
-from patronlens.queries.inputs import SAMPLE_AS_OF, Inputs, open_stream_output
+from patronlens.domain import COUNTER_KEY, PROFILE
+from patronlens.queries.inputs import SAMPLE_AS_OF, FollowedInputs
 from patronlens.sources import tables
 from patronlens.streaming import (
     account_totals,
@@ -34,37 +35,59 @@ def customer_aggregation_job(
     as_of: datetime = SAMPLE_AS_OF,
 ) -> DataFrame:
     """Stream broker messages into versions of each customer's windowed counters."""
-    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
-    frames = Inputs(spark, data_dir).stream(tables.EVENT_FRAMES)
-    drain(customer_counters.start(frames, warehouse, checkpoint, as_of))
-    return customer_counters.counters(warehouse)
+    data = FollowedInputs(spark, data_dir, "customer-counters", output, checkpoint)
+    customer_counters.CounterStream(data.output, data.checkpoint).catch_up(data.follow(tables.EVENT_FRAMES), as_of)
+    return customer_counters.counters(data.output)
+
+
+def stream_live_counters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    as_of: datetime = SAMPLE_AS_OF,
+    hours_before: Sequence[int] = (48, 24, 1, 0),
+) -> DataFrame:
+    """Move the counters' clock through several readings, and return the versions written for what changed."""
+    data = FollowedInputs(spark, data_dir, "live-counters", output, checkpoint)
+    stream = customer_counters.CounterStream(
+        data.output, data.checkpoint, "live-counters", awaits_arrival=True, writes_zeros=False
+    )
+    stream.catch_up(data.follow(tables.EVENT_FRAMES), *(as_of - timedelta(hours=hours) for hours in hours_before))
+    return data.output.read(tables.CUSTOMER_COUNTERS).select(*COUNTER_KEY, "computed_at", "metric_value")
 
 
 def account_aggregation_job(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    as_of: datetime = SAMPLE_AS_OF,
 ) -> DataFrame:
     """Stream broker messages into versions of each merchant's running totals."""
-    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
-    drain(account_totals.start(Inputs(spark, data_dir).stream(tables.EVENT_FRAMES), warehouse, checkpoint))
-    return account_totals.totals(warehouse)
+    data = FollowedInputs(spark, data_dir, "account-totals", output, checkpoint)
+    drain(account_totals.start(data.follow(tables.EVENT_FRAMES), data.output, data.checkpoint, clock=as_of))
+    return account_totals.totals(data.output)
 
 
 def stream_event_archive(
     spark: SparkSession, data_dir: str, *, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Stream broker messages into the events table, so that their history outlives the broker's retention."""
-    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
-    drain(event_archive.start(Inputs(spark, data_dir).stream(tables.EVENT_FRAMES), warehouse, checkpoint))
-    return event_archive.archived_events(warehouse)
+    data = FollowedInputs(spark, data_dir, "event-archive", output, checkpoint)
+    drain(event_archive.start(data.follow(tables.EVENT_FRAMES), data.output, data.checkpoint))
+    return event_archive.archived_events(data.output)
 
 
 def stream_event_dedup(
     spark: SparkSession, data_dir: str, *, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Keep each event's first arrival, and set aside events without an id or too late for any window."""
-    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
-    drain(*event_dedup.start(Inputs(spark, data_dir).event_stream(), warehouse, checkpoint))
-    kept = event_dedup.unique_events(warehouse)
+    data = FollowedInputs(spark, data_dir, "event-dedup", output, checkpoint)
+    drain(*event_dedup.start(data.follow_events(), data.output, data.checkpoint))
+    kept = event_dedup.unique_events(data.output)
     return kept.select("event_id", *PROFILE, "event_type", "event_ms", "amount", "arrived_at")
 
 
@@ -77,10 +100,10 @@ def stream_rolling_counters(
     as_of: datetime = SAMPLE_AS_OF,
 ) -> DataFrame:
     """Keep hourly event counts per customer, and answer for the rolling windows that end at a full hour."""
-    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
-    drain(hourly_counts.start(Inputs(spark, data_dir).event_stream(), warehouse, checkpoint, lambda: as_of))
-    hourly_counts.expire(warehouse, as_of)
-    return hourly_counts.counts_at(warehouse, as_of)
+    data = FollowedInputs(spark, data_dir, "hourly-counts", output, checkpoint)
+    drain(hourly_counts.start(data.follow_events(), data.output, data.checkpoint, as_of))
+    hourly_counts.expire(data.output, as_of)
+    return hourly_counts.counts_at(data.output, as_of)
 
 
 def stream_checkout_timeout(
@@ -92,19 +115,23 @@ def stream_checkout_timeout(
     as_of: datetime = SAMPLE_AS_OF,
 ) -> DataFrame:
     """Emit an abandoned cart for each checkout that has waited an hour without an order."""
-    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
-    deliveries = Inputs(spark, data_dir).stream(tables.WEBHOOK_DELIVERIES)
-    checkout_timeouts.catch_up(deliveries, warehouse, checkpoint, as_of)
-    return checkout_timeouts.abandoned_carts(warehouse)
+    data = FollowedInputs(spark, data_dir, "checkout-timeouts", output, checkpoint)
+    checkout_timeouts.catch_up(data.follow(tables.WEBHOOK_DELIVERIES), data.output, data.checkpoint, as_of)
+    return checkout_timeouts.abandoned_carts(data.output)
 
 
 def stream_segment_updates(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    as_of: datetime = SAMPLE_AS_OF,
 ) -> DataFrame:
     """Keep segment membership current as counter versions come in; return the current members."""
-    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
-    drain(segment_updates.start(Inputs(spark, data_dir).stream(tables.CUSTOMER_COUNTERS), warehouse, checkpoint))
-    return segment_updates.members(warehouse)
+    data = FollowedInputs(spark, data_dir, "segment-updates", output, checkpoint)
+    drain(segment_updates.start(data.follow(tables.CUSTOMER_COUNTERS), data.output, data.checkpoint, clock=as_of))
+    return segment_updates.members(data.output)
 
 
 def stream_reward_attribution(
@@ -116,11 +143,10 @@ def stream_reward_attribution(
     as_of: datetime = SAMPLE_AS_OF,
 ) -> DataFrame:
     """Keep each decision's reward up to date as decisions and events come in; return the closed ones."""
-    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
-    data = Inputs(spark, data_dir)
-    decisions = data.stream(tables.DECISION_LOG)
-    drain(reward_updates.start(decisions, data.event_stream(), data.counters(), warehouse, checkpoint))
-    return reward_updates.closed_rewards(warehouse, as_of)
+    data = FollowedInputs(spark, data_dir, "reward-updates", output, checkpoint)
+    decisions, events = data.follow(tables.DECISION_LOG), data.follow_events()
+    drain(reward_updates.start(decisions, events, data.counters(), data.output, data.checkpoint, clock=as_of))
+    return reward_updates.closed_rewards(data.output, as_of)
 
 
 def stream_cart_decisions(
@@ -132,18 +158,16 @@ def stream_cart_decisions(
     as_of: datetime = SAMPLE_AS_OF,
 ) -> DataFrame:
     """Choose an action when a cart is abandoned, at most once in seven days and never for the churned."""
-    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
-    data = Inputs(spark, data_dir)
-    drain(cart_decisions.start(data.event_stream(), data.profiles(as_of), data.arms(), warehouse, checkpoint))
-    return cart_decisions.decisions(warehouse).select(*PROFILE, "decided_at", "arm_chosen")
+    data = FollowedInputs(spark, data_dir, "cart-decisions", output, checkpoint)
+    drain(cart_decisions.start(data.follow_events(), data.profiles(as_of), data.arms(), data.output, data.checkpoint))
+    return cart_decisions.decisions(data.output).select(*PROFILE, "decided_at", "arm_chosen")
 
 
 def stream_arm_updates(
     spark: SparkSession, data_dir: str, *, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Update each action's Beta parameters as rewards and their corrections come in."""
-    warehouse, checkpoint = open_stream_output(spark, output, checkpoint)
-    data = Inputs(spark, data_dir)
+    data = FollowedInputs(spark, data_dir, "arm-updates", output, checkpoint)
     bandit_arms = data.read(tables.BANDIT_ARMS)
-    drain(arm_updates.start(data.stream(tables.REWARD_LOG), bandit_arms, warehouse, checkpoint))
-    return arm_updates.arm_state(warehouse, bandit_arms).select("arm", "rewards", "alpha", "beta")
+    drain(arm_updates.start(data.follow(tables.REWARD_LOG), bandit_arms, data.output, data.checkpoint))
+    return arm_updates.arm_state(data.output, bandit_arms).select("arm", "rewards", "alpha", "beta")

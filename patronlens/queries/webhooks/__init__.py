@@ -9,8 +9,9 @@ from patronlens.operators import webhook_reports, webhooks
 from patronlens.operators.counters import fan_out
 from patronlens.operators.webhooks import CHECKOUT_TIMEOUT, CHECKOUT_TOPIC, ORDER_TOPIC
 from patronlens.plans.webhook_intake import ingest, land
-from patronlens.queries.inputs import SAMPLE_AS_OF, SAMPLE_SIGNING_KEY, Inputs, open_output
+from patronlens.queries.inputs import SAMPLE_AS_OF, SAMPLE_SIGNING_KEY, FollowedInputs, Inputs
 from patronlens.sources.scratch import materialize
+from patronlens.sources.tables import WEBHOOK_DELIVERIES
 
 
 def webhook_landing(
@@ -21,8 +22,9 @@ def webhook_landing(
     as_of: datetime = SAMPLE_AS_OF,
     signing_key: str = SAMPLE_SIGNING_KEY,
 ) -> DataFrame:
-    """Verify deliveries, keep the accepted ones as replayable JSON files and quarantine the rest."""
-    return land(Inputs(spark, data_dir).deliveries(), signing_key, open_output(spark, output), as_of).rows
+    """Verify new deliveries, keep the accepted ones as replayable JSON files and quarantine the rest."""
+    data = FollowedInputs(spark, data_dir, "landing", output)
+    return land(data.follow(WEBHOOK_DELIVERIES), signing_key, data.output, as_of).rows
 
 
 def webhook_ingest_job(
@@ -33,8 +35,9 @@ def webhook_ingest_job(
     as_of: datetime = SAMPLE_AS_OF,
     signing_key: str = SAMPLE_SIGNING_KEY,
 ) -> DataFrame:
-    """Verify and land deliveries, and publish their purchases and abandoned carts as customer events."""
-    published = ingest(Inputs(spark, data_dir).deliveries(), signing_key, open_output(spark, output), as_of)
+    """Verify and land new deliveries, and publish their purchases and abandoned carts as customer events."""
+    data = FollowedInputs(spark, data_dir, "ingest", output)
+    published = ingest(data.follow(WEBHOOK_DELIVERIES), signing_key, data.output, as_of)
     properties = ("campaign_id", "product_id", "product_category", "amount")
     return published.rows.select("delivery_id", "event_id", *PROFILE, "event_type", "event_ms", *properties)
 
@@ -76,7 +79,7 @@ def webhook_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def webhook_mapping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, how often each event field is mapped, partial, missing or without a source."""
-    return webhook_reports.mapping_summary(_payloads(spark, data_dir))
+    return webhook_reports.mapping_summary(_payloads(spark, data_dir)).drop("last")
 
 
 def webhook_unmapped_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can write to."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -21,6 +23,32 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
+    def holds_no_data(self) -> bool:
+        return all(name.startswith(("_", ".")) for name in self.children())
+
+    def uri_path(self) -> str:
+        """The absolute path without scheme or host, escaped as it is in the names of files that Spark has read."""
+        return self._files.makeQualified(self._location).toUri().getRawPath().rstrip("/")
+
+    def read(self, name: str) -> str | None:
+        """The text of a small file in the folder, if there is one."""
+        file = self._hadoop_path(self._location, name)
+        if not self._files.exists(file):
+            return None
+        with closing(self._files.open(file)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_once(self, name: str, text: str) -> str:
+        """Give a small file this text, all at once, unless it has one already. Returns what it holds."""
+        if (earlier := self.read(name)) is not None:
+            return earlier
+        draft = self._hadoop_path(self._location, f"_draft-{uuid4().hex}")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, self._hadoop_path(self._location, name)):
+            raise OSError(f"could not write {name} in {self.path}")
+        return text
+
     def rename_to(self, target: "Folder") -> None:
         # Hadoop moves a folder into an existing target rather than failing.
         if target.exists() or not self._files.rename(self._location, target._location):

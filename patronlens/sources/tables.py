@@ -10,8 +10,8 @@ class Table:
     """A table's name, columns and layout.
 
     ``monthly_by`` names the timestamp by whose month the files are laid out, and ``sorted_by`` the order of
-    the rows in each file, which lets a lookup of one account or customer skip most of them. A report that no
-    job reads needs no ``schema``.
+    the rows in each file, which lets a lookup of one account or customer skip most of them. In a table with a
+    ``unique_key``, an appended row takes the place of any earlier one. A report that no job reads needs no ``schema``.
     """
 
     name: str
@@ -19,6 +19,7 @@ class Table:
     monthly_by: str | None = None
     partitioned_by: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    unique_key: str | None = None
     file_format: str = "parquet"
 
 
@@ -28,7 +29,9 @@ _PROPERTIES = "campaign_id string, product_id string, product_category string, a
 
 FLAT_EVENT = f"{_EVENT}, {_PROPERTIES}, arrived_at timestamp_ntz"
 
-CUSTOMER_EVENTS = Table("customer_events", f"{_EVENT}, properties struct<{_PROPERTIES}>, arrived_at timestamp_ntz")
+CUSTOMER_EVENTS = Table(
+    "customer_events", f"{_EVENT}, properties struct<{_PROPERTIES}>, arrived_at timestamp_ntz", sorted_by=("event_ms",)
+)
 EVENT_FRAMES = Table(
     "event_frames", "frame_id bigint, message_key string, payload binary, arrived_at timestamp_ntz"
 )
@@ -60,6 +63,8 @@ FEATURE_HASHES = Table(
     days_since_last_purchase string, avg_order_value string, cart_abandon_rate_30d string,
     preferred_send_hour string, lifecycle_state string, clv_tier string, churn_risk_score string,
     discount_sensitivity string, updated_at string, expires_at timestamp_ntz""",
+    sorted_by=("feature_key",),
+    unique_key="feature_key",
 )
 DECISION_LOG = Table(
     "decision_log",
@@ -84,3 +89,8 @@ CAMPAIGN_ACTIONS = Table(
 BANDIT_ARMS = Table(
     "bandit_arms", "arm string, arm_order int, weights array<double>, alpha double, beta double"
 )
+CANDIDATE_MODELS = Table("candidate_models", f"model_arm_id bigint, model_name string, {BANDIT_ARMS.schema}")
+DECISION_PROPENSITIES = Table(
+    "decision_propensities",
+    f"entry_id bigint, {_PROFILE}, arm_chosen string, decided_at timestamp_ntz, propensity double, campaign_id string",
+)

@@ -7,11 +7,13 @@ A table consists of an optional initial load, ``<name>.parquet``, and of the bat
     customer_counters/batch=00000002-replace-compaction-20250630T190000/month_key=202505/
 
 Spark writes a batch to a hidden folder, which is then renamed, so readers see all of it or none. A batch
-whose label is already there is not written again. A ``replace`` batch supersedes everything before it; the
-superseded folders are left to the storage's retention rules, so running readers are never disturbed.
+whose label is already there is not written again. A ``replace`` batch lists the folders that it supersedes;
+those are left to the storage's retention rules, so running readers are never disturbed.
 """
 
+import json
 import re
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -26,21 +28,38 @@ from patronlens.sources.folders import Folder
 from patronlens.sources.tables import Table
 
 MONTH = "month_key"
+# In a table with a unique key, a row with this flag takes its key out.
+REMOVED = "removed"
+# A stream takes a larger backlog in several micro-batches.
+BYTES_PER_MICRO_BATCH = 256 * 2**30
 
 _LABEL = r"[\w.-]+"
-_BATCH_NAME = re.compile(rf"batch=(?P<number>\d+)-(?P<mode>append|replace)-(?P<label>{_LABEL})")
+_BATCH_NAME = re.compile(rf"batch=(?P<number>\d+)-(?P<mode>append|replace|announce)-(?P<label>{_LABEL})")
+_SUPERSEDED = "_superseded.json"
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
 
 class _Batch(NamedTuple):
-    path: str
+    folder: str
     number: int
     mode: str
     label: str
 
 
+class _Snapshot(NamedTuple):
+    """A table's folders below the root. The ``base`` is its last replacement, or else its initial load."""
+
+    base: str | None
+    appended: list[str]
+    superseded: list[str]
+
+    @property
+    def live(self) -> list[str]:
+        return [self.base, *self.appended] if self.base else self.appended
+
+
 class Warehouse:
-    """The tables under ``root``. Jobs may append to a table together, but not while one replaces it."""
+    """The tables under ``root``. Any number of jobs may append to a table while one replaces it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -48,30 +67,43 @@ class Warehouse:
 
     def read(self, table: Table, *, since: datetime | None = None, missing_ok: bool = False) -> DataFrame:
         """The table's rows. ``since`` keeps a monthly table's rows from then on and skips earlier months."""
-        _, live = self._folders(table)
+        live = self._snapshot(table).live
         if not live:
             if not missing_ok:
                 raise FileNotFoundError(f"no table {table.name} in {self.root}")
             # The limit lets the planner see that there is nothing to join with.
             return self.spark.createDataFrame([], table.schema).limit(0)
+        if table.unique_key:
+            return self._newest_per_key(table, live[0], live[1:])
         parts = []
-        if live[0] == self._initial_load(table):
+        if live[0] == _initial_load(table):
             parts.append(self._load(table, table.schema, [live.pop(0)]))
         if live:
             schema = f"{table.schema}, {MONTH} string" if table.monthly_by else table.schema
-            added = self._load(table, schema, live, basePath=self._path(table))
+            added = self._load(table, schema, live, basePath=self._folder(table.name).path)
             if since:
                 added = added.where(F.col(MONTH) >= month_key(instant(since)))
             parts.append(added.drop("batch", MONTH))
         rows = reduce(lambda first, second: first.unionByName(second), parts)
         return rows.where(F.col(table.monthly_by) >= instant(since)) if since else rows
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The initial load and every batch as a stream, oldest file first."""
-        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.root}/{{{table.name}.parquet,{table.name}/batch=*}}")
+    def stream(self, table: Table, files_per_batch: int | None = None, *, anchor: str | None = None) -> DataFrame:
+        """The table's rows and then all that is appended or announced, oldest file first.
+
+        Later replacements are passed over, since they hold nothing new. For that to be so after a restart too, give
+        each reader a folder as ``anchor``, in which its starting point is kept.
+        """
+        start = self._snapshot(table)
+        if anchor:
+            noted = Folder(self.spark, anchor).write_once(f"{table.name}.json", json.dumps(start))
+            start = _Snapshot(*json.loads(noted))
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.spark.readStream.options(**(limit or {"maxBytesPerTrigger": BYTES_PER_MICRO_BATCH}))
+        later = f"{table.name}/batch=????????-{{append,announce}}-*"
+        pattern = f"{self.root}/{{{start.base or _initial_load(table)},{later}}}"
+        rows = reader.schema(table.schema).parquet(pattern, recursiveFileLookup=True)
+        folder = F.regexp_extract("_metadata.file_path", f"/({table.name}/batch=[^/]+)/", 1)
+        return rows.where(~folder.isin(start.superseded)) if start.superseded else rows
 
     def append(self, table: Table, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` as the batch ``label``, unless it is there already, and return the stored batch.
@@ -80,18 +112,20 @@ class Warehouse:
         """
         return self._publish(table, rows, label, "append")
 
-    def append_unseen(self, table: Table, rows: DataFrame, label: str, keys: list[str]) -> DataFrame:
-        """Like :meth:`append`, without the rows whose ``keys`` the table already holds."""
-        if self.exists(table):
-            rows = rows.join(self.read(table).select(*keys).distinct(), keys, "left_anti")
-        return self.append(table, rows, label)
+    def replace(self, table: Table, rows: DataFrame, label: str, *, instead_of: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`append`, but ``rows`` become the table's whole content.
 
-    def replace(self, table: Table, rows: DataFrame, label: str) -> DataFrame:
-        """Like :meth:`append`, but ``rows`` become the table's whole content."""
-        return self._publish(table, rows, label, "replace")
+        A job that computed them from the table passes what it read as ``instead_of``. Batches that were appended
+        since then stay, and if another job has replaced the table meanwhile, nothing is published.
+        """
+        return self._publish(table, rows, label, "replace", lambda: self._made_obsolete(table, instead_of))
+
+    def announce(self, table: Table, rows: DataFrame, label: str) -> None:
+        """Show streams the ``rows`` that are new in the replacement ``label``. Other readers find them in there."""
+        self._publish(table, rows, f"{label}-news", "announce")
 
     def exists(self, table: Table) -> bool:
-        return bool(self._folders(table)[1])
+        return bool(self._snapshot(table).live)
 
     def labels(self, table: Table) -> list[str]:
         """The labels of the table's batches, oldest first."""
@@ -99,50 +133,85 @@ class Warehouse:
 
     def superseded(self, table: Table) -> list[str]:
         """The paths that a replacement has made obsolete, for a retention job to clear away."""
-        return self._folders(table)[0]
+        return [self._folder(folder).path for folder in self._snapshot(table).superseded]
 
-    def _publish(self, table: Table, rows: DataFrame, label: str, mode: str) -> DataFrame:
+    def _publish(
+        self, table: Table, rows: DataFrame, label: str, mode: str, supersedes: Callable[[], list[str]] | None = None
+    ) -> DataFrame:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
         partitions = list(table.partitioned_by)
         if table.monthly_by:
             rows = rows.withColumn(MONTH, month_key(table.monthly_by))
             partitions.append(MONTH)
-        batches = self._batches(table)
-        path = next((batch.path for batch in batches if batch.label == label), None)
-        if path is None:
-            number = batches[-1].number + 1 if batches else 1
-            path = f"{self._path(table)}/batch={number:08d}-{mode}-{label}"
-            staging = Folder(self.spark, f"{self._path(table)}/_staging-{uuid4().hex}")
+        folder = next((batch.folder for batch in self._batches(table) if batch.label == label), None)
+        if folder is None:
+            staging = self._folder(f"{table.name}/_staging-{uuid4().hex}")
             ordered = rows.sortWithinPartitions(*partitions, *table.sorted_by) if table.sorted_by else rows
             options = _FORMAT_OPTIONS[table.file_format]
             ordered.write.save(staging.path, table.file_format, partitionBy=partitions or None, **options)
-            staging.rename_to(Folder(self.spark, path))
-        return self._load(table, rows.schema, [path])
-
-    def _load(self, table: Table, schema: StructType | str | None, paths: list[str], **options: str) -> DataFrame:
+            if supersedes:
+                staging.write_once(_SUPERSEDED, json.dumps(supersedes()))
+            number = 1 + max((batch.number for batch in self._batches(table)), default=0)
+            folder = f"{table.name}/batch={number:08d}-{mode}-{label}"
+            staging.rename_to(self._folder(folder))
+        return self._load(table, rows.schema, [folder])
+
+    def _made_obsolete(self, table: Table, read: DataFrame | None) -> list[str]:
+        """All of the table's folders, except appended ones with rows that were not ``read``."""
+        now = self._snapshot(table)
+        replaced = now.live
+        if read is not None:
+            seen = self._folders_read(table, read)
+            if seen & set(now.superseded):
+                raise RuntimeError(f"another job has replaced {table.name} since this one read it; run it again")
+            replaced = [at for at in replaced if at in seen or at == now.base or self._folder(at).holds_no_data()]
+        return [*now.superseded, *replaced, *(each.folder for each in self._batches(table) if each.mode == "announce")]
+
+    def _folders_read(self, table: Table, rows: DataFrame) -> set[str]:
+        root = re.escape(Folder(self.spark, self.root).uri_path())
+        folder = re.compile(rf"^\w+:(?://[^/]*)?{root}/({table.name}(?:\.parquet|/batch=[^/]+))")
+        return {found[1] for found in map(folder.match, rows.inputFiles()) if found}
+
+    def _newest_per_key(self, table: Table, oldest: str, later: list[str]) -> DataFrame:
+        """The oldest batch, usually much the largest, is not grouped: it only loses the keys that later ones have."""
+        schema, key = f"{table.schema}, {REMOVED} boolean", table.unique_key
+        rows = self._load(table, schema, [oldest])
+        if later:
+            updates = self._load(table, schema, later, basePath=self._folder(table.name).path)
+            newest = updates.groupBy(key).agg(F.max_by(F.struct(*rows.drop(key).columns), "batch").alias("row"))
+            rows = rows.join(updates.select(key), key, "left_anti").unionByName(newest.select(key, "row.*"))
+        return rows.where(F.col(REMOVED).isNull()).drop(REMOVED)
+
+    def _load(self, table: Table, schema: StructType | str | None, folders: list[str], **options: str) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.load(paths, table.file_format, schema, **_FORMAT_OPTIONS[table.file_format], **options)
 
-    def _folders(self, table: Table) -> tuple[list[str], list[str]]:
-        """The table's superseded paths and its live ones, each oldest first."""
+    def _snapshot(self, table: Table) -> _Snapshot:
         batches = self._batches(table)
-        paths = [batch.path for batch in batches]
-        if Folder(self.spark, self._initial_load(table)).exists():
-            paths.insert(0, self._initial_load(table))
-        replacements = [batch.path for batch in batches if batch.mode == "replace"]
-        first_live = paths.index(replacements[-1]) if replacements else 0
-        return paths[:first_live], paths[first_live:]
+        bases = [_initial_load(table)] if self._folder(_initial_load(table)).exists() else []
+        folders = [*bases, *(batch.folder for batch in batches)]
+        replacements = [batch.folder for batch in batches if batch.mode == "replace"]
+        obsolete = set()
+        if replacements:
+            listed = self._folder(replacements[-1]).read(_SUPERSEDED)
+            obsolete = set(json.loads(listed) if listed else folders[: folders.index(replacements[-1])])
+        return _Snapshot(
+            base=[None, *bases, *replacements][-1],
+            appended=[batch.folder for batch in batches if batch.mode == "append" and batch.folder not in obsolete],
+            superseded=[folder for folder in folders if folder in obsolete],
+        )
 
     def _batches(self, table: Table) -> list[_Batch]:
-        folder = Folder(self.spark, self._path(table))
         return [
-            _Batch(f"{folder.path}/{name[0]}", int(name["number"]), name["mode"], name["label"])
-            for name in map(_BATCH_NAME.fullmatch, folder.children())
+            _Batch(f"{table.name}/{name[0]}", int(name["number"]), name["mode"], name["label"])
+            for name in map(_BATCH_NAME.fullmatch, self._folder(table.name).children())
             if name
         ]
 
-    def _initial_load(self, table: Table) -> str:
-        return f"{self._path(table)}.parquet"
+    def _folder(self, below_root: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{below_root}")
+
 
-    def _path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
+def _initial_load(table: Table) -> str:
+    return f"{table.name}.parquet"

@@ -13,14 +13,17 @@ from patronlens.operators.events import is_type, purchase_amount, readable_event
 from patronlens.operators.grouping import stack
 from patronlens.sources.tables import ACCOUNT_METRICS, Table
 from patronlens.sources.warehouse import Warehouse
+from patronlens.streaming.clock import Clock, wall_clock
 from patronlens.streaming.runner import MicroBatch, batch_time, start_query
 
 _NAME = "account-totals"
 _CUSTOMER_COUNTS = Table("customer_counts", "account_id string, active_customers_7d bigint")
-_FROM_ACCOUNT_ENTRY = ("events_per_hour", "sends_today", "revenue_7d", "computed_at")
+_FROM_ACCOUNT_ENTRY = ("events_per_hour", "sends_today", "revenue_7d", "last_seen_at")
 
 
-def start(frames: DataFrame, output: Warehouse, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+def start(
+    frames: DataFrame, output: Warehouse, checkpoint: str, every: timedelta | None = None, clock: Clock = wall_clock
+) -> StreamingQuery:
     """After every batch, append new versions of the metrics of each account that the batch touched.
 
     An event counts under its customer and, with a null customer, under its account. The account's entry holds
@@ -38,14 +41,14 @@ def start(frames: DataFrame, output: Warehouse, checkpoint: str, every: timedelt
             F.count_if(is_type(EMAIL_OPENED)).alias("sends_today"),
             exact_sum(purchase_amount()).alias("revenue_7d"),
             F.min("seen_at").alias("first_seen_at"),
-            F.max("seen_at").alias("computed_at"),
+            F.max("seen_at").alias("last_seen_at"),
         )
     )
     state = Warehouse(output.spark, f"{checkpoint}/{_NAME}-tables")
 
     def write_versions(batch: MicroBatch) -> None:
         is_account = F.col("customer_id").isNull()
-        is_new_customer = ~is_account & (F.col("first_seen_at") == F.col("computed_at"))
+        is_new_customer = ~is_account & (F.col("first_seen_at") == F.col("last_seen_at"))
         updates = batch.rows.select(
             "account_id",
             is_new_customer.cast("bigint").alias("active_customers_7d"),
@@ -59,10 +62,10 @@ def start(frames: DataFrame, output: Warehouse, checkpoint: str, every: timedelt
                 *(F.max(name).alias(name) for name in _FROM_ACCOUNT_ENTRY),
             )
         )
-        touched = batch.replace(state, _CUSTOMER_COUNTS, accounts).where(F.col("computed_at").isNotNull())
-        output.append(ACCOUNT_METRICS, as_metric_rows(touched, "computed_at"), batch.label)
+        touched = batch.replace(state, _CUSTOMER_COUNTS, accounts).where(F.col("last_seen_at").isNotNull())
+        output.append(ACCOUNT_METRICS, as_metric_rows(touched).withColumn("computed_at", batch.version), batch.label)
 
-    return start_query(_NAME, entries, write_versions, checkpoint, every)
+    return start_query(_NAME, entries, write_versions, checkpoint, every, clock)
 
 
 def totals(output: Warehouse) -> DataFrame:

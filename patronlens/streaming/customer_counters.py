@@ -1,32 +1,162 @@
-"""Broker messages to each customer's windowed counters."""
+"""Broker messages to each customer's windowed counters, which follow a moving clock.
 
+Each message is decoded once, into a table of recent events beside the checkpoint. Nothing in that table depends on
+the time. At each reading of the clock, the profiles whose events have entered or left a window are counted again, and
+the counters that differ get a new version.
+"""
+
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import cached_property
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from patronlens.domain import PROFILE, WINDOWS
+from patronlens.functions.columns import any_of, or_default
+from patronlens.functions.times import instant, millis, within
 from patronlens.operators.counter_store import current_counters
-from patronlens.operators.counters import fan_out
-from patronlens.operators.events import readable_events
-from patronlens.plans.runs import run_label
-from patronlens.sources.tables import CUSTOMER_COUNTERS
+from patronlens.operators.counters import counter_changes
+from patronlens.operators.events import purchase_amount, readable_events
+from patronlens.operators.grouping import stack
+from patronlens.operators.joins import WorkList
+from patronlens.sources.folders import Folder
+from patronlens.sources.scratch import materialize, scratch_scope
+from patronlens.sources.tables import CUSTOMER_COUNTERS, Table
 from patronlens.sources.warehouse import Warehouse
-from patronlens.streaming.runner import batch_time, start_query
+from patronlens.streaming.clock import Clock, ClockLog, time_on, wall_clock
+from patronlens.streaming.runner import MicroBatch, drain, start_query
+
+# ``first_reading`` is the number of the first reading of the clock after the event was stored.
+RECENT_EVENTS = Table(
+    "recent_events",
+    """account_id string, customer_id string, event_type string, campaign_id string, product_category string,
+    amount double, event_ms bigint, arrived_at timestamp_ntz, first_reading int""",
+    sorted_by=("event_ms",),
+)
+# The counters table, with the flag of a version of 0 that has no event left in its window.
+COUNTER_VERSIONS = replace(CUSTOMER_COUNTERS, schema=f"{CUSTOMER_COUNTERS.schema}, retired boolean")
+
+RETENTION = max(WINDOWS.values())
+# The recent events are written anew without the expired ones once the oldest has been expired for this long.
+_EXPIRY_SLACK = timedelta(days=1)
 
 
-def start(
-    frames: DataFrame, output: Warehouse, checkpoint: str, as_of: datetime, every: timedelta | None = None
-) -> StreamingQuery:
-    """After every batch, append a new version of each counter that the batch changed.
+@dataclass(frozen=True)
+class CounterStream:
+    """One job's counters in ``output``, and what it remembers under ``checkpoint``.
 
-    The windows end at ``as_of``, so the sums of one ``as_of`` are of no use to another, and each gets its own
-    checkpoint. For windows that move with the clock, see :mod:`patronlens.streaming.hourly_counts`.
+    With ``awaits_arrival`` an event counts only once the clock has passed its arrival, so a backlog can be replayed
+    as it would have been seen live. ``writes_zeros`` also records a counter that begins or ends at a sum of 0.
     """
-    versions = fan_out(readable_events(frames), as_of).withColumn("computed_at", batch_time())
-    name = run_label("customer-counters", as_of)
-    return start_query(name, versions, lambda batch: batch.append(output, CUSTOMER_COUNTERS), checkpoint, every)
+
+    output: Warehouse
+    checkpoint: str
+    name: str = "customer-counters"
+    awaits_arrival: bool = False
+    writes_zeros: bool = True
+
+    def start(self, frames: DataFrame, clock: Clock = wall_clock, every: timedelta | None = None) -> StreamingQuery:
+        """Take a reading after every batch. If ``every`` is given and the clock moves, also without any input."""
+
+        def follow(batch: MicroBatch) -> None:
+            self._store(batch)
+            self.advance(batch.reading.time)
+
+        events = self._countable(frames, time_on(clock))
+        if every and callable(clock):
+            ticks = frames.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+            events = stack(events, ticks.select(F.lit(None).cast("bigint").alias("event_ms")))
+        return start_query(self.name, events, follow, self.checkpoint, every, clock)
+
+    def catch_up(self, frames: DataFrame, *readings: datetime) -> None:
+        """Store all new messages, then take those of the ``readings`` that the clock has not passed yet."""
+        times = sorted(map(time_on, readings))
+        drain(start_query(self.name, self._countable(frames, times[0]), self._store, self.checkpoint, None))
+        for time in times:
+            if time >= self._last_time(default=time):
+                self.advance(time)
+
+    def advance(self, time: datetime) -> None:
+        """Move the clock on to ``time``, never back, and append what has changed. Needs no input."""
+        number = len(self._readings)
+        with scratch_scope():
+            if number:
+                self._write_changes(number - 1)
+            reading = self._readings.take(number, max(time, self._last_time(default=time)))
+            self._write_changes(number)
+            if number:
+                self._let_go(reading.time, f"expiry-{number}")
+
+    @cached_property
+    def state(self) -> Warehouse:
+        return Warehouse(self.output.spark, f"{self.checkpoint}/{self.name}-tables")
+
+    @cached_property
+    def _readings(self) -> ClockLog:
+        return ClockLog(self.output.spark, f"{self.state.root}/readings")
+
+    def _last_time(self, default: datetime) -> datetime:
+        last = self._readings.get(len(self._readings) - 1)
+        return last.time if last else default
+
+    def _countable(self, frames: DataFrame, earliest_reading: datetime) -> DataFrame:
+        events = readable_events(frames).where(F.col("event_ms") >= millis(earliest_reading - RETENTION))
+        return events.withColumn("amount", purchase_amount()).drop("event_id", "email_subject")
+
+    def _store(self, batch: MicroBatch) -> None:
+        events = batch.rows.where(F.col("event_ms").isNotNull())
+        self.state.append(RECENT_EVENTS, events.withColumn("first_reading", F.lit(len(self._readings))), batch.label)
+
+    def _write_changes(self, number: int) -> None:
+        """A reading is noted before its changes are written, so one that was cut short is finished just the same."""
+        label = f"{self.name}-{Folder(self.output.spark, self.state.root).write_once('id', uuid4().hex)}-{number}"
+        if label in self.output.labels(COUNTER_VERSIONS):
+            return
+        events = self.state.read(RECENT_EVENTS, missing_ok=True)
+        if number:
+            touched = events.where(self._may_have_moved(number)).select(*PROFILE).distinct()
+            events = WorkList(materialize(touched)).prefilter(events)
+        changes = counter_changes(events, self._in_windows(number - 1), self._in_windows(number))
+        if not self.writes_zeros:
+            changes = changes.where(or_default("before", 0) != or_default("after", 0))
+        versions = changes.select(
+            *PROFILE,
+            "metric_name",
+            or_default("after", 0.0).alias("metric_value"),
+            instant(self._readings.get(number).version).alias("computed_at"),
+            F.col("after").isNull().alias("retired"),
+        )
+        self.output.append(COUNTER_VERSIONS, versions, label)
+
+    def _in_windows(self, number: int) -> dict[str, Column]:
+        """For each window, whether an event counts in it at a reading."""
+        if number < 0:
+            return dict.fromkeys(WINDOWS, F.lit(False))
+        time = self._readings.get(number).time
+        known = F.col("first_reading") <= number
+        if self.awaits_arrival:
+            known &= F.col("arrived_at") <= instant(time)
+        return {name: known & within(span, time) for name, span in WINDOWS.items()}
+
+    def _may_have_moved(self, number: int) -> Column:
+        """Ranges that the files' statistics can rule out: new events, and those that a window's edge has passed."""
+        before, now = self._readings.get(number - 1).time, self._readings.get(number).time
+        edges = (timedelta(0), *WINDOWS.values())
+        moved = [F.col("event_ms").between(millis(before - edge), millis(now - edge)) for edge in edges]
+        if self.awaits_arrival:
+            moved.append(F.col("arrived_at").between(instant(before), instant(now)))
+        return (F.col("first_reading") == number) | any_of(moved)
+
+    def _let_go(self, time: datetime, label: str) -> None:
+        events = self.state.read(RECENT_EVENTS, missing_ok=True)
+        if not events.where(F.col("event_ms") < millis(time - RETENTION - _EXPIRY_SLACK)).isEmpty():
+            self.state.replace(RECENT_EVENTS, events.where(F.col("event_ms") >= millis(time - RETENTION)), label)
 
 
 def counters(output: Warehouse) -> DataFrame:
-    """The newest version of every counter."""
-    return current_counters(output.read(CUSTOMER_COUNTERS, missing_ok=True)).drop("computed_at")
+    """The newest version of every counter, unless it has aged out."""
+    newest = current_counters(output.read(COUNTER_VERSIONS, missing_ok=True))
+    return newest.where(~or_default("retired", False)).drop("computed_at", "retired")

@@ -1,8 +1,6 @@
 """Rolling event counts that fall as events age, from a table of counts per clock hour."""
 
-from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from patronlens.functions.times import HOUR_MS, millis
 from patronlens.plans.runs import run_label
 from patronlens.sources.tables import Table
 from patronlens.sources.warehouse import Warehouse
+from patronlens.streaming.clock import Clock, time_on, wall_clock
 from patronlens.streaming.runner import MicroBatch, start_query
 
 # ``hour`` counts from the epoch. Rows of the same key and hour add up.
@@ -29,7 +28,7 @@ def start(
     events: DataFrame,
     output: Warehouse,
     checkpoint: str,
-    clock: Callable[[], datetime] = partial(datetime.now, UTC),
+    clock: Clock = wall_clock,
     every: timedelta | None = None,
     batches_per_fold: int = 50,
 ) -> StreamingQuery:
@@ -39,7 +38,7 @@ def start(
     """
 
     def write_counts(batch: MicroBatch) -> None:
-        oldest = _hour(clock() - RETENTION)
+        oldest = _hour(time_on(clock) - RETENTION)
         counts = (
             batch.rows.where(F.col("event_ms") >= oldest * HOUR_MS)
             .groupBy(*_KEY, floor_div("event_ms", HOUR_MS).alias("hour"))
@@ -52,7 +51,7 @@ def start(
             batch.replace(output, HOURLY_COUNTS, _fold(counts.unionByName(stored), oldest))
 
     # What is expired now stays so, and a filter on the stream itself reaches the source.
-    recent = events.where(F.col("event_ms") >= _hour(clock() - RETENTION) * HOUR_MS).select(*_KEY, "event_ms")
+    recent = events.where(F.col("event_ms") >= _hour(time_on(clock) - RETENTION) * HOUR_MS).select(*_KEY, "event_ms")
     return start_query("hourly-counts", recent, write_counts, checkpoint, every)
 
 
@@ -60,7 +59,7 @@ def expire(output: Warehouse, as_of: datetime) -> None:
     """Let go of the hours that no window from ``as_of`` on can reach. For use while the stream is stopped."""
     stored, oldest = output.read(HOURLY_COUNTS, missing_ok=True), _hour(as_of - RETENTION)
     if not stored.where(F.col("hour") < oldest).isEmpty():
-        output.replace(HOURLY_COUNTS, _fold(stored, oldest), run_label("expiry", as_of))
+        output.replace(HOURLY_COUNTS, _fold(stored, oldest), run_label("expiry", as_of), instead_of=stored)
 
 
 def counts_at(output: Warehouse, as_of: datetime) -> DataFrame:

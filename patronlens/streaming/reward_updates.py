@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronlens.domain import ATTRIBUTION_WINDOW, DECISION_KEY, PROFILE
+from patronlens.domain import ATTRIBUTION_WINDOW, DECISION_KEY
 from patronlens.functions.times import instant
 from patronlens.operators import rewards
 from patronlens.operators.grouping import aggregate, stack
-from patronlens.operators.rewards import SLICE_KEY
+from patronlens.operators.rewards import SLICE_KEY, Slices
 from patronlens.sources.scratch import materialize
 from patronlens.sources.tables import REWARD_LOG
 from patronlens.sources.warehouse import Warehouse
-from patronlens.streaming.runner import MicroBatch, batch_time, start_query
+from patronlens.streaming.clock import Clock, wall_clock
+from patronlens.streaming.runner import MicroBatch, start_query
 
 # Shaped like the reward log but kept apart from it, since it also holds the rewards of open windows.
 DECISION_REWARDS = replace(REWARD_LOG, name="decision_rewards")
@@ -28,23 +29,21 @@ def start(
     output: Warehouse,
     checkpoint: str,
     every: timedelta | None = None,
+    clock: Clock = wall_clock,
 ) -> StreamingQuery:
-    """After every batch, append a new reward version for each decision that the batch may have affected.
+    """After every batch, append a version for each decision that is new or whose reward has changed.
 
-    A stream-stream join would keep every event and pair it with every decision in reach. Here the two streams
-    feed one aggregation per profile and 72-hour slice, which holds two times per kind of outcome and the slice's
-    distinct decisions: at most one per second and arm, however busy the profile. Whichever side comes first, and
-    however late, the entry changes and its decisions are rewarded again. Unsubscribes are read from the static
-    ``counters`` once, at the start.
+    A stream-stream join would keep every event and pair it with every decision in reach. Here the state holds, per
+    profile and 72-hour slice, two times for each kind of outcome, and nothing but its key for a decision. Whichever
+    side comes first, and however late, it touches the slice, whose decisions are then found in the written table and
+    rewarded again. Unsubscribes are read from the static ``counters`` once, at the start.
     """
-    decision = F.struct("arm_chosen", "decided_at").alias("decision")
-    decided = decisions.select(*PROFILE, rewards.decision_slice(), decision)
-    marks = rewards.outcome_marks(rewards.event_outcomes(events))
-    slices = aggregate(
-        stack(decided, marks),
-        SLICE_KEY,
-        F.collect_set("decision").alias("decisions"),
-        *rewards.mark_aggregates(["purchases", "opens"]),
+    own_and_slices = F.array(F.struct("arm_chosen", "decided_at"), F.lit(None))
+    decided = decisions.select("*", rewards.decision_slice()).select(*SLICE_KEY, F.inline(own_and_slices))
+    entries = (
+        stack(decided, rewards.outcome_marks(rewards.event_outcomes(events)))
+        .groupBy(*DECISION_KEY, "slice")
+        .agg(*rewards.mark_aggregates(["purchases", "opens"]))
     )
     unsubscribes = materialize(
         rewards.outcome_marks(rewards.unsubscribe_outcomes(counters))
@@ -53,11 +52,21 @@ def start(
     )
 
     def write_rewards(batch: MicroBatch) -> None:
-        touched = batch.rows.join(unsubscribes, SLICE_KEY, "left").select("*", F.inline("decisions"))
-        versions = touched.select(*DECISION_KEY, rewards.reward_from_marks().alias("reward"), "logged_at")
-        batch.append(output, DECISION_REWARDS, versions)
+        touched = materialize(batch.rows)
+        marks = touched.where(F.col("decided_at").isNull()).drop("arm_chosen", "decided_at")
+        stored = Slices(marks).decided_in(output.read(DECISION_REWARDS, missing_ok=True))
+        known = stack(stored, touched.where(F.col("decided_at").isNotNull()).select(*DECISION_KEY))
+        changed = (
+            aggregate(known, DECISION_KEY, F.max_by("reward", "logged_at").alias("so_far"))
+            .select("*", rewards.decision_slice())
+            .join(materialize(marks.join(unsubscribes, SLICE_KEY, "left")), SLICE_KEY)
+            .withColumn("reward", rewards.reward_from_marks())
+            .where(~F.col("reward").eqNullSafe(F.col("so_far")))
+        )
+        versions = changed.select(*DECISION_KEY, "reward", batch.version.alias("logged_at"))
+        output.append(DECISION_REWARDS, versions, batch.label)
 
-    return start_query("reward-updates", slices.withColumn("logged_at", batch_time()), write_rewards, checkpoint, every)
+    return start_query("reward-updates", entries, write_rewards, checkpoint, every, clock)
 
 
 def closed_rewards(output: Warehouse, as_of: datetime) -> DataFrame:

@@ -4,17 +4,19 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronlens.functions.times import from_millis
+from patronlens.functions.times import from_millis, instant
 from patronlens.session import runs_on_one_machine
 from patronlens.sources.scratch import scratch_scope
 from patronlens.sources.tables import Table
 from patronlens.sources.warehouse import Warehouse
+from patronlens.streaming.clock import Clock, ClockLog, Reading, wall_clock
 
 # State grows with customers and events, so unless the session says otherwise it is kept off the heap.
 STATE_SETTINGS = {
@@ -35,6 +37,18 @@ class MicroBatch:
     rows: DataFrame
     number: int
     label: str
+    clock: Clock
+    readings: ClockLog
+
+    @cached_property
+    def reading(self) -> Reading:
+        """The time on the job's clock when this batch was first tried."""
+        return self.readings.take(self.number, self.clock)
+
+    @property
+    def version(self) -> Column:
+        """The version time for the rows that this batch writes."""
+        return instant(self.reading.version)
 
     def append(self, output: Warehouse, table: Table, rows: DataFrame | None = None) -> DataFrame:
         """Append the batch's rows, or ``rows`` computed from all of them, unless that was done before."""
@@ -53,12 +67,21 @@ class MicroBatch:
 
 
 def batch_time() -> Column:
-    """When the micro-batch was planned. The checkpoint records it, so a replay sees the same time."""
+    """When the micro-batch was planned, also in a replay. It tells batches apart within state, and is no version."""
     return from_millis(F.unix_millis(F.current_timestamp()))
 
 
+def default_checkpoint(output: Warehouse) -> str:
+    return f"{output.root}/_checkpoints"
+
+
 def start_query(
-    name: str, stream: DataFrame, handle: Callable[[MicroBatch], None], checkpoint: str, every: timedelta | None
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[MicroBatch], None],
+    checkpoint: str,
+    every: timedelta | None,
+    clock: Clock = wall_clock,
 ) -> StreamingQuery:
     """Pass the stream's new and updated rows to ``handle``, ``every`` so often or else until none are left.
 
@@ -66,11 +89,12 @@ def start_query(
     session and a folder still run and fail apart.
     """
     spark = stream.sparkSession
+    readings = ClockLog(spark, f"{checkpoint}/{name}/clock")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(MicroBatch(rows, number, f"{name}-{query_id}-{number}"))
+            handle(MicroBatch(rows, number, f"{name}-{query_id}-{number}", clock, readings))
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)

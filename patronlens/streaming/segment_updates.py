@@ -13,7 +13,8 @@ from patronlens.operators.segment_rules import STANDARD_RULES, Rule, evaluate
 from patronlens.operators.segments import current_members
 from patronlens.sources.tables import SEGMENT_MEMBERSHIP
 from patronlens.sources.warehouse import Warehouse
-from patronlens.streaming.runner import batch_time, start_query
+from patronlens.streaming.clock import Clock, wall_clock
+from patronlens.streaming.runner import MicroBatch, start_query
 
 # The membership table, with the column that records how recent the evaluated counters were.
 MEMBERSHIP = replace(SEGMENT_MEMBERSHIP, schema=f"{SEGMENT_MEMBERSHIP.schema}, last_computed_at timestamp_ntz")
@@ -25,14 +26,18 @@ def start(
     checkpoint: str,
     rules: Mapping[str, Rule] = STANDARD_RULES,
     every: timedelta | None = None,
+    clock: Clock = wall_clock,
 ) -> StreamingQuery:
     """After every batch, append all flags of the profiles that it touched; a flag of 0 records an exit.
 
     A profile's state is the current version of each metric that a rule reads, so order does not matter.
     """
     flags = evaluate(counters, rules, F.max("computed_at").alias("last_computed_at"))
-    versions = flags.withColumn("evaluated_at", batch_time())
-    return start_query("segment-updates", versions, lambda batch: batch.append(output, MEMBERSHIP), checkpoint, every)
+
+    def write_versions(batch: MicroBatch) -> None:
+        batch.append(output, MEMBERSHIP, batch.rows.withColumn("evaluated_at", batch.version))
+
+    return start_query("segment-updates", flags, write_versions, checkpoint, every, clock)
 
 
 def members(output: Warehouse) -> DataFrame:

@@ -67,6 +67,8 @@ class OddTables(Random):
             tables.CAMPAIGNS: [self.campaign(number) for number in range(40)],
             tables.CAMPAIGN_ACTIONS: self.with_repeats(self.action, 400),
             tables.BANDIT_ARMS: [self.arm(number) for number in range(len(ARMS))],
+            tables.DECISION_PROPENSITIES: [self.propensity(number, self.choice(decisions)) for number in range(1200)],
+            tables.CANDIDATE_MODELS: [self.candidate(number) for number in range(3 * len(ARMS))],
         }
 
     def with_repeats(self, make_row, count: int) -> list[dict]:
@@ -147,6 +149,16 @@ class OddTables(Random):
         weights = [round(self.gauss(0, 0.2 / top), 6) for top in (1, 1, 6, 999, 500, 12, 1, 1)]
         return {"arm": ARMS[number], "arm_order": number + 1, "weights": weights, "alpha": 2.0, "beta": 5.0}
 
+    def propensity(self, number: int, decision: dict) -> dict:
+        chance = self.choice([0.01, 0.2, 0.2, 0.7, 1.0, 0.0, -0.1, 1.5, None])
+        campaign_id = self.choice([None, "", "k1", "k2"])
+        return {**decision, "entry_id": number, "propensity": chance, "campaign_id": campaign_id}
+
+    def candidate(self, number: int) -> dict:
+        model, arm = divmod(number, len(ARMS))
+        row = {**self.arm(arm), "model_arm_id": number, "model_name": f"model {model}"}
+        return row if model else {**row, "weights": [0.0] * len(row["weights"])}
+
     def delivery(self, number: int) -> dict:
         body = json.dumps(self.payload(), ensure_ascii=False) + self.choice(["", " ", "\n"])
         if self.random() < 0.1:

@@ -82,7 +82,7 @@ class StoppingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.root)
         self.table = table
 
-    def _publish(self, table, rows, label, mode):
+    def _publish(self, table, rows, label, *how):
         if table.name == self.table.name and label not in self.labels(table):
             raise Stopped(table.name)
-        return super()._publish(table, rows, label, mode)
+        return super()._publish(table, rows, label, *how)

@@ -125,7 +125,7 @@ def test_jobs_on_the_sample_broker_messages(spark, name, tmp_path):
 def test_the_customer_job_keeps_running_when_the_account_job_fails(inbox, output, tmp_path):
     message = {"payload": plain_avro.encode(event())}
     frames = send(inbox, tables.EVENT_FRAMES, message)
-    customers = customer_counters.start(frames, output, tmp_path, T, every=SECOND / 5)
+    customers = customer_counters.CounterStream(output, tmp_path).start(frames, T, every=SECOND / 5)
     try:
         with pytest.raises(Exception, match="Stopped"):
             drain(account_totals.start(frames, StoppingWarehouse(output, tables.ACCOUNT_METRICS), tmp_path))
