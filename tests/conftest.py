@@ -3,6 +3,7 @@ import pytest
 from patronlens.session import build_session
 from patronlens.sources.warehouse import Warehouse
 from tests.odd_tables import OddTables, write_tables
+from tests.shop import Shop
 from tests.support import sample_data
 
 
@@ -32,3 +33,8 @@ def any_data(request, odd_data):
 @pytest.fixture
 def output(spark, tmp_path):
     return Warehouse(spark, tmp_path / "output")
+
+
+@pytest.fixture
+def shop(spark, tmp_path):
+    return Shop(spark, tmp_path / "shop")
