@@ -15,8 +15,7 @@ from patronlens.llm.support.tasks import Shared, map_texts, whole_text
 from patronlens.llm.tokens.merging import MergeTable
 from patronlens.llm.tokens.pretokens import PreTokenizer
 
-# Settings of a tokenizer file that would change the count in ways that plain byte-level merging does not follow.
-_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+# With these, an added token would be recognised only in some places, or would swallow white space.
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
@@ -40,9 +39,7 @@ class TokenCounter:
 
     def __init__(self, definition: dict):
         _require_plain_byte_level(definition)
-        spelling = _byte_spelling()
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
-        self._merges = MergeTable([[half.translate(spelling).encode("latin-1") for half in pair] for pair in pairs])
+        self._merges = MergeTable(definition["model"])
         self._pretokenizer = PreTokenizer()
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self._special = "|".join(map(re.escape, specials))
@@ -56,30 +53,19 @@ class TokenCounter:
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         data, offsets = from_binary(texts)
-        starts = self._pretokenizer.starts(data, offsets)
-        # A megabyte of letters without a space would otherwise take a pass for each of thousands of ranks.
-        starts[1:] |= self._merges.seams(data)
-        bounds = np.append(np.flatnonzero(starts), len(data))
+        bounds = np.append(np.flatnonzero(self._pretokenizer.starts(data, offsets)), len(data))
         pretokens = to_binary(data, bounds).dictionary_encode()
-        survivors = self._merges.count(*from_binary(pretokens.dictionary))
+        survivors = np.diff(self._merges.encode(*from_binary(pretokens.dictionary))[1])
         return sums(survivors[pretokens.indices.to_numpy()], np.searchsorted(bounds, offsets))
 
 
 def _require_plain_byte_level(definition: dict) -> None:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    splitter = definition["pre_tokenizer"] or {}
     if (
-        model.get("type") != "BPE"
-        or definition["normalizer"]
+        definition["normalizer"]
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
-        or any(model.get(option) for option in _MODEL_OPTIONS)
         or any(token[option] for token in definition["added_tokens"] for option in _ADDED_TOKEN_OPTIONS)
     ):
         raise ValueError("only plain byte-level byte-pair tokenizers can be counted")
-
-
-def _byte_spelling() -> dict[int, int]:
-    """Tokenizer files write a visible Latin-1 byte as itself, and the others in order from U+0100 on."""
-    invisible = (byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable())
-    return dict(enumerate(invisible, start=0x100))

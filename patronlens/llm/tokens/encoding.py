@@ -1,63 +1,75 @@
-"""Token ids from the tokenizers library, which is asked about each word only once where that gives the same ids."""
+"""Token ids as the tokenizers library gives them, several times faster for tokenizers that work word by word."""
 
+import json
+from contextlib import suppress
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from patronlens.llm.support.ragged import from_binary, offsets_of, to_binary
 from patronlens.llm.support.words import NOT_SPACE, split_words
+from patronlens.llm.tokens.merging import MergeTable
 
 TOKEN_ID = np.dtype("<u4")
-# About 100 MB in each Python worker.
-REMEMBERED_WORDS = 650_000
-_WORDS_PER_CALL = 32
+
+# Latin, Greek and Cyrillic. No two of their letters compose under Unicode normalisation.
+_ALPHABETS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_TRIAL_TEXT = " It's Zoë’s\t\n\v\f\r 42nd<|endoftext|>re-run, (ΟΔΟΣ) cafe\N{COMBINING ACUTE ACCENT} x1 y_z..."
 
 
 class TokenEncoder:
-    """Encodes texts as the tokenizer in the JSON ``definition`` does, without added tokens, padding or truncation."""
+    """Encodes texts as the tokenizer in the JSON ``definition`` does, without added tokens, padding or truncation.
+
+    Some tokenizers lower-case, drop white space and encode each run of letters on its own. For those, the letters
+    that words begin with are merged in arrays, and the library is asked only about the distinct remainders.
+    """
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._remembered_words = remembered_words
-        self._known: dict[bytes, bytes] = {}
-        # A tokenizer that drops white space, and marks word ends instead, encodes each word on its own.
-        self._by_word = self._ids(" a\t\n\v\f\r b. c") == [*self._ids("a"), *self._ids("b."), *self._ids("c")]
+        self.works_by_word = False
+        with suppress(ValueError):
+            self._merges = MergeTable(json.loads(definition)["model"])
+            self._letters = self._plain_letters()
+            trial = pa.array([_TRIAL_TEXT])
+            self.works_by_word = self._by_word(trial)[0].tolist() == self._by_library(trial)[0].tolist()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
-        if not self._by_word:
-            encoded = [self._ids(text) for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(encoded), TOKEN_ID), offsets_of(list(map(len, encoded)))
+        return self._by_word(texts) if self.works_by_word else self._by_library(texts)
+
+    def _by_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(encoded), TOKEN_ID), offsets_of(list(map(len, encoded)))
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, NOT_SPACE, fold_case=False)
-        data, byte_offsets = from_binary(self._ids_of_words(words.vocabulary).take(words.codes))
+        heads, rests = (part.dictionary_encode() for part in self._heads_and_rests(words.vocabulary.view(pa.string())))
+        of_rests = to_binary(*self._by_library(rests.dictionary)).take(rests.indices)
+        of_words = pc.binary_join_element_wise(self._merged(heads.dictionary).take(heads.indices), of_rests, b"")
+        data, byte_offsets = from_binary(of_words.take(words.codes))
         return data.view(TOKEN_ID), byte_offsets[words.offsets] // TOKEN_ID.itemsize
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _ids_of_words(self, vocabulary: pa.Array) -> pa.Array:
-        """Frequent words are among the first to be seen, so a full memory simply takes no more."""
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, words)), dtype=object)
-        new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = self._ask_library(words[new].tolist())
-        if len(self._known) < self._remembered_words:
-            self._known.update(zip(words[new], ids[new]))
-        return pa.array(ids, pa.large_binary())
-
-    def _ask_library(self, words: list[bytes]) -> np.ndarray:
-        ids, word_in_call, call_sizes = [], [], []
-        calls = range(0, len(words), _WORDS_PER_CALL)
-        for first in calls:
-            some = list(map(bytes.decode, words[first : first + _WORDS_PER_CALL]))
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            word_in_call += encoding.word_ids
-            call_sizes.append(len(encoding))
-        word = np.repeat(calls, call_sizes) + word_in_call
-        offsets = np.searchsorted(word, np.arange(len(words) + 1))
-        return to_binary(np.array(ids, TOKEN_ID), offsets).to_numpy(zero_copy_only=False)
+    def _heads_and_rests(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The lower-cased letters that each word begins with, if an ASCII sign or nothing follows, and the rest."""
+        data, offsets = from_binary(words)
+        cuts = offsets[1:] - pc.binary_length(pc.utf8_ltrim(words, self._letters)).to_numpy()
+        is_clean = (cuts == offsets[1:]) | (np.append(data, np.uint8(0))[cuts] < 0x80)
+        bounds = np.append(np.column_stack([offsets[:-1], np.where(is_clean, cuts, offsets[:-1])]), len(data))
+        halves = to_binary(data, bounds).view(pa.string())
+        first_halves = np.arange(0, len(halves), 2)
+        return pc.utf8_lower(halves.take(first_halves)), halves.take(first_halves + 1)
+
+    def _merged(self, runs: pa.Array) -> pa.Array:
+        ids, offsets = self._merges.encode(*from_binary(runs))
+        return to_binary(ids.astype(TOKEN_ID), offsets)
+
+    def _plain_letters(self) -> str:
+        """The letters that the library does nothing to within a word but lower-case them."""
+        trials = pa.array([f"a{letter}a" for letter in _ALPHABETS])
+        agrees = pc.equal(self._merged(pc.utf8_lower(trials)), to_binary(*self._by_library(trials)))
+        return "".join(pa.array(_ALPHABETS).filter(agrees).to_pylist())

@@ -1,68 +1,89 @@
 """Byte-pair encoding of many sequences in step: in each pass, every sequence merges its own lowest-ranked pair."""
 
-from collections.abc import Sequence
-
 import numpy as np
+import pyarrow as pa
 
 from patronlens.llm.support.ragged import offsets_of, positions_in
 
 _BYTES = 256
+# Settings of a model that would change its tokens in ways that plain merging does not follow.
+_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "ignore_merges")
 
 
 class MergeTable:
-    """Merges of two byte strings, in order of rank. A byte is its own symbol, and merge ``r`` makes ``256 + r``."""
+    """The merges of the byte-level ``model`` in a tokenizer file.
+
+    The first symbols are the bytes, and then the bytes that end a sequence if the model marks those. After them,
+    each merge makes one symbol, in order of rank.
+    """
 
-    def __init__(self, merges: Sequence[tuple[bytes, bytes]]):
-        symbols = {bytes([byte]): byte for byte in range(_BYTES)}
-        self._no_merge = len(merges)
-        self._symbol_count = _BYTES + len(merges)
+    def __init__(self, model: dict):
+        letters, end_mark = _byte_letters(), model.get("end_of_word_suffix")
+        if model.get("type") != "BPE" or any(map(model.get, _UNSUPPORTED)) or not model["vocab"].keys() >= set(letters):
+            raise ValueError("this is not a plain byte-level byte-pair model")
+        alphabet = [*letters, *(letter + end_mark for letter in letters if end_mark)]
+        symbols = {token: symbol for symbol, token in enumerate(alphabet)}
+        self._alphabet_size, self._no_merge = len(alphabet), len(model["merges"])
         self._joinable = np.zeros(_BYTES**2, dtype=bool)
         pairs = []
-        for left, right in merges:
+        for merge in model["merges"]:
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
             if left not in symbols or right not in symbols or left + right in symbols:
                 raise ValueError(f"a merge must make a new token out of two earlier ones: {left!r} {right!r}")
-            pairs.append(symbols[left] * self._symbol_count + symbols[right])
+            pairs.append(symbols[left] << 32 | symbols[right])
             symbols[left + right] = len(symbols)
-            self._joinable[left[-1] * _BYTES + right[0]] = True
+            self._joinable[symbols[left[-1]] * _BYTES + symbols[right[0]]] = True
+        self._ids = np.array([model["vocab"][token] for token in symbols], dtype=np.int32)
         self._pairs = np.sort(pairs)
         self._ranks = np.append(np.argsort(pairs), self._no_merge).astype(np.int32)
-        self._byte_ranks = self._rank(*np.divmod(np.arange(_BYTES**2), _BYTES))
+        self._first_ranks = self._rank(*np.divmod(np.arange(len(alphabet) ** 2), len(alphabet)))
 
-    def seams(self, data: np.ndarray) -> np.ndarray:
-        """For each two neighbouring bytes, whether no merge joins them. Cutting there changes no token."""
-        return ~self._joinable.take(_neighbours(data))
-
-    def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How many symbols survive in each of some ragged byte sequences, none of them empty."""
-        counts = np.diff(offsets)
-        unfinished = np.arange(len(counts))
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of the symbols that survive in each of some ragged byte sequences, and their offsets."""
         symbols = data.astype(np.int32)
-        ranks = np.full(len(data), self._no_merge, dtype=np.int32)
-        ranks[:-1] = self._byte_ranks.take(_neighbours(data))
-        while len(unfinished):
+        starts = np.zeros(len(data) + 1, dtype=bool)
+        starts[offsets] = True
+        symbols[starts[1:]] += self._alphabet_size - _BYTES
+        # No token spans two bytes that no merge joins. Cutting there keeps a word without end from taking a pass
+        # over all of it for each of thousands of ranks.
+        starts[1:-1] |= ~self._joinable.take(data[:-1].astype(np.uint16) * _BYTES + data[1:])
+        survivors = self._merge(symbols, np.diff(np.flatnonzero(starts)))
+        at = np.flatnonzero(survivors >= 0)
+        return self._ids[survivors[at]], np.searchsorted(at, offsets)
+
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each surviving symbol at the place of its first byte, and -1 elsewhere. Finished sequences drop out."""
+        survivors, place = symbols.copy(), np.arange(len(symbols), dtype=np.int32)
+        ranks = np.full(len(symbols), self._no_merge, dtype=np.int32)
+        ranks[:-1] = self._first_ranks.take(symbols[:-1] * self._alphabet_size + symbols[1:])
+        while len(lengths):
+            offsets = offsets_of(lengths)
             ranks[offsets[1:] - 1] = self._no_merge
             lowest = np.minimum.reduceat(ranks, offsets[:-1])
-            wanted = np.repeat(lowest, counts[unfinished])
+            wanted = np.repeat(lowest, lengths)
             stays = wanted != self._no_merge
             merged = _without_overlaps(stays & (ranks == wanted))
-            symbols = np.where(merged, ranks + _BYTES, symbols)
-            stays[1:] &= ~merged[:-1]
-            counts[unfinished] -= np.add.reduceat(merged, offsets[:-1])
+            lengths = (lengths - np.add.reduceat(merged, offsets[:-1]))[lowest != self._no_merge]
 
-            unfinished = unfinished[lowest != self._no_merge]
-            offsets = offsets_of(counts[unfinished])
+            left = np.flatnonzero(merged)
+            survivors[place[left]], survivors[place[left + 1]] = ranks[left] + self._alphabet_size, -1
+            stays[left + 1] = False
             staying = np.flatnonzero(stays)
-            symbols, ranks, new = symbols[staying], ranks[staying], merged[staying]
+            place, ranks, new = place[staying], ranks[staying], merged[staying]
             stale = np.flatnonzero(new[:-1] | new[1:])
-            ranks[stale] = self._rank(symbols[stale], symbols[stale + 1])
-        return counts
+            ranks[stale] = self._rank(survivors[place[stale]], survivors[place[stale + 1]])
+        return survivors
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._ranks[positions_in(self._pairs, left.astype(np.int64) * self._symbol_count + right)]
+        """Few of the pairs are distinct, so those are looked up once each."""
+        pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
+        return self._ranks[positions_in(self._pairs, pairs.dictionary.to_numpy())].take(pairs.indices.to_numpy())
 
 
-def _neighbours(data: np.ndarray) -> np.ndarray:
-    return data[:-1].astype(np.uint16) * _BYTES + data[1:]
+def _byte_letters() -> list[str]:
+    """Tokenizer files write a visible Latin-1 byte as itself, and the others in order from U+0100 on."""
+    stand_ins = map(chr, range(0x100, 0x200))
+    return [own if own.isprintable() and own != " " else next(stand_ins) for own in map(chr, range(_BYTES))]
 
 
 def _without_overlaps(chosen: np.ndarray) -> np.ndarray:
