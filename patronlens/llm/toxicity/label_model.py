@@ -42,18 +42,18 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray, voter_count: int) -> LabelModel:
     """Fit to the numbers of ``texts`` with given votes and label. A label is 0, 1, or NaN where it is not known.
 
-    With all voters linked, the links could explain their agreement in place of the class. So links are allowed one at
-    a time, for as long as each explains more than its parameters cost.
+    Links and the class can each explain why voters agree. So a model is fitted for every number of links. Preferred
+    is one under which most voters are better than chance, and then the likeliest for the parameters that it has.
     """
-    best, best_score = None, -np.inf
-    for links in range(voter_count):
-        model = _expect_and_maximise(votes, labels, texts, voter_count, links)
-        clean, toxic = model.likelihoods(votes)
-        score = texts @ np.log(clean * (labels != 1) + toxic * (labels != 0)) - links * np.log(texts.sum() + 2)
-        if score <= best_score:
-            break
-        best, best_score = model, score
-    return best
+    spoke = _unpack(votes, voter_count)
+
+    def merit(model: LabelModel) -> tuple[int, float]:
+        clean, toxic = model.likelihoods(votes) * [labels != 1, labels != 0]
+        lift = (texts * (toxic / (clean + toxic) - model.toxic_share)) @ spoke
+        cost = np.count_nonzero(model.parents >= 0) * np.log(texts.sum() + 2)
+        return np.count_nonzero(lift > 0), texts @ np.log(clean + toxic) - cost
+
+    return max((_expect_and_maximise(votes, labels, texts, voter_count, n) for n in range(voter_count)), key=merit)
 
 
 def _expect_and_maximise(
