@@ -10,7 +10,14 @@ import numpy as np
 import pyarrow as pa
 
 from patronlens.llm.support.tasks import text_slices
-from patronlens.llm.toxicity.terms import Lexicon, count_terms, intensity, lexicon_intensities, terms_of
+from patronlens.llm.toxicity.terms import (
+    FITTING_SLICE_BYTES,
+    Lexicon,
+    count_terms,
+    intensity,
+    lexicon_intensities,
+    terms_of,
+)
 
 MAX_TERMS = 200
 _RIDGE = 0.01
@@ -36,15 +43,16 @@ def fit_classifier(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, s
     if not len(texts):
         return LinearClassifier((seed,), np.zeros(1), 0.0)
     terms = terms_of(texts.filter(toxic >= 0.5))
-    text, term, value = _intensities(texts, terms)
+    candidates = _TermMatrix(texts, terms)
     features = [seed]
-    design = np.column_stack([np.ones(len(texts)), lexicon_intensities(texts, features)])
+    seeded = np.vstack([lexicon_intensities(texts[part], features) for part in text_slices(texts, FITTING_SLICE_BYTES)])
+    design = np.column_stack([np.ones(len(texts)), seeded])
     weights = _maximise_likelihood(design, toxic, importance, np.zeros(2))
     unused = np.ones(len(terms), dtype=bool)
     while len(features) <= MAX_TERMS:
         predicted = _logistic(design @ weights)
-        gradient = np.bincount(term, (importance * (toxic - predicted))[text] * value, len(terms))
-        curvature = np.bincount(term, (importance * predicted * (1 - predicted))[text] * value**2, len(terms))
+        gradient = candidates.weighted_sums(importance * (toxic - predicted), power=1)
+        curvature = candidates.weighted_sums(importance * predicted * (1 - predicted), power=2)
         gain = (unused & (gradient > 0)) * gradient**2 / (2 * (curvature + _MIN_CURVATURE))
         # The best of so many useless terms would gain about this much by chance.
         if gain.max(initial=0) <= np.log(len(terms) + 1):
@@ -52,22 +60,31 @@ def fit_classifier(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, s
         best = np.argmax(gain)
         unused[best] = False
         features.append((terms[best].as_py(),))
-        design = np.column_stack([design, np.bincount(text[term == best], value[term == best], len(texts))])
+        design = np.column_stack([design, candidates.column(best)])
         weights = _maximise_likelihood(design, toxic, importance, np.append(weights, 0))
     return LinearClassifier(tuple(features), weights[1:], float(weights[0]))
 
 
-def _intensities(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
-    """The text, the term and the intensity wherever a text has a term."""
-    parts = []
-    for part in text_slices(texts):
-        text, term, uses, words = count_terms(texts[part], terms)
-        value = intensity(uses, words[text])
-        parts.append(((text + part.start).astype(np.int32), term.astype(np.int32), value.astype(np.float32)))
-    return tuple(map(np.concatenate, zip(*parts)))
+class _TermMatrix:
+    """The intensity of every term in every text that has it, in a few sparse parts."""
 
+    def __init__(self, texts: pa.Array, terms: pa.Array):
+        self._texts, self._terms, self._parts = len(texts), len(terms), []
+        for part in text_slices(texts, FITTING_SLICE_BYTES):
+            text, term, uses, words = count_terms(texts[part], terms)
+            value = intensity(uses, words[text]).astype(np.float32)
+            self._parts.append(((text + part.start).astype(np.int32), term.astype(np.int32), value))
 
-def _maximise_likelihood(design: np.ndarray, toxic: np.ndarray, importance: np.ndarray, weights: np.ndarray):
+    def weighted_sums(self, by_text: np.ndarray, power: int) -> np.ndarray:
+        return sum(np.bincount(term, by_text[text] * value**power, self._terms) for text, term, value in self._parts)
+
+    def column(self, wanted: int) -> np.ndarray:
+        return sum(np.bincount(text, value * (term == wanted), self._texts) for text, term, value in self._parts)
+
+
+def _maximise_likelihood(
+    design: np.ndarray, toxic: np.ndarray, importance: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """Newton's method from ``weights`` on, with each step halved until it helps."""
 
     def loss(trial: np.ndarray) -> float:

@@ -3,9 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
-from patronlens.llm.support.ragged import owners, scramble
-from patronlens.llm.support.words import ALPHANUMERIC, split_words
-from patronlens.llm.toxicity.terms import STEM_LENGTHS, Lexicon, spellings
+from patronlens.llm.support.ragged import scramble
+from patronlens.llm.toxicity.terms import STEM_LENGTHS, Lexicon, all_words, covers, spellings
 
 MAX_TERMS = 500
 MIN_RATE_RATIO = 8
@@ -17,26 +16,32 @@ def mine_lexicon(texts: pa.Array, is_toxic: np.ndarray) -> Lexicon:
 
     A use counts once per pair of neighbouring words, so copies of a text and repeated lines add no evidence.
     """
-    words = split_words(texts, ALPHANUMERIC)
-    in_toxic = is_toxic[owners(words.offsets)]
-    if in_toxic.all() or not in_toxic.any():
+    (toxic_words, toxic_uses), (clean_words, clean_uses) = _uses(texts.filter(is_toxic)), _uses(texts.filter(~is_toxic))
+    toxic_total, clean_total = toxic_uses.sum(), clean_uses.sum()
+    if not toxic_total or not clean_total:
         return ()
-    codes = words.codes.astype(np.uint64)
+    candidates, tried = [], 0
+    for spelt in spellings(pa.concat_arrays([toxic_words, clean_words]), STEM_LENGTHS):
+        terms = spelt.dictionary_encode(null_encoding="encode")
+        of_toxic, of_clean = np.split(terms.indices.to_numpy(), [len(toxic_words)])
+        toxic = np.bincount(of_toxic, toxic_uses, len(terms.dictionary))
+        clean = np.bincount(of_clean, clean_uses, len(terms.dictionary))
+        overall_rate = (toxic + clean) / (toxic_total + clean_total)
+        evidence = _surprise(toxic, overall_rate * toxic_total) + _surprise(clean, overall_rate * clean_total)
+        stands_out = (toxic > 1) & (toxic / toxic_total >= MIN_RATE_RATIO * (clean + 0.5) / clean_total)
+        candidates += zip(evidence[stands_out].tolist(), terms.dictionary.filter(stands_out).to_pylist())
+        tried += len(terms.dictionary)
+    needed = np.log(tried / _FALSE_TERM_CHANCE)
+    telling = {term: evidence for evidence, term in candidates if term and evidence >= needed}
+    return _without_overlaps(sorted(telling, key=lambda term: (-telling[term], term.endswith("*"), -len(term), term)))
+
+
+def _uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of the texts, and between how many different pairs of neighbours each occurs."""
+    words = all_words(texts)
+    codes = words.indices.to_numpy().view(np.uint32)
     contexts = scramble(scramble(scramble(np.roll(codes, 1)) + codes) + np.roll(codes, -1))
-    terms = spellings(words, STEM_LENGTHS).dictionary_encode()
-    term_of_word = terms.indices.fill_null(len(terms.dictionary)).to_numpy().reshape(-1, len(words.vocabulary))
-
-    def uses(among: np.ndarray) -> tuple[np.ndarray, int]:
-        distinct = words.codes[among][np.unique(contexts[among], return_index=True)[1]]
-        counts = sum(np.bincount(term[distinct], minlength=len(terms.dictionary) + 1) for term in term_of_word)
-        return counts[:-1], len(distinct)
-
-    (toxic, toxic_total), (clean, clean_total) = uses(in_toxic), uses(~in_toxic)
-    overall_rate = (toxic + clean) / (toxic_total + clean_total)
-    evidence = _surprise(toxic, overall_rate * toxic_total) + _surprise(clean, overall_rate * clean_total)
-    stands_out = toxic / toxic_total >= MIN_RATE_RATIO * (clean + 0.5) / clean_total
-    telling = np.flatnonzero(stands_out & (evidence >= np.log(len(terms.dictionary) / _FALSE_TERM_CHANCE)))
-    return _without_overlaps(terms.dictionary.take(telling[np.argsort(-evidence[telling], kind="stable")]).to_pylist())
+    return words.dictionary, np.bincount(codes[np.unique(contexts, return_index=True)[1]], None, len(words.dictionary))
 
 
 def _surprise(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -44,11 +49,7 @@ def _surprise(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
 
 
 def _without_overlaps(ranked: list[str]) -> Lexicon:
-    """A word must not count twice, so of two terms that can match the same word only the better stays."""
-
-    def covers(stem: str, other: str) -> bool:
-        return stem.endswith("*") and other.startswith(stem[:-1])
-
+    """Of two terms that can match the same word, the one with more evidence stays, or else the narrower."""
     chosen = []
     for term in ranked:
         if len(chosen) < MAX_TERMS and not any(covers(term, other) or covers(other, term) for other in chosen):

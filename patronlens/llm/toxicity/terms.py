@@ -1,38 +1,58 @@
 """How heavily texts use terms. A term is a lower-case word, or a stem like ``idiot*`` for all words that begin so."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from patronlens.llm.support.ragged import owners_at
-from patronlens.llm.support.words import ALPHANUMERIC, Words, split_words
+from patronlens.llm.support.tasks import text_slices
+from patronlens.llm.support.words import ALPHANUMERIC, split_words
 
 Lexicon = tuple[str, ...]
 
 STEM_LENGTHS = range(4, 9)
+# With every word and stem a term, a text takes some fifty times its size to count, so fitting reads little at a time.
+FITTING_SLICE_BYTES = 2**19
 # Punctuation outside ASCII, which splitting leaves attached to words.
 _PUNCTUATION = "‘’‚“”„«»‹›¿¡…–—\N{NO-BREAK SPACE}"
 _WORDS_PER_USE = 100
 
 
+def covers(stem: str, term: str) -> bool:
+    """Whether the first is a stem that matches all that the other term does."""
+    return stem != term and stem.endswith("*") and term.startswith(stem[:-1])
+
+
 def intensity(uses: np.ndarray, words: np.ndarray) -> np.ndarray:
     """From 0 towards 1 with more uses, and more slowly in longer texts: one rude word in a book says little."""
     return uses / (uses + 1 + words / _WORDS_PER_USE)
 
 
 def terms_of(texts: pa.Array) -> pa.Array:
-    """The distinct words and stems in the texts."""
-    return spellings(split_words(texts, ALPHANUMERIC), STEM_LENGTHS).drop_null().unique()
+    """The words and stems that the texts use more than once."""
+    words = all_words(texts)
+    uses, repeated = np.bincount(words.indices.to_numpy()), []
+    for spelt in spellings(words.dictionary, STEM_LENGTHS):
+        terms = spelt.dictionary_encode(null_encoding="encode")
+        repeated.append(terms.dictionary.filter(np.bincount(terms.indices.to_numpy(), uses) > 1).drop_null())
+    return pa.concat_arrays(repeated)
+
+
+def all_words(texts: pa.Array) -> pa.DictionaryArray:
+    """The words of all texts, end to end."""
+    parts = (split_words(texts[part], ALPHANUMERIC) for part in text_slices(texts, FITTING_SLICE_BYTES))
+    coded = [pa.DictionaryArray.from_arrays(part.codes, part.vocabulary) for part in parts]
+    return pa.chunked_array(coded, pa.dictionary(pa.int32(), pa.binary())).combine_chunks()
 
 
 def count_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The text, the term and the number of uses wherever a text has a term, and every text's number of words."""
     words = split_words(texts, ALPHANUMERIC)
     stem_lengths = pc.utf8_length(terms.filter(pc.ends_with(terms, "*"))).unique().to_numpy() - 1
-    found = pc.index_in(spellings(words, stem_lengths.tolist()), terms).fill_null(-1).to_numpy()
-    found = found.reshape(len(stem_lengths) + 1, len(words.vocabulary))
+    spelt = pa.concat_arrays(spellings(words.vocabulary, stem_lengths.tolist()))
+    found = pc.index_in(spelt, terms).fill_null(-1).to_numpy().reshape(len(stem_lengths) + 1, len(words.vocabulary))
     at = np.flatnonzero((found >= 0).any(axis=0)[words.codes])
     term = found[:, words.codes[at]]
     pairs, uses = np.unique((owners_at(words.offsets, at) * len(terms) + term)[term >= 0], return_counts=True)
@@ -47,12 +67,10 @@ def lexicon_intensities(texts: pa.Array, lexicons: Sequence[Lexicon]) -> np.ndar
     return intensity(np.column_stack(totals), words[:, None])
 
 
-def spellings(words: Words, stem_lengths: Iterable[int]) -> pa.Array:
-    """The vocabulary as terms: whole, and then cut to each length, with null for words that are shorter."""
-    whole = pc.utf8_trim(pc.utf8_lower(words.vocabulary.view(pa.string())), _PUNCTUATION)
+def spellings(vocabulary: pa.Array, stem_lengths: Iterable[int]) -> Iterator[pa.Array]:
+    """The words as terms: whole, and then cut to each length, with null for those that are shorter."""
+    yield (whole := pc.utf8_trim(pc.utf8_lower(vocabulary.view(pa.string())), _PUNCTUATION))
     characters = pc.utf8_length(whole)
-    stems = (
-        pc.if_else(pc.greater_equal(characters, length), pc.utf8_slice_codeunits(whole, 0, length), None)
-        for length in stem_lengths
-    )
-    return pa.concat_arrays([whole, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)])
+    for length in stem_lengths:
+        stems = pc.if_else(pc.greater_equal(characters, length), pc.utf8_slice_codeunits(whole, 0, length), None)
+        yield pc.binary_join_element_wise(stems, "*", "")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patronlens.llm.toxicity.terms import Lexicon, lexicon_intensities
+from patronlens.llm.toxicity.terms import Lexicon, covers, lexicon_intensities
 
 # Common abusive words, by kind and language.
 LEXICONS = {
@@ -59,7 +59,9 @@ class Voters:
 
     @property
     def all_terms(self) -> Lexicon:
-        return tuple(term for lexicon in self.lexicons.values() for term in lexicon)
+        """All lexicons as one, in which no word counts twice."""
+        terms = sorted({term for lexicon in self.lexicons.values() for term in lexicon})
+        return tuple(term for term in terms if not any(covers(stem, term) for stem in terms))
 
     def with_lexicon(self, name: str, lexicon: Lexicon) -> "Voters":
         return replace(self, lexicons={**self.lexicons, name: lexicon})
