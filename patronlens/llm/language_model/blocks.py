@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from patronlens.llm.language_model.varints import pack, unpack
 from patronlens.llm.support.ragged import from_binary, offsets_of, scramble
-from patronlens.llm.support.tasks import text_slices
+from patronlens.llm.support.tasks import prefer_small_arrow_batches, text_slices
 from patronlens.llm.support.words import NOT_SPACE, split_words
 from patronlens.sources.scratch import materialize
 
@@ -34,11 +34,16 @@ def encode_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """A stored table of the rows' ``doc_id`` and ``text`` in numbered blocks, each of a single ``role``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: dict[int, pa.RecordBatch] = {}
         for batch in batches:
             for role in batch["role"].unique().to_pylist():
                 alike = batch.filter(pc.equal(batch["role"], role))
-                yield from (_encode(alike[part], role) for part in text_slices(alike["text"], block_bytes))
+                alike = pa.concat_batches([unfinished[role], alike]) if role in unfinished else alike
+                *full, unfinished[role] = (alike[part] for part in text_slices(alike["text"], block_bytes))
+                yield from (_encode(block, role) for block in full)
+        yield from (_encode(block, role) for role, block in unfinished.items())
 
+    prefer_small_arrow_batches(rows.sparkSession)
     return materialize(rows.mapInArrow(encode, _BLOCK).withColumn("block", F.monotonically_increasing_id()))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from patronlens.llm.packing.differencing import Piece, fill_windows
-from patronlens.llm.support.tasks import Shared, text_slices, whole_text
+from patronlens.llm.support.tasks import Shared, prefer_small_arrow_batches, text_slices, whole_text
 from patronlens.llm.tokens.encoding import TOKEN_ID, TokenEncoder
 
 # Inputs in smaller partitions are coalesced, because each task leaves about one sequence's worth of padding.
@@ -64,6 +64,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, layout: SequenceFo
             windows = fill_windows([len(ids) for _, ids in pool], layout.capacity, layout.max_growth)
             yield pa.RecordBatch.from_pylist([_sequence(window, pool, layout) for window in windows], _SEQUENCE)
 
+    prefer_small_arrow_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     tasks = max(1, documents.count() // _MIN_DOCUMENTS_PER_TASK)
     sequences = texts.coalesce(tasks).mapInArrow(pack, from_arrow_schema(_SEQUENCE))

@@ -15,6 +15,8 @@ from patronlens.llm.support.ragged import slices
 SLICE_BYTES = 2 * 2**20
 MAX_SHARED_BYTES = 512 * 2**20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: ColumnOrName = "text") -> Column:
     """The text as kernels take it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
@@ -26,6 +28,15 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy(), limit)
 
 
+def prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python four slices at a time, unless the session has chosen a size.
+
+    Its own limit of 64 MB is held twice per task, outside the heap, and makes the kernels no faster.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def map_texts(kernel: Callable[..., pa.Array], result_type: str, text: ColumnOrName, *more: Column) -> Column:
     """The column that ``kernel`` computes from an array of texts and arrays of any ``more`` columns.
 
@@ -35,6 +46,7 @@ def map_texts(kernel: Callable[..., pa.Array], result_type: str, text: ColumnOrN
     def in_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in text_slices(columns[0])])
 
+    prefer_small_arrow_batches(SparkSession.active())
     return F.arrow_udf(in_slices, result_type)(whole_text(text), *more)
 
 
