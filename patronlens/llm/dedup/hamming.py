@@ -50,7 +50,9 @@ def close_links(fingerprints: DataFrame, max_distance: int, cell_size: int = CEL
         "bucket", F.col("other").alias("cell"), F.col("cell").alias("other"), F.col("members").alias("partners")
     )
     paired = lower.join(upper, ["bucket", "cell", "other"]).select(F.concat("members", "partners").alias("members"))
-    return whole.union(paired).mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
+    forests = whole.union(paired).mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
+    # A retried task may choose another forest. Stored whole, the two cannot be mixed in a shuffle.
+    return materialize(forests)
 
 
 def _cells(fingerprints: DataFrame, masks: list[int], cell_size: int) -> DataFrame:
