@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from patronlens import cli
 from patronlens.llm import queries
 from patronlens.llm.queries import statements
 from patronlens.llm.queries.settings import read_table
@@ -108,3 +109,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert values_of(docs, "doc_id") == sorted(staying)
     assert values_of(docs.where("doc_id = 19"), "text", "n_chars") == [(f"{clean[-1]} ", len(clean[-1]) + 1)]
     assert values_of(corpus_pipeline.run(spark, str(tmp_path)).where("start = 0"), "doc_id") == list(range(20))
+
+
+def test_the_command_line_offers_the_queries(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["token_counts", sample_data("sf0.001"), "--limit", "0", "--save", f"{tmp_path}/n"], queries_of(queries))
+    assert set(values_of(spark.read.parquet(f"{tmp_path}/n").where("n_bytes > 0"), "over_limit")) == {True}
