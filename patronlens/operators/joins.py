@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.columns import sort_prefix
+from patronlens.functions.columns import all_of, sort_prefix
 
 SALTS = 32
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -35,19 +35,29 @@ def salted_join(
 
 
 class WorkList:
-    """A stored table of keys, measured once so that large tables can be cut down to those keys cheaply."""
+    """A stored table of keys, measured once so that large tables can be cut down to those keys cheaply.
+
+    The range of each text key also becomes a filter, by which a short list skips most of a table that is sorted on it.
+    """
 
     def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW
+        texts = [name for name, kind in keys.dtypes if kind == "string"]
+        bounds = (F.array(F.min(name), F.max(name)).cast("array<binary>") for name in texts)
+        size, *ranges = keys.select(F.sum(row_bytes), *bounds).first()
         self._keys = keys
-        self._is_small = (keys.select(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes
+        self._is_small = (size or 0) <= max_broadcast_bytes
+        self._in_range = all_of(
+            F.col(name).between(*(F.lit(end).cast("string") for end in ends)) for name, ends in zip(texts, ranges)
+        )
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is listed. A small list is broadcast, and the rows are then not shuffled at all."""
         if self._is_small:
             return self.prefilter(rows)
-        return splittable_join(rows, self._keys.distinct(), self._keys.columns, "left_semi")
+        return splittable_join(self.prefilter(rows), self._keys.distinct(), self._keys.columns, "left_semi")
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
-        """For rows that are joined on the keys anyway: like :meth:`restrict`, but only if that is cheap."""
-        return rows.join(F.broadcast(self._keys), self._keys.columns, "left_semi") if self._is_small else rows
+        """For rows that are joined on the keys anyway: like :meth:`restrict`, but only as far as that is cheap."""
+        near = rows.where(self._in_range)
+        return near.join(F.broadcast(self._keys), self._keys.columns, "left_semi") if self._is_small else near

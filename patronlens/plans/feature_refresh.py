@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.operators import features
-from patronlens.operators.counter_store import LOOK_BACK, needs_features, of_changed_profiles
+from patronlens.operators.counter_store import LOOK_BACK, is_derived, needs_features, of_changed_profiles
 from patronlens.operators.feature_store import is_unexpired, to_entries, upsert_entries
 from patronlens.operators.grouping import stack
 from patronlens.plans.runs import JobResult, finish, run_label
@@ -59,4 +59,4 @@ def refresh_changed(
 def write_scores(counters: DataFrame, output: Warehouse, as_of: datetime, label: str) -> tuple[DataFrame, DataFrame]:
     """Store the scored vectors of the profiles in ``counters`` and their derived metrics; return both."""
     vectors = output.append(FEATURE_VECTORS, features.from_counters(counters), label)
-    return vectors, COUNTERS.write(features.derived_counters(vectors, as_of), output, as_of, label)
+    return vectors, COUNTERS.write(features.derived_counters(vectors, as_of), output, as_of, label, among=is_derived())

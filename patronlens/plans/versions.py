@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.domain import COUNTER_KEY, MEMBERSHIP_KEY
@@ -25,12 +25,15 @@ class VersionedTable:
     time: str
     value: str
 
-    def write(self, fresh: DataFrame, output: Warehouse, as_of: datetime, label: str) -> DataFrame:
+    def write(
+        self, fresh: DataFrame, output: Warehouse, as_of: datetime, label: str, among: Column | bool = True
+    ) -> DataFrame:
         """Make the ``fresh`` versions of time ``as_of`` current, and return them as stored.
 
-        They are appended. Only if a stored version would outrank one of them is the table rewritten.
+        They are appended. Only if a stored version would outrank one of them is the table rewritten. ``among``
+        narrows the search for such versions to the kind of rows that the fresh ones are.
         """
-        rivals = output.read(self.table, since=as_of, missing_ok=True)
+        rivals = output.read(self.table, since=as_of, missing_ok=True).where(F.lit(among))
         if output.exists(self.table) and label not in output.labels(self.table) and not rivals.isEmpty():
             fresh = materialize(fresh)
             own = fresh.select(*self.keys, F.struct(self.time, self.value).alias("own"))
