@@ -52,15 +52,16 @@ def fill_windows(lengths: Sequence[int], capacity: int, max_growth: float) -> li
         if rest:
             remainders.append(Piece(item, length - rest, rest))
     sizes = [piece.length for piece in remainders]
-    fewest = count = ceil(sum(sizes) / capacity)
-    most = ceil(fewest * (1 + max_growth))
+    count = ceil(sum(sizes) / capacity)
+    most = ceil(count * (1 + max_growth))
     while True:
         windows = [[remainders[at] for at in sorted(chosen)] for chosen in balance(sizes, count)]
-        if all(_load(window) <= capacity for window in windows):
+        heaviest = max(map(_load, windows), default=0)
+        if heaviest <= capacity:
             return whole + windows
         if count == most:
             return whole + _level(windows, capacity)
-        count = min(most, count + 1 + (count - fewest) // 2)
+        count = min(most, ceil(count * heaviest / capacity))
 
 
 def _level(windows: list[list[Piece]], capacity: int) -> list[list[Piece]]:

@@ -1,7 +1,7 @@
 """Training sequences from documents, in one scan and without a shuffle.
 
 Each task tokenises its documents and packs them a pool at a time. A pool fills about a thousand sequences, which is
-enough for the differencing to leave a fraction of a percent empty, and little enough to hold in memory.
+little enough to hold in memory, and enough to leave under 2% empty without cutting any document that fits a sequence.
 """
 
 from collections.abc import Iterator
@@ -33,7 +33,7 @@ class SequenceFormat:
     capacity: int
     end_id: int
     pad_id: int = 0
-    max_growth: float = 0.02
+    max_growth: float = 0.03
     pool_sequences: int = 1024
 
     def __post_init__(self):

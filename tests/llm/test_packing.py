@@ -40,7 +40,7 @@ def test_lengths_that_no_count_suits_are_cut_instead_of_padded():
 def test_sequences_give_back_every_document_with_little_padding():
     draw = random.Random(8)
     texts = [prose(draw, int(draw.lognormvariate(3, 1))) for _ in range(800)]
-    layout = SequenceFormat(capacity=256, end_id=2, pad_id=1, pool_sequences=128)
+    layout = SequenceFormat(capacity=256, end_id=2, pad_id=1, max_growth=0.02, pool_sequences=128)
     sequences = pack_documents(numbered(texts), tokenizer_path(VOCABULARY), layout)
 
     parts, checksums, padding, slots = defaultdict(dict), [], 0, 0
