@@ -2,7 +2,7 @@
 
 1. Hand labels, if there are any, add a voter: the words and stems that tell their two classes apart.
 2. All voters see every document, and the label model is fitted to the counts of their joint votes.
-3. The classifier is fitted to the label model's posteriors, and learns terms that no voter knows.
+3. The classifier is fitted to the posteriors. It starts from the reliable lexicons and learns terms that they lack.
 
 Texts are never shuffled. Only the bounded samples of steps 1 and 3 leave the executors.
 """
@@ -80,7 +80,8 @@ def train_toxicity_model(
         return pa.array(label_model.posterior(votes.to_numpy()))
 
     judged = voted.withColumn("toxic", F.coalesce("label", posterior("votes")))
-    return ToxicityModel(voters, label_model, fit_classifier(*_sample(texts, judged, bound), seed=voters.all_terms))
+    classifier = fit_classifier(*_sample(texts, judged, bound), seed=voters.terms_of_those(label_model.is_reliable))
+    return ToxicityModel(voters, label_model, classifier)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD) -> DataFrame:

@@ -20,12 +20,19 @@ _ITERATIONS = 50
 class LabelModel:
     """``rates[c, j, p]`` is the chance that voter ``j`` speaks in class ``c`` if voter ``parents[j]`` did ``p``.
 
-    Class 1 is toxic. A voter without a parent has -1, which stands for one that never speaks.
+    Class 1 is toxic. A voter without a parent has -1, which stands for one that never speaks. ``accuracies`` is the
+    share of toxic texts among those that each voter speaks on, with one text in its favour.
     """
 
     toxic_share: float
     parents: np.ndarray
     rates: np.ndarray
+    accuracies: np.ndarray
+
+    @property
+    def is_reliable(self) -> np.ndarray:
+        """For each voter, whether its vote at least doubles the odds of a text being toxic."""
+        return self.accuracies >= 2 * self.toxic_share / (1 + self.toxic_share)
 
     def likelihoods(self, votes: np.ndarray) -> np.ndarray:
         """For each class and number of :meth:`Voters.vote`, the chance of both."""
@@ -42,36 +49,51 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray, voter_count: int) -> LabelModel:
     """Fit to the numbers of ``texts`` with given votes and label. A label is 0, 1, or NaN where it is not known.
 
-    Links and the class can each explain why voters agree. So a model is fitted for every number of links. Preferred
-    is one under which most voters are better than chance, and then the likeliest for the parameters that it has.
+    Links and the class can each explain why voters agree. So a model is fitted for every number of links. Preferred is
+    one that trusts the voters which the first guess does, and then the likeliest for the parameters that it has.
     """
     spoke = _unpack(votes, voter_count)
 
-    def merit(model: LabelModel) -> tuple[int, float]:
-        clean, toxic = model.likelihoods(votes) * [labels != 1, labels != 0]
-        lift = (texts * (toxic / (clean + toxic) - model.toxic_share)) @ spoke
-        cost = np.count_nonzero(model.parents >= 0) * np.log(texts.sum() + 2)
-        return np.count_nonzero(lift > 0), texts @ np.log(clean + toxic) - cost
-
-    return max((_expect_and_maximise(votes, labels, texts, voter_count, n) for n in range(voter_count)), key=merit)
+    def maximise(toxic: np.ndarray, links: int) -> LabelModel:
+        toxic = np.where(np.isnan(labels), toxic, labels)
+        return _likeliest_model(spoke, np.stack([1 - toxic, toxic]) * texts, links)
 
+    def converge(links: int) -> LabelModel:
+        model = maximise(guess, links)
+        for _ in range(_ITERATIONS):
+            model = maximise(model.posterior(votes), links)
+        return model
 
-def _expect_and_maximise(
-    votes: np.ndarray, labels: np.ndarray, texts: np.ndarray, voter_count: int, links: int
-) -> LabelModel:
-    spoke = _unpack(votes, voter_count)
-    toxic = 1 - _CLEAN_IF_SILENT * _CLEAN_PER_VOTE ** spoke.sum(axis=1)
-    for _ in range(_ITERATIONS):
-        toxic = np.where(np.isnan(labels), toxic, labels)
-        by_class = np.stack([1 - toxic, toxic]) * texts
-        parents = _correlation_forest(spoke, by_class, links)
-        parent_did = np.eye(2)[_parent_votes(spoke, parents)]
-        chances = np.einsum("cr,rjp->cjp", by_class, parent_did)
-        taken = np.einsum("cr,rjp->cjp", by_class, parent_did * spoke[:, :, None])
-        toxic_share = (by_class[1].sum() + 1) / (texts.sum() + 2)
-        model = LabelModel(float(toxic_share), parents, (taken + _ASSUMED_RATES[:, None, None]) / (chances + 1))
-        toxic = model.posterior(votes)
-    return model
+    def merit(model: LabelModel) -> tuple[int, float]:
+        likelihood = (model.likelihoods(votes) * [labels != 1, labels != 0]).sum(axis=0)
+        cost = np.count_nonzero(model.parents >= 0) * np.log(texts.sum() + 2)
+        return np.count_nonzero(model.is_reliable == trusted), texts @ np.log(likelihood) - cost
+
+    guess = _first_guess(votes, labels, texts)
+    trusted = maximise(guess, links=0).is_reliable
+    return max(map(converge, range(voter_count)), key=merit)
+
+
+def _first_guess(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The toxic share of the labelled texts with the same votes, and of one more that is judged by their number."""
+    _, alike = np.unique(votes, return_inverse=True)
+    toxic, labelled = (np.bincount(alike, texts * counted)[alike] for counted in (labels == 1, ~np.isnan(labels)))
+    return (toxic + 1 - _CLEAN_IF_SILENT * _CLEAN_PER_VOTE ** np.bitwise_count(votes)) / (labelled + 1)
+
+
+def _likeliest_model(spoke: np.ndarray, by_class: np.ndarray, links: int) -> LabelModel:
+    """For the expected number of texts in each class with each row's votes."""
+    parents = _correlation_forest(spoke, by_class, links)
+    parent_did = np.eye(2)[_parent_votes(spoke, parents)]
+    chances = np.einsum("cr,rjp->cjp", by_class, parent_did)
+    taken = np.einsum("cr,rjp->cjp", by_class, parent_did * spoke[:, :, None])
+    on_clean, on_toxic = taken.sum(axis=2)
+    return LabelModel(
+        toxic_share=float((by_class[1].sum() + 1) / (by_class.sum() + 2)),
+        parents=parents,
+        rates=(taken + _ASSUMED_RATES[:, None, None]) / (chances + 1),
+        accuracies=(on_toxic + 1) / (on_clean + on_toxic + 1),
+    )
 
 
 def _correlation_forest(spoke: np.ndarray, by_class: np.ndarray, links: int) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Rules of thumb that each call a text toxic or stay silent. None has to be good: the label model weighs them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +68,10 @@ class Voters:
     def with_lexicon(self, name: str, lexicon: Lexicon) -> "Voters":
         return replace(self, lexicons={**self.lexicons, name: lexicon})
 
+    def terms_of_those(self, chosen: Sequence[bool]) -> Lexicon:
+        """Like :attr:`all_terms`, for the voters that are ``chosen``, one flag for each of :attr:`names`."""
+        return replace(self, lexicons=dict(compress(self.lexicons.items(), chosen))).all_terms
+
     def vote(self, texts: pa.Array) -> pa.Array:
         """For each text a number whose bit ``i`` says that voter ``i`` calls it toxic."""
         *each, together = lexicon_intensities(texts, [*self.lexicons.values(), self.all_terms]).T

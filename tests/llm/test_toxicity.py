@@ -54,6 +54,16 @@ def test_without_labels_the_classifier_learns_what_accompanies_the_votes():
     assert (learnt.classifier.score(pa.array(unseen)).to_numpy() >= 0.7).tolist() == [True, True, False]
 
 
+def test_a_lexicon_that_the_labels_refute_is_not_held_against_a_text():
+    draw = random.Random(14)
+    kinds = draw.choices([(), ("garbage", "trash"), SLANG], [6, 2, 2], k=300)
+    texts = numbered(laced(draw, kind) for kind in kinds)
+    truth = [(doc_id, int(kind == SLANG)) for doc_id, kind in enumerate(kinds)]
+    learnt = train_toxicity_model(texts, labels(truth[:120]))
+    assert learnt.label_model.accuracies[learnt.voters.names.index("contempt")] < 0.1
+    assert values_of(score_toxicity(texts, learnt), "doc_id", "predicted") == truth
+
+
 def test_one_rude_word_does_not_condemn_a_long_text(model):
     assert model.classifier.score(pa.array([prose(random.Random(12), 3000) + " stupid"]))[0].as_py() < 0.1
 
