@@ -55,9 +55,10 @@ class WorkList:
         """The rows whose key is listed. A small list is broadcast, and the rows are then not shuffled at all."""
         if self._is_small:
             return self.prefilter(rows)
-        return splittable_join(self.prefilter(rows), self._keys.distinct(), self._keys.columns, "left_semi")
+        return splittable_join(rows, self._keys.distinct(), self._keys.columns, "left_semi")
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
-        """For rows that are joined on the keys anyway: like :meth:`restrict`, but only as far as that is cheap."""
-        near = rows.where(self._in_range)
-        return near.join(F.broadcast(self._keys), self._keys.columns, "left_semi") if self._is_small else near
+        """For rows that are joined on the keys anyway: like :meth:`restrict`, but only if that is cheap."""
+        if not self._is_small:
+            return rows
+        return rows.where(self._in_range).join(F.broadcast(self._keys), self._keys.columns, "left_semi")
