@@ -43,7 +43,7 @@ def sentences(words: str, longest: int):
     return st.lists(st.sampled_from(words.split()), max_size=longest).map(", ".join)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(sentences("a B c x", 25), min_size=1), st.lists(sentences("A b c", 8), max_size=5), st.integers(1, 5))
 def test_matches_agree_with_brute_force(texts, items, width):
     assert scan(texts, items, width) == [plain_findings(text, items, width) for text in texts]

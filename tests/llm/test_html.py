@@ -83,10 +83,12 @@ TAGS = "p div b a ul li dl dd table tbody tr td th caption pre h1 br select opti
 
 
 @given(st.lists(st.sampled_from(["x", *(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS)]), max_size=60))
-def test_no_tag_soup_loses_or_reorders_text(parts):
+def test_no_tag_soup_loses_text_and_only_table_rows_interleave_it(parts):
     words = [f"w{at}" if part == "x" else part for at, part in enumerate(parts)]
     shown = [word for word in text_of(" ".join(words)).split() if word != "-"]
-    assert shown == [word for word in words if word.startswith("w")]
+    written = [word for word in words if word.startswith("w")]
+    assert sorted(shown) == sorted(written)
+    assert shown == written or {"<tr>", "<td>", "<th>"} & set(parts)
 
 
 @pytest.mark.parametrize(

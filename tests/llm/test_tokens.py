@@ -48,7 +48,7 @@ def encoder(name: str) -> TokenEncoder:
     return TokenEncoder(definition(name))
 
 
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(texts)
 def test_counts_equal_the_librarys(batch):
     assert counter().count(pa.array(batch)).tolist() == [len(library_ids(BYTE_LEVEL, text)) for text in batch]
@@ -65,7 +65,7 @@ def test_a_tokenizer_of_another_kind_is_refused():
         TokenCounter(json.loads(definition(WORD_LEVEL)))
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(texts, st.sampled_from([BYTE_LEVEL, WORD_LEVEL]))
 def test_ids_equal_the_librarys(batch, name):
     ids, offsets = encoder(name).encode(pa.array(batch))
