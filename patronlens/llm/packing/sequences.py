@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from patronlens.llm.packing.differencing import Piece, fill_windows
-from patronlens.llm.support.tasks import Shared, prefer_small_arrow_batches, text_slices, whole_text
+from patronlens.llm.support.ragged import slices
+from patronlens.llm.support.tasks import SLICE_BYTES, Shared, prefer_small_arrow_batches, text_slices, whole_text
 from patronlens.llm.tokens.encoding import TOKEN_ID, TokenEncoder
 
 # Inputs in smaller partitions are coalesced, because each task leaves about one sequence's worth of padding.
@@ -62,7 +63,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, layout: SequenceFo
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in _pools(_tokenised(batches, encoder.value, layout.end_id), layout.pool_sequences * layout.capacity):
             windows = fill_windows([len(ids) for _, ids in pool], layout.capacity, layout.max_growth)
-            yield pa.RecordBatch.from_pylist([_sequence(window, pool, layout) for window in windows], _SEQUENCE)
+            for part in slices([layout.capacity * TOKEN_ID.itemsize] * len(windows), SLICE_BYTES):
+                yield pa.RecordBatch.from_pylist([_sequence(each, pool, layout) for each in windows[part]], _SEQUENCE)
+            pool.clear()
 
     prefer_small_arrow_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
@@ -84,6 +87,7 @@ def _tokenised(batches: Iterator[pa.RecordBatch], encoder: TokenEncoder, end_id:
     for batch in batches:
         for part in text_slices(batch["text"]):
             ids, offsets = encoder.encode(batch["text"][part])
+            pa.default_memory_pool().release_unused()
             ended = np.insert(ids, offsets[1:], end_id)
             yield from zip(batch["doc_id"][part].to_pylist(), np.split(ended, (offsets + np.arange(len(offsets)))[1:]))
 

@@ -29,12 +29,12 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def prefer_small_arrow_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python four slices at a time, unless the session has chosen a size.
+    """Have Spark send texts to Python less than a slice at a time, unless the session has chosen a size.
 
     Its own limit of 64 MB is held twice per task, outside the heap, and makes the kernels no faster.
     """
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, 4 * SLICE_BYTES)
+        spark.conf.set(_ARROW_BATCH_BYTES, SLICE_BYTES * 3 // 4)
 
 
 def map_texts(kernel: Callable[..., pa.Array], result_type: str, text: ColumnOrName, *more: Column) -> Column:
@@ -44,7 +44,9 @@ def map_texts(kernel: Callable[..., pa.Array], result_type: str, text: ColumnOrN
     """
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in text_slices(columns[0])])
+        results = [kernel(*(column[part] for column in columns)) for part in text_slices(columns[0])]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     prefer_small_arrow_batches(SparkSession.active())
     return F.arrow_udf(in_slices, result_type)(whole_text(text), *more)
