@@ -41,9 +41,10 @@ def balance(sizes: Sequence[int], count: int) -> list[list[int]]:
 def fill_windows(lengths: Sequence[int], capacity: int, max_growth: float) -> list[list[Piece]]:
     """Windows of at most ``capacity`` that hold every unit of every item once.
 
-    A long item first fills whole windows. The remainders are balanced over the fewest windows that could hold them,
-    and the count rises whenever a window exceeds the capacity. Remainders that stay too coarse even for a share
-    ``max_growth`` more windows, as when all are just over half a window, are cut where they overflow.
+    A long item first fills whole windows. The remainders are balanced over the fewest windows that could hold them.
+    Windows within the capacity are settled, and the others are balanced again, their count raised by their excess.
+    Remainders that stay too coarse even for a share ``max_growth`` more windows, as when all are just over half a
+    window, are cut where they overflow.
     """
     whole, remainders = [], []
     for item, length in enumerate(lengths):
@@ -51,17 +52,20 @@ def fill_windows(lengths: Sequence[int], capacity: int, max_growth: float) -> li
         whole += ([Piece(item, start, capacity)] for start in range(0, length - rest, capacity))
         if rest:
             remainders.append(Piece(item, length - rest, rest))
-    sizes = [piece.length for piece in remainders]
-    count = ceil(sum(sizes) / capacity)
+    count = ceil(_load(remainders) / capacity)
     most = ceil(count * (1 + max_growth))
+    settled = []
     while True:
-        windows = [[remainders[at] for at in sorted(chosen)] for chosen in balance(sizes, count)]
-        heaviest = max(map(_load, windows), default=0)
-        if heaviest <= capacity:
-            return whole + windows
-        if count == most:
-            return whole + _level(windows, capacity)
-        count = min(most, ceil(count * heaviest / capacity))
+        overfull = []
+        for chosen in balance([piece.length for piece in remainders], count):
+            window = sorted(remainders[at] for at in chosen)
+            (overfull if _load(window) > capacity else settled).append(window)
+        if not overfull:
+            return whole + settled
+        if len(settled) + len(overfull) >= most:
+            return whole + _level(settled + overfull, capacity)
+        remainders = [piece for window in overfull for piece in window]
+        count = min(most - len(settled), ceil(_load(remainders) / capacity))
 
 
 def _level(windows: list[list[Piece]], capacity: int) -> list[list[Piece]]:

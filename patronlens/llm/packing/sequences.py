@@ -1,7 +1,7 @@
 """Training sequences from documents, in one scan and without a shuffle.
 
 Each task tokenises its documents and packs them a pool at a time. A pool fills about a thousand sequences, which is
-little enough to hold in memory, and enough to leave under 2% empty without cutting any document that fits a sequence.
+little enough to hold in memory, and enough to leave under 1% empty without cutting any document that fits a sequence.
 """
 
 from collections.abc import Iterator

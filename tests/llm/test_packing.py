@@ -33,6 +33,14 @@ def test_the_window_count_rises_when_capacity_is_exceeded():
     assert [len(window) for window in fill_windows([6, 6, 6], 10, 0.02)] == [1, 1, 1]
 
 
+def test_only_overfull_windows_are_balanced_again_so_little_stays_empty():
+    draw = random.Random(3)
+    lengths = [1 + int(draw.lognormvariate(6.5, 1)) for _ in range(4000)]
+    windows = fill_windows(lengths, 4096, 0.03)
+    assert sum(lengths) / (4096 * len(windows)) > 0.992
+    assert sum(map(len, windows)) == sum(-(-length // 4096) for length in lengths)
+
+
 def test_lengths_that_no_count_suits_are_cut_instead_of_padded():
     assert len(fill_windows([51] * 200, 100, 0.02)) <= 105
 
