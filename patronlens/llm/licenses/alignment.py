@@ -1,28 +1,38 @@
-"""Local alignment of a template with a text (Smith and Waterman, 1981), within a band of diagonals."""
+"""Local alignment of a template with a text (Smith and Waterman, 1981), within a band of diagonals.
 
+An added or removed section shifts the rest out of the band, so the parts on either side are chained afterwards.
+"""
+
+from collections.abc import Iterable, Iterator
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
-_MATCH, _MISMATCH, _GAP = 2, 1, 1
+_MATCH, _MISMATCH, _GAP, _JUMP = 2, 1, 1, 16
+_MIN_PART_WORDS = 16
 
 
 class Alignment(NamedTuple):
-    """So many template words are ``matched`` within the text's words ``first:end``."""
+    """The ascending positions of the equal words that are paired."""
 
     score: int
-    matched: int
-    first: int
-    end: int
+    in_template: np.ndarray
+    in_text: np.ndarray
+
+    @property
+    def matched(self) -> int:
+        return len(self.in_text)
 
 
-def align(template: np.ndarray, text: np.ndarray, lowest: int, highest: int) -> Alignment:
+def align(template: np.ndarray, text: np.ndarray, lowest: int, highest: int, part: slice = slice(None)) -> Alignment:
     """The best alignment that pairs template word ``i`` only with text words ``i + lowest`` to ``i + highest``.
 
-    Template words are non-negative numbers. The work is the template's length times the band's width.
+    Template words are non-negative numbers. The work is the length of the template's ``part`` times the band's width.
     """
     width = highest - lowest + 1
-    at = np.arange(len(template))[:, None] + np.arange(lowest, highest + 1)
+    positions, template = np.arange(len(template))[part], template[part]
+    at = positions[:, None] + np.arange(lowest, highest + 1)
     equal = (at >= 0) & (at < len(text)) & (text.take(at, mode="clip") == template[:, None])
     reward = np.where(equal, _MATCH, -_MISMATCH)
     gaps = np.arange(width) * _GAP
@@ -38,9 +48,32 @@ def align(template: np.ndarray, text: np.ndarray, lowest: int, highest: int) ->
         if score == scores[row - 1, column] + reward[row - 1, column]:
             row -= 1
             if equal[row, column]:
-                matches.append(int(at[row, column]))
+                matches.append((positions[row], at[row, column]))
         elif score == scores[row - 1, column + 1] - _GAP:
             row, column = row - 1, column + 1
         else:
             column -= 1
-    return Alignment(best, len(matches), min(matches, default=0), max(matches, default=-1) + 1)
+    return Alignment(best, *np.array(matches[::-1], dtype=np.int64).reshape(-1, 2).T)
+
+
+def chain(parts: Iterable[Alignment], max_gap: int) -> Iterator[Alignment]:
+    """For each part of one template, the best chain that ends with it and skips at most ``max_gap`` words at a time."""
+    within_reach = []
+    for part in sorted((part for part in parts if part.matched), key=lambda part: part.in_text[0]):
+        within_reach = [earlier for earlier in within_reach if part.in_text[0] - earlier.in_text[-1] <= max_gap]
+        best = max([part, *(_continued(earlier, part) for earlier in within_reach)], key=attrgetter("score"))
+        if best.matched >= _MIN_PART_WORDS:
+            within_reach.append(best)
+        yield best
+
+
+def _continued(earlier: Alignment, part: Alignment) -> Alignment:
+    """Both as one if enough of ``part`` comes later in the template and in the text, or else ``part`` alone."""
+    later = (part.in_template > earlier.in_template[-1]) & (part.in_text > earlier.in_text[-1])
+    if np.count_nonzero(later) < _MIN_PART_WORDS:
+        return part
+    return Alignment(
+        earlier.score + part.score - _MATCH * np.count_nonzero(~later) - _JUMP,
+        np.concatenate([earlier.in_template, part.in_template[later]]),
+        np.concatenate([earlier.in_text, part.in_text[later]]),
+    )

@@ -1,6 +1,7 @@
-"""The templates that a scan looks for: the wording of common licenses and notices, and one-line statements."""
+"""The templates that a scan looks for: short licenses and notices, the titles of long ones, and one-line statements."""
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import NamedTuple
 
 
@@ -21,6 +22,7 @@ _NAMES = {
     "BSL-1.0": ("Boost Software License Version 1.0",),
     "CC0-1.0": ("CC0 1.0", "Creative Commons Zero"),
     "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v. 2.0"),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2",),
     "GFDL-1.3": ("GNU Free Documentation License Version 1.3",),
     "GPL-2.0": ("GNU General Public License version 2", "GNU General Public License v2", "GPLv2"),
     "GPL-3.0": ("GNU General Public License version 3", "GNU General Public License v3", "GPLv3"),
@@ -28,12 +30,33 @@ _NAMES = {
     "LGPL-2.1": ("GNU Lesser General Public License version 2.1", "LGPLv2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License version 3", "LGPLv3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License Version 1.1", "Mozilla Public License 1.1"),
     "MPL-2.0": ("Mozilla Public License Version 2.0", "Mozilla Public License 2.0"),
     "Unlicense": ("Unlicense",),
     "Zlib": ("zlib License",),
 }
 _LEAD_INS = ("available under", "licensed under", "released under", "under a", "under the", "under the terms of the")
 
+# The words with which the full text of each long license opens.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "Artistic-1.0": "The Artistic License. Preamble. The intent of this document",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "EPL-2.0": "Eclipse Public License - v 2.0. The accompanying program",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1. 1. Definitions",
+    "MPL-2.0": "Mozilla Public License, Version 2.0. 1. Definitions",
+}
+
 # The Creative Commons conditions by their abbreviations, and the versions in use.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -48,8 +71,10 @@ _CREATIVE_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 # The GNU licenses share one notice, apart from their name and version.
 _GNU_LICENSES = {
     "AGPL-3.0": ("Affero General", "3"),
+    "GPL-1.0": ("General", "1"),
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
 }
@@ -60,19 +85,25 @@ the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
 details."""
 
 
+def read_templates(folder: Traversable) -> list[Template]:
+    """The wording in each ``<license>.txt`` of a folder, such as the full texts of the SPDX license list."""
+    return sorted(
+        Template(file.name.removesuffix(".txt"), "wording", file.read_text(encoding="utf-8"))
+        for file in folder.iterdir()
+        if file.name.endswith(".txt")
+    )
+
+
 def standard_templates() -> list[Template]:
-    wordings = {
-        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
-        for file in (files(__package__) / "templates").iterdir()
-    }
-    wordings |= {license: _GNU_NOTICE.format(*title) for license, title in _GNU_LICENSES.items()}
     names = _NAMES | {
         f"CC-{short}-{version}": (f"CC {short} {version}", f"Creative Commons {long} {version}")
         for short, long in _CREATIVE_COMMONS.items()
         for version in _CREATIVE_COMMONS_VERSIONS
     }
     return [
-        *(Template(license, "wording", text) for license, text in sorted(wordings.items())),
+        *read_templates(files(__package__) / "templates"),
+        *(Template(license, "wording", _GNU_NOTICE.format(*name)) for license, name in _GNU_LICENSES.items()),
+        *(Template(license, "title", title) for license, title in _TITLES.items()),
         *(Template(license, "tag", f"SPDX-License-Identifier: {license}") for license in names),
         *(
             Template(license, "statement", f"{lead_in} {name}")

@@ -17,18 +17,24 @@ from patronlens.llm.support.ragged import owners_at, positions_in, scramble
 
 GRAM_WORDS = 3
 WINDOW = 4
-# How many words a match may gain or lose against its template. Short templates get a quarter of their length.
+# How many words one alignment may gain or lose against its template. Short templates get a quarter of their length.
 MAX_DRIFT = 48
+# A text needs this share of a template's fingerprints. A place in it needs as many, or else a passage: so many
+# fingerprints, so close to each other, that scattered stock phrases do not make one.
 _MIN_SHARED_FINGERPRINTS = 0.15
+_PASSAGE_FINGERPRINTS, _PASSAGE_GAP_WORDS = 8, 16
+# How far beyond the shared fingerprints the template is aligned.
+_REACH_WORDS = 128
 
 
 class Candidate(NamedTuple):
-    """A template that may begin between the words ``lowest`` and ``highest`` of a text."""
+    """A ``part`` of a template that lies in a text as if the whole began at a word from ``lowest`` to ``highest``."""
 
     text: int
     template: int
     lowest: int
     highest: int
+    part: slice
 
 
 class FingerprintIndex:
@@ -50,7 +56,7 @@ class FingerprintIndex:
         self._postings = [postings[fingerprint] for fingerprint in self._fingerprints.tolist()]
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[Candidate]:
-        """In order of the texts, the places where enough of a template's fingerprints agree on its beginning.
+        """By text and then by template, the places where enough fingerprints agree on the template's beginning.
 
         Words that no template has are given as -1.
         """
@@ -64,10 +70,17 @@ class FingerprintIndex:
                 for template, position in self._postings[fingerprint]:
                     beginnings[template].append((word - position, position))
             for template, implied in beginnings.items():
-                drift = self._drift[template]
-                for cluster in _clusters(sorted(implied), drift):
-                    if len({position for _, position in cluster}) >= self._needed[template]:
-                        yield Candidate(text, template, cluster[0][0] - drift, cluster[-1][0] + drift)
+                yield from self._places(text, template, implied)
+
+    def _places(self, text: int, template: int, implied: list[tuple[int, int]]) -> Iterator[Candidate]:
+        drift, needed = self._drift[template], self._needed[template]
+        if len({position for _, position in implied}) < needed:
+            return
+        for cluster in _clusters(sorted(implied), drift):
+            shared = sorted({position for _, position in cluster})
+            for passage in [shared] if len(shared) >= needed else _passages(shared):
+                part = slice(max(0, passage[0] - _REACH_WORDS), passage[-1] + _REACH_WORDS)
+                yield Candidate(text, template, cluster[0][0] - drift, cluster[-1][0] + drift, part)
 
 
 def winnow(hashes: np.ndarray) -> np.ndarray:
@@ -92,3 +105,8 @@ def _clusters(implied: list[tuple[int, int]], drift: int) -> list[list[tuple[int
             clusters.append([])
         clusters[-1].append((beginning, position))
     return clusters
+
+
+def _passages(positions: list[int]) -> list[np.ndarray]:
+    runs = np.split(np.array(positions), 1 + np.flatnonzero(np.diff(positions) > _PASSAGE_GAP_WORDS))
+    return [run for run in runs if len(run) >= _PASSAGE_FINGERPRINTS]

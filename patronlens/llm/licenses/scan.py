@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from patronlens.llm.licenses.alignment import Alignment, align
+from patronlens.llm.licenses.alignment import Alignment, align, chain
 from patronlens.llm.licenses.catalog import Template, standard_templates
 from patronlens.llm.licenses.index import Candidate, FingerprintIndex
 from patronlens.llm.support.ragged import to_lists
@@ -32,8 +32,9 @@ def scan_licenses(
 
     A match has the template's ``license`` and ``kind``, the number and share (``coverage``) of the template's words
     that it matched, and its characters ``start:end``, counted from 0. ASCII case and punctuation, line breaks and the
-    spelling "licence" make no difference. Of matches that overlap by more than half, the best aligned one is reported;
-    on a tie, that of the shorter template, then of the earlier one.
+    spelling "licence" make no difference. A match goes on across removed sections, and across added ones up to the
+    template's own length. Of matches that share more than half their words, the best aligned one is reported; on a
+    tie, that of the shorter template, then of the earlier one.
 
     Texts of any length are read whole; null and empty ones have no matches. Null ids and repeated rows are scanned
     like any others, an empty table gives no rows, and other columns are ignored.
@@ -64,7 +65,7 @@ class LicenseScanner:
         for text, candidates in groupby(self._index.candidates(numbers, words.offsets), attrgetter("text")):
             origin, end = words.offsets[text : text + 2]
             for match, template in self._best_matches(numbers[origin:end], candidates):
-                found.append((text, origin + match.first, origin + match.end, template, match.matched))
+                found.append((text, origin + match.in_text[0], origin + match.in_text[-1] + 1, template, match.matched))
         text, first, end, template, matched = np.array(sorted(found), dtype=np.int64).reshape(-1, 5).T
         described = [self._licenses.take(template), self._kinds.take(template), matched / self._lengths[template]]
         matches = pa.StructArray.from_arrays(
@@ -74,15 +75,15 @@ class LicenseScanner:
         return to_lists(matches, text, len(texts))
 
     def _best_matches(self, text: np.ndarray, candidates: Iterable[Candidate]) -> Iterator[tuple[Alignment, int]]:
-        ranked = []
-        for _, template, lowest, highest in candidates:
-            match = align(self._templates[template], text, lowest, highest)
-            if match.matched >= self._needed[template]:
-                ranked.append((-match.score, self._lengths[template], template, match))
+        found = []
+        for template, places in groupby(candidates, attrgetter("template")):
+            words = self._templates[template]
+            parts = (align(words, text, place.lowest, place.highest, place.part) for place in places)
+            found += ((each, template) for each in chain(parts, len(words)) if each.matched >= self._needed[template])
         claimed = np.zeros(len(text), dtype=bool)
-        for *_, template, match in sorted(ranked):
-            if claimed[match.first : match.end].mean() <= 0.5:
-                claimed[match.first : match.end] = True
+        for match, template in sorted(found, key=lambda each: (-each[0].score, self._lengths[each[1]], each[1])):
+            if claimed[match.in_text].mean() <= 0.5:
+                claimed[match.in_text] = True
                 yield match, template
 
     def _numbers(self, words: Words) -> np.ndarray:

@@ -1,9 +1,12 @@
 """Each corpus operator applied to a whole table of a folder, with its standard settings.
 
 The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``. Tokenizer files lie in
-``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
+``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names. License texts in
+``template_dir`` are looked for beside the standard ones.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from patronlens.llm.dedup.exact import exact_duplicates, normalised_text
 from patronlens.llm.dedup.simhash import near_duplicates
 from patronlens.llm.html_text.extraction import extract_text
 from patronlens.llm.language_model.scoring import score_documents
+from patronlens.llm.licenses.catalog import read_templates, standard_templates
 from patronlens.llm.licenses.scan import scan_licenses
 from patronlens.llm.packing.sequences import pack_documents, piece_manifest
 from patronlens.llm.queries import settings
@@ -56,9 +60,11 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def license_scan(spark: SparkSession, data_dir: str, *, template_dir: str | None = None) -> DataFrame:
     """Each license found in a document, with its coverage and span. A document without any has one row of nulls."""
-    return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", F.inline_outer("matches"))
+    templates = standard_templates() + (read_templates(Path(template_dir)) if template_dir else [])
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"), templates)
+    return scanned.select("doc_id", F.inline_outer("matches"))
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from patronlens.llm.licenses.alignment import align
-from patronlens.llm.licenses.catalog import Template, standard_templates
+from patronlens.llm.licenses.catalog import Template, read_templates, standard_templates
 from patronlens.llm.licenses.index import WINDOW, winnow
 from patronlens.llm.licenses.scan import MIN_COVERAGE, LicenseScanner, scan_licenses
 from tests.llm.corpora import odd_documents, prose
@@ -47,6 +47,32 @@ def test_an_edited_license_reports_what_is_left_of_it():
     assert match["coverage"] == pytest.approx(1 - 20 / 163, abs=0.01)
 
 
+def test_a_match_goes_on_across_an_added_section_which_is_scanned_too():
+    words = WORDINGS["MIT"].split()
+    text = " ".join([*words[:80], FILLER, "All rights reserved.", *words[80:]])
+    whole, added = matches(text)
+    assert (whole["license"], whole["coverage"], whole["start"], whole["end"]) == ("MIT", 1, 0, len(text) - 1)
+    assert added["license"] == "all-rights-reserved"
+
+
+def test_consecutive_copies_are_not_chained():
+    assert [match["coverage"] for match in matches(WORDINGS["MIT"] * 3)] == [1, 1, 1]
+
+
+def test_a_long_license_from_a_folder_is_measured_across_removed_and_added_sections(tmp_path):
+    words = [f"clause{number}" for number in range(3000)]
+    (tmp_path / "Made-Up-1.0.txt").write_text(" ".join(words))
+    (tmp_path / "notes.md").write_text("no license")
+    text = " ".join([*words[:900], *words[1200:2000], FILLER, FILLER, *words[2000:]])
+    (match,) = LicenseScanner(read_templates(tmp_path), MIN_COVERAGE).scan(pa.array([text]))[0].as_py()
+    assert (match["license"], match["coverage"], match["start"], match["end"]) == ("Made-Up-1.0", 0.9, 0, len(text))
+
+
+def test_a_long_license_is_known_by_its_title():
+    opening = "      GNU LESSER GENERAL PUBLIC LICENSE\n          Version 3, 29 June 2007\n\n"
+    assert [(match["license"], match["kind"]) for match in matches(opening + FILLER)] == [("LGPL-3.0", "title")]
+
+
 @pytest.mark.parametrize(
     "text", ["under the GNU General Public License version 1", "the rights of all are reserved", WORDINGS["MIT"][:200]]
 )
