@@ -14,9 +14,9 @@ _PAGE = pa.struct([("title", pa.string()), ("text", pa.string())])
 def extract_text(pages: DataFrame) -> DataFrame:
     """For every row: ``page_id``, and the ``title`` and all visible ``text`` of its ``html``.
 
-    Omitted tags are implied as a browser would. Scripts, styles, comments, fallback content and what attributes or
-    inline styles hide are left out; style sheets are not applied, and folded ``details`` count as visible. Menus and
-    footers are visible, so they stay. Blocks keep their spacing, lists their markers and tables their columns.
+    Omitted tags are implied as a browser would. Scripts, styles, comments, fallback content and what attributes or the
+    page's own styles hide are left out; linked sheets are not fetched, and folded ``details`` count as visible. Menus
+    and footers are visible, so they stay. Blocks keep their spacing, lists their markers and tables their columns.
 
     Pages of any length and depth are read whole. Null and empty markup gives an empty text and a null title. Null ids
     and repeated rows are handled like any others, an empty table gives no rows, and other columns are ignored.

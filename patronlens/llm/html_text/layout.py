@@ -3,9 +3,10 @@
 import re
 import unicodedata
 from itertools import accumulate
+from string import ascii_lowercase
 from typing import NamedTuple
 
-from patronlens.llm.html_text.tree import BLOCKS, CELLS, LISTS, ROW_GROUPS, SPACED, Element
+from patronlens.llm.html_text.tree import CELLS, LISTS, SPACED, Element
 
 # Cells beyond these are written in full but push their neighbours on, so that padding cannot dwarf the text.
 MAX_ALIGNED_COLUMNS = 32
@@ -15,6 +16,9 @@ _GUTTER = 2
 _INDENTS = {"blockquote": "    ", "dd": "    "}
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
+# The Roman numerals for 0 to 9, and the letters that take the place of theirs in thousands, hundreds, tens and ones.
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN_PLACES = [str.maketrans("ivx", letters) for letters in ("mmm", "cdm", "xlc", "ivx")]
 
 
 def render(root: Element) -> str:
@@ -63,7 +67,7 @@ class _Flow:
             elif child.tag == "tr":
                 self._end_line()
                 self._rows.append(_cells(child))
-            elif child.tag in BLOCKS and child.tag not in ROW_GROUPS:
+            elif child.is_block:
                 self._add_block(child)
             else:
                 self._add_children(child)
@@ -102,7 +106,7 @@ class _Flow:
             items = sum(isinstance(child, Element) and child.tag == "li" for child in self._block.children)
             self._item_number = _number(self._block, "start", 1 if self._step > 0 else items) - self._step
         self._item_number = _number(item, "value", self._item_number + self._step)
-        return f"{self._item_number}. "
+        return _numeral(self._item_number, item.attributes.get("type") or self._block.attributes.get("type")) + ". "
 
     def _leave_gap(self) -> None:
         if self._lines[-1:] != [""]:
@@ -123,6 +127,19 @@ class _Flow:
             self._rows = []
 
 
+def _numeral(number: int, kind: str | None) -> str:
+    """An item's number in letters or Roman numerals if the list asks for those and they can express it."""
+    if kind in ("a", "A") and number > 0:
+        before, last = divmod(number - 1, len(ascii_lowercase))
+        numeral = (_numeral(before, "a") if before else "") + ascii_lowercase[last]
+    elif kind in ("i", "I") and 0 < number < 4000:
+        digits = (_ROMAN_DIGITS[int(digit)] for digit in f"{number:04}")
+        numeral = "".join(map(str.translate, digits, _ROMAN_PLACES))
+    else:
+        return str(number)
+    return numeral.upper() if kind.isupper() else numeral
+
+
 def _cells(row: Element) -> list[_Cell]:
     """Visible content that strays between a row's cells gets a cell of its own."""
     cells = []

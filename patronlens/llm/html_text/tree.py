@@ -4,6 +4,9 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
+
+from patronlens.llm.html_text.styles import StyleSheet
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -28,6 +31,7 @@ _NEVER_SHOWN = _tags(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video"
 )
 _RAW_TEXT = _tags("iframe noembed noframes noscript script style textarea title xmp")
+_BLOCK_DISPLAYS = ("block", "flex", "flow-root", "grid", "list-item", "table")
 # Whatever belongs in the head is never shown wherever it stands, so these need no place in the tree.
 _IMPLIED = _tags("body head html")
 
@@ -60,7 +64,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""", re.ASCII)
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
+_STYLE_START = re.compile("<style", re.ASCII | re.IGNORECASE)
 # Python refuses to read thousands of digits as a number, and eight already name no character.
 _SURPLUS_DIGITS = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -74,13 +78,15 @@ class Element:
     displayed: bool = True
     visible: bool = True
     preformatted: bool = False
+    is_block: bool = False
     children: list["Element | str"] = field(default_factory=list)
 
 
 def parse(markup: str) -> tuple[str | None, Element]:
     """The page's first title, and its visible content."""
-    builder = _TreeBuilder()
-    for text, tag in _tokens(markup.replace("\r\n", "\n").replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")):
+    markup = markup.replace("\r\n", "\n").replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")
+    builder = _TreeBuilder(_style_sheet(markup))
+    for text, tag in _tokens(markup):
         if text:
             builder.add_text(text)
         if tag and tag["slash"]:
@@ -90,6 +96,18 @@ def parse(markup: str) -> tuple[str | None, Element]:
     return builder.title, builder.open[0]
 
 
+def _style_sheet(markup: str) -> StyleSheet:
+    """All ``style`` elements of the page as one, since a rule also applies to what precedes it."""
+    sheet = StyleSheet()
+    last = max((found.start() for found in _STYLE_START.finditer(markup)), default=0)
+    for (_, tag), (text, _) in pairwise(_tokens(markup)):
+        if tag and not tag["slash"] and tag["tag"].lower() == "style":
+            sheet.add(text, conditional=_attributes(tag["attributes"]).get("media", "") not in ("", "all", "screen"))
+        if tag and tag.start() >= last:
+            break
+    return sheet
+
+
 def _tokens(markup: str) -> Iterator[tuple[str, re.Match | None]]:
     """Each stretch of text with the tag that follows it, if any."""
     text_start = search_start = 0
@@ -108,7 +126,8 @@ def _closes_itself(attributes: str) -> bool:
 
 
 class _TreeBuilder:
-    def __init__(self):
+    def __init__(self, sheet: StyleSheet):
+        self._sheet = sheet
         self.title: str | None = None
         self.open = [Element("body")]
 
@@ -130,7 +149,7 @@ class _TreeBuilder:
             self._end_all(*_ENDS[tag])
         if tag in CELLS and not self._find({"tr"}, _TABLE_SCOPE):
             self.start("tr")
-        element = _styled(tag, attributes, self.open[-1])
+        element = _styled(tag, _attributes(attributes), self.open[-1], self._sheet)
         if tag in _VOID or _closes_itself(attributes):
             self._attach(element)
         elif self._make_room(element):
@@ -147,7 +166,7 @@ class _TreeBuilder:
         depth = self._find(HEADINGS if tag in HEADINGS else {tag}, scope)
         if not depth:
             if tag in ("p", "br"):
-                self._attach(_styled(tag, "", self.open[-1]))
+                self._attach(_styled(tag, {}, self.open[-1], self._sheet))
         elif tag in BLOCKS or not self.open[depth].displayed or not self._find(_SECTIONS, {tag}):
             del self.open[depth:]
         else:
@@ -181,9 +200,12 @@ class _TreeBuilder:
         return 0
 
 
-def _styled(tag: str, attribute_text: str, parent: Element) -> Element:
-    attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attribute_text))}
-    style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _styled(tag: str, attributes: dict[str, str], parent: Element, sheet: StyleSheet) -> Element:
+    style = sheet.style_of(tag, attributes)
     hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     display = style.get("display", "none" if hidden else "")
     visibility = style.get("visibility")
@@ -193,4 +215,5 @@ def _styled(tag: str, attribute_text: str, parent: Element) -> Element:
         displayed=parent.displayed and tag not in _NEVER_SHOWN and display != "none",
         visible=visibility == "visible" or (parent.visible and visibility not in ("hidden", "collapse")),
         preformatted=parent.preformatted or tag in _PREFORMATTED or style.get("white-space") in ("pre", "pre-wrap"),
+        is_block=tag not in ROW_GROUPS and (tag in BLOCKS or display in _BLOCK_DISPLAYS),
     )

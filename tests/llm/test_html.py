@@ -26,6 +26,8 @@ def text_of(markup: str) -> str:
         ("<pre>\n  a\n\n   <i>b</i></pre>c", "  a\n\n   b\n\nc"),
         ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>", "- a\n  9. b\n     c\n  10. d\n- e"),
         ("<ol reversed><li>a<li>b<li value=7>c</ol>", "3. a\n2. b\n7. c"),
+        ("<ol type=a start=26><li>x<li>y<li type=I value=1994>z<li value=0>o", "z. x\naa. y\nMCMXCIV. z\n0. o"),
+        ("a<span style='display:block'>b</span>c", "a\nb\nc"),
         ("<dl><dt>term<dd>sense<dt>next</dl><blockquote>said</blockquote>", "term\n    sense\nnext\n\n    said"),
         ("<a title='a > b' href=/x/>link</a>, <A HREF=\"y\">more", "link, more"),
     ],
@@ -56,6 +58,38 @@ def test_visibility_can_be_switched_back_on():
     assert text_of("<p style='visibility:hidden'>x<b style='visibility:visible'>seen</b>") == "seen"
 
 
+@pytest.mark.parametrize(
+    ("css", "shown"),
+    [
+        (".tab { display: none }", "c"),
+        (".tab.open { display: inline } .tab { display: none }", "b c"),
+        ("#first, I { display: none } .tab { display: inline }", "b c"),
+        ("i { display: none !important }", "a b"),
+        ("@import 'x'; b { visibility: hidden } /* .open { display: none } */ .open { visibility: visible }", "b c"),
+        ("@media print { .tab { display: none } } nav .tab, .tab[x], .tab:empty, .TAB { display: none }", "a b c"),
+        (".tab { display: none } @media (min-width: 9em) { .open { display: block } }", "b c"),
+        (".tab { display: none } p > #first, p:hover .open { display: block }", "a c"),
+        ("} b { display: block", "a\nb\nc"),
+    ],
+)
+def test_style_sheets_hide_only_what_they_certainly_hide(css, shown):
+    body = "<p><b id=first class=tab>a</b> <b class='open tab'>b</b> <i style='display:inline'>c</i></p>"
+    assert text_of(f"<style>{css}</style>{body}") == text_of(f"{body}<STYLE>{css}</STYLE>") == shown
+
+
+@pytest.mark.parametrize("sheet", ["<style media=print>{}</style>", "<!--<style>{}--><noscript><style>{}</noscript>"])
+def test_style_sheets_that_are_not_in_force_hide_nothing(sheet):
+    assert text_of(sheet.replace("{}", "p { display: none }") + "<p>seen") == "seen"
+
+
+def test_many_rules_and_many_elements_are_matched_in_time():
+    css = "".join(f".a.b{number} {{ display: none }}" for number in range(0, 20_000, 2))
+    body = "".join(f"<p class='a b{number}'>x" for number in range(20_000))
+    started = time.perf_counter()
+    assert text_of(f"<style>{css}{'{ ' * 20_000}</style>{body}").count("x") == 10_000
+    assert time.perf_counter() - started < 10
+
+
 def test_table_cells_line_up_around_spans_and_wide_characters():
     markup = """<table><caption>Stock</caption>
         <thead><th>Item<th>Size<th>Left
