@@ -38,8 +38,16 @@ def current_value(metric_name: str) -> Column:
 
 
 def metric_columns(counters: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per profile with a column for each named metric. Picks versions and pivots in one shuffle."""
-    return aggregate(counters, PROFILE, *(current_value(name).alias(name) for name in names))
+    """One row per profile with a column for the current value of each named metric.
+
+    Ties are settled first, while all other metrics shrink to one row per profile. That leaves two aggregations of plain
+    numbers, which Spark hashes, where :func:`current_value` would have it sort every version.
+    """
+    wanted = F.col("metric_name").isin(*names)
+    version = [F.when(wanted, F.col(column)).alias(column) for column in ("metric_name", "computed_at")]
+    untied = counters.groupBy(*PROFILE, *version).agg(F.max("metric_value").alias("metric_value"))
+    times = {name: F.when(F.col("metric_name") == name, F.col("computed_at")) for name in names}
+    return untied.groupBy(*PROFILE).agg(*(F.max_by("metric_value", time).alias(name) for name, time in times.items()))
 
 
 def metric_maps(counters: DataFrame) -> DataFrame:

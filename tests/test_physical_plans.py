@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from patronlens.operators.features import from_counters
 from patronlens.queries.catalog import all_queries
+from patronlens.queries.inputs import Inputs
 from tests.support import physical_plan, sample_data
 
 QUERIES = all_queries()
@@ -67,6 +69,11 @@ def test_a_lookup_of_one_customer_reaches_every_scan(plan_of, name):
     assert plan.count("EqualTo(customer_id,c)") == plan.count("FileScan")
 
 
+def test_features_come_from_one_scan_of_the_counters_without_sorting_them(spark):
+    plan = physical_plan(from_counters(Inputs(spark, sample_data("sf0.001")).counters()))
+    assert (plan.count("FileScan"), plan.count("Sort")) == (1, 0)
+
+
 def test_stored_features_are_parsed_once_for_all_arms(plan_of):
     assert plan_of("greedy_decisions").count("RLIKE") == 8
 
