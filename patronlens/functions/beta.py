@@ -24,6 +24,9 @@ _LEAD_STEPS = 1024
 _ROWS_IN_CACHE = 512
 _CDF_POINTS = 4001
 
+# The integration cannot tell a smaller chance of winning from none.
+SMALLEST_CHANCE = 0.5 / _DRAW_STEPS
+
 
 def beta_draws(seeds: Column, shapes: Shapes) -> Column:
     """An array with one draw per (alpha, beta) in ``shapes``, from an array of as many bigint seeds.

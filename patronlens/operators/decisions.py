@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.domain import DISCOUNT_ARMS, MODEL_FEATURES, PROFILE
-from patronlens.functions.beta import beta_draws, win_probabilities
+from patronlens.functions.beta import SMALLEST_CHANCE, beta_draws, win_probabilities
 from patronlens.functions.columns import evaluate_once
 from patronlens.functions.times import instant
 from patronlens.operators.arms import Arm
@@ -99,6 +99,13 @@ def chosen_linear_score() -> Column:
     return F.get(chosen, 0)["linear_score"].alias("linear_score")
 
 
+def chosen_probability(arms: Sequence[Arm]) -> Column:
+    """The chance that the arm of a decision sampled from ``arms`` had. It was chosen, so that is never 0."""
+    position = F.array_position(F.lit([arm.name for arm in arms]), F.col("arm_chosen")).cast("int") - 1
+    chances = win_probabilities(F.col("reasoning.linear_score"), _shapes(arms))
+    return F.greatest(chances[position], F.lit(SMALLEST_CHANCE))
+
+
 def choice_probabilities(candidates: DataFrame, arms: Sequence[Arm]) -> DataFrame:
     """For each profile and arm, the chance that Thompson sampling picks it, by numerical integration."""
     options = [

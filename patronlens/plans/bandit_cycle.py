@@ -10,14 +10,14 @@ from patronlens.domain import ATTRIBUTION_WINDOW, DECISION_KEY, DEFAULT_SEED, PR
 from patronlens.functions.times import instant, millis
 from patronlens.operators import learning
 from patronlens.operators.arms import Arm
-from patronlens.operators.decisions import choose_by_sampling, decision_time, feature_snapshot
+from patronlens.operators.decisions import choose_by_sampling, chosen_probability, decision_time, feature_snapshot
 from patronlens.operators.feature_store import with_model_features
-from patronlens.operators.grouping import stack
+from patronlens.operators.grouping import number_rows, stack
 from patronlens.operators.rewards import Slices, current_rewards, decision_slice, final_rewards, pending
 from patronlens.plans.increments import run_on_new_rows
 from patronlens.plans.runs import JobResult, finish, run_label
 from patronlens.sources.scratch import materialize
-from patronlens.sources.tables import BANDIT_ARMS, DECISION_LOG, REWARD_LOG, Table
+from patronlens.sources.tables import BANDIT_ARMS, DECISION_LOG, DECISION_PROPENSITIES, REWARD_LOG, Table
 from patronlens.sources.warehouse import Warehouse
 
 OPEN_DECISIONS = Table(
@@ -63,6 +63,32 @@ def decide_for(
     return finish(label, logged, decisions=logged)
 
 
+def decide_with_propensities(
+    profiles: DataFrame,
+    arms: Sequence[Arm],
+    output: Warehouse,
+    as_of: datetime,
+    seed: int = DEFAULT_SEED,
+    context: str | None = None,
+) -> JobResult:
+    """Like :func:`decide`, and also log each choice's chance, which off-policy estimates need. Those are the result.
+
+    Decisions that :func:`decide` has already logged with the same model and settings are not logged again. Entries are
+    numbered on from the last one stored, so runs should not overlap.
+    """
+    label = run_label("propensities", as_of, seed, context)
+    decided = decide(profiles, arms, output, as_of, seed, context)
+    last_entry = output.read(DECISION_PROPENSITIES, missing_ok=True).select(F.max("entry_id")).first()[0] or 0
+    chances = materialize(decided.rows.select(*DECISION_KEY, chosen_probability(arms).alias("propensity")))
+    entries = number_rows(chances, DECISION_KEY).select(
+        (F.col("row_no") + last_entry).alias("entry_id"),
+        *chances.columns,
+        F.lit(None).cast("string").alias("campaign_id"),
+    )
+    logged = output.append(DECISION_PROPENSITIES, entries, label)
+    return finish(label, logged, propensities=logged, **decided.reported)
+
+
 def _decisions(
     profiles: DataFrame, arms: Sequence[Arm], as_of: datetime, seed: int, context: str | None, *kept: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from patronlens.domain import DEFAULT_SEED, PROFILE
 from patronlens.operators import decision_reports, decisions, policies
 from patronlens.operators.feature_store import with_model_features
 from patronlens.operators.segments import current_members, members_of_any
-from patronlens.plans.bandit_cycle import decide, decide_for
+from patronlens.plans.bandit_cycle import decide, decide_for, decide_with_propensities
 from patronlens.plans.policy_comparison import compare_policies
 from patronlens.queries.inputs import SAMPLE_AS_OF, Inputs, open_output
 
@@ -57,6 +57,21 @@ def audience_decision_job(
     )
 
 
+def decision_propensity_logging(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: datetime = SAMPLE_AS_OF,
+    seed: int = DEFAULT_SEED,
+    context: str = "batch",
+) -> DataFrame:
+    """Log a Thompson decision for every live profile with the chance it had, for later off-policy estimates."""
+    data = Inputs(spark, data_dir)
+    warehouse = open_output(spark, output)
+    return decide_with_propensities(data.profiles(as_of), data.arms(), warehouse, as_of, seed, context).rows
+
+
 def greedy_decisions(spark: SparkSession, data_dir: str, *, as_of: datetime = SAMPLE_AS_OF) -> DataFrame:
     """Each customer's action with the best expected score under the deployed model, without exploration."""
     data = Inputs(spark, data_dir)

@@ -8,7 +8,14 @@ import pytest
 from patronlens import cli
 from patronlens.functions.conversation import MAX_TOOL_CALLS
 from patronlens.operators.feature_lookup import Request, look_up
-from patronlens.sources.tables import CAMPAIGNS, DECISION_LOG, FEATURE_HASHES, REWARD_LOG, SEGMENT_MEMBERSHIP
+from patronlens.sources.tables import (
+    CAMPAIGNS,
+    DECISION_LOG,
+    DECISION_PROPENSITIES,
+    FEATURE_HASHES,
+    REWARD_LOG,
+    SEGMENT_MEMBERSHIP,
+)
 from tests.builders import DAY, T, campaign, decision, entry, flag, reward
 from tests.support import physical_plan, rows_of, values_of
 
@@ -35,6 +42,21 @@ def test_a_lookup_with_an_account_reaches_every_scan_of_the_store_and_skips_expi
     assert values_of(found, "found") == [False]
 
 
+def test_logged_chances_are_written_once_and_feed_the_off_policy_estimate(shop):
+    shop.add(FEATURE_HASHES, *(entry(f"c{n}") for n in range(20)))
+    shop.run("thompson_decision_job")
+    for as_of in (T, T, T - DAY):
+        shop.run("decision_propensity_logging", as_of=as_of)
+    logged = shop.read(DECISION_PROPENSITIES)
+    assert shop.decisions().count() == 40
+    assert values_of(logged, "entry_id") == list(range(1, 41))
+    assert values_of(logged, "propensity") == pytest.approx([1 / 5] * 40, abs=0.004)
+
+    shop.run("reward_closure_job", as_of=T + 4 * DAY)
+    estimates = shop.run("policy_off_policy_value", models={"even": shop.arms()})
+    assert values_of(estimates.where("scope = 'all'"), "observations") == [40]
+
+
 def test_only_the_audience_is_decided_for_and_logged_once(shop):
     shop.add(FEATURE_HASHES, *(entry(f"c{n}") for n in range(20)))
     members = [flag(segment, customer=f"c{n}") for n in (*range(10), 99) for segment in ("at_risk", "cart_abandoners")]

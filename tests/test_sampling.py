@@ -10,7 +10,12 @@ from patronlens.functions import beta
 from patronlens.operators.arms import MAX_ARMS, Arm, arms_table, load_arms, untrained_arms
 from patronlens.operators.decisions import choose_by_sampling, choose_greedily
 from patronlens.operators.feature_store import with_model_features
-from patronlens.queries.decisions import arm_choice_probabilities, send_volume_forecast, thompson_decision_job
+from patronlens.queries.decisions import (
+    arm_choice_probabilities,
+    decision_propensity_logging,
+    send_volume_forecast,
+    thompson_decision_job,
+)
 from patronlens.queries.inputs import Inputs
 from patronlens.queries.statements import statement
 from tests.builders import T, entry, profile_frame
@@ -126,3 +131,12 @@ def test_an_untrained_model_survives_storing_and_an_oversized_one_is_refused(spa
     assert load_arms(arms_table(spark, arms[::-1])) == arms
     with pytest.raises(ValueError, match="arms"):
         load_arms(arms_table(spark, arms[:1] * (MAX_ARMS + 1)))
+
+
+def test_the_logged_chance_is_that_of_the_chosen_arm(spark):
+    data_dir = sample_data("sf0.01")
+    chances = arm_choice_probabilities(spark, data_dir).withColumnRenamed("arm", "arm_chosen")
+    logged = decision_propensity_logging(spark, data_dir)
+    both = rows_of(logged.join(chances, ["account_id", "customer_id", "arm_chosen"]))
+    assert len(both) == logged.count() > 0
+    assert all(0 < row["propensity"] == pytest.approx(row["probability"], abs=0.002) for row in both)
