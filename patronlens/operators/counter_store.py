@@ -43,10 +43,13 @@ def metric_columns(counters: DataFrame, names: Sequence[str]) -> DataFrame:
     Ties are settled first, while all other metrics shrink to one row per profile. That leaves two aggregations of plain
     numbers, which Spark hashes, where :func:`current_value` would have it sort every version.
     """
-    wanted = F.col("metric_name").isin(*names)
-    version = [F.when(wanted, F.col(column)).alias(column) for column in ("metric_name", "computed_at")]
-    untied = counters.groupBy(*PROFILE, *version).agg(F.max("metric_value").alias("metric_value"))
-    times = {name: F.when(F.col("metric_name") == name, F.col("computed_at")) for name in names}
+    slot = F.col("slot")
+    untied = (
+        counters.withColumn("slot", F.array_position(F.lit(list(names)), F.col("metric_name")).cast("int"))
+        .groupBy(*PROFILE, "slot", F.when(slot > 0, F.col("computed_at")).alias("computed_at"))
+        .agg(F.max("metric_value").alias("metric_value"))
+    )
+    times = {name: F.when(slot == number, F.col("computed_at")) for number, name in enumerate(names, 1)}
     return untied.groupBy(*PROFILE).agg(*(F.max_by("metric_value", time).alias(name) for name, time in times.items()))
 
 
