@@ -22,6 +22,7 @@ from patronlens.operators.grouping import aggregate, stack
 from patronlens.operators.joins import splittable_join
 from patronlens.operators.rewards import current_rewards, reward_aggregates
 from patronlens.operators.timelines import as_of_join
+from patronlens.sources.scratch import materialize
 
 _CAMPAIGN_ARM = ["campaign_id", "arm"]
 
@@ -90,7 +91,7 @@ def last_touch_revenue(
         .agg(F.count("*").alias("purchases"), F.sum(to_units("amount")).alias("revenue"))
     )
     credited = (
-        as_of_join(purchases, touches, PROFILE, "at", slice_width=timedelta(hours=1), strict=True)
+        as_of_join(materialize(purchases), touches, PROFILE, "at", slice_width=timedelta(hours=1), strict=True)
         .where(F.col("at") <= F.col("touch.scheduled_at") + window)
         .select("touch.campaign_id", "touch.arm", *PROFILE, "purchases", "revenue")
     )
@@ -134,6 +135,7 @@ def engagement_funnel(events: DataFrame, as_of: datetime) -> DataFrame:
         F.max(time_of(LINK_CLICKED)).alias("last_click"),
         F.max(time_of(PURCHASE_MADE)).alias("last_purchase"),
     )
+    visitors = materialize(visitors)
     unsettled = visitors.where(
         (F.col("first_click") < F.col("first_open")) & (F.col("last_purchase") < F.col("last_click"))
     )

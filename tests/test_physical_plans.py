@@ -74,6 +74,13 @@ def test_features_come_from_one_scan_of_the_counters_without_sorting_them(spark)
     assert (plan.count("FileScan"), plan.count("Sort")) == (1, 0)
 
 
+@pytest.mark.parametrize("name, scans", [("campaign_engagement", 1), ("campaign_revenue_attribution", 0)])
+def test_reports_go_back_to_the_events_they_have_summed_only_for_clicks(plan_of, name, scans):
+    again = [line for line in plan_of(name).splitlines() if "customer_events.parquet" in line]
+    assert len(again) == scans
+    assert all("EqualTo(event_type,link_clicked)" in line for line in again)
+
+
 def test_stored_features_are_parsed_once_for_all_arms(plan_of):
     assert plan_of("greedy_decisions").count("RLIKE") == 8
 
