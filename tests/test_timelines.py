@@ -4,14 +4,17 @@ from random import Random
 
 import pytest
 
+from patronlens.domain import EVENT_TYPES
 from patronlens.functions.times import EPOCH, HOUR_MS
-from patronlens.operators import rewards
+from patronlens.operators import hindsight, rewards
 from patronlens.operators.counters import rolling_counts
-from patronlens.operators.timelines import as_of_join, space_out, trailing_sums
+from patronlens.operators.grouping import MAP_SIDE_RANK_LIMIT
+from patronlens.operators.timelines import as_of_join, defer_to_probes, space_out, totals_so_far, trailing_sums
 from patronlens.queries.inputs import Inputs
 from patronlens.queries.statements import statement
-from patronlens.sources.tables import DECISION_LOG
+from patronlens.sources.tables import CUSTOMER_EVENTS, DECISION_LOG
 from tests.builders import DAY, HOUR, MINUTE, MS, SECOND, T, decision, event, event_frame, frame
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, rows_of, run_sql, values_of
 
 KEYS = ["busy"] * 6 + ["quiet", "", "other"]
@@ -98,3 +101,58 @@ def test_space_out_is_exact_however_little_a_pass_sees(spark, lookahead):
             expected.append((key, at))
     arrivals = spark.createDataFrame(rows + rows[::3], "key string, at timestamp_ntz")
     assert values_of(space_out(arrivals, ["key"], "at", HOUR, lookahead=lookahead), "key", "at") == expected
+
+
+@pytest.mark.parametrize("lookahead", [1, 4, 7, 1000])
+def test_moments_are_put_off_to_the_next_listed_probe(spark, lookahead):
+    random = Random(7)
+    probes = [(random.choice([*KEYS, None]), random.randrange(-40, 40)) for _ in range(60)]
+    rows = [
+        (number, random.choice([*KEYS, None, "unprobed"]), random.randrange(-50, 50), random.choice([None, 0, 45]))
+        for number in range(300)
+    ]
+    expected = []
+    for number, key, *moments in rows:
+        listed = sorted({tick for probed, tick in probes if probed == key})[:lookahead]
+        for moment, at in enumerate(moments):
+            if at is not None:
+                later = [tick for tick in listed if tick >= at] + [at] * (len(listed) == lookahead)
+                expected += [(number, key, moment, tick) for tick in later[:1]]
+
+    spans = spark.createDataFrame(rows, "number int, key string, start bigint, end bigint")
+    probed = spark.createDataFrame([*probes, ("busy", None)], "key string, tick bigint")
+    deferred = defer_to_probes(spans, [spans.start, spans.end], probed, ["key"], "tick", lookahead=lookahead)
+    assert values_of(deferred, "number", "key", "moment", "tick") == expected
+
+
+def test_features_at_decisions_run_over_a_second_per_decision_however_many_events_there_are(shop, monkeypatch):
+    seconds = set()
+
+    def recording_totals(probes, changes, *how):
+        seconds.update(values_of(changes, "second"))
+        return totals_so_far(probes, changes, *how)
+
+    monkeypatch.setattr(hindsight, "totals_so_far", recording_totals)
+    times = [T - hours * HOUR for hours in range(1000)]
+    shop.add(CUSTOMER_EVENTS, *(event("email_opened", at, arrived=at + MINUTE) for at in times))
+    shop.add(DECISION_LOG, decision(T - DAY), decision(T))
+    assert values_of(shop.run("decision_feature_backfill"), "known_events", "late_events") == [(975, 1), (999, 1)]
+    assert seconds == {(at - EPOCH) // SECOND for at in (T - DAY, T)}
+
+
+def test_features_at_decisions_match_all_pairs_for_more_decisions_than_are_listed(spark, tmp_path):
+    random = Random(8)
+    times = [T - days * DAY + seconds * SECOND for days in range(MAP_SIDE_RANK_LIMIT // 2) for seconds in (-1, 0, 1)]
+    decisions = [*map(decision, times), *(decision(at, customer="quiet") for at in random.sample(times, 20))]
+    delays = [-DAY, 0 * MS, MS, SECOND, DAY, 7 * DAY, 7 * DAY + SECOND, 30 * DAY, 30 * DAY + SECOND, 40 * DAY]
+    events = []
+    for _ in range(1500):
+        at = random.choice(times) + random.choice([-MS, 0 * MS, MS, 2 * DAY])
+        details = {"amount": random.randrange(10_000) / 100, "campaign_id": random.choice([None, "", "k"])}
+        kind, customer = random.choice(EVENT_TYPES), random.choice(["c", "c", "quiet", "undecided"])
+        events.append(event(kind, at, customer, arrived=at + random.choice(delays), **details))
+
+    data_dir = write_tables(tmp_path, {CUSTOMER_EVENTS: events, DECISION_LOG: decisions})
+    data = Inputs(spark, data_dir)
+    rebuilt = hindsight.features_at_decisions(data.decisions(), data.events())
+    assert_same_rows(rows_of(rebuilt), run_sql(statement("decision_feature_backfill"), data_dir))
