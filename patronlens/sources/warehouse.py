stream_event_dedup: keep and set aside events in one pass

Symptom: The job scanned customer_events three times and sent two rows per event through its last shuffle.
Evidence: On 1,942,752 events it read 7,724,337 rows. A second streaming query scanned everything only to find the rows to set aside.
Fix: One query passes on all rows except copies of a kept id, and one write fills both tables. The id state is unchanged; let a running job catch up before upgrading, as the separate set-aside checkpoint is no longer used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 747 -> 834 s, shuffle 3.56 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.50 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 5899 -> 2884 s, shuffle 46.63 -> 16.57 GB, spill 0.00 -> 0.00 GB, read 28.67 -> 15.14 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 776 -> 610 s, shuffle 3.53 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.47 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -13,18 +13,20 @@ those are left to the storage's retention rules, so running readers are never di
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronlens.functions.columns import or_default
 from patronlens.functions.times import instant, month_key
-from patronlens.sources.folders import Folder
+from patronlens.sources.folders import Folder, TemporaryFolder
 from patronlens.sources.tables import Table
 
 MONTH = "month_key"
@@ -37,6 +39,14 @@ _LABEL = r"[\w.-]+"
 _BATCH_NAME = re.compile(rf"batch=(?P<number>\d+)-(?P<mode>append|replace|announce)-(?P<label>{_LABEL})")
 _SUPERSEDED = "_superseded.json"
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+class Aside(NamedTuple):
+    """Another ``table`` for those rows of a batch that meet the ``condition``."""
+
+    table: Table
+    condition: Column
 
 
 class _Batch(NamedTuple):
@@ -105,11 +115,14 @@ class Warehouse:
         folder = F.regexp_extract("_metadata.file_path", f"/({table.name}/batch=[^/]+)/", 1)
         return rows.where(~folder.isin(start.superseded)) if start.superseded else rows
 
-    def append(self, table: Table, rows: DataFrame, label: str) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, label: str, *, aside: Aside | None = None) -> DataFrame:
         """Add ``rows`` as the batch ``label``, unless it is there already, and return the stored batch.
 
         Columns beyond the table's schema are stored and returned too, but :meth:`read` leaves them out.
+        Rows to be put ``aside`` become the other table's batch ``label`` instead, in the same pass over ``rows``.
         """
+        if aside:
+            return self._append_apart(table, rows, label, aside)
         return self._publish(table, rows, label, "append")
 
     def replace(self, table: Table, rows: DataFrame, label: str, *, instead_of: DataFrame | None = None) -> DataFrame:
@@ -135,9 +148,33 @@ class Warehouse:
         """The paths that a replacement has made obsolete, for a retention job to clear away."""
         return [self._folder(folder).path for folder in self._snapshot(table).superseded]
 
+    def _append_apart(self, table: Table, rows: DataFrame, label: str, aside: Aside) -> DataFrame:
+        """One write fills a folder for each table. A table that it leaves without one gets an empty batch."""
+        both = (table, aside.table)
+        if any(each != Table(each.name, each.schema) for each in both):
+            raise ValueError("rows can be put aside only between tables without a layout of their own")
+        staging = TemporaryFolder(self.spark, self._folder(f"{table.name}/_staging-apart").path)
+        try:
+            if any(label not in self.labels(each) for each in both):
+                routed = rows.withColumn("_aside", or_default(aside.condition, False))
+                with _unsorted_writes(rows.sparkSession, partitions=len(both)):
+                    routed.write.parquet(staging.path, mode="append", partitionBy="_aside")
+            kept, put_aside = (Folder(self.spark, f"{staging.path}/_aside={flag}") for flag in ("false", "true"))
+            self._publish(aside.table, rows.limit(0), label, "append", None, put_aside)
+            return self._publish(table, rows.limit(0), label, "append", None, kept)
+        finally:
+            staging.remove()
+
     def _publish(
-        self, table: Table, rows: DataFrame, label: str, mode: str, supersedes: Callable[[], list[str]] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        label: str,
+        mode: str,
+        supersedes: Callable[[], list[str]] | None = None,
+        staging: Folder | None = None,
     ) -> DataFrame:
+        """Make a ``staging`` folder the batch ``label``, after writing ``rows`` to it unless it exists."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
         partitions = list(table.partitioned_by)
@@ -146,10 +183,11 @@ class Warehouse:
             partitions.append(MONTH)
         folder = next((batch.folder for batch in self._batches(table) if batch.label == label), None)
         if folder is None:
-            staging = self._folder(f"{table.name}/_staging-{uuid4().hex}")
-            ordered = rows.sortWithinPartitions(*partitions, *table.sorted_by) if table.sorted_by else rows
-            options = _FORMAT_OPTIONS[table.file_format]
-            ordered.write.save(staging.path, table.file_format, partitionBy=partitions or None, **options)
+            staging = staging or self._folder(f"{table.name}/_staging-{uuid4().hex}")
+            if not staging.exists():
+                ordered = rows.sortWithinPartitions(*partitions, *table.sorted_by) if table.sorted_by else rows
+                options = _FORMAT_OPTIONS[table.file_format]
+                ordered.write.save(staging.path, table.file_format, partitionBy=partitions or None, **options)
             if supersedes:
                 staging.write_once(_SUPERSEDED, json.dumps(supersedes()))
             number = 1 + max((batch.number for batch in self._batches(table)), default=0)
@@ -215,3 +253,14 @@ class Warehouse:
 
 def _initial_load(table: Table) -> str:
     return f"{table.name}.parquet"
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A task sorts all its rows by partition, unless it may keep more files open than there are ``partitions``."""
+    chosen = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, partitions + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, chosen)

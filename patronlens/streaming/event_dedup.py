@@ -11,7 +11,7 @@ from patronlens.functions.times import from_millis
 from patronlens.operators.events import flatten, nest
 from patronlens.operators.grouping import aggregate, stack
 from patronlens.sources.tables import CUSTOMER_EVENTS, Table
-from patronlens.sources.warehouse import Warehouse
+from patronlens.sources.warehouse import Aside, Warehouse
 from patronlens.streaming.runner import MicroBatch, batch_time, start_query
 
 UNIQUE_EVENTS = Table("unique_events", CUSTOMER_EVENTS.schema)
@@ -21,6 +21,8 @@ MAX_DELAY = max(WINDOWS.values())
 
 # Which of the copies in one batch is kept.
 _PREFERENCE = ["arrived_at", "event_ms", "amount", *PROFILE, "event_type"]
+# The reason on a marker. Its id's copies are dropped, not set aside.
+_KNOWN_ID = "known_id"
 
 
 def start(
@@ -32,34 +34,37 @@ def start(
     """
     too_late = F.coalesce(from_millis("event_ms") < F.col("arrived_at") - MAX_DELAY, F.col("event_ms") < 0)
     reason = F.when(F.col("event_id") == "", "missing_id").when(too_late, "too_late")
-    set_aside = nest(events.where(reason.isNotNull()).withColumn("reason", reason))
+    set_aside = Aside(SET_ASIDE_EVENTS, F.col("reason").isNotNull())
 
     def write_first_arrivals(batch: MicroBatch) -> None:
-        batch.append(output, UNIQUE_EVENTS, nest(_first_arrivals(batch.rows)))
+        batch.append(output, UNIQUE_EVENTS, nest(_first_arrivals(batch.rows)), aside=set_aside)
 
-    marked = _with_new_id_markers(events.where(reason.isNull()))
-    return [
-        start_query("event-dedup", marked, write_first_arrivals, checkpoint, every),
-        start_query("set-aside", set_aside, lambda batch: batch.append(output, SET_ASIDE_EVENTS), checkpoint, every),
-    ]
+    marked = _with_known_id_markers(events.withColumn("reason", reason))
+    return [start_query("event-dedup", marked, write_first_arrivals, checkpoint, every)]
 
 
-def _with_new_id_markers(events: DataFrame) -> DataFrame:
-    """The stream's events, and a row that ``is_new`` for each id in the batch that first brings it.
+def _with_known_id_markers(events: DataFrame) -> DataFrame:
+    """The stream's events, and a marker for each id among those without a ``reason`` that an earlier batch has kept.
 
     The state holds ids but no events, and holds them for good, because a copy may bear any event time. It is an
     aggregation rather than ``dropDuplicates``, which would send all copies of an id to one task.
     """
-    seen = events.select("event_id", batch_time().alias("seen_at"))
+    seen = events.where(F.col("reason").isNull()).select("event_id", batch_time().alias("seen_at"))
     ids = seen.groupBy("event_id").agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    return stack(events, ids.where("is_new"))
+    return stack(events, ids.where(~F.col("is_new")).select("event_id", F.lit(_KNOWN_ID).alias("reason")))
 
 
 def _first_arrivals(marked: DataFrame) -> DataFrame:
-    others = marked.drop("event_id", "is_new", *_PREFERENCE).columns
-    first = F.min(F.when(F.col("is_new").isNull(), F.struct(*_PREFERENCE, *others))).alias("first")
-    ids = aggregate(marked, ["event_id"], first, F.bool_or("is_new").alias("is_new"))
-    return ids.where("is_new").select("event_id", "first.*")
+    """The preferred copy of each id without a marker, and all rows that have a ``reason`` to be set aside.
+
+    Each of those is a group of its own, by its position in the source, so that they neither merge nor meet in one task.
+    """
+    reason = F.col("reason")
+    others = marked.drop("event_id", "reason", *_PREFERENCE).columns
+    placed = marked.withColumn("_position", F.when(reason != _KNOWN_ID, F.monotonically_increasing_id()))
+    first = F.min(F.struct(*_PREFERENCE, *others)).alias("first")
+    groups = aggregate(placed, ["event_id", "_position"], first, F.max(reason).alias("reason"))
+    return groups.where(~reason.eqNullSafe(_KNOWN_ID)).select("event_id", "first.*", "reason")
 
 
 def unique_events(output: Warehouse) -> DataFrame:

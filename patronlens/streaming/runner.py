@@ -15,7 +15,7 @@ from patronlens.functions.times import from_millis, instant
 from patronlens.session import runs_on_one_machine
 from patronlens.sources.scratch import scratch_scope
 from patronlens.sources.tables import Table
-from patronlens.sources.warehouse import Warehouse
+from patronlens.sources.warehouse import Aside, Warehouse
 from patronlens.streaming.clock import Clock, ClockLog, Reading, wall_clock
 
 # State grows with customers and events, so unless the session says otherwise it is kept off the heap.
@@ -50,10 +50,12 @@ class MicroBatch:
         """The version time for the rows that this batch writes."""
         return instant(self.reading.version)
 
-    def append(self, output: Warehouse, table: Table, rows: DataFrame | None = None) -> DataFrame:
+    def append(
+        self, output: Warehouse, table: Table, rows: DataFrame | None = None, *, aside: Aside | None = None
+    ) -> DataFrame:
         """Append the batch's rows, or ``rows`` computed from all of them, unless that was done before."""
         self._consume_if_written(output, table)
-        return output.append(table, self.rows if rows is None else rows, self.label)
+        return output.append(table, self.rows if rows is None else rows, self.label, aside=aside)
 
     def replace(self, output: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
         """Like :meth:`append`, but ``rows`` become the table's whole content."""

@@ -148,6 +148,35 @@ def test_set_aside_events_are_stored_with_their_reason_and_block_no_copy(inbox,
     assert rows_of(output.read(event_dedup.UNIQUE_EVENTS)) == [just_in_time]
 
 
+def test_deduplication_reads_events_once_and_their_ids_once(inbox, output, tmp_path):
+    rows = [event(event_id=name) for name in ("", "a", "a", "b")]
+    queries = event_dedup.start(send(inbox, tables.CUSTOMER_EVENTS, *rows), output, tmp_path)
+    drain(*queries)
+    assert sum(batch.numInputRows for query in queries for batch in query.recentProgress) == 2 * len(rows)
+    assert values_of(event_dedup.unique_events(output), "event_id") == ["a", "b"]
+
+
+@pytest.mark.parametrize("stop_at", [event_dedup.UNIQUE_EVENTS, event_dedup.SET_ASIDE_EVENTS], ids=["kept", "aside"])
+def test_odd_events_are_kept_or_set_aside_once_if_deduplication_dies_between_its_writes(inbox, output, stop_at):
+    def deduplicate(*rows, target=output):
+        drain(*event_dedup.start(send(inbox, tables.CUSTOMER_EVENTS, *rows), target, f"{output.root}/_checkpoints"))
+
+    nameless, late = event(event_id=""), event(at=T - 31 * DAY)
+    blank = event(None, None, None, None, event_id="blank", arrived=None)
+    kept = [event(), event(event_id=None), blank]
+    deduplicate(*kept, *kept, nameless, nameless, late, late)
+    copies = [{**row, "arrived_at": T + HOUR} for row in kept]
+    with pytest.raises(Exception, match="Stopped"):
+        deduplicate(*copies, event(event_id="new"), nameless, late, target=StoppingWarehouse(output, stop_at))
+    deduplicate()
+    lose_last_commits(output.root)
+    deduplicate(event(event_id="new", arrived=T + DAY))
+
+    assert_same_rows(rows_of(output.read(event_dedup.UNIQUE_EVENTS)), [*kept, event(event_id="new")])
+    set_aside = [{**nameless, "reason": "missing_id"}, {**late, "reason": "too_late"}]
+    assert_same_rows(rows_of(output.read(event_dedup.SET_ASIDE_EVENTS)), set_aside * 3)
+
+
 def test_rolling_counts_fall_as_time_passes_without_the_events(inbox, output, tmp_path):
     events = send(inbox, tables.CUSTOMER_EVENTS, *(event(at=T - age) for age in (31 * DAY, 30 * DAY, MS, -HOUR)))
     drain(hourly_counts.start(events, output, tmp_path, clock=lambda: T))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from patronlens.sources.scratch import materialize, scratch_folder, scratch_scope
 from patronlens.sources.tables import CUSTOMER_COUNTERS as COUNTERS
-from patronlens.sources.warehouse import Warehouse
+from patronlens.sources.tables import Table
+from patronlens.sources.warehouse import Aside, Warehouse
 from tests.builders import DAY, T, counter, frame
 from tests.odd_tables import write_tables
 from tests.support import physical_plan, values_of
@@ -33,6 +34,23 @@ def test_a_label_is_written_once(output):
     assert output.labels(COUNTERS) == ["first", "empty", "second"]
 
 
+@pytest.mark.parametrize("kept, put_aside", [([None, 1, 1], [-1, -1]), ([1], []), ([], [-1]), ([], [])])
+def test_rows_put_aside_become_a_batch_of_the_other_table(spark, output, kept, put_aside):
+    table, aside = Table("numbers", "n int"), Aside(Table("negatives", "n int"), F.col("n") < 0)
+    settings = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    for numbers in ([*kept, *put_aside], [5, -5]):
+        rows = spark.createDataFrame([(n,) for n in numbers], table.schema).coalesce(1)
+        assert values_of(output.append(table, rows, "first", aside=aside), "n") == kept
+    assert [values_of(output.read(each), "n") for each in (table, aside.table)] == [kept, put_aside]
+    assert not list(Path(output.root).glob("*/_staging*/*"))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == settings
+
+
+def test_no_rows_are_put_aside_from_a_table_that_would_lose_its_layout(output):
+    with pytest.raises(ValueError, match="layout"):
+        output.append(COUNTERS, versions(1), "first", aside=Aside(Table("others"), F.lit(False)))
+
+
 def test_a_replacement_supersedes_what_came_before_and_deletes_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, write_tables(tmp_path, {COUNTERS: [counter("m", 1)]}))
     warehouse.append(COUNTERS, versions(2), "before")
