@@ -13,7 +13,7 @@ from patronlens.operators.grouping import stack
 from patronlens.plans.increments import run_on_new_rows
 from patronlens.plans.runs import JobResult, finish
 from patronlens.sources.tables import FLAT_EVENT, Table
-from patronlens.sources.warehouse import Warehouse
+from patronlens.sources.warehouse import Aside, Warehouse
 
 # Good and quarantined rows are two partitions of one batch: the input is read once, and both appear together.
 DECODED_FRAMES = Table(
@@ -58,10 +58,11 @@ def publish(events: DataFrame, output: Warehouse, as_of: datetime) -> JobResult:
     """Write events as keyed messages to the table that stands in for the topic, and keep those that fail."""
 
     def step(new: DataFrame, _: datetime, label: str) -> JobResult:
-        messages = output.append(TOPIC_MESSAGES, encode_messages(new), label)
-        failed = output.append(UNPUBLISHED_EVENTS, new.where(~fits_wire_format()), label)
+        unfit = Aside(UNPUBLISHED_EVENTS, F.col("payload").isNull())
+        messages = output.append(TOPIC_MESSAGES, encode_messages(new, keep_unfit=True), label, aside=unfit)
+        failed = output.read_batch(UNPUBLISHED_EVENTS, label)
         receipts = stack(
-            messages.withColumn("published", F.lit(True)),
+            messages.select("event_id", "message_key", "payload", F.lit(True).alias("published")),
             failed.select("event_id", F.col("customer_id").alias("message_key"), F.lit(False).alias("published")),
         )
         return finish(label, receipts, published=messages, failed=failed)

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from patronlens.domain import COUNTER_KEY, DECISION_KEY, MODEL_FEATURES
 from patronlens.operators.arms import load_arms, untrained_arms
 from patronlens.operators.counter_store import current_counters
+from patronlens.operators.events import encode_messages
 from patronlens.operators.feature_store import live_profiles, typed_vectors
 from patronlens.operators.rewards import all_outcomes
 from patronlens.operators.segments import current_members
@@ -18,7 +20,7 @@ from patronlens.plans.policy_comparison import POLICY_ARM_MIX, compare_policies
 from patronlens.queries.inputs import Inputs
 from patronlens.sources import tables
 from patronlens.sources.tables import CUSTOMER_COUNTERS, DECISION_LOG, FEATURE_HASHES, REWARD_LOG, SEGMENT_MEMBERSHIP
-from tests import builders
+from tests import builders, plain_avro
 from tests.builders import DAY, HOUR, MINUTE, MS, T, counter, decision, entry, event, event_frame, flag, frame, reward
 from tests.support import Stopped, StoppingWarehouse, assert_same_rows, rows_of, values_of
 
@@ -47,6 +49,39 @@ def test_published_messages_decode_again_and_bad_ones_keep_their_bytes(output):
     assert values_of(event_intake.quarantine(output, event_intake.DECODED_FRAMES), "payload") == [b"\1\2"]
 
 
+def test_publishing_reads_each_event_once(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    events = event_frame([event(), event(), event("sms")]).where(counted())
+    assert event_intake.publish(events, output, T).counts == {"published": 2, "failed": 1}
+    assert reads.value == 3
+
+
+@pytest.mark.parametrize("stop_at", [event_intake.TOPIC_MESSAGES, event_intake.UNPUBLISHED_EVENTS])
+def test_a_stopped_publisher_stores_repeated_and_incomplete_events_whole(output, stop_at):
+    fit = [event(), event(), event(event_id="", customer="", arrived=None, campaign_id="")]
+    incomplete = [event(None), event(at=None), event(customer=None), event(account=None), event(event_id=None)]
+    unfit = [*incomplete, *[event("sms", amount=2.5, campaign_id="k", product_id="")] * 2]
+    events = event_frame([*fit, *unfit]).coalesce(1)
+    with pytest.raises(Stopped):
+        event_intake.publish(events, StoppingWarehouse(output, stop_at), T)
+    assert event_intake.publish(events, output, T).counts == {"published": 3, "failed": 7}
+
+    messages = [
+        {"event_id": row["event_id"], "message_key": row["customer_id"], "payload": plain_avro.encode(row)}
+        for row in fit
+    ]
+    assert_same_rows(rows_of(output.read(event_intake.TOPIC_MESSAGES)), messages)
+    assert_same_rows(rows_of(encode_messages(events)), messages)
+    assert_same_rows(rows_of(output.read(event_intake.UNPUBLISHED_EVENTS)), rows_of(event_frame(unfit)))
+
+
+@pytest.mark.parametrize("rows", [[], [{}]], ids=["no-event", "all-null"])
+def test_the_topic_exists_even_if_nothing_can_be_published(output, rows):
+    assert event_intake.publish(event_frame(rows), output, T).counts == {"published": 0, "failed": len(rows)}
+    assert output.read(event_intake.TOPIC_MESSAGES).isEmpty()
+
+
 def test_compacted_files_are_sorted_and_compacting_again_changes_nothing(spark, odd_data, output):
     first = counter_maintenance.compact(Inputs(spark, odd_data).counters(), output, T).rows
     files = list(Path(output.root).glob("customer_counters/batch=*/month_key=*/*.parquet"))
