@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.domain import NO_SEND, PROFILE, UNKNOWN
@@ -14,7 +14,7 @@ from patronlens.operators.goals import with_intent
 from patronlens.operators.grouping import stack
 from patronlens.operators.joins import splittable_join
 from patronlens.operators.rewards import is_unsubscribe
-from patronlens.operators.timelines import as_of_join
+from patronlens.operators.timelines import BUSY_KEY_ROWS, as_of_join, find_busy_keys
 from patronlens.sources.scratch import materialize
 
 _RECIPIENT = ["campaign_id", *PROFILE]
@@ -31,17 +31,21 @@ def audit_actions(
     profiles: DataFrame,
     counters: DataFrame,
     arms: Sequence[Arm],
+    busy_rows: int = BUSY_KEY_ROWS,
 ) -> DataFrame:
     """Each distinct action with its ``violations``, and whether its customer is ``suppressed_now``.
 
     An action of an ``unknown_campaign`` is checked no further. The others may have a ``bad_arm``, ``no_decision`` for
     that arm since the campaign was created, a customer who had ``unsubscribed``, one contacted ``too_soon`` for the
     limit in the goal, or be ``repeated`` within the campaign. Only the latest decision before a time matters, so
-    actions meet decisions in as-of joins and are never paired with all of a busy profile's.
+    actions meet decisions in as-of joins and are never paired with all of a busy profile's. Only profiles with more
+    than ``busy_rows`` actions and decisions are cut into slices of time for that.
     """
+    busy = find_busy_keys(stack(actions.select(*PROFILE), decisions.select(*PROFILE)), PROFILE, busy_rows)
     distinct = actions.fillna(UNKNOWN, ["arm"]).select(*_ACTION).distinct()
-    backed = _with_last_decision(distinct, decisions.withColumnRenamed("arm_chosen", "arm"), "scheduled_at", "arm")
-    checked = splittable_join(backed, _recipients(actions, campaigns, decisions), _RECIPIENT, "left")
+    chosen = decisions.withColumnRenamed("arm_chosen", "arm")
+    backed = _with_last_decision(distinct, chosen, busy, "scheduled_at", "arm")
+    checked = splittable_join(backed, _recipients(actions, campaigns, decisions, busy), _RECIPIENT, "left")
     checked = splittable_join(checked, _standing(profiles, counters), PROFILE, "left")
 
     scheduled, quiet_days = F.col("scheduled_at"), F.col("exclusion_days").cast("decimal(19,0)")
@@ -59,21 +63,23 @@ def audit_actions(
     return checked.select(*_ACTION, violations.alias("violations"), suppressed.alias("suppressed_now"))
 
 
-def _recipients(actions: DataFrame, campaigns: DataFrame, decisions: DataFrame) -> DataFrame:
+def _recipients(actions: DataFrame, campaigns: DataFrame, decisions: DataFrame, busy: Column) -> DataFrame:
     """Per known campaign and profile: the first action, the campaign's terms, and the last contact before it."""
     terms = with_intent(campaigns).select("campaign_id", "account_id", "created_at", "exclusion_days")
     firsts = actions.groupBy(*_RECIPIENT).agg(F.min("scheduled_at").alias("first_scheduled_at"))
     recipients = materialize(firsts.join(terms, ["campaign_id", "account_id"]))
-    contacted = _with_last_decision(recipients, decisions, "created_at", strict=True)
+    contacted = _with_last_decision(recipients, decisions, busy, "created_at", strict=True)
     return contacted.withColumnRenamed("decided_at", "last_contact_at")
 
 
 def _with_last_decision(
-    rows: DataFrame, decisions: DataFrame, time: str, *also: str, strict: bool = False
+    rows: DataFrame, decisions: DataFrame, busy: Column, time: str, *also: str, strict: bool = False
 ) -> DataFrame:
     keys = [*PROFILE, *also]
-    marks = decisions.select(*keys, "decided_at").distinct().withColumn(time, F.col("decided_at"))
-    return as_of_join(rows, marks, keys, time, slice_width=_DECISION_SLICE, strict=strict)
+    decided = decisions.select(*keys, "decided_at")
+    # Repeats change no result, so they are worth a shuffle only where they could overfill a slice.
+    marks = stack(decided.where(~busy), decided.where(busy).distinct()).withColumn(time, F.col("decided_at"))
+    return as_of_join(rows, marks, keys, time, slice_width=_DECISION_SLICE, strict=strict, busy=busy)
 
 
 def _standing(profiles: DataFrame, counters: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from patronlens.domain import EVENT_TYPES
 from patronlens.functions.times import EPOCH, HOUR_MS
-from patronlens.operators import hindsight, rewards
+from patronlens.operators import hindsight, rewards, timelines
 from patronlens.operators.counters import rolling_counts
 from patronlens.operators.grouping import MAP_SIDE_RANK_LIMIT
 from patronlens.operators.timelines import as_of_join, defer_to_probes, space_out, totals_so_far, trailing_sums
@@ -24,9 +24,10 @@ def instants(random, count, minutes):
     return sorted({(random.choice(KEYS), T + random.randrange(minutes) * MINUTE) for _ in range(count)})
 
 
+@pytest.mark.parametrize("busy_rows", [None, 100, 10**6], ids=["all-sliced", "busy-key-sliced", "none-sliced"])
 @pytest.mark.parametrize("strict", [False, True])
 @pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join_finds_the_nearest_mark_across_slices(spark, forward, strict):
+def test_as_of_join_finds_the_nearest_mark_across_slices(spark, forward, strict, busy_rows):
     random = Random(1)
     probes = [*instants(random, 300, 300), ("unmarked", T)]
     marks = [(key, at, n if n % 5 else None) for n, (key, at) in enumerate(instants(random, 80, 300))]
@@ -36,18 +37,27 @@ def test_as_of_join_finds_the_nearest_mark_across_slices(spark, forward, strict)
         on_side = [m for m in filled if m[0] == key and ((m[1] > at) == forward if m[1] != at else not strict)]
         return min(on_side, key=lambda mark: abs(mark[1] - at))[2] if on_side else None
 
+    probed = spark.createDataFrame(probes, "key string, at timestamp_ntz")
     joined = as_of_join(
-        spark.createDataFrame(probes, "key string, at timestamp_ntz"),
+        probed,
         spark.createDataFrame(marks, "key string, at timestamp_ntz, number int"),
         ["key"],
         "at",
         slice_width=7 * MINUTE,
         forward=forward,
         strict=strict,
+        busy=timelines.find_busy_keys(probed, ["key"], busy_rows) if busy_rows else None,
     )
     assert values_of(joined, "key", "at", "number") == [(*probe, nearest(*probe)) for probe in probes]
 
 
+def test_only_the_largest_busy_keys_are_listed(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "MAX_BUSY_KEYS", 2)
+    rows = spark.createDataFrame([(key,) for key in [None] * 4 + list("aaabbc")], "key string")
+    listed = [values_of(rows.where(timelines.find_busy_keys(rows, ["key"], n)).distinct(), "key") for n in (1, 3, 4)]
+    assert listed == [[None, "a"], [None], []]
+
+
 @pytest.mark.parametrize("heavy_rows", [0, 500, 10**6], ids=["all-striped", "busy-key-striped", "none-striped"])
 def test_trailing_sums_are_the_same_however_keys_are_split(spark, heavy_rows):
     random = Random(2)
