campaign_action_audit: join recipients back only for busy profiles

Symptom: The audit still wrote and read 46 MB of shuffle for 13 MB of input.
Evidence: It summed 72,752 actions into 71,365 recipients and joined those back on. That only helps a recipient too large for one task, and the join alone shuffled 8.7 MB.
Fix: Actions of quiet profiles lose their copies and find their first time in one window, then carry the campaign's terms through both as-of joins. Busy profiles keep the aggregate and the join. No broadcast is added.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 258 -> 214 s, shuffle 0.97 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.15 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 117 -> 111 MB; at 6 GB of input CPU 820 -> 450 s, shuffle 6.49 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.90 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 299 -> 265 s, shuffle 0.88 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 117 -> 111 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.domain import NO_SEND, PROFILE, UNKNOWN
@@ -17,6 +17,7 @@ from patronlens.operators.rewards import is_unsubscribe
 from patronlens.operators.timelines import BUSY_KEY_ROWS, as_of_join, find_busy_keys
 from patronlens.sources.scratch import materialize
 
+_CAMPAIGN = ["campaign_id", "account_id"]
 _RECIPIENT = ["campaign_id", *PROFILE]
 _ACTION = [*_RECIPIENT, "arm", "scheduled_at"]
 # Decisions have whole-second times, so a slice holds at most 604,800 of them per key.
@@ -42,10 +43,13 @@ def audit_actions(
     than ``busy_rows`` actions and decisions are cut into slices of time for that.
     """
     busy = find_busy_keys(stack(actions.select(*PROFILE), decisions.select(*PROFILE)), PROFILE, busy_rows)
-    distinct = actions.fillna(UNKNOWN, ["arm"]).select(*_ACTION).distinct()
+    named = actions.fillna(UNKNOWN, ["arm"]).select(*_ACTION)
+    terms = with_intent(campaigns).select(*_CAMPAIGN, "created_at", "exclusion_days")
     chosen = decisions.withColumnRenamed("arm_chosen", "arm")
-    backed = _with_last_decision(distinct, chosen, busy, "scheduled_at", "arm")
-    checked = splittable_join(backed, _recipients(actions, campaigns, decisions, busy), _RECIPIENT, "left")
+    checked = stack(
+        _quiet_actions(named.where(~busy), terms, chosen.where(~busy)),
+        _busy_actions(named.where(busy), terms, chosen.where(busy)),
+    )
     checked = splittable_join(checked, _standing(profiles, counters), PROFILE, "left")
 
     scheduled, quiet_days = F.col("scheduled_at"), F.col("exclusion_days").cast("decimal(19,0)")
@@ -63,23 +67,44 @@ def audit_actions(
     return checked.select(*_ACTION, violations.alias("violations"), suppressed.alias("suppressed_now"))
 
 
-def _recipients(actions: DataFrame, campaigns: DataFrame, decisions: DataFrame, busy: Column) -> DataFrame:
+def _quiet_actions(actions: DataFrame, terms: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each distinct action with its last decision, and the columns of :func:`_recipients` picked up on the way."""
+    in_turn = Window.partitionBy(*_RECIPIENT).orderBy(F.asc_nulls_last("scheduled_at"), "arm")
+    first = F.min("scheduled_at").over(in_turn)
+    is_copy = F.row_number().over(in_turn) > F.rank().over(in_turn)
+    distinct = actions.withColumns({"first_scheduled_at": first, "_copy": is_copy}).where(~F.col("_copy")).drop("_copy")
+    # An action without a customer has no recipient, so no campaign counts as its own.
+    created = F.when(F.col("customer_id").isNotNull(), F.col("created_at"))
+    planned = distinct.join(terms, _CAMPAIGN, "left").withColumn("created_at", created)
+    contacted = _with_last_contact(planned, decisions, busy=False)
+    return _with_last_decision(contacted, decisions, "scheduled_at", "arm", busy=False)
+
+
+def _busy_actions(actions: DataFrame, terms: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Like :func:`_quiet_actions`, for recipients whose actions may not fit in a task: what they share is joined on."""
+    backed = _with_last_decision(actions.distinct(), decisions, "scheduled_at", "arm", busy=True)
+    return splittable_join(backed, _recipients(actions, terms, decisions), _RECIPIENT, "left")
+
+
+def _recipients(actions: DataFrame, terms: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per known campaign and profile: the first action, the campaign's terms, and the last contact before it."""
-    terms = with_intent(campaigns).select("campaign_id", "account_id", "created_at", "exclusion_days")
     firsts = actions.groupBy(*_RECIPIENT).agg(F.min("scheduled_at").alias("first_scheduled_at"))
-    recipients = materialize(firsts.join(terms, ["campaign_id", "account_id"]))
-    contacted = _with_last_decision(recipients, decisions, busy, "created_at", strict=True)
+    return _with_last_contact(materialize(firsts.join(terms, _CAMPAIGN)), decisions, busy=True)
+
+
+def _with_last_contact(rows: DataFrame, decisions: DataFrame, *, busy: bool) -> DataFrame:
+    contacted = _with_last_decision(rows, decisions, "created_at", busy=busy, strict=True)
     return contacted.withColumnRenamed("decided_at", "last_contact_at")
 
 
 def _with_last_decision(
-    rows: DataFrame, decisions: DataFrame, busy: Column, time: str, *also: str, strict: bool = False
+    rows: DataFrame, decisions: DataFrame, time: str, *also: str, busy: bool, strict: bool = False
 ) -> DataFrame:
     keys = [*PROFILE, *also]
     decided = decisions.select(*keys, "decided_at")
     # Repeats change no result, so they are worth a shuffle only where they could overfill a slice.
-    marks = stack(decided.where(~busy), decided.where(busy).distinct()).withColumn(time, F.col("decided_at"))
-    return as_of_join(rows, marks, keys, time, slice_width=_DECISION_SLICE, strict=strict, busy=busy)
+    marks = (decided.distinct() if busy else decided).withColumn(time, F.col("decided_at"))
+    return as_of_join(rows, marks, keys, time, slice_width=_DECISION_SLICE, strict=strict, busy=F.lit(busy))
 
 
 def _standing(profiles: DataFrame, counters: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """The audit of scheduled actions gives the same verdicts whichever profiles are cut into slices of time."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from patronlens.operators.campaign_audit import audit_actions
 from patronlens.queries.inputs import Inputs
@@ -26,9 +29,30 @@ def test_slices_are_summarised_only_if_a_profile_is_busy(shop):
     shop.add(CAMPAIGN_ACTIONS, action("k"))
     shop.add(DECISION_LOG, decision(), decision())
     quiet = physical_plan(audit(shop))
-    assert (quiet.count("Window "), quiet.count("SortAggregate")) == (2, 0)
+    assert (quiet.count("Window [last("), quiet.count("SortAggregate")) == (2, 0)
     assert quiet.count("Exchange hashpartitioning") <= 8
-    assert physical_plan(audit(shop, busy_rows=2)).count("Window ") == 4
+    summary_windows = re.compile(r"Window \[last\(.*_slice#\d+L ASC")
+    assert [len(summary_windows.findall(plan)) for plan in (quiet, physical_plan(audit(shop, busy_rows=2)))] == [0, 2]
+
+
+def test_actions_of_quiet_profiles_are_not_joined_with_a_table_of_their_recipients(shop):
+    shop.add(CAMPAIGNS, campaign("k", None))
+    shop.add(CAMPAIGN_ACTIONS, action("k"))
+    shop.add(DECISION_LOG, decision())
+    plan = physical_plan(audit(shop))
+    assert not re.search("FileScan.*first_scheduled_at", plan)
+    assert plan.count("Window ") == 3
+
+
+@pytest.mark.parametrize("options", [{"busy_rows": 0}, {}], ids=["busy", "quiet"])
+def test_only_strictly_later_actions_are_repeated_and_copies_count_once(shop, options):
+    shop.add(CAMPAIGNS, campaign("k", None, at=T - DAY))
+    actions = [action("k", arm, at=at) for arm in (None, "unknown", "sms_nudge") for at in (None, T, T + DAY)]
+    shop.add(CAMPAIGN_ACTIONS, *actions * 2)
+    audited = audit(shop, **options).withColumn("repeated", F.array_contains("violations", "repeated"))
+    assert values_of(audited, "arm", "scheduled_at", "repeated") == [
+        (arm, at, at == T + DAY) for arm in ("sms_nudge", "unknown") for at in (None, T, T + DAY)
+    ]
 
 
 def test_the_audit_with_the_busier_profiles_sliced(spark, any_data):
