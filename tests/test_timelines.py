@@ -15,7 +15,7 @@ from patronlens.queries.statements import statement
 from patronlens.sources.tables import CUSTOMER_EVENTS, DECISION_LOG
 from tests.builders import DAY, HOUR, MINUTE, MS, SECOND, T, decision, event, event_frame, frame
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, rows_of, run_sql, values_of
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, values_of
 
 KEYS = ["busy"] * 6 + ["quiet", "", "other"]
 
@@ -51,6 +51,14 @@ def test_as_of_join_finds_the_nearest_mark_across_slices(spark, forward, strict,
     assert values_of(joined, "key", "at", "number") == [(*probe, nearest(*probe)) for probe in probes]
 
 
+def test_as_of_join_shuffles_no_hash_and_keeps_null_keys_and_repeated_probes(spark):
+    probes = spark.createDataFrame([("a", T), ("a", T), ("a", None), (None, T)], "key string, at timestamp_ntz")
+    marks = spark.createDataFrame([("a", T - MINUTE, 1), (None, T, 2)], "key string, at timestamp_ntz, number int")
+    joined = as_of_join(probes, marks, ["key"], "at", slice_width=MINUTE)
+    assert "hashpartitioning(_hash" not in physical_plan(joined)
+    assert values_of(joined, "key", "at", "number") == [(None, T, 2), ("a", None, None), ("a", T, 1), ("a", T, 1)]
+
+
 def test_only_the_largest_busy_keys_are_listed(spark, monkeypatch):
     monkeypatch.setattr(timelines, "MAX_BUSY_KEYS", 2)
     rows = spark.createDataFrame([(key,) for key in [None] * 4 + list("aaabbc")], "key string")
