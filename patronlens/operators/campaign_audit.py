campaign_action_audit: judge times before the last join

Symptom: Joining 71,889 actions with suppressed and unsubscribed profiles shuffled 5.4 MB, over twice the 2.4 MB of the bare actions.
Evidence: Each action carried four extra timestamps and its campaign's contact limit through that join, only to be compared afterwards.
Fix: The rules that need those columns are decided before the join, which now carries four flags instead.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 258 -> 214 s, shuffle 0.97 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.15 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 117 -> 111 MB; at 6 GB of input CPU 820 -> 450 s, shuffle 6.49 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.90 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 299 -> 265 s, shuffle 0.88 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 117 -> 111 MB.

@@ -46,27 +46,38 @@ def audit_actions(
     named = actions.fillna(UNKNOWN, ["arm"]).select(*_ACTION)
     terms = with_intent(campaigns).select(*_CAMPAIGN, "created_at", "exclusion_days")
     chosen = decisions.withColumnRenamed("arm_chosen", "arm")
-    checked = stack(
+    looked_up = stack(
         _quiet_actions(named.where(~busy), terms, chosen.where(~busy)),
         _busy_actions(named.where(busy), terms, chosen.where(busy)),
     )
-    checked = splittable_join(checked, _standing(profiles, counters), PROFILE, "left")
+    checked = splittable_join(_judge_times(looked_up), _standing(profiles, counters), PROFILE, "left")
 
-    scheduled, quiet_days = F.col("scheduled_at"), F.col("exclusion_days").cast("decimal(19,0)")
-    quiet_seconds = (scheduled - F.col("last_contact_at")).cast("decimal(20,6)")
     rules = {
         "bad_arm": ~F.col("arm").isin([arm.name for arm in arms if arm.name != NO_SEND]),
-        "no_decision": ~or_default(F.col("decided_at") >= F.col("created_at"), False),
-        "unsubscribed": F.col("unsubscribed_at") <= scheduled,
-        "too_soon": (quiet_days > 0) & (quiet_seconds <= quiet_days * _DAY_SECONDS),
-        "repeated": F.col("first_scheduled_at") < scheduled,
+        "no_decision": F.col("no_decision"),
+        "unsubscribed": F.col("unsubscribed_at") <= F.col("scheduled_at"),
+        "too_soon": F.col("too_soon"),
+        "repeated": F.col("repeated"),
     }
     broken = F.array_compact(F.array(*(F.when(applies, name) for name, applies in rules.items())))
-    violations = F.when(F.col("created_at").isNull(), F.lit(["unknown_campaign"])).otherwise(broken)
+    violations = F.when(F.col("unknown_campaign"), F.lit(["unknown_campaign"])).otherwise(broken)
     suppressed = or_default("suppressed", False)
     return checked.select(*_ACTION, violations.alias("violations"), suppressed.alias("suppressed_now"))
 
 
+def _judge_times(actions: DataFrame) -> DataFrame:
+    """The actions with verdicts in place of the times behind them, which would take more room in a shuffle."""
+    scheduled, quiet_days = F.col("scheduled_at"), F.col("exclusion_days").cast("decimal(19,0)")
+    quiet_seconds = (scheduled - F.col("last_contact_at")).cast("decimal(20,6)")
+    return actions.select(
+        *_ACTION,
+        F.col("created_at").isNull().alias("unknown_campaign"),
+        (~or_default(F.col("decided_at") >= F.col("created_at"), False)).alias("no_decision"),
+        ((quiet_days > 0) & (quiet_seconds <= quiet_days * _DAY_SECONDS)).alias("too_soon"),
+        (F.col("first_scheduled_at") < scheduled).alias("repeated"),
+    )
+
+
 def _quiet_actions(actions: DataFrame, terms: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each distinct action with its last decision, and the columns of :func:`_recipients` picked up on the way."""
     in_turn = Window.partitionBy(*_RECIPIENT).orderBy(F.asc_nulls_last("scheduled_at"), "arm")

@@ -44,6 +44,13 @@ def test_actions_of_quiet_profiles_are_not_joined_with_a_table_of_their_recipien
     assert plan.count("Window ") == 3
 
 
+def test_times_are_judged_before_the_last_join(shop):
+    shop.add(CAMPAIGN_ACTIONS, action("k"))
+    shop.add(CUSTOMER_COUNTERS, counter("unsubscribed_count", 1))
+    after_last_join = physical_plan(audit(shop)).partition("Join")[0]
+    assert set(re.findall(r"(\w+_at)#", after_last_join)) == {"scheduled_at", "unsubscribed_at"}
+
+
 @pytest.mark.parametrize("options", [{"busy_rows": 0}, {}], ids=["busy", "quiet"])
 def test_only_strictly_later_actions_are_repeated_and_copies_count_once(shop, options):
     shop.add(CAMPAIGNS, campaign("k", None, at=T - DAY))
